@@ -1,0 +1,92 @@
+"""The three kinds of learner: a focal-loss linear model, boosted trees and a small neural network."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formline.models.encoding import INPUTS
+from formline.models.linear import HELD_OUT, FocalLoss, LinearModel, fit_linear
+
+# The ridge penalty on the summed loss. It fades relative to the data as rows are added.
+_RIDGE = 50.0
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Encoded, labelled rows to learn from.
+
+    Attributes:
+        rows: The columns `inputs`, `target` and `held_out`. Held-out rows only decide when to stop.
+        width: The length of `inputs`.
+        fitted: The number of rows that are not held out.
+        held_out: The number of rows that are.
+    """
+
+    rows: DataFrame
+    width: int
+    fitted: int
+    held_out: int
+
+
+@dataclass(frozen=True)
+class MllibModel:
+    """An MLlib classifier that reads `inputs`."""
+
+    pipeline: PipelineModel
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the class-1 probability as `output`."""
+        scored = self.pipeline.transform(rows.withColumn("features", array_to_vector(INPUTS)))
+        scored = scored.withColumn(output, vector_to_array("chances")[1])
+        return scored.drop("features", "chances", "rawPrediction", "prediction")
+
+
+Model = LinearModel | MllibModel
+
+
+def learn_linear(examples: Examples, loss: FocalLoss) -> Model:
+    """Minimise the focal loss itself, stopping on the held-out rows' loss."""
+    return fit_linear(examples.rows, examples.width, loss, penalty=_RIDGE / max(examples.fitted, 1))
+
+
+def learn_trees(examples: Examples, loss: FocalLoss) -> Model:
+    """Boost class-weighted trees until the held-out rows' loss stops falling, and keep the best prefix."""
+    trees = GBTClassifier(
+        labelCol="target",
+        weightCol="weight",
+        maxIter=12,
+        maxDepth=3,
+        stepSize=0.25,
+        minInstancesPerNode=50,
+        validationTol=1e-4,
+        seed=0,
+    ).setProbabilityCol("chances")
+    if examples.held_out:
+        trees.setValidationIndicatorCol(HELD_OUT)
+    weighted = _as_vectors(examples).withColumn("weight", F.expr(f"if(target = 1, {loss.alpha}D, 1 - {loss.alpha}D)"))
+    return MllibModel(PipelineModel([trees.fit(weighted)]))
+
+
+def learn_network(examples: Examples, loss: FocalLoss) -> Model:
+    """Fit a perceptron with one hidden layer. MLlib gives it no class weights; a combiner supplies them."""
+    network = MultilayerPerceptronClassifier(
+        labelCol="target", probabilityCol="chances", layers=[examples.width, 8, 2], maxIter=15, seed=0
+    )
+    return MllibModel(PipelineModel([network.fit(_as_vectors(examples).where(f"NOT {HELD_OUT}"))]))
+
+
+LEARNERS: dict[str, Callable[[Examples, FocalLoss], Model]] = {
+    "linear": learn_linear,
+    "trees": learn_trees,
+    "network": learn_network,
+}
+
+
+def _as_vectors(examples: Examples) -> DataFrame:
+    size = {"ml_attr": {"num_attrs": examples.width}}
+    return examples.rows.select(array_to_vector(INPUTS).alias("features", metadata=size), "target", HELD_OUT)
