@@ -1,0 +1,7 @@
+-- uses: running_history
+SELECT e.entry_id, race_date, track_code, race_number, e.horse_name,
+       list(f.horse_name ORDER BY f.rank_in_odds) AS all_horse_name,
+       list(f.dollar_odds ORDER BY f.rank_in_odds) AS all_dollar_odds
+FROM race_entries e JOIN running_history f USING (race_date, track_code, race_number)
+WHERE f.rank_in_odds <= 5
+GROUP BY ALL

@@ -1,7 +1,8 @@
 """What the queries return, stated in plain DuckDB SQL with no regard for scale. The tests compare the two.
 
 Each file in `sql/` is one SELECT over the dataset's tables. It may build on other files, which it
-names in a line such as `-- uses: typed_cards, flat_charts`.
+names in a line such as `-- uses: load_cards, filled_history as history`. The second form supplies a
+table that a shared file further along expects under that name.
 """
 
 import re
@@ -19,15 +20,16 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """One self-contained statement, with everything that it builds on as common table expressions."""
     parts: dict[str, str] = {}
-    _gather(name, parts)
+    _gather(name, name, parts)
     definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
-def _gather(name: str, parts: dict[str, str]) -> None:
-    if name not in parts:
+def _gather(name: str, alias: str, parts: dict[str, str]) -> None:
+    if alias not in parts:
         text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
         for line in _USES.findall(text):
-            for used in line.split(","):
-                _gather(used.strip(), parts)
-        parts[name] = text
+            for used in line.split(", "):
+                used_name, _, used_alias = used.partition(" as ")
+                _gather(used_name, used_alias or used_name, parts)
+        parts[alias] = text

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -67,6 +67,11 @@ class Selector:
         """All output names, outermost level first."""
         return [*self.root, *self.track, *self.race, *self.entry]
 
+    def only(self, columns: Collection[str]) -> "Selector":
+        """A selector of just these columns. The parser skips whatever no path reaches."""
+        levels = (self.root, self.track, self.race, self.entry)
+        return Selector(*({name: path for name, path in level.items() if name in columns} for level in levels))
+
     def paths(self) -> tuple[dict[str, FieldPath], ...]:
         """The paths from the root (the track's included), from a race and from an entry."""
         chart = {**self.root, **{name: f"TRACK/{path}" for name, path in self.track.items()}}
