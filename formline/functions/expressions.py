@@ -48,3 +48,8 @@ def share(part: str, whole: str) -> str:
 def utc_date(timestamp: str) -> str:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+
+
+def quoted(text: str) -> str:
+    """Any text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -1,13 +1,16 @@
-"""Turn a table's model inputs into one array of numbers that any of the learners can take."""
+"""Turn a table's model inputs into one array of numbers that any of the learners can take.
 
-from collections.abc import Mapping
+The work is phrased over arrays. One expression per column would make plans and generated code so
+large that preparing them takes longer than running them.
+"""
+
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from formline.functions.expressions import array_of, named
+from formline.functions.expressions import array_of, named, quoted
 from formline.operators.windows import first_per_group
 from formline.plans.features import unfilled
 from formline.plans.template import ColumnRoles, flag_of
@@ -18,27 +21,41 @@ INPUTS = "inputs"
 INDICATORS_PER_FEATURE = 24
 
 
-class Scale(NamedTuple):
-    """The mean and population standard deviation of a value; both None if it never occurs."""
+def constant_array(values: Sequence, element_type: str) -> str:
+    """Expression for an array of constants. As one JSON text it is planned far quicker than element by element."""
+    return f"from_json({quoted(json.dumps(list(values)))}, 'array<{element_type}>')"
 
-    center: float | None
-    spread: float | None
 
-    def standardize(self, value: str) -> str:
-        """Expression for the value's z-score: 0 where it is null, and everywhere if it was constant."""
-        return f"coalesce(({value} - ({self.center!r}D)) / {self.spread!r}D, 0D)" if self.spread else "0D"
+def feature_values(features: Sequence[str]) -> str:
+    """Expression for the numeric features of a filled table as an array of doubles, null where missing."""
+    return f"CAST({array_of(map(unfilled, features))} AS array<double>)"
 
 
-def fit_scales(rows: DataFrame, values: Mapping[str, str]) -> dict[str, Scale]:
-    """Measure named expressions in one pass, leaving out nulls and values that are not finite."""
-    usable = rows.selectExpr(*(f"{finite(value)} AS {name}" for name, value in values.items()))
-    moments = usable.agg(F.expr(array_of(f"struct(avg({name}), stddev_pop({name}))" for name in values))).first()[0]
-    return {name: Scale(*pair) for name, pair in zip(values, moments, strict=True)}
+@dataclass(frozen=True)
+class Scaling:
+    """The mean and population standard deviation at each position of an array; None where no value occurred.
 
+    Nulls, NaNs and infinities count as missing.
+    """
 
-def finite(value: str) -> str:
-    """Expression for the value as a double, or null if it is NaN or infinite."""
-    return f"if(abs(double({value})) < double('Infinity'), double({value}), NULL)"
+    centers: list[float | None]
+    spreads: list[float | None]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, values: str, width: int) -> "Scaling":
+        """Measure an array expression of the given width in one pass."""
+        cells = rows.selectExpr(f"posexplode_outer({values}) AS (position, value)").where(_is_finite("value"))
+        moments = cells.groupBy("position").agg(*named(center="avg(value)", spread="stddev_pop(value)"))
+        scaling = cls([None] * width, [None] * width)
+        for position, center, spread in moments.collect():
+            scaling.centers[position], scaling.spreads[position] = center, spread
+        return scaling
+
+    def standardize(self, values: str) -> str:
+        """Expression for the array's z-scores: 0 for a missing value, and wherever the fitted ones were constant."""
+        scales = [{"center": center, "spread": spread} for center, spread in zip(self.centers, self.spreads, strict=True)]
+        score = f"if({_is_finite('value')} AND scale.spread > 0, (value - scale.center) / scale.spread, 0D)"
+        return f"zip_with({values}, {constant_array(scales, 'struct<center: double, spread: double>')}, (value, scale) -> {score})"
 
 
 @dataclass(frozen=True)
@@ -51,28 +68,30 @@ class Encoder:
     """
 
     input_types: dict[str, str]
-    scales: dict[str, Scale]
+    numeric_features: list[str]
+    scaling: Scaling
     categories: dict[str, list[str]]
 
     @classmethod
     def fit(cls, train: DataFrame, roles: ColumnRoles) -> "Encoder":
-        """Learn scales and categories from these rows alone."""
-        types = dict(train.dtypes)
+        """Learn the scaling and the categories from these rows alone."""
+        types, numeric = dict(train.dtypes), roles.numeric_features
         return cls(
             input_types={name: types[name] for name in roles.inputs},
-            scales=fit_scales(train, {name: _compressed(name) for name in roles.numeric_features}),
+            numeric_features=numeric,
+            scaling=Scaling.fit(train, _compressed(numeric), len(numeric)),
             categories=_common_categories(train, roles.categorical),
         )
 
     @classmethod
     def from_dict(cls, saved: dict) -> "Encoder":
         """Rebuild an encoder from its fields as JSON gave them back."""
-        return cls(**{**saved, "scales": {name: Scale(*pair) for name, pair in saved["scales"].items()}})
+        return cls(**{**saved, "scaling": Scaling(**saved["scaling"])})
 
     @property
     def width(self) -> int:
         """The length of the encoded array."""
-        return 2 * len(self.scales) + sum(1 + len(values) for values in self.categories.values())
+        return 2 * len(self.numeric_features) + sum(1 + len(values) for values in self.categories.values())
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the array `inputs`, after checking that the rows have the columns and types that were fitted."""
@@ -80,19 +99,20 @@ class Encoder:
         unfit = [f"{name} ({expected})" for name, expected in self.input_types.items() if types.get(name) != expected]
         if unfit:
             raise ValueError(f"Model inputs are missing or have another type: {', '.join(unfit)}")
-        numbers = [scale.standardize(finite(_compressed(name))) for name, scale in self.scales.items()]
-        flags = [flag_of(name) for name in (*self.scales, *self.categories)]
-        indicators = [
-            f"{name} <=> string(X'{value.encode().hex()}')"
-            for name, values in self.categories.items()
-            for value in values
+        parts = [
+            self.scaling.standardize(_compressed(self.numeric_features)),
+            array_of(map(flag_of, (*self.numeric_features, *self.categories))),
+            array_of(f"{name} <=> {quoted(value)}" for name, values in self.categories.items() for value in values),
         ]
-        elements = array_of(f"float({element})" for element in (*numbers, *flags, *indicators))
-        return rows.selectExpr("*", f"{elements} AS {INPUTS}")
+        return rows.selectExpr("*", f"concat({', '.join(f'CAST({part} AS array<float>)' for part in parts)}) AS {INPUTS}")
+
+
+def _is_finite(value: str) -> str:
+    return f"abs({value}) < double('Infinity')"
 
 
-def _compressed(feature: str) -> str:
-    return f"asinh({unfilled(feature)})"
+def _compressed(features: Sequence[str]) -> str:
+    return f"transform({feature_values(features)}, number -> asinh(number))"
 
 
 def _common_categories(train: DataFrame, features: list[str]) -> dict[str, list[str]]:

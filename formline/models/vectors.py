@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions.expressions import array_of, derive, named
-from formline.models.encoding import Scale, fit_scales
+from formline.models.encoding import Scaling
 from formline.operators.joins import equi_join, lookup_join
 from formline.operators.skew import find_hot_keys
 from formline.operators.windows import over_groups
@@ -45,19 +45,19 @@ class Vectorizer:
     """Scaling and category codes that were fitted on the train rows. Filled values count as they stand."""
 
     roles: ColumnRoles
-    scales: dict[str, Scale]
+    scaling: Scaling
     vocabulary: DataFrame
 
     @classmethod
     def fit(cls, table: TrainingTable) -> "Vectorizer":
         """Learn from the table's train rows, labelled or not."""
-        scales = fit_scales(table.rows.where("split = 'train'"), {name: name for name in table.roles.continuous})
-        return cls(table.roles, scales, category_vocabulary(table))
+        scaling = Scaling.fit(table.rows.where("split = 'train'"), _numbers(table.roles), len(table.roles.continuous))
+        return cls(table.roles, scaling, category_vocabulary(table))
 
     def save(self, path: str) -> "Vectorizer":
         """Store the vocabulary together with the scaling, and return the stored copy."""
         spark = self.vocabulary.sparkSession
-        properties = {"roles": asdict(self.roles), "scales": self.scales}
+        properties = {"roles": asdict(self.roles), "scaling": asdict(self.scaling)}
         StoredTable(spark, path).replace(self.vocabulary, properties=properties)
         return self.load(spark, path)
 
@@ -66,8 +66,7 @@ class Vectorizer:
         """Read a saved vectorizer."""
         stored = StoredTable(spark, path)
         saved = stored.properties()
-        scales = {name: Scale(*pair) for name, pair in saved["scales"].items()}
-        return cls(ColumnRoles(**saved["roles"]), scales, stored.read())
+        return cls(ColumnRoles(**saved["roles"]), Scaling(**saved["scaling"]), stored.read())
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the arrays `continuous` and `categorical`, each in the order of its columns' names."""
@@ -80,6 +79,10 @@ class Vectorizer:
                 coded = equi_join(coded, F.broadcast(codes), [name], "left")
             else:
                 coded = lookup_join(coded, codes, [name], spread_by=rows.columns, hot=find_hot_keys(rows, [name]))
-        continuous = array_of(self.scales[name].standardize(name) for name in sorted(self.roles.continuous))
+        continuous = self.scaling.standardize(_numbers(self.roles))
         categorical = array_of(f"coalesce(_code_{name}, 0)" for name in sorted(self.roles.categorical))
         return coded.selectExpr(*rows.columns, f"{continuous} AS continuous", f"{categorical} AS categorical")
+
+
+def _numbers(roles: ColumnRoles) -> str:
+    return f"CAST({array_of(sorted(roles.continuous))} AS array<double>)"

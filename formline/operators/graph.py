@@ -8,6 +8,10 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from formline.functions.expressions import derive, named
@@ -77,9 +81,6 @@ def follow_links(links: DataFrame, locality: Sequence[str]) -> DataFrame:
 
 def _star_contraction(seed: int):
     def contract(batches):
-        import numpy as np
-        import pandas as pd
-
         for edges in batches:
             codes, nodes = pd.factorize(np.concatenate([edges["node"], edges["neighbour"]]))
             by_priority = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False))
@@ -96,9 +97,6 @@ def _star_contraction(seed: int):
 
 def _batch_jumps():
     def jump(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
             while (ahead := pc.index_in(columns["next"], columns["id"])).null_count < len(batch):

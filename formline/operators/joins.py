@@ -7,8 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.functions.expressions import derive
-from formline.operators.skew import HotKeys, find_hot_keys, key_hash
+from formline.operators.skew import HotKeys, find_hot_keys, key_hash, shuffle_partitions
 from formline.sources.scratch import cached
 
 _SALT = "_salt"
@@ -29,7 +28,7 @@ def lookup_join(
     spread_by: Sequence[str] = ("entry_id",),
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join rows to a table that has at most one row per key, dealing each hot key over many tasks.
+    """Join rows to a table that has one or few rows per key, dealing each hot key over many tasks.
 
     Args:
         rows: The many side.
@@ -60,8 +59,7 @@ def repeated_lookup(
     hot = find_hot_keys(rows, keys)
     on = [*keys, _SALT] if hot else keys
     salted = _scatter(rows, keys, hot, spread_by) if hot else rows
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(salted.repartition(partitions, *on).sortWithinPartitions(*on)) as placed:
+    with cached(salted.repartition(shuffle_partitions(rows), *on).sortWithinPartitions(*on)) as placed:
         placed.count()
         yield lambda lookup: equi_join(placed, _replicate(lookup, keys, hot) if hot else lookup, on, "inner").drop(_SALT)
 
@@ -90,9 +88,11 @@ def narrow_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFr
 
 def _scatter(rows: DataFrame, keys: Sequence[str], hot: HotKeys, spread_by: Sequence[str]) -> DataFrame:
     """Add a salt that deals the rows of each hot key into pieces, and is 0 for other keys."""
-    return derive(rows, **{_SALT: f"int(pmod({key_hash(spread_by)}, {hot.pieces(keys)}))"})
+    salt = f"if({hot.contains(keys)}, int(pmod({key_hash(spread_by)}, {hot.pieces(keys)})), 0)"
+    return rows.selectExpr("*", f"{salt} AS {_SALT}")
 
 
 def _replicate(lookup: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Repeat each key's row once for every salt that `_scatter` can give that key."""
-    return lookup.selectExpr("*", f"explode(sequence(0, {hot.pieces(keys)} - 1)) AS {_SALT}")
+    salts = f"if({hot.contains(keys)}, sequence(0, {hot.pieces(keys)} - 1), array(0))"
+    return lookup.selectExpr("*", f"explode({salts}) AS {_SALT}")

@@ -10,13 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# A group below this size is never worth splitting.
+# The session setting for the size below which a group is never worth splitting, and its default.
+MIN_HOT_ROWS_SETTING = "spark.formline.minHotRows"
 MIN_HOT_ROWS = 10_000
 
 # Bounds the number of hot keys and of pieces, and with them all that is collected or broadcast for them.
 MAX_TASKS = 20_000
 
-_PROBE_RATE = 0.004
+# How many of its rows the smallest hot group is expected to have in the sample.
+_SAMPLES_TO_BE_HOT = 40
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,9 @@ class HotKeys:
         return f"{key_hash(keys)} IN ({', '.join(f'{value}L' for value in self.rows_by_hash)})"
 
     def pieces(self, keys: Sequence[str]) -> str:
-        """Expression for the number of pieces that a key's rows should be dealt into; 1 unless hot."""
+        """Expression for the number of pieces that a hot key's rows should be dealt into."""
         counts = ", ".join(f"{value}L, {int(rows // self.piece_rows) + 1}" for value, rows in self.rows_by_hash.items())
-        return f"if({self.contains(keys)}, element_at(map({counts}), {key_hash(keys)}), 1)"
+        return f"element_at(map({counts}), {key_hash(keys)})"
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -51,23 +53,30 @@ def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session of these rows divides a shuffle into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Probe for keys that hold more than one shuffle partition's fair share of the rows.
 
     This runs one job that reads only the key columns. Give it the cheapest table that has the keys in
     the right proportions, such as the scan underneath a join.
     """
-    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
+    tasks = min(shuffle_partitions(rows), MAX_TASKS)
     if not keys:
         total = rows.count()
         return HotKeys(rows, {0: total}, _piece_rows(total, tasks))
+    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    rate = min(_SAMPLES_TO_BE_HOT / min_rows, 1.0)
     largest = (
         rows.selectExpr(f"{key_hash(keys)} AS key")
-        .sample(_PROBE_RATE, seed=0)
+        .sample(rate, seed=0)
         .rollup("key")
         .count()
-        .selectExpr("key", f"count / {_PROBE_RATE}D AS size")
-        .where(f"size >= {MIN_HOT_ROWS}")
+        .selectExpr("key", f"count / {rate}D AS size")
+        .where(f"size >= {min_rows}")
         .orderBy("size", ascending=False)
         .take(tasks + 1)
     )

@@ -21,12 +21,9 @@ from formline.schema import (
     RACE_KEY,
     SENTINEL,
 )
-from formline.sources.chart_xml import IS_CHART_FILE, field_values, parse_charts
+from formline.sources.chart_xml import IS_CHART_FILE, parse_charts
 from formline.sources.scratch import materialize
-from formline.sources.selector import Selector
-
-# Just enough of a chart to count its races and entries and to see whether it names its meeting.
-_OUTLINE = Selector(root={"race_date": "@RACE_DATE"}, track={"track_code": "CODE"}, entry={"horse_name": "NAME"})
+from formline.sources.selector import STANDARD_SELECTOR
 
 # Columns that describe the race as a whole, so all its rows should agree on them.
 _RACE_FACTS = ("race_type", "distance", "race_purse", "course_surface", "track_conditions", "win_time", "par_time")
@@ -34,13 +31,9 @@ _RACE_FACTS = ("race_type", "distance", "race_purse", "course_surface", "track_c
 
 def audit_chart_files(files: DataFrame) -> DataFrame:
     """Give every downloaded file a status and its counts, and name the original of each exact copy."""
-    charts = parse_charts(derive(files, content=f"if({IS_CHART_FILE}, content, NULL)"), _OUTLINE).selectExpr(
-        "*",
-        *field_values("chart", _OUTLINE.paths()[0]),
-        "if(malformed, NULL, coalesce(transform(chart.RACE, race -> coalesce(array_size(race.ENTRY), 0)), array())) AS sizes",
-    )
+    charts = parse_charts(derive(files, content=f"if({IS_CHART_FILE}, content, NULL)"), STANDARD_SELECTOR.only(ENTRY_KEY))
     counted = derive(
-        charts,
+        derive(charts, sizes="transform(races, race -> coalesce(array_size(race.ENTRY), 0))"),
         races="bigint(array_size(sizes))",
         empty_races="bigint(array_size(filter(sizes, runners -> runners = 0)))",
         entries="aggregate(sizes, 0L, (total, runners) -> total + runners)",

@@ -32,12 +32,7 @@ _CALL_COLUMNS = [name for name in STANDARD_SELECTOR.columns if name.startswith("
 def xml_chart_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every `.xml` file of the folder tree: whether it parses, its date as written and its number of races."""
     charts = parse_charts(read_chart_folder(spark, unpack_charts(spark, data_dir)), STANDARD_SELECTOR.only(ENTRY_KEY))
-    return charts.selectExpr(
-        "file_path",
-        "malformed",
-        "if(malformed, NULL, chart.`@RACE_DATE`) AS race_date",
-        "if(malformed, NULL, coalesce(array_size(chart.RACE), 0L)) AS races",
-    )
+    return charts.selectExpr("file_path", "malformed", "race_date", "bigint(array_size(races)) AS races")
 
 
 def xml_flatten_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +166,13 @@ def trainer_running_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that every card may draw on: those strictly before the earliest card's race day."""
+    """The entries that the first card may draw on: those strictly before its race day."""
     known = trainers.history_before(read_entries(spark, data_dir), _first_day(valid_cards(spark, data_dir)))
     return known.select("entry_id", *ENTRY_KEY)
 
 
 def trainer_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card runner's trainer rate under one cutoff, the earliest card's race day; 0 for unknown trainers."""
+    """Every card runner's trainer rate under one cutoff, the first card's race day; 0 for unknown trainers."""
     cards = trainers.with_trainer_name(valid_cards(spark, data_dir))
     rates = trainers.rates_as_of(trainers.with_trainer_name(read_entries(spark, data_dir)), _first_day(cards))
     rated = lookup_join(cards, rates, ["trainer_full_name"], spread_by=["card_row_id"])
@@ -262,4 +257,4 @@ def _running_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_day(cards: DataFrame) -> date:
-    return cards.agg(F.min("race_date")).first()[0]
+    return cards.where("race_date IS NOT NULL").agg(F.min_by("race_date", "card_row_id")).first()[0]

@@ -7,11 +7,14 @@ through Arrow's file systems. Task functions are self-contained: executors need
 """
 
 import re
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formline.operators.skew import shuffle_partitions
 from formline.sources import files
 from formline.sources.chart_xml import IS_CHART_FILE
 from formline.sources.tables import watch
@@ -20,10 +23,10 @@ from formline.sources.tables import watch
 _ENCODED = "encoded%"
 _UNSAFE_PATH = rf"(\A|/)([._/]|\z)|[:\\\p{{Cntrl}}]|\A{_ENCODED}"
 
-# Folder levels that are listed one by one, each spread over the cluster, before tasks descend on their own.
-_FAN_OUT_LEVELS = 2
+_SCHEME_AND_HOST = r"\A[^:]+:(//[^/]*)?"
 
-_LISTING_SCHEMA = "stored_path string, is_folder boolean, size bigint, modified_at timestamp"
+# The depth, usually that of the day folders, at which subtrees are dealt out to tasks for listing.
+_FAN_OUT_DEPTH = 2
 
 
 def read_chart_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,22 +37,18 @@ def read_chart_folder(spark: SparkSession, folder: str) -> DataFrame:
 def list_chart_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `.xml` files below a folder, unread: `file_path`, `stored_path`, `size` and `modified_at`."""
     uri = _arrow_uri(spark, folder)
-    listing = spark.range(1, numPartitions=1).selectExpr("'' AS stored_path", "true AS is_folder")
-    listing = listing.mapInArrow(_lister(uri, levels=_FAN_OUT_LEVELS), _LISTING_SCHEMA)
-    listing = listing.repartition(spark.sparkContext.defaultParallelism, "stored_path")
-    listing = listing.mapInArrow(_lister(uri, levels=None), _LISTING_SCHEMA)
+    folders = spark.range(1, numPartitions=1).mapInArrow(_upper_folders(uri), "folder string, recursive boolean")
+    listing = folders.repartition(spark.sparkContext.defaultParallelism, "folder").mapInArrow(
+        _files_in_folders(uri), "stored_path string, size bigint, modified_at timestamp"
+    )
     return listing.select(_file_path(F.col("stored_path")), "stored_path", "size", "modified_at").where(IS_CHART_FILE)
 
 
 def fetch_chart_files(listing: DataFrame, folder: str) -> DataFrame:
     """Read the listed files of a folder, spread evenly over tasks whichever subfolders they lie in."""
-    spark = listing.sparkSession
-    uri = _arrow_uri(spark, folder)
+    uri = _arrow_uri(listing.sparkSession, folder)
 
     def fetch(batches):
-        import pyarrow as pa
-        from pyarrow import fs
-
         file_system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for index, stored_path in enumerate(batch["stored_path"].to_pylist()):
@@ -57,7 +56,7 @@ def fetch_chart_files(listing: DataFrame, folder: str) -> DataFrame:
                     content = pa.array([stream.read()], pa.binary())
                 yield batch.slice(index, 1).append_column("content", content)
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(listing)
     wanted = listing.select("file_path", "stored_path", "modified_at").repartition(tasks, "file_path")
     fetched = wanted.mapInArrow(fetch, "file_path string, stored_path string, modified_at timestamp, content binary")
     return fetched.select("file_path", "modified_at", _decoded_content())
@@ -67,8 +66,8 @@ def stream_chart_folder(spark: SparkSession, folder: str, files_per_batch: int |
     """The non-empty `.xml` files of a folder tree, as a stream of arrivals."""
     reader = watch(spark, "path string, modificationTime timestamp, length bigint, content binary", files_per_batch)
     arrivals = reader.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
-    root = unquote(files.qualify(spark, folder)).rstrip("/") + "/"
-    stored_path = F.substr("path", F.lit(len(root) + 1))
+    root = unquote(urlsplit(files.qualify(spark, folder)).path).rstrip("/") + "/"
+    stored_path = F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(len(root) + 1))
     return arrivals.select(_file_path(stored_path), F.col("modificationTime").alias("modified_at"), _decoded_content())
 
 
@@ -79,8 +78,6 @@ def write_chart_folder(archive: DataFrame, folder: str) -> None:
     uri = _arrow_uri(spark, folder)
 
     def unpack(batches):
-        from pyarrow import fs
-
         file_system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for stored_path, content in zip(batch["stored_path"].to_pylist(), batch["content"], strict=True):
@@ -96,39 +93,34 @@ def write_chart_folder(archive: DataFrame, folder: str) -> None:
     unpacked.write.format("noop").mode("append").save()
 
 
-def _lister(uri: str, levels: int | None):
-    """A task function that passes files on and replaces folders by what lies `levels` deep in them, or deeper."""
+def _upper_folders(uri: str):
+    def find(_):
+        file_system, root = fs.FileSystem.from_uri(uri)
+        level, found = [root], []
+        for _ in range(_FAN_OUT_DEPTH):
+            found += level
+            children = (info for folder in level for info in file_system.get_file_info(fs.FileSelector(folder)))
+            level = [info.path for info in children if info.type == fs.FileType.Directory]
+        yield pa.record_batch({"folder": found + level, "recursive": [False] * len(found) + [True] * len(level)})
+
+    return find
 
-    def list_folders(batches):
-        import pyarrow as pa
-        from pyarrow import fs
 
+def _files_in_folders(uri: str):
+    def find(batches):
         file_system, root = fs.FileSystem.from_uri(uri)
-
-        def walk(folder, depth):
-            found = file_system.get_file_info(fs.FileSelector(folder))
-            listed = [info for info in found if info.is_file or depth == levels]
-            if listed:
+        for item in (item for batch in batches for item in batch.to_pylist()):
+            below = file_system.get_file_info(fs.FileSelector(item["folder"], recursive=item["recursive"]))
+            if found := [info for info in below if info.is_file]:
                 yield pa.record_batch(
                     {
-                        "stored_path": [info.path[len(root) + 1 :] for info in listed],
-                        "is_folder": [not info.is_file for info in listed],
-                        "size": pa.array([info.size for info in listed], pa.int64()),
-                        "modified_at": pa.array([info.mtime for info in listed], pa.timestamp("us", "UTC")),
+                        "stored_path": [info.path[len(root) + 1 :] for info in found],
+                        "size": [info.size for info in found],
+                        "modified_at": pa.array([info.mtime for info in found], pa.timestamp("us", "UTC")),
                     }
                 )
-            for info in found:
-                if not info.is_file and depth != levels:
-                    yield from walk(info.path, depth + 1)
-
-        for batch in batches:
-            for index, item in enumerate(batch.select(["stored_path", "is_folder"]).to_pylist()):
-                if item["is_folder"]:
-                    yield from walk(f"{root}/{item['stored_path']}".rstrip("/"), 1)
-                else:
-                    yield batch.slice(index, 1)
 
-    return list_folders
+    return find
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from formline.schema import CHART_LOCATOR
+from formline.functions.expressions import derive, quoted
 from formline.sources.selector import STANDARD_SELECTOR, FieldPath, Selector
 
 IS_CHART_FILE = "endswith(file_path, '.xml')"
@@ -32,16 +32,20 @@ _PROLOG = rf"\A\x{{FEFF}}?{_MISC}(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>{_MISC})?"
 
 
 def parse_charts(files: DataFrame, selector: Selector) -> DataFrame:
-    """Add `chart`, the parts of `content` that the selector reaches, and the flag `malformed`.
+    """Parse `content`, adding the flag `malformed`, the selector's root and track columns, and `races`.
 
-    In `chart` every child tag is an array, since any element may repeat; attributes start with `@`.
+    `races` holds what the selector reaches of each RACE, and is null for a malformed file. In it every
+    child tag is an array, since any element may repeat, and attribute names start with `@`.
     """
     root = _Element.covering(selector)
     schema = root.data_type().add(_CORRUPT, StringType())
-    return (
-        files.withColumn("chart", _expose_trailing_content(F.col("content")))
-        .withColumn("chart", F.from_xml(_hide_miscased_tags(F.col("chart"), set(root.tags())), schema, _OPTIONS))
-        .selectExpr("*", f"chart IS NULL OR chart.`{_CORRUPT}` IS NOT NULL AS malformed")
+    chart = F.from_xml(_tightened(F.col("content"), set(root.tags())), schema, _OPTIONS)
+    sound = derive(files.withColumn("_chart", chart), _chart=f"if(_chart.`{_CORRUPT}` IS NULL, _chart, NULL)")
+    return sound.selectExpr(
+        "* EXCEPT (_chart)",
+        "_chart IS NULL AS malformed",
+        *root.select("_chart", selector.paths().chart),
+        "if(_chart IS NULL, NULL, coalesce(_chart.RACE, array())) AS races",
     )
 
 
@@ -51,43 +55,37 @@ def flatten_charts(files: DataFrame, selector: Selector = STANDARD_SELECTOR) ->
     A file that is empty or not well-formed gives a single row with nothing but its path (see
     IS_MALFORMED_FILE), so one pass over the files finds both the entries and the broken files.
     """
-    chart_paths, race_paths, entry_paths = selector.paths()
-    charts = parse_charts(files.where(IS_CHART_FILE), selector).selectExpr(
-        "file_path", "malformed", *field_values("chart", chart_paths), "if(malformed, NULL, chart.RACE) AS _races"
-    )
-    races = (
-        charts.selectExpr("* EXCEPT (_races)", "posexplode_outer(_races) AS (race_seq, _race)")
-        .selectExpr("* EXCEPT (_race)", *field_values("_race", race_paths), "_race.ENTRY AS _entries")
-    )
+    paths, race = selector.paths(), _Element.covering(selector).child("RACE")
+    outer = [f"`{name}`" for name in paths.chart]
     return (
-        races.selectExpr("* EXCEPT (_entries)", "posexplode_outer(_entries) AS (entry_seq, _entry)")
+        parse_charts(files.where(IS_CHART_FILE), selector)
+        .selectExpr("file_path", "malformed", *outer, "posexplode_outer(races) AS (race_seq, _race)")
+        .selectExpr("* EXCEPT (_race)", *race.select("_race", paths.race), "_race.ENTRY AS _entries")
+        .selectExpr("* EXCEPT (_entries)", "posexplode_outer(_entries) AS (entry_seq, _entry)")
         .where("malformed OR entry_seq IS NOT NULL")
         .selectExpr(
             "file_path",
-            *(f"bigint({position}) AS {position}" for position in CHART_LOCATOR[1:]),
-            *(f"`{name}`" for name in (*chart_paths, *race_paths)),
-            *field_values("_entry", entry_paths),
+            "bigint(race_seq) AS race_seq",
+            "bigint(entry_seq) AS entry_seq",
+            *outer,
+            *(f"`{name}`" for name in paths.race),
+            *race.child("ENTRY").select("_entry", paths.entry),
         )
     )
 
 
-def field_values(element: str, paths: Mapping[str, FieldPath]) -> list[str]:
-    """Select each path's first match in document order below a parsed element; null if absent or empty."""
-    return [f"nullif({_first_match(element, path)}, '') AS `{name}`" for name, path in paths.items()]
-
+def _tightened(document: Column, tags: set[str]) -> Column:
+    """The document, adjusted where `from_xml` would be more lenient than XML allows.
 
-def _first_match(element: str, path: FieldPath) -> str:
-    if not path.steps:
-        return f"{element}.`@{path.attribute}`"
-    matches = None
-    for step in path.steps:
-        matches = f"flatten(array_compact({matches}.`{step.tag}`))" if matches else f"{element}.`{step.tag}`"
-        if step.attribute:
-            value = step.value.replace("\\", "\\\\").replace("'", "\\'")
-            matches = f"filter({matches}, child -> child.`@{step.attribute}` = '{value}')"
-    if path.attribute:
-        matches = f"array_compact({matches}.`@{path.attribute}`)"
-    return f"get({matches}, 0)"
+    One scan recognises the usual chart, whose inner tags are all upper case and which ends where its
+    root does. That needs no adjusting.
+    """
+    adjusted = _hide_miscased_tags(_expose_trailing_content(document), tags)
+    if any(tag != tag.upper() for tag in tags):
+        return adjusted
+    inner_tags = r"(?:[^<]*+<(?!/\1[\s>])[A-Z0-9_.-]*+(?![a-z]))*+"
+    usual = rf"(?s){_PROLOG}<([^\s/>]++)[^<>]*+(?<!/)>{inner_tags}[^<]*+</\1>[ \t\r\n]*+\z"
+    return F.when(document.rlike(usual), document).otherwise(adjusted)
 
 
 def _expose_trailing_content(document: Column) -> Column:
@@ -95,36 +93,27 @@ def _expose_trailing_content(document: Column) -> Column:
 
     `from_xml` stops at the root's end tag, so it would accept two downloads run together. Renaming the
     first start tag and the final end tag alike leaves them paired only if they belong to one element.
-    The usual document, which ends with the only end tag of that name, is passed on as it is.
     """
-    root_tag = F.regexp_extract(document, rf"(?s){_PROLOG}<([^\s/>]++)", 1)
-    after_root = F.substr(document, F.position(F.concat(F.lit("</"), root_tag), document))
     opened = F.regexp_replace(document, rf"(?s){_PROLOG}<[^\s/>!?]++", "$0.root")
     closed = F.regexp_replace(opened, rf"(?s)</[^\s<>]++(?=\s*+>{_MISC}\z)", "$0.root")
-    return (
-        F.when(document.rlike(rf"(?s){_PROLOG}<[^<>]*/>{_MISC}(?!\z)"), "")
-        .when(after_root.rlike(r"\A</[^<>]*+>[ \t\r\n]*+\z"), document)
-        .otherwise(closed)
-    )
+    continues_after_empty_root = document.rlike(rf"(?s){_PROLOG}<[^<>]*/>{_MISC}(?!\z)")
+    return F.when(continues_after_empty_root, "").otherwise(closed)
 
 
 def _hide_miscased_tags(document: Column, tags: set[str]) -> Column:
     """Double the name of any tag that differs from a wanted one only in case, as Spark would match it."""
     names = "|".join(re.escape(tag) for tag in sorted(tags))
     miscased = rf"(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
-    hidden = F.regexp_replace(document, rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?+){miscased})", "<$1$2$3$3")
-    if any(tag != tag.upper() for tag in tags):
-        return hidden
-    lower_case_below_root = rf"(?s){_PROLOG}<(?:[^<]*+<[A-Z0-9_.-]*+(?![a-z]))*+[^<]*+<"
-    return F.when(document.rlike(lower_case_below_root), hidden).otherwise(document)
+    return F.regexp_replace(document, rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?+){miscased})", "<$1$2$3$3")
 
 
 @dataclass
 class _Element:
-    """The children and attributes that a selector needs from one kind of element."""
+    """The children, attributes and text that a selector needs from one kind of element."""
 
     children: dict[str, "_Element"] = field(default_factory=dict)
     attributes: set[str] = field(default_factory=set)
+    has_text: bool = False
 
     @classmethod
     def covering(cls, selector: Selector) -> "_Element":
@@ -146,6 +135,12 @@ class _Element:
                 element.attributes.add(step.attribute)
         if path.attribute:
             element.attributes.add(path.attribute)
+        else:
+            element.has_text = True
+
+    @property
+    def is_plain_text(self) -> bool:
+        return not self.children and not self.attributes
 
     def tags(self) -> Iterator[str]:
         for tag, child in self.children.items():
@@ -153,9 +148,27 @@ class _Element:
             yield from child.tags()
 
     def data_type(self) -> DataType:
-        if not self.children and not self.attributes:
+        if self.is_plain_text:
             return StringType()
-        return StructType(
-            [StructField(f"@{name}", StringType()) for name in sorted(self.attributes)]
-            + [StructField(tag, ArrayType(child.data_type())) for tag, child in self.children.items()]
-        )
+        fields = [StructField(f"@{name}", StringType()) for name in sorted(self.attributes)]
+        fields += [StructField(tag, ArrayType(child.data_type())) for tag, child in self.children.items()]
+        if self.has_text:
+            fields.append(StructField(_TEXT, ArrayType(StringType())))
+        return StructType(fields)
+
+    def select(self, column: str, paths: Mapping[str, FieldPath]) -> list[str]:
+        """From such an element in `column`, each path's first match in document order; null if absent or empty."""
+        return [f"nullif({self._first_match(column, path)}, '') AS `{name}`" for name, path in paths.items()]
+
+    def _first_match(self, column: str, path: FieldPath) -> str:
+        if not path.steps:
+            return f"{column}.`@{path.attribute}`"
+        element, matches = self, None
+        for step in path.steps:
+            element = element.child(step.tag)
+            matches = f"flatten(array_compact({matches}.`{step.tag}`))" if matches else f"{column}.`{step.tag}`"
+            if step.attribute:
+                matches = f"filter({matches}, child -> child.`@{step.attribute}` = {quoted(step.value)})"
+        if path.attribute:
+            return f"get(array_compact({matches}.`@{path.attribute}`), 0)"
+        return f"get({matches}, 0)" if element.is_plain_text else f"get(get({matches}, 0).`{_TEXT}`, 0)"

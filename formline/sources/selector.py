@@ -5,6 +5,7 @@ import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
+from typing import NamedTuple
 
 from formline.schema import POINTS_OF_CALL
 
@@ -43,6 +44,14 @@ class FieldPath:
         return cls(tuple(steps))
 
 
+class Paths(NamedTuple):
+    """Paths by output name, from the root of a chart, from a race and from an entry."""
+
+    chart: dict[str, FieldPath]
+    race: dict[str, FieldPath]
+    entry: dict[str, FieldPath]
+
+
 @dataclass(frozen=True)
 class Selector:
     """Output column names and their paths, relative to the root, its TRACK, each RACE and each ENTRY."""
@@ -72,11 +81,11 @@ class Selector:
         levels = (self.root, self.track, self.race, self.entry)
         return Selector(*({name: path for name, path in level.items() if name in columns} for level in levels))
 
-    def paths(self) -> tuple[dict[str, FieldPath], ...]:
-        """The paths from the root (the track's included), from a race and from an entry."""
+    def paths(self) -> Paths:
+        """The paths in parsed form, with the track's starting from the root."""
         chart = {**self.root, **{name: f"TRACK/{path}" for name, path in self.track.items()}}
         levels = (chart, self.race, self.entry)
-        return tuple({name: FieldPath.of(path) for name, path in level.items()} for level in levels)
+        return Paths(*({name: FieldPath.of(path) for name, path in level.items()} for level in levels))
 
 
 # Where the chart format keeps the standard columns of an entry.

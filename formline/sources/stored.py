@@ -12,7 +12,8 @@ from formline.operators.joins import lookup_join
 from formline.sources import files
 from formline.sources.csv_files import CSV_OPTIONS
 
-_PART = "part"
+# Folder names are `write=<version>-<attempt>/part=<partition>`, or have the column's name in place of `part`.
+_WRITE, _PART = "write", "part"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 
@@ -35,8 +36,8 @@ class StoredTable:
     Attributes:
         spark: The session.
         path: The table's folder.
-        partition_by: A SQL expression with few values, each a number or plain word. Merges rewrite
-            only the partitions that they touch. Without it, each appended batch is a partition.
+        partition_by: A column or SQL expression with few values, each a number or plain word. Merges
+            rewrite only the partitions that they touch. Without it, each appended batch is a partition.
         file_format: `parquet` or `csv`.
         rebalance: Whether to shuffle rows by partition before writing. That gathers each partition
             into few files, and splits one that is too large for a task.
@@ -69,8 +70,9 @@ class StoredTable:
         commit = self._latest()
         if not commit["version"]:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.load(self._folders(commit, partitions), self.file_format, **_FORMAT_OPTIONS[self.file_format])
+        schema = StructType.fromJson(commit["schema"])
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[self.file_format])
+        return reader.load(self._folders(commit, partitions), self.file_format).drop(_WRITE, _PART)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong to."""
@@ -137,7 +139,7 @@ class StoredTable:
     ) -> None:
         previous = self._latest()
         version = previous["version"] + 1
-        written = self._write_folder(rows, f"{version:08d}-{uuid.uuid4().hex[:12]}", batch)
+        written = self._write_folder(rows, f"{_WRITE}={version:08d}-{uuid.uuid4().hex[:12]}", batch)
         commit = {
             "version": version,
             "batch": previous["batch"] if batch is None else batch,
@@ -152,9 +154,11 @@ class StoredTable:
         if not self.partition_by:
             rows.write.save(target, self.file_format, **options)
             return {str(batch or 0): folder}
-        partitioned = rows.selectExpr("*", f"{self.partition_by} AS {_PART}")
+        column = self.partition_by
+        if column not in rows.columns:
+            column, rows = _PART, rows.selectExpr("*", f"{self.partition_by} AS {_PART}")
         if self.rebalance:
-            partitioned = partitioned.hint("rebalance", _PART)
-        partitioned.write.save(target, self.file_format, partitionBy=_PART, **options)
-        names = [name for name in files.list_names(self.spark, target) if name.startswith(f"{_PART}=")]
+            rows = rows.hint("rebalance", column)
+        rows.write.save(target, self.file_format, partitionBy=column, **options)
+        names = [name for name in files.list_names(self.spark, target) if name.startswith(f"{column}=")]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}

@@ -6,7 +6,7 @@ from formline.functions.expressions import derive
 from formline.functions.racing import HAS_ENTRY_KEY, HAS_RACE_KEY, label
 from formline.models.classifier import Classifier, with_pick_rank
 from formline.operators.joins import lookup_join
-from formline.operators.skew import find_hot_keys
+from formline.operators.skew import HotKeys, find_hot_keys
 from formline.operators.windows import over_groups
 from formline.plans.features import CARD_IDENTITY, build_card_features
 from formline.plans.template import STANDARD_TEMPLATE, FeatureTemplate
@@ -108,13 +108,15 @@ class CardSettlement(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self._seen.append(derive(rows, batch=f"{batch}L"), batch)
         seen = self._seen.read(self._seen.partitions_of(rows))
-        self.settled.append(self._pairs(rows, seen).union(self._pairs(seen.where(f"batch < {batch}"), rows)), batch)
+        hot = find_hot_keys(seen, ENTRY_KEY)
+        earlier = seen.where(f"batch < {batch}")
+        self.settled.append(self._pairs(rows, seen, hot).union(self._pairs(earlier, rows, hot)), batch)
 
-    def _pairs(self, cards: DataFrame, results: DataFrame) -> DataFrame:
+    def _pairs(self, cards: DataFrame, results: DataFrame, hot: HotKeys) -> DataFrame:
         listed = cards.where("card IS NOT NULL").select(*ENTRY_KEY, "card.*")
         finished = results.where("result IS NOT NULL").select(*ENTRY_KEY, "result.*")
         in_time = f"unix_micros(loaded_at) - unix_micros(received_at) BETWEEN 0 AND {self.days * 86_400_000_000}L"
-        pairs = derive(listed.join(finished, list(ENTRY_KEY)).where(in_time), target=label("place"))
+        pairs = derive(lookup_join(finished, listed, ENTRY_KEY, "inner", hot=hot).where(in_time), target=label("place"))
         return pairs.select(
             "card_row_id", "entry_id", "card_id", *ENTRY_KEY, "card_odds", "final_odds", "official_final_position", "target"
         )

@@ -1,6 +1,7 @@
 """Helpers for building small tables and for comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -25,6 +26,23 @@ ARROW_TYPES = {
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings, which must be unset otherwise, inside a `with` block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start with."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """One of the dataset's tables from partial rows. Ids count up, other required columns get a default."""
     defaults = {"entry_seq": 0, "card_id": 1, "model_name": "model", "target_type": "win"}
@@ -88,6 +106,13 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())
 
 
+def assert_returns(result: DataFrame, expected: list[dict]) -> None:
+    """The result has exactly these rows, in any order."""
+    actual = result.toArrow()
+    assert all(row.keys() == set(actual.column_names) for row in expected)
+    assert_same_rows(actual, pa.Table.from_pylist(expected, actual.schema))
+
+
 def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None:
     if pa.types.is_list(actual.type):
         _assert_same_values(f"length of {name}", pc.list_value_length(actual), pc.list_value_length(expected))
@@ -100,3 +125,16 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
     else:
         np.testing.assert_array_equal(left, right, err_msg=name)
     assert actual.is_null().equals(expected.is_null()), f"{name} has nulls in other rows"
+
+
+def auc(targets, scores) -> float:
+    """The share of pairs of a positive and a negative in which the positive scores higher, ties counting half."""
+    gaps = np.subtract.outer(np.asarray(scores)[targets == 1], np.asarray(scores)[targets == 0])
+    return float(np.mean(np.sign(gaps)) + 1) / 2
+
+
+def focal_objective(inputs, targets, coefficients, alpha: float, gamma: float, penalty: float) -> float:
+    """A linear model's mean focal loss plus its ridge penalty. The intercept is the last coefficient."""
+    probability = 1 / (1 + np.exp(-(inputs @ coefficients[:-1] + coefficients[-1])))
+    right, weight = np.where(targets == 1, probability, 1 - probability), np.where(targets == 1, alpha, 1 - alpha)
+    return np.mean(-weight * (1 - right) ** gamma * np.log(right)) + penalty * np.sum(coefficients[:-1] ** 2)
