@@ -26,10 +26,9 @@ def strict_cast(text: str, sql_type: str) -> str:
     raise ValueError(f"No strict conversion to {sql_type!r}")
 
 
-def blank_to_null(raw: DataFrame, columns: Collection[str], blank: str = " ") -> DataFrame:
-    """Null the values that are exactly `blank` in those of the columns that `raw` has."""
-    present = [name for name in raw.columns if name in columns]
-    return derive(raw, **{name: f"if({name} = '{blank}', NULL, {name})" for name in present})
+def blank_to_null(raw: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Null the values that are exactly one space in those of the columns that `raw` has."""
+    return derive(raw, **{name: f"if({name} = ' ', NULL, {name})" for name in raw.columns if name in columns})
 
 
 def convert_text(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -40,10 +39,11 @@ def convert_text(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     converted = {name: sql_type for name, sql_type in types.items() if sql_type != "string"}
     both = derive(
-        blank_to_null(raw, types, blank=""),
+        raw,
+        **{name: f"if({name} = '', NULL, {name})" for name in types if name not in converted},
         **{f"_typed_{name}": strict_cast(name, sql_type) for name, sql_type in converted.items()},
     )
-    failed = {name: f"({name} IS NOT NULL AND _typed_{name} IS NULL)" for name in converted}
+    failed = {name: f"({name} != '' AND _typed_{name} IS NULL)" for name in converted}
     reports = array_of(
         f"CASE WHEN {failed[name]} THEN struct('{name}' AS column_name, '{sql_type}' AS expected_type, "
         f"{name} AS raw_value) END"

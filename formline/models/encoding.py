@@ -1,10 +1,5 @@
-"""Turn a table's model inputs into one array of numbers that any of the learners can take.
+"""Turn a table's model inputs into one array of numbers that any of the learners can take."""
 
-The work is phrased over arrays. One expression per column would make plans and generated code so
-large that preparing them takes longer than running them.
-"""
-
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from formline.functions.expressions import array_of, named, quoted
 from formline.operators.windows import first_per_group
-from formline.plans.features import unfilled
 from formline.plans.template import ColumnRoles, flag_of
 
 INPUTS = "inputs"
@@ -21,41 +15,35 @@ INPUTS = "inputs"
 INDICATORS_PER_FEATURE = 24
 
 
-def constant_array(values: Sequence, element_type: str) -> str:
-    """Expression for an array of constants. As one JSON text it is planned far quicker than element by element."""
-    return f"from_json({quoted(json.dumps(list(values)))}, 'array<{element_type}>')"
-
-
-def feature_values(features: Sequence[str]) -> str:
-    """Expression for the numeric features of a filled table as an array of doubles, null where missing."""
-    return f"CAST({array_of(map(unfilled, features))} AS array<double>)"
+def known_value(feature: str) -> str:
+    """Expression for a filled numeric feature as a double; null if it was missing or is not finite."""
+    return f"if({flag_of(feature)} = 0 AND {_is_finite(f'double({feature})')}, double({feature}), NULL)"
 
 
 @dataclass(frozen=True)
 class Scaling:
-    """The mean and population standard deviation at each position of an array; None where no value occurred.
-
-    Nulls, NaNs and infinities count as missing.
-    """
+    """The mean and population standard deviation of each of a list of values; None if it never occurred."""
 
     centers: list[float | None]
     spreads: list[float | None]
 
     @classmethod
-    def fit(cls, rows: DataFrame, values: str, width: int) -> "Scaling":
-        """Measure an array expression of the given width in one pass."""
-        cells = rows.selectExpr(f"posexplode_outer({values}) AS (position, value)").where(_is_finite("value"))
+    def fit(cls, rows: DataFrame, values: Sequence[str]) -> "Scaling":
+        """Measure the finite results of these double expressions, in one pass."""
+        # Two aggregates over a long table stay in generated code, which hundreds over a wide one would not.
+        cells = rows.selectExpr(f"posexplode_outer({array_of(values)}) AS (position, value)").where(_is_finite("value"))
         moments = cells.groupBy("position").agg(*named(center="avg(value)", spread="stddev_pop(value)"))
-        scaling = cls([None] * width, [None] * width)
+        scaling = cls([None] * len(values), [None] * len(values))
         for position, center, spread in moments.collect():
             scaling.centers[position], scaling.spreads[position] = center, spread
         return scaling
 
-    def standardize(self, values: str) -> str:
-        """Expression for the array's z-scores: 0 for a missing value, and wherever the fitted ones were constant."""
-        scales = [{"center": center, "spread": spread} for center, spread in zip(self.centers, self.spreads, strict=True)]
-        score = f"if({_is_finite('value')} AND scale.spread > 0, (value - scale.center) / scale.spread, 0D)"
-        return f"zip_with({values}, {constant_array(scales, 'struct<center: double, spread: double>')}, (value, scale) -> {score})"
+    def standardize(self, values: Sequence[str]) -> list[str]:
+        """Expressions for the values' z-scores: 0 for a null, and throughout if the fitted value was constant."""
+        return [
+            f"coalesce(({value} - ({center!r}D)) / {spread!r}D, 0D)" if spread else "0D"
+            for value, center, spread in zip(values, self.centers, self.spreads, strict=True)
+        ]
 
 
 @dataclass(frozen=True)
@@ -79,7 +67,7 @@ class Encoder:
         return cls(
             input_types={name: types[name] for name in roles.inputs},
             numeric_features=numeric,
-            scaling=Scaling.fit(train, _compressed(numeric), len(numeric)),
+            scaling=Scaling.fit(train, _compressed(numeric)),
             categories=_common_categories(train, roles.categorical),
         )
 
@@ -99,20 +87,20 @@ class Encoder:
         unfit = [f"{name} ({expected})" for name, expected in self.input_types.items() if types.get(name) != expected]
         if unfit:
             raise ValueError(f"Model inputs are missing or have another type: {', '.join(unfit)}")
-        parts = [
-            self.scaling.standardize(_compressed(self.numeric_features)),
-            array_of(map(flag_of, (*self.numeric_features, *self.categories))),
-            array_of(f"{name} <=> {quoted(value)}" for name, values in self.categories.items() for value in values),
+        elements = [
+            *self.scaling.standardize(_compressed(self.numeric_features)),
+            *map(flag_of, (*self.numeric_features, *self.categories)),
+            *(f"{name} <=> {quoted(value)}" for name, values in self.categories.items() for value in values),
         ]
-        return rows.selectExpr("*", f"concat({', '.join(f'CAST({part} AS array<float>)' for part in parts)}) AS {INPUTS}")
+        return rows.selectExpr("*", f"{array_of(f'float({element})' for element in elements)} AS {INPUTS}")
 
 
 def _is_finite(value: str) -> str:
     return f"abs({value}) < double('Infinity')"
 
 
-def _compressed(features: Sequence[str]) -> str:
-    return f"transform({feature_values(features)}, number -> asinh(number))"
+def _compressed(features: Sequence[str]) -> list[str]:
+    return [f"asinh({known_value(feature)})" for feature in features]
 
 
 def _common_categories(train: DataFrame, features: list[str]) -> dict[str, list[str]]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
@@ -32,6 +33,12 @@ class Examples:
     fitted: int
     held_out: int
 
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """The same rows with `features`, an MLlib vector, in place of `inputs`."""
+        features = array_to_vector(INPUTS).alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
+        return self.rows.select(features, "target", HELD_OUT)
+
 
 @dataclass(frozen=True)
 class MllibModel:
@@ -68,7 +75,7 @@ def learn_trees(examples: Examples, loss: FocalLoss) -> Model:
     ).setProbabilityCol("chances")
     if examples.held_out:
         trees.setValidationIndicatorCol(HELD_OUT)
-    weighted = _as_vectors(examples).withColumn("weight", F.expr(f"if(target = 1, {loss.alpha}D, 1 - {loss.alpha}D)"))
+    weighted = examples.vectors.withColumn("weight", F.expr(f"if(target = 1, {loss.alpha}D, 1 - {loss.alpha}D)"))
     return MllibModel(PipelineModel([trees.fit(weighted)]))
 
 
@@ -77,7 +84,7 @@ def learn_network(examples: Examples, loss: FocalLoss) -> Model:
     network = MultilayerPerceptronClassifier(
         labelCol="target", probabilityCol="chances", layers=[examples.width, 8, 2], maxIter=15, seed=0
     )
-    return MllibModel(PipelineModel([network.fit(_as_vectors(examples).where(f"NOT {HELD_OUT}"))]))
+    return MllibModel(PipelineModel([network.fit(examples.vectors.where(f"NOT {HELD_OUT}"))]))
 
 
 LEARNERS: dict[str, Callable[[Examples, FocalLoss], Model]] = {
@@ -85,8 +92,3 @@ LEARNERS: dict[str, Callable[[Examples, FocalLoss], Model]] = {
     "trees": learn_trees,
     "network": learn_network,
 }
-
-
-def _as_vectors(examples: Examples) -> DataFrame:
-    size = {"ml_attr": {"num_attrs": examples.width}}
-    return examples.rows.select(array_to_vector(INPUTS).alias("features", metadata=size), "target", HELD_OUT)

@@ -1,16 +1,15 @@
 """Export model inputs for learners outside Spark: standardized numbers, and a code for every category.
 
-The number of categories grows with the data, so the vocabulary is a table and is applied by joins.
+The number of categories grows with the data, so the vocabulary is a table.
 """
 
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from formline.functions.expressions import array_of, derive, named
+from formline.functions.expressions import array_of, derive, named, quoted
 from formline.models.encoding import Scaling
-from formline.operators.joins import equi_join, lookup_join
+from formline.operators.joins import lookup_join
 from formline.operators.skew import find_hot_keys
 from formline.operators.windows import over_groups
 from formline.plans.features import TrainingTable
@@ -18,8 +17,8 @@ from formline.plans.template import ColumnRoles
 from formline.sources.scratch import materialize
 from formline.sources.stored import StoredTable
 
-# The most text, plus a little per row, that one feature's codes may hold to be broadcast.
-MAX_BROADCAST_BYTES = 16 * 2**20
+# A feature with at most this many values is coded from a list in the plan. One with more is joined.
+MAX_LISTED = 100
 
 
 def category_vocabulary(table: TrainingTable) -> DataFrame:
@@ -51,7 +50,7 @@ class Vectorizer:
     @classmethod
     def fit(cls, table: TrainingTable) -> "Vectorizer":
         """Learn from the table's train rows, labelled or not."""
-        scaling = Scaling.fit(table.rows.where("split = 'train'"), _numbers(table.roles), len(table.roles.continuous))
+        scaling = Scaling.fit(table.rows.where("split = 'train'"), _numbers(table.roles))
         return cls(table.roles, scaling, category_vocabulary(table))
 
     def save(self, path: str) -> "Vectorizer":
@@ -71,18 +70,21 @@ class Vectorizer:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the arrays `continuous` and `categorical`, each in the order of its columns' names."""
         known = self.vocabulary.where("seen_in_train")
-        sizes = dict(known.groupBy("feature").agg(F.expr("sum(octet_length(category) + 32)")).collect())
-        coded = rows
-        for name in self.roles.categorical:
-            codes = known.where(f"feature = '{name}'").selectExpr(f"category AS {name}", f"code AS _code_{name}")
-            if sizes.get(name, 0) <= MAX_BROADCAST_BYTES:
-                coded = equi_join(coded, F.broadcast(codes), [name], "left")
+        listed: dict[str, list[str]] = {name: [] for name in self.roles.categorical}
+        for value in sorted(known.where(f"code <= {MAX_LISTED + 1}").collect(), key=lambda value: value.code):
+            listed[value.feature].append(value.category)
+
+        coded, codes = rows, []
+        for name, values in sorted(listed.items()):
+            if len(values) <= MAX_LISTED:
+                codes.append(f"coalesce(array_position({array_of(map(quoted, values))}, {name}), 0)")
             else:
-                coded = lookup_join(coded, codes, [name], spread_by=rows.columns, hot=find_hot_keys(rows, [name]))
-        continuous = self.scaling.standardize(_numbers(self.roles))
-        categorical = array_of(f"coalesce(_code_{name}, 0)" for name in sorted(self.roles.categorical))
-        return coded.selectExpr(*rows.columns, f"{continuous} AS continuous", f"{categorical} AS categorical")
+                lookup = known.where(f"feature = '{name}'").selectExpr(f"category AS {name}", f"code AS _code_{name}")
+                coded = lookup_join(coded, lookup, [name], spread_by=rows.columns, hot=find_hot_keys(rows, [name]))
+                codes.append(f"coalesce(_code_{name}, 0)")
+        continuous = array_of(self.scaling.standardize(_numbers(self.roles)))
+        return coded.selectExpr(*rows.columns, f"{continuous} AS continuous", f"{array_of(codes)} AS categorical")
 
 
-def _numbers(roles: ColumnRoles) -> str:
-    return f"CAST({array_of(sorted(roles.continuous))} AS array<double>)"
+def _numbers(roles: ColumnRoles) -> list[str]:
+    return [f"double({name})" for name in sorted(roles.continuous)]

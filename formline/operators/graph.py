@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from formline.functions.expressions import derive, named
 from formline.operators.joins import lookup_join, narrow_to
-from formline.operators.skew import find_hot_keys
+from formline.operators.skew import find_hot_keys, shuffle_partitions
 from formline.sources.scratch import materialize
 
 
@@ -62,7 +62,7 @@ def follow_links(links: DataFrame, locality: Sequence[str]) -> DataFrame:
     Returns:
         The rows without `next`, with `depth` as the number of links followed and the last row's `root`.
     """
-    start = links.selectExpr("*", "0L AS depth").orderBy(*locality, "id")
+    start = _sorted_evenly(links.selectExpr("*", "0L AS depth"), [*locality, "id"])
     state = materialize(start.mapInArrow(_batch_jumps(), start.schema.toNullable()), "chains")
     finished = []
     while not (waiting := state.where("next IS NOT NULL")).isEmpty():
@@ -79,8 +79,13 @@ def follow_links(links: DataFrame, locality: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, finished, state).drop("next")
 
 
+def _sorted_evenly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort into partitions of equally many rows, which are not merged again because they compress well."""
+    return rows.repartitionByRange(shuffle_partitions(rows), *columns).sortWithinPartitions(*columns)
+
+
 def _star_contraction(seed: int):
-    def contract(batches):
+    def to_stars(batches):
         for edges in batches:
             codes, nodes = pd.factorize(np.concatenate([edges["node"], edges["neighbour"]]))
             by_priority = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False))
@@ -92,7 +97,7 @@ def _star_contraction(seed: int):
                     centre = centre[centre]
             yield pd.DataFrame({"node": nodes, "centre": nodes[centre]})
 
-    return contract
+    return to_stars
 
 
 def _batch_jumps():

@@ -59,9 +59,15 @@ def repeated_lookup(
     hot = find_hot_keys(rows, keys)
     on = [*keys, _SALT] if hot else keys
     salted = _scatter(rows, keys, hot, spread_by) if hot else rows
-    with cached(salted.repartition(shuffle_partitions(rows), *on).sortWithinPartitions(*on)) as placed:
+    with cached(salted.repartition(shuffle_partitions(rows), *on)) as placed:
+        # Spark can plan around a cache's partitioning only once the cache is filled.
         placed.count()
-        yield lambda lookup: equi_join(placed, _replicate(lookup, keys, hot) if hot else lookup, on, "inner").drop(_SALT)
+
+        def join(lookup: DataFrame) -> DataFrame:
+            copies = _replicate(lookup, keys, hot) if hot else lookup
+            return equi_join(placed, copies.hint("shuffle_hash"), on, "inner").drop(_SALT)
+
+        yield join
 
 
 def equi_join(

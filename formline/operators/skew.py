@@ -58,17 +58,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys:
     """Probe for keys that hold more than one shuffle partition's fair share of the rows.
 
     This runs one job that reads only the key columns. Give it the cheapest table that has the keys in
-    the right proportions, such as the scan underneath a join.
+    the right proportions, such as the scan underneath a join. If it is known that no key has more than
+    `at_most` rows and that is too few to be hot, nothing is run.
     """
     tasks = min(shuffle_partitions(rows), MAX_TASKS)
     if not keys:
         total = rows.count()
         return HotKeys(rows, {0: total}, _piece_rows(total, tasks))
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    if at_most is not None and at_most < min_rows:
+        return HotKeys(rows, {}, min_rows)
     rate = min(_SAMPLES_TO_BE_HOT / min_rows, 1.0)
     largest = (
         rows.selectExpr(f"{key_hash(keys)} AS key")

@@ -49,7 +49,7 @@ def head_to_head(cards: DataFrame, entries: DataFrame) -> DataFrame:
     form = materialize(_shared_form(cards, entries), "card-form")
     occasion = [*CARD_RACE_KEY, *_PAST_RACE]
     sides = [form.selectExpr(*occasion, f"horse_name AS horse_{side}", f"finish AS finish_{side}") for side in "ab"]
-    meetings = sides[0].join(sides[1], occasion).where("horse_a < horse_b")
+    meetings = lookup_join(*sides, occasion, "inner", spread_by=["horse_a"]).where("horse_a < horse_b")
     return meetings.groupBy(*CARD_RACE_KEY, "horse_a", "horse_b").agg(
         *named(
             times_met="count(*)",
@@ -76,15 +76,12 @@ def _shared_form(cards: DataFrame, entries: DataFrame) -> DataFrame:
     )
     finishes = materialize(finishes, "finishes")
     careers = finishes.groupBy(*horse).agg(*named(starts="count(*)"))
-    raced = lookup_join(listed.distinct(), careers, horse, "inner", spread_by=CARD_RACE_KEY, hot=find_hot_keys(listed, horse))
-    fields = over_groups(
-        raced,
-        CARD_RACE_KEY,
-        horse,
-        totals={"veteran": "max_by(horse_name, struct(starts, horse_name))"},
-        hot=find_hot_keys(listed, CARD_RACE_KEY),
-    )
-    others = fields.where("horse_name != veteran").join(finishes, horse).where("met_date < race_date")
+    hot_horses, hot_fields = find_hot_keys(listed, horse), find_hot_keys(listed, CARD_RACE_KEY)
+    raced = lookup_join(listed.distinct(), careers, horse, "inner", spread_by=CARD_RACE_KEY, hot=hot_horses)
+    longest = {"veteran": "max_by(horse_name, struct(starts, horse_name))"}
+    juniors = over_groups(raced, CARD_RACE_KEY, horse, totals=longest, hot=hot_fields).where("horse_name != veteran")
+
+    others = lookup_join(finishes, juniors, horse, "inner", spread_by=_PAST_RACE).where("met_date < race_date")
     occasions = others.selectExpr(*CARD_RACE_KEY, *_PAST_RACE, "veteran AS horse_name").distinct()
     veterans = occasions.join(finishes, [*_PAST_RACE, *horse])
     return veterans.unionByName(others.drop("starts", "veteran"))

@@ -77,13 +77,16 @@ def with_race_features(entries: DataFrame) -> DataFrame:
 
     Unrated runners count in the divisor of the field average. In a dead heat the shorter price is the winner.
     """
-    totals = {"_rating_sum": "sum(speed_rating)", "speed_rating_winner": f"min_by(speed_rating, {_FINISHING_ORDER})"}
+    totals = {
+        "_rating_sum": "sum(double(speed_rating))",
+        "speed_rating_winner": f"min_by(speed_rating, {_FINISHING_ORDER})",
+    }
     others_average = "try_divide(_rating_sum - speed_rating, field_size - 1)"
     return derive(
         with_time_measures(with_pre_race_features(entries, field_totals=totals)),
         field_avg_speed_rating=others_average,
         speed_rating_vs_field_avg=f"speed_rating - {others_average}",
-        speed_rating_vs_winner="speed_rating - speed_rating_winner",
+        speed_rating_vs_winner="try_subtract(speed_rating, speed_rating_winner)",
     ).drop("_rating_sum")
 
 

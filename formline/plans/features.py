@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from formline.functions.packing import pack
@@ -27,6 +26,9 @@ from formline.sources.stored import StoredTable
 ENTRY_IDENTITY = ("entry_id", *ENTRY_KEY, "program_number")
 CARD_IDENTITY = ("card_row_id", "card_id", *ENTRY_KEY, "program_number")
 
+# What lookups, opponents, trainer rates and labels need from the history, whatever the template.
+_ALWAYS_KEPT = (*ENTRY_IDENTITY, *POINTER, "rank_in_odds", "trainer_full_name", "official_final_position")
+
 
 @dataclass(frozen=True)
 class TrainingTable:
@@ -37,9 +39,9 @@ class TrainingTable:
 
     def save(self, path: str) -> "TrainingTable":
         """Write the train, validation and eval sets to a folder each, with the roles. Returns the stored copy."""
-        spark = self.rows.sparkSession
-        StoredTable(spark, path, partition_by="split", rebalance=False).replace(self.rows, properties=asdict(self.roles))
-        return self.load(spark, path)
+        stored = StoredTable(self.rows.sparkSession, path, partition_by="split", rebalance=False)
+        stored.replace(self.rows, properties=asdict(self.roles))
+        return self.load(stored.spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TrainingTable":
@@ -62,25 +64,30 @@ def prepare_history(
     enriched = enrich(entries, trainer_rate)
     columns = distinct(template.current_columns, template.past_columns)
     _require(enriched, columns)
-    needed = distinct(ENTRY_IDENTITY, POINTER, ["trainer_full_name", "rank_in_odds", "official_final_position"], columns)
-    return materialize(enriched.where(HAS_RACE_KEY).selectExpr(*needed), "history")
+    return materialize(enriched.where(HAS_RACE_KEY).selectExpr(*distinct(_ALWAYS_KEPT, columns)), "history")
+
 
+def entry_features(
+    history: DataFrame, template: FeatureTemplate = STANDARD_TEMPLATE, leading: Sequence[str] = ()
+) -> DataFrame:
+    """The features of every past runner that has a complete race key, with missing values left null.
 
-def entry_features(history: DataFrame, template: FeatureTemplate = STANDARD_TEMPLATE) -> DataFrame:
-    """The features of every past runner that has a complete race key, with missing values left null."""
-    runners = history.where(HAS_RACE_KEY)
-    hot_fields, hot_pointers = find_hot_keys(runners, RACE_KEY), find_hot_keys(runners, POINTER)
-    linked = _link(runners, history, template, RACE_KEY, "entry_id", hot_fields, hot_pointers)
-    return linked.selectExpr(*distinct(ENTRY_IDENTITY, ["official_final_position"], template.features))
+    `leading` names further columns to keep, which must be the same throughout a race. Each task's rows
+    come out sorted by them, so a write that is partitioned by them need not sort the wide rows again.
+    """
+    runners, field = history.where(HAS_RACE_KEY), (*leading, *RACE_KEY)
+    hot_fields, hot_pointers = find_hot_keys(runners, field), find_hot_keys(runners, POINTER)
+    linked = _link(runners, history, template, field, "entry_id", hot_fields, hot_pointers)
+    return linked.selectExpr(*distinct(ENTRY_IDENTITY, ["official_final_position"], template.features, leading))
 
 
 def build_training_table(
     history: DataFrame, target_type: str = "place", template: FeatureTemplate = STANDARD_TEMPLATE
 ) -> TrainingTable:
     """Features, null flags, the label and the chronological split for an enriched history."""
-    target = F.expr(label(target_type))
-    inputs = flag_and_fill(entry_features(history, template), template.features)
-    rows = inputs.withColumns({"target": target, "split": split_column(history)})
+    target = label(target_type)
+    features = entry_features(history.withColumn("split", split_column(history)), template, leading=["split"])
+    rows = flag_and_fill(features, template.features).selectExpr("* EXCEPT (split)", f"{target} AS target", "split")
     return TrainingTable(rows, ColumnRoles.of(rows.schema, template.features))
 
 
@@ -118,7 +125,8 @@ def with_null_flags(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def fill_missing(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace nulls by the sentinel in the numeric features that the rows have. Text stays null."""
     numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}.intersection(features)
-    return rows.selectExpr(*(f"coalesce({name}, {SENTINEL}) AS {name}" if name in numeric else name for name in rows.columns))
+    filled = {name: f"coalesce({name}, {SENTINEL}) AS {name}" for name in numeric}
+    return rows.selectExpr(*(filled.get(name, name) for name in rows.columns))
 
 
 def flag_and_fill(rows: DataFrame, features: Sequence[str]) -> DataFrame:

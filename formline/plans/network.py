@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from formline.functions.expressions import named
+from formline.functions.expressions import derive, named
 from formline.functions.racing import HAS_ENTRY_KEY, IS_DEBUT, SEASON
 from formline.operators.graph import connected_components, follow_links
 from formline.operators.joins import repeated_lookup
+from formline.operators.skew import find_hot_keys
 from formline.operators.windows import over_groups
 from formline.plans.lookups import latest_entries, with_previous_starts
-from formline.schema import ENTRY_KEY, RACE_KEY
+from formline.schema import RACE_KEY
 from formline.sources.scratch import materialize
 
 # How many rating passes run as one query before the ratings are written out to cut their lineage.
@@ -53,18 +54,19 @@ def strength_ratings(entries: DataFrame, passes: int = 20, start: float = 100.0)
     A race's level is what a horse would need to win it. Every horse also has one notional run at the
     `start` rating, which anchors the scale and tempers short careers.
     """
-    runs = latest_entries(entries).selectExpr(*ENTRY_KEY, "point_of_call_final_lengths AS behind").where("behind >= 0")
-    runs = materialize(runs, "runs")
-    ratings = runs.groupBy("horse_name").agg(*named(starts="count(*)", rating=f"{start}D"))
+    horse, race = ["horse_name"], ["race_id"]
+    runs = derive(latest_entries(entries), behind="point_of_call_final_lengths").where("behind >= 0")
+    # A single number for the race keeps all the shuffles to come narrow.
+    race_id = {"race_id": "min(entry_id)"}
+    runs = over_groups(runs, RACE_KEY, ["entry_id"], totals=race_id, hot=find_hot_keys(entries, RACE_KEY))
+    runs = materialize(runs.select(*horse, *race, "behind"), "runs")
+    ratings = runs.groupBy(*horse).agg(*named(starts="count(*)", rating=f"{start}D"))
     level = named(level="avg(rating + behind)")
     rating = named(starts="count(*)", rating=f"({start}D + sum(level - behind)) / (count(*) + 1)")
-    with (
-        repeated_lookup(runs, ["horse_name"], spread_by=RACE_KEY) as with_ratings,
-        repeated_lookup(runs, RACE_KEY, spread_by=["horse_name"]) as with_levels,
-    ):
+    with repeated_lookup(runs, horse, race) as with_ratings, repeated_lookup(runs, race, horse) as with_levels:
         for done in range(1, passes + 1):
-            levels = with_ratings(ratings).groupBy(*RACE_KEY).agg(*level)
-            ratings = with_levels(levels).groupBy("horse_name").agg(*rating)
+            levels = with_ratings(ratings).groupBy(*race).agg(*level)
+            ratings = with_levels(levels).groupBy(*horse).agg(*rating)
             if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
                 ratings = materialize(ratings, "ratings")
     return ratings

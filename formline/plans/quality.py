@@ -31,7 +31,8 @@ _RACE_FACTS = ("race_type", "distance", "race_purse", "course_surface", "track_c
 
 def audit_chart_files(files: DataFrame) -> DataFrame:
     """Give every downloaded file a status and its counts, and name the original of each exact copy."""
-    charts = parse_charts(derive(files, content=f"if({IS_CHART_FILE}, content, NULL)"), STANDARD_SELECTOR.only(ENTRY_KEY))
+    documents = derive(files, content=f"if({IS_CHART_FILE}, content, NULL)")
+    charts = parse_charts(documents, STANDARD_SELECTOR.only(ENTRY_KEY))
     counted = derive(
         derive(charts, sizes="transform(races, race -> coalesce(array_size(race.ENTRY), 0))"),
         races="bigint(array_size(sizes))",
@@ -41,9 +42,9 @@ def audit_chart_files(files: DataFrame) -> DataFrame:
     status = f"""CASE WHEN NOT {IS_CHART_FILE} THEN 'ignored' WHEN malformed THEN 'malformed'
         WHEN entries = 0 THEN 'no_entries' WHEN NOT {all_present(MEETING_KEY)} THEN 'unkeyed' ELSE 'ok' END"""
     # Only digests are shuffled. Files that are not usable get one of their own and so are nobody's copy.
-    summary = derive(counted, status=status).selectExpr(
-        "file_path", "status", "races", "empty_races", "entries", "sha2(if(status = 'ok', content, file_path), 256) AS digest"
-    )
+    digest = "sha2(if(status = 'ok', content, file_path), 256) AS digest"
+    judged = derive(counted, status=status)
+    summary = judged.selectExpr("file_path", "status", "races", "empty_races", "entries", digest)
     grouped = over_groups(
         materialize(summary, "file-audit"), ["status", "digest"], ["file_path"], totals={"copy_of": "min(file_path)"}
     )
@@ -78,11 +79,13 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def repeated_entry_keys(entries: DataFrame) -> DataFrame:
     """Runners stored more than once, with the number of copies and of different versions among them."""
     # A 128-bit fingerprint stands in for the row, so prose is never shuffled. Hashes skip nulls; the flags do not.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in ENTRY_TYPES if name not in ENTRY_KEY)
+    compared = [name for name in ENTRY_TYPES if name not in ENTRY_KEY]
+    nulls = array_of(f"{name} IS NULL" for name in compared)
+    fingerprint = named(high=f"xxhash64(nulls, {', '.join(compared)})", low=f"xxhash64({', '.join(compared)}, nulls)")
     versions = (
         entries.where(HAS_ENTRY_KEY)
-        .selectExpr(*ENTRY_KEY, "entry_id", f"xxhash64(1, {values}) AS high", f"xxhash64(2, {values}) AS low")
-        .groupBy(*ENTRY_KEY, "high", "low")
+        .selectExpr("*", f"xxhash64({nulls}) AS nulls")
+        .groupBy(*ENTRY_KEY, *fingerprint)
         .agg(*named(copies="count(*)", first_entry_id="min(entry_id)", last_entry_id="max(entry_id)"))
     )
     totals = named(

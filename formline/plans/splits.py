@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formline.functions.expressions import named
 from formline.functions.racing import HAS_RACE_KEY
+from formline.operators.skew import find_hot_keys
 from formline.operators.windows import number_rows, over_groups
 from formline.schema import RACE_KEY
 from formline.sources.scratch import materialize
@@ -72,7 +73,8 @@ def _races_at(entries: DataFrame, ordinals: Callable[[int], Sequence[int]]) -> l
         return []
 
     on_those_days = races.where(F.col("race_date").isin([day for day, _ in places]))
-    numbered = over_groups(on_those_days, ["race_date"], RACE_KEY[1:], running={"place": "1"})
+    hot = find_hot_keys(on_those_days, ["race_date"], at_most=max(count for _, count in days))
+    numbered = over_groups(on_those_days, ["race_date"], RACE_KEY[1:], running={"place": "1"}, hot=hot)
     matches = numbered.where(" OR ".join(f"race_date = DATE '{day}' AND place = {place}" for day, place in places))
     found = {(race.race_date, race.place): race for race in matches.collect()}
     return [found[place] for place in places]

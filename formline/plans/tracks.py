@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from formline.functions.expressions import array_of, derive, named
+from formline.functions.expressions import array_of, named
 from formline.functions.racing import TOP3, WON
 from formline.operators.skew import find_hot_keys
 from formline.operators.windows import over_groups
+from formline.plans.enrichment import with_time_measures
 from formline.plans.lookups import latest_entries, latest_races
 from formline.schema import MEETING_KEY, RACE_KEY
 
@@ -61,7 +62,7 @@ def par_times(entries: DataFrame) -> DataFrame:
 def daily_variant(entries: DataFrame) -> DataFrame:
     """Correct each winning time by how far the day's other races on that surface were from their pars."""
     going = (*MEETING_KEY, "course_surface")
-    timed = derive(latest_races(entries).where("win_time > 0 AND par_time > 0"), race_speed_vs_par="win_time - par_time")
+    timed = with_time_measures(latest_races(entries).where("win_time > 0 AND par_time > 0"))
     totals = {"races": "count(*)", "total": "sum(race_speed_vs_par)"}
     variant = "try_divide(total - race_speed_vs_par, races - 1)"
     return over_groups(timed, going, ["race_number"], totals=totals, hot=find_hot_keys(entries, going)).selectExpr(

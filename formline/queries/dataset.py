@@ -8,7 +8,7 @@ from formline.plans.validation import accepted, check_cards
 from formline.sources.chart_folder import write_chart_folder
 from formline.sources.csv_files import write_csv
 from formline.sources.scratch import materialize, scratch_folder
-from formline.sources.tables import read_charts, read_entries, read_table
+from formline.sources.tables import read_charts, read_entries, read_table, spread
 
 
 def unpack_charts(spark: SparkSession, data_dir: str) -> str:
@@ -21,7 +21,8 @@ def unpack_charts(spark: SparkSession, data_dir: str) -> str:
 def unpack_csv(spark: SparkSession, data_dir: str, name: str) -> str:
     """Unpack a table of CSV records, and return the folder of files."""
     folder = f"{scratch_folder(spark, 'csv')}/{name}"
-    write_csv(read_table(spark, data_dir, name), folder)
+    records = read_table(spark, data_dir, name)
+    write_csv(spread(records, key=records.columns[0]), folder)
     return folder
 
 

@@ -72,7 +72,7 @@ def refresh_enriched_history(spark: SparkSession, data_dir: str, stored_on: str
     values = ("field_size", "rank_in_odds", *trainers.RUNNING_RECORD, "field_avg_speed_rating", "speed_rating_winner")
     before = history.read().selectExpr("entry_id", f"{struct_of(values)} AS before")
     incremental.refresh_enriched_history(history, entries.where(~was_loaded))
-    action = f"CASE WHEN before IS NULL THEN 'inserted' WHEN before = {struct_of(values)} THEN 'unchanged' ELSE 'updated' END"
+    action = f"if(before IS NULL, 'inserted', if(before = {struct_of(values)}, 'unchanged', 'updated'))"
     return history.read().join(before, "entry_id", "left").selectExpr("entry_id", f"{action} AS action", *values)
 
 
@@ -100,7 +100,7 @@ def top_opponents(spark: SparkSession, data_dir: str, count: int = 4) -> DataFra
 def opponent_previous_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each of a runner's four strongest rivals ran last time."""
     last_time = (*OPPONENT_PREVIOUS_START_BLOCK, "class_rating")
-    template = FeatureTemplate(race=(), horse=(), previous_start=(), opponent=("horse_name",), opponent_previous_start=last_time)
+    template = FeatureTemplate(previous_start=(), opponent=("horse_name",), opponent_previous_start=last_time)
     features = entry_features(prepare_history(read_entries(spark, data_dir), template=template), template)
     return features.selectExpr("entry_id", *template.per_opponent(["horse_name", *template.per_lag(last_time)]))
 

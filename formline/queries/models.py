@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formline.functions.expressions import derive
 from formline.models import experiments, vectors, workflow
 from formline.models.classifier import STACK, Classifier, fit_classifier
 from formline.plans.features import ENTRY_IDENTITY, build_training_table, prepare_history
@@ -59,8 +60,10 @@ def train_evaluate_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked classifier's predictions for the eval races and the cards. Its reports are stored with it."""
     entries, cards = read_entries(spark, data_dir), valid_cards(spark, data_dir)
     run = workflow.train_evaluate_score(entries, cards, "place", scratch_folder(spark, "run"))
-    held_out = run.eval_predictions.selectExpr("'eval' AS source", "entry_id AS source_id", *_RUNNER, "target", *_VERDICT)
-    return held_out.union(run.card_predictions.selectExpr("'card'", "card_row_id", *_RUNNER, "NULL", *_VERDICT))
+    held_out = derive(run.eval_predictions, source="'eval'", source_id="entry_id")
+    listed = derive(run.card_predictions, source="'card'", source_id="card_row_id", target="bigint(NULL)")
+    columns = ("source", "source_id", *_RUNNER, "target", *_VERDICT)
+    return held_out.select(*columns).union(listed.select(*columns))
 
 
 def charts_to_card_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

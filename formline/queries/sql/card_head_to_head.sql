@@ -5,7 +5,8 @@ WITH form AS (
     FROM card_runners c JOIN latest_entries p USING (horse_name)
     WHERE p.race_date < c.race_date AND p.official_final_position IS NOT NULL
 )
-SELECT card_id, race_date, track_code, race_number, a.horse_name AS horse_a, b.horse_name AS horse_b, count(*) AS times_met,
+SELECT card_id, race_date, track_code, race_number, a.horse_name AS horse_a, b.horse_name AS horse_b,
+       count(*) AS times_met,
        count(*) FILTER (a.finish < b.finish) AS a_ahead, count(*) FILTER (a.finish > b.finish) AS b_ahead,
        max(met_date) AS last_met
 FROM form a JOIN form b USING (card_id, race_date, track_code, race_number, met_date, met_track, met_number)

@@ -1,7 +1,8 @@
 -- uses: card_runners, latest_entries
 SELECT c.card_id, c.race_date, c.track_code, c.race_number, count(*) AS runners,
        count(*) FILTER (c.dollar_odds IS NULL) AS unpriced,
-       count(*) FILTER (c.last_pp_race_date IS NULL AND c.last_pp_track_code IS NULL AND c.last_pp_race_number IS NULL) AS debuts,
+       count(*) FILTER (c.last_pp_race_date IS NULL AND c.last_pp_track_code IS NULL AND c.last_pp_race_number IS NULL)
+           AS debuts,
        count(p.entry_id) AS previous_found, runners - debuts - previous_found AS previous_missing,
        count(*) FILTER (prior_starts > 0) AS trainers_known
 FROM card_runners c JOIN card_trainer_rates USING (card_row_id)

@@ -11,7 +11,8 @@ WITH classes AS (
 )
 SELECT * FROM classes
 UNION ALL
-SELECT predictor, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT FROM classes GROUP BY predictor
+SELECT predictor, 'macro avg', avg("precision"), avg(recall), avg(f1),
+       sum(support)::BIGINT FROM classes GROUP BY predictor
 UNION ALL
 SELECT predictor, 'weighted avg', weighted_avg("precision", support), weighted_avg(recall, support),
        weighted_avg(f1, support), sum(support)::BIGINT

@@ -7,6 +7,7 @@ UNION ALL
 SELECT runner_id, feature, 'continuous', NULL, number, (number IS NULL)::BIGINT
 FROM (
     SELECT runner_id,
-           COLUMNS(lambda c: c NOT SIMILAR TO '.*(runner_id|track_code|race_type|course_surface|track_conditions)')::DOUBLE
+           COLUMNS(lambda c:
+               c NOT SIMILAR TO '.*(runner_id|track_code|race_type|course_surface|track_conditions)')::DOUBLE
     FROM wide_features)
 UNPIVOT INCLUDE NULLS (number FOR feature IN (COLUMNS(* EXCLUDE (runner_id))))

@@ -1,5 +1,6 @@
 -- uses: latest_entries
-SELECT e.race_date, e.track_code, e.race_number, count(DISTINCT e.entry_id) AS runners, count(n.entry_id) AS next_starts,
+SELECT e.race_date, e.track_code, e.race_number, count(DISTINCT e.entry_id) AS runners,
+       count(n.entry_id) AS next_starts,
        count(*) FILTER (n.official_final_position = 1) AS next_wins,
        count(*) FILTER (n.official_final_position IN (1, 2, 3)) AS next_top3,
        avg(n.speed_rating - e.speed_rating) AS mean_rating_change

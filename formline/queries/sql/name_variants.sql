@@ -4,7 +4,8 @@ WITH spellings AS (
     UNION ALL
     SELECT 'trainer', trainer_full_name, count(*) FROM named_entries GROUP BY ALL
 ), folded AS (
-    SELECT role, spelling, trim(regexp_replace(lower(strip_accents(spelling)), ' +', ' ', 'g'), ' ') AS folded_name, entries
+    SELECT role, spelling, trim(regexp_replace(lower(strip_accents(spelling)), ' +', ' ', 'g'), ' ') AS folded_name,
+           entries
     FROM spellings
     WHERE spelling IS NOT NULL
 )

@@ -8,7 +8,8 @@ WITH starts AS (
         FROM running_history)
 ), slots AS (
     SELECT s.entry_id, slot, o.horse_name, starts.* EXCLUDE (previous_entry_id)
-    FROM opponent_slots s LEFT JOIN running_history o ON o.entry_id = opponent_id LEFT JOIN starts USING (previous_entry_id)
+    FROM opponent_slots s LEFT JOIN running_history o ON o.entry_id = opponent_id LEFT JOIN starts
+        USING (previous_entry_id)
 )
 SELECT entry_id,
        any_value(COLUMNS(* EXCLUDE (entry_id, slot))) FILTER (slot = 1) AS "opp_1_\0",

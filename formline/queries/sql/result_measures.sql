@@ -3,7 +3,8 @@ WITH measured AS (
            point_of_call_final_lengths * 0.2::DOUBLE + win_time AS horse_finish_time,
            (sum(speed_rating) OVER race - speed_rating) / nullif(count(*) OVER race - 1, 0) AS field_avg_speed_rating,
            first_value(CASE WHEN official_final_position IS NOT NULL THEN speed_rating END) OVER (
-               race ORDER BY official_final_position NULLS LAST, dollar_odds NULLS FIRST, entry_id) AS speed_rating_winner
+               race ORDER BY official_final_position NULLS LAST, dollar_odds NULLS FIRST, entry_id)
+                   AS speed_rating_winner
     FROM race_entries
     WINDOW race AS (PARTITION BY race_date, track_code, race_number)
 )

@@ -1,7 +1,8 @@
 -- uses: latest_entries
 WITH people AS (
     SELECT year(race_date) AS season, track_code, official_final_position AS finish,
-           unnest(['trainer', 'jockey', 'owner']) AS role, unnest([trainer_full_name, jockey_full_name, owner_full_name]) AS name
+           unnest(['trainer', 'jockey', 'owner']) AS role,
+           unnest([trainer_full_name, jockey_full_name, owner_full_name]) AS name
     FROM latest_entries
 ), records AS (
     SELECT role, season, track_code, name, count(*) AS starts, count(*) FILTER (finish = 1) AS wins,

@@ -9,11 +9,13 @@ WITH lag_ids AS (
     SELECT l.entry_id, lag, h.* EXCLUDE (entry_id) FROM lag_ids l LEFT JOIN running_history h ON h.entry_id = start_id
 ), own AS (
     SELECT entry_id,
-           list(COLUMNS('^(track_code|race_type|distance_furlongs|race_purse|field_size|course_surface|track_conditions)$')
+           list(COLUMNS(
+                '^(track_code|race_type|distance_furlongs|race_purse|field_size|course_surface|track_conditions)$')
                 ORDER BY lag) AS "recent_\0",
            list(COLUMNS('^(rank_in_odds|dollar_odds|days_since_last_race|trainer_win_pct|speed_rating|.*_vs_.*)$')
                 ORDER BY lag) AS "recent_\0",
-           flatten(list([start_position, point_of_call_1_position, point_of_call_5_position, point_of_call_final_position]
+           flatten(list([start_position, point_of_call_1_position, point_of_call_5_position,
+               point_of_call_final_position]
                         ORDER BY lag)) AS recent_positions,
            flatten(list([point_of_call_1_lengths, point_of_call_5_lengths, point_of_call_final_lengths]
                         ORDER BY lag)) AS recent_lengths

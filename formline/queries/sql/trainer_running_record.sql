@@ -2,7 +2,8 @@
 WITH counted AS (
     SELECT entry_id, trainer_full_name,
            CASE WHEN official_final_position IS NOT NULL
-               THEN greatest(count(*) FILTER (official_final_position IN (1, 2, 3)) OVER career - 1, 0) END AS trainer_wins,
+               THEN greatest(count(*) FILTER (official_final_position IN (1, 2, 3)) OVER career - 1, 0) END
+                   AS trainer_wins,
            row_number() OVER career - 1 AS trainer_entries
     FROM named_entries
     WINDOW career AS (PARTITION BY trainer_full_name ORDER BY

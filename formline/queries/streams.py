@@ -10,17 +10,15 @@ from formline.plans.template import distinct
 from formline.queries.dataset import leak_free_history, stored_training_table
 from formline.schema import ENTRY_KEY, ENTRY_TYPES, POINTER, RACE_KEY
 from formline.sources.scratch import scratch_folder
-from formline.sources.tables import read_charts, read_entries, read_scores, read_table
+from formline.sources.tables import read_charts, read_entries, read_scores, read_table, spread
 from formline.streaming.cards import CardFeatures, CardScoring, CardSettlement
-from formline.streaming.replay import CardFeed, ChartFeed, TableFeed, replay
-from formline.streaming.results import ChartIngest, CurrentResults, ModelMonitor, PreviousStarts, TrainerRecords
+from formline.streaming.replay import Feed, replay, replay_charts
+from formline.streaming.results import CurrentResults, ModelMonitor, PreviousStarts, TrainerRecords
 
 
 def stream_chart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed entries of all charts that arrived in the download folder, each exactly once."""
-    downloads = ChartFeed(read_charts(spark, data_dir))
-    job = replay(lambda output: ChartIngest(spark, output, downloads.folder), downloads)
-    return pack_entries(job.entries.read())
+    return pack_entries(replay_charts(read_charts(spark, data_dir)).entries.read())
 
 
 def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +39,7 @@ def stream_previous_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy and Matthews correlation over sliding four-week windows."""
-    scores = TableFeed(read_scores(spark, data_dir), "scored_at", "scored_entries")
+    scores = Feed(read_scores(spark, data_dir), "scored_entries", arrival="scored_at")
     return replay(lambda output: ModelMonitor(spark, output), scores).metrics.read()
 
 
@@ -62,14 +60,15 @@ def stream_card_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a saved model's predictions for every listed runner, with its pick order in each race."""
     history = leak_free_history(spark, data_dir)
     model_path = save_model(spark, fit_classifier(stored_training_table(history)), scratch_folder(spark, "model"))
-    job = replay(lambda output: CardScoring(spark, output, history, model_path), _cards(spark, data_dir))
+    whole_cards = _cards(spark, data_dir, arrival="card_id")
+    job = replay(lambda output: CardScoring(spark, output, history, model_path), whole_cards)
     runner = ("card_row_id", "card_id", *RACE_KEY, "program_number", "horse_name", "rank_in_odds", "trainer_win_pct")
     return job.predictions.read().select(*runner, "probability", "target_prediction", "pick_rank")
 
 
-def _results(spark: SparkSession, data_dir: str) -> TableFeed:
-    return TableFeed(read_entries(spark, data_dir), "loaded_at", "race_entries")
+def _results(spark: SparkSession, data_dir: str) -> Feed:
+    return Feed(spread(read_entries(spark, data_dir), "entry_id"), "race_entries", arrival="loaded_at")
 
 
-def _cards(spark: SparkSession, data_dir: str) -> CardFeed:
-    return CardFeed(read_table(spark, data_dir, "race_cards"))
+def _cards(spark: SparkSession, data_dir: str, arrival: str = "received_at") -> Feed:
+    return Feed(read_table(spark, data_dir, "race_cards"), "race_cards", arrival)

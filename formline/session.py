@@ -4,13 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Wide tables make much generated code. Keep more of it, and share it between planning and tasks.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting a Python call site for every Column operation slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without `master`, whatever `spark-submit` was given applies.
 
-    The library works with any session; nothing in it depends on these settings.
+    The library gives the same results in any session; nothing in it depends on these settings.
     """
-    builder = SparkSession.builder.appName("formline").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("formline").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,11 +16,15 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+    """The names directly inside a folder."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
@@ -30,13 +34,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in `parent`. That new folder is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A newly made, uniquely named folder in `parent`. It is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:

@@ -2,16 +2,30 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"formline-{purpose}")
+    """A new, empty folder under `spark.checkpoint.dir`. It lasts as long as the `scratch_scope` or application."""
+    folder = files.TemporaryFolder(spark, _shared_folder(spark), f"formline-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that are made inside a `with` block at its end, for jobs that run on and on."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -86,7 +88,7 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add the rows."""
         if not self._has(batch):
-            self._write(rows, batch, kept=self._latest()["partitions"])
+            self._write(rows, batch, kept=self._partitions())
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
@@ -102,7 +104,7 @@ class StoredTable:
         elif not self.partition_by:
             self._write(combine(self.read(), changes), batch, kept={})
         elif touched := self.partitions_of(changes):
-            kept = {part: folders for part, folders in self._latest()["partitions"].items() if part not in touched}
+            kept = {part: folders for part, folders in self._partitions().items() if part not in touched}
             self._write(combine(self.read(touched), changes), batch, kept)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
@@ -121,10 +123,24 @@ class StoredTable:
         return batch is not None and batch <= self.last_batch()
 
     def _latest(self) -> dict:
-        commits = [name for name in files.list_names(self.spark, f"{self.path}/_commits") if name.endswith(".json")]
-        if not commits:
-            return {"version": 0, "batch": -1, "partitions": {}, "properties": {}}
-        return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{max(commits)}"))
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        # Versions have no gaps, so the last is found without listing what may be years of commits.
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        version = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        if not version:
+            return {"version": 0, "batch": -1, "partition_by": self.partition_by, "partitions": {}, "properties": {}}
+        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:08d}.json"
+
+    def _partitions(self) -> dict[str, list[str]]:
+        commit = self._latest()
+        if commit["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {commit['partition_by']}, not by {self.partition_by}")
+        return commit["partitions"]
 
     def _folders(self, commit: dict, partitions: Collection[str] | None) -> list[str]:
         return [
@@ -143,11 +159,12 @@ class StoredTable:
         commit = {
             "version": version,
             "batch": previous["batch"] if batch is None else batch,
+            "partition_by": self.partition_by,
             "schema": rows.schema.jsonValue(),
             "properties": properties or previous["properties"],
             "partitions": kept | {part: [*kept.get(part, ()), folder] for part, folder in written.items()},
         }
-        files.write_text(self.spark, f"{self.path}/_commits/{version:08d}.json", json.dumps(commit))
+        files.write_text(self.spark, self._commit_path(version), json.dumps(commit))
 
     def _write_folder(self, rows: DataFrame, folder: str, batch: int | None) -> dict[str, str]:
         target, options = f"{self.path}/{folder}", _FORMAT_OPTIONS[self.file_format]

@@ -22,13 +22,17 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of downloaded files: `file_path`, `modified_at` and `content`.
+    """The archive of downloaded files: `file_path`, `modified_at` and `content`."""
+    return spread(read_table(spark, data_dir, "chart_files"), "file_path")
 
-    XML compresses so well that a small archive is a single split, so it is spread over the cores first.
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal a freshly read table over all cores if it has fewer splits. A large table is left as it is.
+
+    Charts and their prose compress so well that a single split can hold minutes of parsing or writing.
     """
-    archive = read_table(spark, data_dir, "chart_files")
-    cores = spark.sparkContext.defaultParallelism
-    return archive if archive.rdd.getNumPartitions() >= cores else archive.repartition(cores, "file_path")
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, key)
 
 
 def watch(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:

@@ -53,15 +53,16 @@ class CardFeatures(_CardJob):
         nearby = self._received.read(self._received.partitions_of(listed))
         hot = find_hot_keys(nearby, RACE_KEY)
         races = listed.select(*RACE_KEY).distinct()
-        rivals = lookup_join(nearby, races, RACE_KEY, "semi", spread_by=["card_row_id"], hot=hot)
+        versions = lookup_join(nearby, races, RACE_KEY, "semi", spread_by=["card_row_id"], hot=hot)
         newest = {"newest": "max(struct(received_at, card_id))"}
-        current = over_groups(rivals, RACE_KEY, ["card_row_id"], totals=newest, hot=hot).where("card_id = newest.card_id")
-        inputs = build_card_features(materialize(current.drop("newest"), "current-cards"), self.history, self.template)
+        marked = over_groups(versions, RACE_KEY, ["card_row_id"], totals=newest, hot=hot)
+        current = materialize(marked.where("card_id = newest.card_id").drop("newest"), "current-cards")
+        inputs = build_card_features(current, self.history, self.template)
         self.features.upsert(materialize(inputs.drop("target"), "card-inputs"), RACE_KEY, batch)
 
 
 class CardScoring(_CardJob):
-    """Logs a saved model's prediction for every listed runner. A card must arrive within one file."""
+    """Logs a saved model's prediction for every listed runner. All lines of a card must arrive together."""
 
     def __init__(
         self,
@@ -117,6 +118,5 @@ class CardSettlement(StreamJob):
         finished = results.where("result IS NOT NULL").select(*ENTRY_KEY, "result.*")
         in_time = f"unix_micros(loaded_at) - unix_micros(received_at) BETWEEN 0 AND {self.days * 86_400_000_000}L"
         pairs = derive(lookup_join(finished, listed, ENTRY_KEY, "inner", hot=hot).where(in_time), target=label("place"))
-        return pairs.select(
-            "card_row_id", "entry_id", "card_id", *ENTRY_KEY, "card_odds", "final_odds", "official_final_position", "target"
-        )
+        outcome = ("card_odds", "final_odds", "official_final_position", "target")
+        return pairs.select("card_row_id", "entry_id", "card_id", *ENTRY_KEY, *outcome)

@@ -1,11 +1,12 @@
 """What all streaming jobs share: a checkpoint, and tables that take each batch exactly once."""
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from formline.sources.scratch import cached
+from formline.sources.scratch import cached, scratch_scope
 from formline.sources.stored import StoredTable
 
 
@@ -19,16 +20,21 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Whether to compute a batch once and in full before storing it. Parsed input is worth that, and a
+    # stateful query needs it even for a batch that the tables already have.
+    caches_batches = True
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self.checkpoint = f"{output}/checkpoint"
 
     def start(self, *streams: DataFrame, available_now: bool = False) -> StreamingQuery:
         """Start or resume the job. With `available_now` it ends once the files already there are done."""
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.handle)
         )
         return (writer.trigger(availableNow=True) if available_now else writer).start()
@@ -39,10 +45,11 @@ class StreamJob(ABC):
         return stream
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        """Read a batch once and in full, which a stateful query needs even if the tables have it already."""
-        with cached(rows) as kept:
-            kept.count()
-            self.store(kept, batch)
+        """Store one batch of the transformed stream."""
+        with scratch_scope(), cached(rows) if self.caches_batches else nullcontext():
+            if self.caches_batches:
+                rows.count()
+            self.store(rows, batch)
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:

@@ -1,7 +1,10 @@
-"""Feed archived tables through a streaming job in their order of arrival, to backfill or to rehearse it."""
+"""Feed archived tables through a streaming job in their order of arrival, to backfill or to rehearse it.
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+An archive is cut into three deliveries. The job takes two, is stopped, and is started anew for the
+third, so the result also shows that nothing but its stored state was needed to carry on.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,97 +12,83 @@ from pyspark.sql import functions as F
 from formline.sources import files
 from formline.sources.chart_folder import stream_chart_folder, write_chart_folder
 from formline.sources.chart_xml import IS_CHART_FILE
-from formline.sources.csv_files import stream_card_files, write_csv
+from formline.sources.csv_files import CSV_OPTIONS, stream_card_files
 from formline.sources.scratch import scratch_folder
 from formline.sources.tables import stream_table
 from formline.streaming.job import StreamJob
+from formline.streaming.results import ChartIngest
 
-# The deliveries that each run of the job takes: two batches, then a stop and a restart, then the third.
 _RUNS = ((0, 1), (2,))
-_DELIVERIES = sum(map(len, _RUNS))
 
 
-class Feed(ABC):
-    """An archive that is released as files into a watched folder, in about equal deliveries.
+class Feed:
+    """An archived table, written out as files in advance and released into a watched folder one delivery at a time.
 
     Args:
         archive: The rows to deliver.
-        arrival: A number or timestamp column that orders them. Rows with equal values arrive together.
+        name: The table's name. Cards are delivered as CSV, the others as Parquet.
+        arrival: A number or timestamp column that orders the rows. Rows with equal values arrive together.
     """
 
-    def __init__(self, archive: DataFrame, arrival: str):
-        self.spark = archive.sparkSession
-        self.folder = scratch_folder(self.spark, "inbox")
-        self._archive = archive
-        moment = F.col(arrival).cast("double")
-        shares = [number / _DELIVERIES for number in range(1, _DELIVERIES)]
-        cuts = archive.agg(F.approx_percentile(moment, shares, 100)).first()[0] or []
-        self._delivery = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))
-
-    def deliver(self, numbers: Sequence[int]) -> DataFrame:
-        """Release these deliveries, and return a stream that takes them in as many batches."""
-        count = sum(self._write(self._archive.where(self._delivery == number), number) for number in numbers)
-        return self._stream(-(-count // len(numbers)))
-
-    @abstractmethod
-    def _write(self, rows: DataFrame, number: int) -> int:
-        """Write one delivery and return its number of files."""
-
-    @abstractmethod
-    def _stream(self, files_per_batch: int) -> DataFrame:
-        """The watched folder as a stream."""
-
-    def _count_parts(self, path: str) -> int:
-        return sum(name.startswith("part-") for name in files.list_names(self.spark, path))
-
-
-class TableFeed(Feed):
-    """Delivers rows of the named table as Parquet files."""
-
-    def __init__(self, archive: DataFrame, arrival: str, name: str):
-        super().__init__(archive, arrival)
-        self._name = name
-
-    def _write(self, rows: DataFrame, number: int) -> int:
-        rows.write.parquet(f"{self.folder}/{number}")
-        return self._count_parts(f"{self.folder}/{number}")
-
-    def _stream(self, files_per_batch: int) -> DataFrame:
-        return stream_table(self.spark, self.folder, self._name, files_per_batch)
-
-
-class CardFeed(Feed):
-    """Delivers cards as CSV files, each card within one file."""
+    def __init__(self, archive: DataFrame, name: str, arrival: str):
+        self.archive = archive
+        self._spark = archive.sparkSession
+        root = scratch_folder(self._spark, "feed")
+        self._staged, self._inbox = f"{root}/staged", f"{root}/inbox"
+        files.make_folder(self._spark, self._inbox)
+        writer = _with_delivery(archive, arrival).write.partitionBy("delivery")
+        if name == "race_cards":
+            writer.options(**CSV_OPTIONS).csv(self._staged)
+            self.stream = stream_card_files(self._spark, self._inbox)
+        else:
+            writer.parquet(self._staged)
+            self.stream = stream_table(self._spark, self._inbox, name)
+
+    def release(self, delivery: int) -> None:
+        """Make all files of a delivery appear at once."""
+        staged = f"{self._staged}/delivery={delivery}"
+        if files.exists(self._spark, staged):
+            files.publish(self._spark, staged, f"{self._inbox}/{delivery}")
 
-    def __init__(self, archive: DataFrame):
-        super().__init__(archive, "card_id")
 
-    def _write(self, rows: DataFrame, number: int) -> int:
-        write_csv(rows.repartition("card_id"), f"{self.folder}/{number}")
-        return self._count_parts(f"{self.folder}/{number}")
-
-    def _stream(self, files_per_batch: int) -> DataFrame:
-        return stream_card_files(self.spark, self.folder, files_per_batch)
-
-
-class ChartFeed(Feed):
-    """Delivers downloads under their own paths."""
-
-    def __init__(self, archive: DataFrame):
-        super().__init__(archive, "modified_at")
+def replay[Job: StreamJob](new_job: Callable[[str], Job], *feeds: Feed) -> Job:
+    """Run the job that `new_job(output folder)` makes over whole feeds, and return it with its tables filled."""
+    output = scratch_folder(feeds[0].archive.sparkSession, "replay")
+    for deliveries in _RUNS:
+        job = new_job(output)
+        query = job.start(*(feed.stream for feed in feeds))
+        try:
+            for delivery in deliveries:
+                for feed in feeds:
+                    feed.release(delivery)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    return _with_tables(job, *(feed.archive for feed in feeds))
+
+
+def replay_charts(archive: DataFrame) -> ChartIngest:
+    """Like `replay`, for downloads. They arrive under their own paths, so not all at once but between runs."""
+    spark = archive.sparkSession
+    folder, output = scratch_folder(spark, "downloads"), scratch_folder(spark, "replay")
+    numbered = _with_delivery(archive, "modified_at")
+    for deliveries in _RUNS:
+        arrivals = numbered.where(F.col("delivery").isin(*deliveries))
+        write_chart_folder(arrivals, folder)
+        files_per_batch = -(-arrivals.where(IS_CHART_FILE).count() // len(deliveries))
+        job = ChartIngest(spark, output, folder)
+        job.start(stream_chart_folder(spark, folder, files_per_batch), available_now=True).awaitTermination()
+    return _with_tables(job, archive)
 
-    def _write(self, rows: DataFrame, number: int) -> int:
-        write_chart_folder(rows, self.folder)
-        return rows.where(IS_CHART_FILE).count()
 
-    def _stream(self, files_per_batch: int) -> DataFrame:
-        return stream_chart_folder(self.spark, self.folder, files_per_batch)
+def _with_delivery(archive: DataFrame, arrival: str) -> DataFrame:
+    moment = F.col(arrival).cast("double")
+    cuts = archive.agg(F.approx_percentile(moment, [1 / 3, 2 / 3], 100)).first()[0] or []
+    return archive.withColumn("delivery", sum(((moment > cut).cast("int") for cut in cuts), F.lit(0)))
 
 
-def replay[Job: StreamJob](new_job: Callable[[str], Job], *feeds: Feed) -> Job:
-    """Run a job over whole feeds. `new_job(output)` is called for every run, so only stored state carries over."""
-    output = scratch_folder(feeds[0].spark, "replay")
-    for deliveries in _RUNS:
-        job = new_job(output)
-        job.start(*(feed.deliver(deliveries) for feed in feeds), available_now=True).awaitTermination()
+def _with_tables[Job: StreamJob](job: Job, *archives: DataFrame) -> Job:
+    """If nothing ever arrived, give the job an empty batch so that its tables exist."""
+    if not files.exists(job.spark, f"{job.checkpoint}/commits/0"):
+        job.handle(job.transform(*(archive.limit(0) for archive in archives)), batch=0)
     return job

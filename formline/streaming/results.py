@@ -7,6 +7,7 @@ from formline.functions.confusion import ACCURACY, COUNTS, IS_JUDGED, MCC, confu
 from formline.functions.expressions import derive, named, struct_of, utc_date
 from formline.functions.racing import HAS_ENTRY_KEY
 from formline.operators.joins import lookup_join, narrow_to
+from formline.operators.windows import over_groups
 from formline.plans.ingest import flatten_entries
 from formline.plans.lookups import as_previous_starts, latest_entries, with_previous_starts
 from formline.plans.trainers import trainer_starts, with_trainer_name
@@ -45,6 +46,8 @@ class ChartIngest(StreamJob):
 class CurrentResults(StreamJob):
     """Keeps the most recently loaded version of every runner's result, and counts how often it was seen."""
 
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.results = self.table("results", month_of("race_date"))
@@ -56,9 +59,10 @@ class CurrentResults(StreamJob):
 
     @staticmethod
     def _keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        values = struct_of(name for name in new.columns if name not in (*ENTRY_KEY, "times_seen"))
-        merged = named(newest=f"max_by({values}, struct(loaded_at, entry_id))", times_seen="sum(times_seen)")
-        return stored.unionByName(new).groupBy(*ENTRY_KEY).agg(*merged).select(*ENTRY_KEY, "times_seen", "newest.*")
+        version = "struct(loaded_at, entry_id)"
+        totals = {"times_seen": "sum(times_seen)", "_newest": f"max({version})"}
+        versions = over_groups(stored.unionByName(new), ENTRY_KEY, ["entry_id"], totals=totals)
+        return versions.where(f"{version} = _newest").drop("_newest")
 
 
 class TrainerRecords(StreamJob):

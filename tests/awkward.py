@@ -25,7 +25,7 @@ def write_awkward_dataset(source: str, folder: Path) -> str:
         race_cards=_with_nulls(cards, CARD_COLUMNS, chance),
         snapshot_rows=_with_nulls(read_rows(source, "snapshot_rows"), list(ENTRY_TYPES), chance),
         scored_entries=_with_nulls(scores, _SCORE_COLUMNS, chance),
-        chart_files=_with_bad_downloads(read_rows(source, "chart_files")),
+        chart_files=_with_bad_downloads(read_rows(source, "chart_files"), revised=entries[0]),
     )
 
 
@@ -63,12 +63,14 @@ def _cards_for(entries: list[dict], chance: random.Random, first_id: int) -> lis
     ]
 
 
-def _with_bad_downloads(files: list[dict]) -> list[dict]:
+def _with_bad_downloads(files: list[dict], revised: dict) -> list[dict]:
     chart = max((row for row in files if row["file_path"].endswith(".xml")), key=lambda row: len(row["content"]))
     text = chart["content"]
     variants = {
         "again/copy (1)+50%.xml": text,
         "again/revised.xml": text.replace("<WEIGHT>12", "<WEIGHT>11"),
+        "again/old meeting.xml": f"<C RACE_DATE='{revised['race_date']}'><TRACK><CODE>{revised['track_code']}</CODE>"
+        "</TRACK><RACE NUMBER='1'><ENTRY><NAME>Sole Survivor</NAME></ENTRY></RACE></C>",
         "_hidden/unfit.xml": text.replace("<AGE>", "<AGE>about ", 3),
         "bad/twice.xml": text + text,
         "bad/cut.xml": text[: len(text) // 2],

@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
     """A local session whose time zone is far from UTC, since results must not depend on it."""
     settings = {
         "spark.driver.memory": "4g",
+        # The jobs here are too short to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",

@@ -70,8 +70,13 @@ def convert(text: str, sql_type: str):
 
 def packed(rows: list[dict]) -> list[dict]:
     """The rows with their column families as lists."""
-    return [{name: [row.pop(member) for member in members] for name, members in ENTRY_ARRAYS.items()} | row for row in rows]
+    for row in rows:
+        row |= {name: [row.pop(member) for member in members] for name, members in ENTRY_ARRAYS.items()}
+    return rows
 
 
 def _texts(element: ElementTree.Element, paths: dict[str, str]) -> dict[str, str | None]:
-    return {name: (element.get(path[1:]) if path[0] == "@" else element.findtext(path)) or None for name, path in paths.items()}
+    return {
+        name: (element.get(path[1:]) if path.startswith("@") else element.findtext(path)) or None
+        for name, path in paths.items()
+    }

@@ -72,11 +72,6 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def rows_of(result: DataFrame) -> list[dict]:
-    """A result as plain rows."""
-    return result.toArrow().to_pylist()
-
-
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a dataset's tables."""
     with duckdb.connect() as connection:

@@ -19,7 +19,8 @@ def files(awkward_dir):
 
 @pytest.fixture(scope="module")
 def roots(files):
-    return {file["file_path"]: plain_charts.parse(file["content"]) for file in files if file["file_path"][-4:] == ".xml"}
+    charts = [file for file in files if file["file_path"].endswith(".xml")]
+    return {file["file_path"]: plain_charts.parse(file["content"]) for file in charts}
 
 
 def rows_per_file(rows: list[dict]) -> Counter:
@@ -46,7 +47,12 @@ def test_custom_selector(spark, awkward_dir, files):
 
 @pytest.mark.parametrize(
     ("query", "width"),
-    [(steps.xml_flatten_entries, 4), (steps.chart_union, 4), (steps.point_of_call_pivot, 12), (steps.xml_path_select, 55)],
+    [
+        (steps.xml_flatten_entries, 4),
+        (steps.chart_union, 4),
+        (steps.point_of_call_pivot, 12),
+        (steps.xml_path_select, 55),
+    ],
 )
 def test_partial_selections(spark, awkward_dir, files, query, width):
     result = query(spark, awkward_dir)
@@ -56,9 +62,12 @@ def test_partial_selections(spark, awkward_dir, files, query, width):
 
 def test_scan_finds_every_xml_file(spark, awkward_dir, roots):
     expected = [
-        {"file_path": path, "malformed": True, "race_date": None, "races": None}
-        if root is None
-        else {"file_path": path, "malformed": False, "race_date": root.get("RACE_DATE"), "races": len(root.findall("RACE"))}
+        {
+            "file_path": path,
+            "malformed": root is None,
+            "race_date": None if root is None else root.get("RACE_DATE"),
+            "races": None if root is None else len(root.findall("RACE")),
+        }
         for path, root in roots.items()
     ]
     assert_returns(steps.xml_chart_scan(spark, awkward_dir), expected)
@@ -96,7 +105,9 @@ def test_merge_replaces_whole_meetings_by_their_newest_file(spark, awkward_dir,
     incoming = [row for row in plain_charts.typed(files) if None not in meeting(row)]
     newest = {meeting(row): row["file_path"] for row in sorted(incoming, key=lambda row: arrivals[row["file_path"]])}
     merged = [(row["file_path"], row["race_seq"], row) for row in incoming if newest[meeting(row)] == row["file_path"]]
-    merged += [("history", row["entry_id"], row) for row in read_rows(awkward_dir, "race_entries") if meeting(row) not in newest]
+    stored = read_rows(awkward_dir, "race_entries")
+    merged += [("history", row["entry_id"], row) for row in stored if meeting(row) not in newest]
+    assert any(meeting(row) in newest for row in stored)
     expected = [
         {"origin": origin, "origin_id": origin_id, **{name: row[name] for name in ("entry_seq", *ENTRY_TYPES)}}
         for origin, origin_id, row in merged

@@ -11,7 +11,13 @@ SELECTOR = Selector(
     root={"day": "@RACE_DATE"},
     track={"code": "CODE"},
     race={"number": "@NUMBER", "payoff": "WAGERS/WAGER[@KIND='EXACTA']/PAYOFF"},
-    entry={"name": "NAME", "venue": "LAST_PP/TRACK/NAME", "note": "NOTE[@BY=\"O'Day\"]", "sex": "SEX", "code2": "SEX/CODE"},
+    entry={
+        "name": "NAME",
+        "venue": "LAST_PP/TRACK/NAME",
+        "note": "NOTE[@BY=\"O'Day\"]",
+        "sex": "SEX",
+        "sex_code": "SEX/CODE",
+    },
 )
 
 

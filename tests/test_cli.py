@@ -15,7 +15,8 @@ def test_predict_stores_reports_and_a_model_that_scores_cards_again(spark, small
     charts, cards = unpack_charts(spark, small_dir), unpack_csv(spark, small_dir, "race_cards")
     main(["predict", "--charts", charts, "--cards", cards, "--target", "show", "--output", str(tmp_path / "run")])
     model = capsys.readouterr().out.rpartition("The model is saved at ")[2].strip()
-    main(["score", "--model", model, "--entries", f"{tmp_path}/run/entries", "--cards", cards, "--output", f"{tmp_path}/next"])
+    entries = str(tmp_path / "run" / "entries")
+    main(["score", "--model", model, "--entries", entries, "--cards", cards, "--output", str(tmp_path / "next")])
 
     predictions = stored("run/card_predictions").toArrow()
     assert predictions.num_rows == run_statement("card_runners", small_dir).num_rows

@@ -188,7 +188,10 @@ def test_split_sizes(races, sizes):
 
 
 def test_splits_and_folds_may_cut_inside_a_day(spark):
-    races = [{"race_date": date(2025, 1, 1 + number // 20), "track_code": "A'A", "race_number": number} for number in range(25)]
+    races = [
+        {"race_date": date(2025, 1, 1 + number // 20), "track_code": "A'A", "race_number": number}
+        for number in range(25)
+    ]
     entries = frame(spark, "race_entries", [*races, {"track_code": "no date", "race_number": 1}])
     rows = with_split(entries).withColumn("fold", fold_column(entries, 4)).orderBy("entry_id").collect()
     assert [row.split for row in rows] == ["train"] * 22 + ["validation"] + ["eval"] * 2

@@ -32,16 +32,17 @@ def test_components_of_a_long_path_a_hub_and_small_islands(spark):
     edges = [*zip(path, path[1:], strict=False), *(("hub", f"s{number}") for number in range(200))]
     edges += [("alone", "alone"), ("a", "b"), ("b", "a")]
     chance.shuffle(edges)
-    found = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges, "node string, neighbour string")).collect():
+    graph, found = spark.createDataFrame(edges, "node string, neighbour string"), defaultdict(set)
+    for node, component in connected_components(graph).collect():
         found[component].add(node)
     assert {frozenset(group) for group in found.values()} == components_of(edges)
 
 
 @pytest.mark.usefixtures("tiny_batches", "eager_splitting")
 def test_links_are_followed_to_the_end_of_long_and_forked_chains(spark):
-    parents = {0: None, 500: None} | {number: number - 1 for number in range(1, 60)} | dict.fromkeys(range(100, 160), 30)
-    links = spark.createDataFrame([(id_, parent, id_) for id_, parent in parents.items()], "id long, next long, root long")
+    parents = {0: None, 500: None} | {number: number - 1 for number in range(1, 60)}
+    parents |= dict.fromkeys(range(100, 160), 30)
+    links = spark.createDataFrame(list(parents.items()), "id long, next long").selectExpr("*", "id AS root")
     expected = [{"id": id_, "root": 0, "depth": id_ if id_ < 100 else 31} for id_ in parents if id_ != 500]
     assert_returns(follow_links(links, locality=[]), [*expected, {"id": 500, "root": 500, "depth": 0}])
 

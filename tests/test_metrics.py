@@ -44,10 +44,18 @@ def test_counts_in_the_trillions_do_not_overflow_and_degenerate_tables_are_defin
 
 def test_focal_parameters_follow_the_class_balance(spark):
     # At 5:1 the quotient of the two frequencies lies just above 5.
-    expected = {(2, 1): (2 / 3, 1), (3, 1): (0.75, 2), (1, 3): (0.25, 2), (5, 1): (5 / 6, 3), (19, 1): (0.9, 4), (0, 4): (0.1, 1)}
+    expected = {
+        (2, 1): (2 / 3, 1),
+        (3, 1): (0.75, 2),
+        (1, 3): (0.25, 2),
+        (5, 1): (5 / 6, 3),
+        (19, 1): (0.9, 4),
+        (0, 4): (0.1, 1),
+    }
     groups = [(sizes[target], {"model_name": str(sizes), "target": target}) for sizes in expected for target in (0, 1)]
     found = labels.focal_parameters(scored(spark, *groups), ["model_name"]).collect()
-    assert {row.model_name: (row.alpha, row.gamma) for row in found} == {str(key): value for key, value in expected.items()}
+    chosen = {row.model_name: (row.alpha, row.gamma) for row in found}
+    assert chosen == {str(sizes): parameters for sizes, parameters in expected.items()}
 
 
 def test_focal_loss_of_known_rows_and_of_a_certain_mistake(spark):
@@ -72,7 +80,8 @@ def test_a_probability_on_or_next_to_a_threshold_falls_on_the_right_side(spark):
 def test_auc_equals_the_share_of_pairs_in_the_right_order(spark):
     chance = np.random.default_rng(0)
     positives, negatives = chance.integers(20, 100, 80) / 100, chance.integers(0, 80, 120) / 100
-    rows = [(1, {"target": 1, "probability": p}) for p in positives] + [(1, {"target": 0, "probability": p}) for p in negatives]
+    rows = [(1, {"target": 1, "probability": p}) for p in positives]
+    rows += [(1, {"target": 0, "probability": p}) for p in negatives]
     rows.append((2, {"model_name": "one class", "target": 1, "probability": 0.5}))
     expected = np.mean([(high > low) + (high == low) / 2 for high, low in product(positives, negatives)])
     found = metrics.roc_auc(scored(spark, *rows), {"auc": "probability"}).select("model_name", "auc")
@@ -121,5 +130,6 @@ def test_distinct_participants_are_within_five_percent(spark, medium_dir):
            GROUP BY CUBE (track_code, season)""",
         medium_dir,
     )
-    expected = {row[:4]: pytest.approx(row[4:], rel=0.05, abs=3) for row in zip(*exact.to_pydict().values(), strict=True)}
+    groups = zip(*exact.to_pydict().values(), strict=True)
+    expected = {row[:4]: pytest.approx(row[4:], rel=0.05, abs=3) for row in groups}
     assert {row[:4]: row[4:] for row in form.approx_distinct_participants(spark, medium_dir).collect()} == expected

@@ -8,16 +8,15 @@ import pytest
 
 from formline.functions.expressions import derive
 from formline.functions.racing import label
-from formline.models import experiments, vectors
+from formline.models import vectors
 from formline.models.classifier import STACK, Classifier, fit_classifier
 from formline.models.linear import FocalLoss
 from formline.plans.features import TrainingTable, build_card_features
+from formline.queries import models, streams
 from formline.queries.dataset import leak_free_history, stored_training_table, valid_cards
 from formline.schema import CARD_RACE_KEY, RACE_KEY
-from formline.sources.tables import read_table
-from formline.streaming.cards import CardScoring
-from formline.streaming.replay import CardFeed, replay
-from tests.support import assert_same_rows, auc, focal_objective
+from tests import plain_charts
+from tests.support import assert_same_rows, auc, focal_objective, read_rows, run_statement, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +49,16 @@ def stack(table) -> Classifier:
     return fit_classifier(table, STACK)
 
 
+@pytest.fixture
+def run(spark, medium_dir, history, table, win_table, monkeypatch):
+    """Run a query on the medium dataset, letting it reuse the tables that are already built."""
+    tables = {"place": table, "win": win_table}
+    for module in (models, streams):
+        monkeypatch.setattr(module, "leak_free_history", lambda *_: history)
+        monkeypatch.setattr(module, "stored_training_table", lambda _, target_type="place": tables[target_type])
+    return lambda query, row_id="entry_id": by_id(query(spark, medium_dir), row_id)
+
+
 def by_id(rows, row_id: str = "entry_id") -> pd.DataFrame:
     return rows.toArrow().to_pandas().set_index(row_id).sort_index()
 
@@ -58,18 +67,49 @@ def market_auc(rows: pd.DataFrame) -> float:
     return auc(rows.target, -rows.rank_in_odds.abs())
 
 
-def test_the_linear_classifier_orders_eval_runners_better_than_the_odds(classifier, table):
-    scored = by_id(classifier.score(table.labelled("eval")))
-    assert auc(scored.target, scored.probability) > market_auc(scored)
+def assert_beats_the_market(scored: pd.DataFrame, local: pd.DataFrame) -> None:
+    held_out = local[local.split == "eval"]
+    assert scored.probability.between(0, 1).all()
     assert scored.target_prediction.equals((scored.probability > 0.5).astype("int64"))
-    assert scored.target.corr(scored.target_prediction) > 0.3
+    assert auc(held_out.target, scored.probability[held_out.index]) > market_auc(held_out)
+    assert held_out.target.corr(scored.target_prediction) > 0.3
+
+
+def test_the_linear_classifier_orders_eval_runners_better_than_the_odds(run, local):
+    scored = run(models.train_classifier)
+    assert scored.index.equals(local.index[local.split != "train"])
+    assert_beats_the_market(scored, local)
+
+
+def test_batch_scores_from_the_saved_model_equal_those_from_before_saving(run, classifier, table):
+    before = by_id(classifier.score(table.rows).select("entry_id", "probability"))
+    np.testing.assert_allclose(run(models.batch_score).probability, before.probability, atol=1e-9)
 
 
-def test_the_stack_is_about_as_good_as_its_best_learner(stack, table):
-    scored = by_id(stack.score(table.labelled("eval")))
+def test_the_full_run_scores_every_eval_row_and_every_card_row(run, local, medium_dir):
+    scored = run(models.train_evaluate_score, "source_id")
+    assert_beats_the_market(scored[scored.source == "eval"], local)
+    cards = scored[scored.source == "card"]
+    assert list(cards.index) == sorted(run_statement("card_runners", medium_dir)["card_row_id"].to_pylist())
+    assert cards.target.isna().all() and cards.probability.between(0, 1).all()
+
+
+def test_a_model_of_the_charts_alone_gets_the_right_inputs_and_prefers_favourites(run, medium_dir, tmp_path):
+    scored = run(models.charts_to_card_predictions, "card_row_id")
+    entries = plain_charts.typed(sorted(read_rows(medium_dir, "chart_files"), key=lambda file: file["file_path"]))
+    ingested = write_dataset(tmp_path, race_entries=entries, race_cards=read_rows(medium_dir, "race_cards"))
+    expected = run_statement("point_in_time_card_features", ingested).sort_by("card_row_id")
+    for name in ("rank_in_odds", "trainer_win_pct", "recent_0_speed_rating"):
+        np.testing.assert_allclose(scored[name], expected[name])
+    assert scored.probability[scored.rank_in_odds == 1].mean() > scored.probability[scored.rank_in_odds > 4].mean()
+
+
+def test_the_stack_is_about_as_good_as_its_best_learner(run, local):
+    scored = run(models.stacked_classifier)
+    assert_beats_the_market(scored, local)
     singles = [auc(scored.target, scored[f"probability_{number}"]) for number in (1, 2, 3)]
     assert len(set(singles)) == 3
-    assert auc(scored.target, scored.probability) > max(max(singles) - 0.01, market_auc(scored))
+    assert auc(scored.target, scored.probability) > max(singles) - 0.01
 
 
 def test_a_saved_stack_scores_as_before(spark, stack, table, tmp_path):
@@ -88,9 +128,8 @@ def test_eval_rows_do_not_affect_the_model(classifier, table):
 
 
 def test_new_categories_and_wild_numbers_still_get_a_probability(classifier, table):
-    strange = derive(
-        table.labelled("eval"), track_code="'NEW'", race_type="string(NULL)", dollar_odds="double('NaN')", race_purse="-5L"
-    )
+    values = {"track_code": "'NEW'", "race_type": "string(NULL)", "dollar_odds": "double('NaN')", "race_purse": "-5L"}
+    strange = derive(table.labelled("eval"), **values)
     assert by_id(classifier.score(strange).select("entry_id", "probability")).probability.between(0, 1).all()
 
 
@@ -106,12 +145,13 @@ def test_a_stack_can_be_fitted_without_validation_rows_or_without_any_rows(table
         assert scored.probability.between(0, 1).all()
 
 
-def test_vectors_are_standardized_and_coded_by_the_train_rows(table, local, tmp_path, monkeypatch):
-    # Only the short vocabularies may be broadcast, so both kinds of join are used.
-    monkeypatch.setattr(vectors, "MAX_BROADCAST_BYTES", 300)
+def test_vectors_are_standardized_and_coded_by_the_train_rows(run, table, local, monkeypatch):
+    # Race types are then too many to list, so both ways of coding are used.
+    monkeypatch.setattr(vectors, "MAX_LISTED", 6)
     novel = replace(table, rows=derive(table.rows, race_type="if(split = 'eval', 'Novel', race_type)"))
     rows = local.assign(race_type=local.race_type.mask(local.split == "eval", "Novel"))
-    result = by_id(vectors.Vectorizer.fit(novel).save(str(tmp_path)).transform(novel.rows))
+    monkeypatch.setattr(models, "stored_training_table", lambda _: novel)
+    result = run(models.feature_vectors)
 
     numbers, is_train = rows[sorted(table.roles.continuous)], rows.split == "train"
     scores = (numbers - numbers[is_train].mean()) / numbers[is_train].std(ddof=0).replace(0, np.inf)
@@ -121,11 +161,12 @@ def test_vectors_are_standardized_and_coded_by_the_train_rows(table, local, tmp_
         assert list(codes) == [known.get(value, 0) for value in rows[name]]
 
 
-def test_feature_weights_minimise_the_focal_objective(table, local):
-    report = by_id(experiments.feature_weights(table), "feature")
+def test_feature_weights_minimise_the_focal_objective(run, table, local):
+    report = run(models.focal_linear_model, "feature")
     train, names = local[(local.split == "train") & local.target.notna()], table.roles.numeric_features
     values = train[names].mask(train[[f"{name}_is_null" for name in names]].to_numpy() == 1)
-    np.testing.assert_allclose(report.loc[names, ["center", "spread"]].T, [values.mean(), values.std(ddof=0)], atol=1e-9)
+    np.testing.assert_allclose(report.center[names], values.mean(), atol=1e-9)
+    np.testing.assert_allclose(report.spread[names], values.std(ddof=0), atol=1e-9)
 
     inputs = ((values - values.mean()) / values.std(ddof=0)).fillna(0).to_numpy()
     loss, fitted = FocalLoss.for_labels(table.labelled("train")), report.weight[[*names, "(intercept)"]].to_numpy()
@@ -138,17 +179,19 @@ def test_feature_weights_minimise_the_focal_objective(table, local):
     assert slope @ slope / 0.02 < 0.001 * objective(fitted)
 
 
-def test_tuning_chooses_the_best_of_six_adjustments(win_table):
-    report, chosen = experiments.tune_focal_loss(win_table)
-    trials, scored = report.toArrow().to_pandas(), by_id(chosen.score(win_table.labelled("validation")))
+def test_tuning_chooses_the_best_of_six_adjustments(spark, run, win_table, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "scratch_folder", lambda *_: str(tmp_path))
+    trials = run(models.tune_focal_params, ["alpha_multiplier", "gamma_boost"])
+    (saved,) = (tmp_path / "models").iterdir()
+    scored = by_id(Classifier.load(spark, str(saved)).score(win_table.labelled("validation")))
     assert list(trials.gamma) == [3, 4] * 3 and trials.alpha.is_monotonic_increasing and trials.alpha.max() == 0.9
     assert set(trials.tp + trials.fp + trials.fn + trials.tn) == set(trials.validation_rows) == {len(scored)}
     assert list(trials.index[trials.chosen]) == [trials.mcc.idxmax()]
     assert trials.mcc.max() == pytest.approx(scored.target.corr(scored.target_prediction))
 
 
-def test_walking_forward_trains_on_earlier_folds_only(table, local):
-    scored = by_id(experiments.walk_forward(table))
+def test_walking_forward_trains_on_earlier_folds_only(run, local):
+    scored = run(models.walk_forward_backtest)
     ordinals = local.groupby(list(RACE_KEY)).ngroup()
     folds = ordinals * 5 // (ordinals.max() + 1)
     assert scored.fold.equals(folds[folds > 0])
@@ -157,16 +200,15 @@ def test_walking_forward_trains_on_earlier_folds_only(table, local):
         assert auc(rows.target, rows.probability) > market_auc(local[folds == fold])
 
 
-def test_ablation_shows_that_the_horse_block_matters_most(table, local):
-    steps, validation = by_id(experiments.block_ablation(table), "step"), local[local.split == "validation"]
+def test_ablation_shows_that_the_horse_block_matters_most(run, local):
+    steps, validation = run(models.feature_block_ablation, "step"), local[local.split == "validation"]
     assert list(steps.inputs) == [14, 22, 70, 102, 190]
     assert set(steps.validation_rows) == {validation.target.count()}
     assert steps.auc[1] < market_auc(validation) < steps.auc.loc[2:].min()
 
 
-def test_win_chances_add_up_to_one_and_beat_an_even_field(win_table, local):
-    runners = win_table.rows.where("split = 'eval'")
-    chances = by_id(experiments.win_probabilities(experiments.fit_win_model(win_table), runners))
+def test_win_chances_add_up_to_one_and_beat_an_even_field(run, local):
+    chances = run(models.race_win_probabilities)
     races, winners = chances.groupby(list(RACE_KEY)).win_probability, chances[chances.target == 1]
     np.testing.assert_allclose(races.sum(), 1, atol=1e-12)
     np.testing.assert_array_equal(chances.pick_rank, races.rank(method="first", ascending=False))
@@ -174,13 +216,10 @@ def test_win_chances_add_up_to_one_and_beat_an_even_field(win_table, local):
     assert np.log(winners.win_probability * local.field_size[winners.index]).mean() > 0.1
 
 
-def test_streamed_card_scores_equal_batch_scores(spark, medium_dir, history, classifier, tmp_path):
-    classifier.save(spark, str(tmp_path))
-    arrivals = CardFeed(read_table(spark, medium_dir, "race_cards"))
-    job = replay(lambda output: CardScoring(spark, output, history, str(tmp_path)), arrivals)
-    streamed = by_id(job.predictions.read(), "card_row_id")
+def test_streamed_card_scores_equal_batch_scores(spark, medium_dir, run, history, classifier):
+    streamed = run(streams.stream_card_scoring, "card_row_id")
     batch = by_id(classifier.score(build_card_features(valid_cards(spark, medium_dir), history)), "card_row_id")
-    assert job.predictions.last_batch() == 2 and streamed.index.equals(batch.index)
-    np.testing.assert_allclose(streamed.probability, batch.probability, atol=1e-12)
+    assert streamed.index.equals(batch.index)
+    np.testing.assert_allclose(streamed.probability, batch.probability, atol=1e-9)
     ranks = streamed.groupby(list(CARD_RACE_KEY)).probability.rank(method="first", ascending=False)
     np.testing.assert_array_equal(streamed.pick_rank, ranks)

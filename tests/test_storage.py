@@ -9,9 +9,10 @@ from pyspark.errors import PySparkException
 from formline.plans.incremental import ChartLoader
 from formline.plans.ingest import ingest_charts, snapshot_charts
 from formline.schema import CARD_COLUMNS
+from formline.sources import files
 from formline.sources.chart_folder import read_chart_folder, write_chart_folder
 from formline.sources.csv_files import read_card_files
-from formline.sources.scratch import scratch_folder
+from formline.sources.scratch import scratch_folder, scratch_scope
 from formline.sources.stored import StoredTable, month_of
 from tests.support import frame
 
@@ -63,12 +64,19 @@ def test_a_batch_is_applied_once_and_replace_starts_over(table, rows):
 
 def test_a_write_that_fails_midway_changes_nothing(spark, table, rows):
     table.replace(rows((1, JANUARY, "kept")))
-    failing = spark.range(100).selectExpr("id", "DATE '2024-01-05' AS day", "if(id = 99, raise_error('lost'), 'x') AS value")
+    value = "if(id = 99, raise_error('lost'), 'x') AS value"
+    failing = spark.range(100).selectExpr("id", "DATE '2024-01-05' AS day", value)
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing)
     assert values(table) == ["kept"]
 
 
+def test_a_table_cannot_be_added_to_under_another_partitioning(spark, table, rows):
+    table.replace(rows((1, JANUARY, "a")))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        StoredTable(spark, table.path, partition_by="id % 2").upsert(rows((1, JANUARY, "b")), ["id"])
+
+
 def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
     texts = [" ", " a ", "a,b", '"', '"a"', "\\", '\\"', "a\\", "#x", "a\nb", "a\r\nb", "\r", "\t", "null", "é", None]
     stored = StoredTable(spark, str(tmp_path), file_format="csv")
@@ -78,10 +86,10 @@ def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
 
 
 def test_plain_card_files_get_ids_in_line_order(spark, tmp_path):
-    header = ",".join(reversed(CARD_COLUMNS))
+    header = CARD_COLUMNS[::-1]
     for name, horses in {"early.csv": "cba", "late.csv": "z"}.items():
-        lines = [",".join(horse if column == "horse_name" else "" for column in reversed(CARD_COLUMNS)) for horse in horses]
-        (tmp_path / name).write_bytes("\r\n".join([header, *lines]).encode())
+        lines = [",".join(horse if column == "horse_name" else "" for column in header) for horse in horses]
+        (tmp_path / name).write_bytes("\r\n".join([",".join(header), *lines]).encode())
     cards = {}
     for row in read_card_files(spark, str(tmp_path)).orderBy("card_row_id").collect():
         cards[row.card_id] = cards.get(row.card_id, "") + row.horse_name
@@ -95,9 +103,10 @@ def test_a_card_file_without_a_needed_column_is_refused(spark, tmp_path):
 
 
 def test_any_archived_path_comes_back_and_stays_inside_the_folder(spark, downloads):
-    paths = ["a.xml", "a/b/c/d/e.xml", "x/é [1]+%20#.xml", "../out.xml", "/abs.xml", "_x/.y.xml", "c:d.xml", "encoded%a.xml"]
-    archive = frame(spark, "chart_files", [{"file_path": path, "content": path} for path in [*paths, "b.XML", "c.xml.tmp"]])
-    write_chart_folder(archive, str(downloads))
+    paths = ["a.xml", "a/b/c/d/e.xml", "x/é [1]+%20#.xml"]
+    paths += ["../out.xml", "/abs.xml", "_x/.y.xml", "c:d.xml", "encoded%a.xml"]
+    archive = [{"file_path": path, "content": path} for path in [*paths, "b.XML", "c.xml.tmp"]]
+    write_chart_folder(frame(spark, "chart_files", archive), str(downloads))
     found = read_chart_folder(spark, str(downloads)).select("file_path", "content").collect()
     assert sorted(found) == sorted(zip(paths, paths, strict=True))
     assert list(downloads.parent.iterdir()) == [downloads]
@@ -155,3 +164,11 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and Path(first).parent == Path(shared)
+
+
+def test_a_scope_frees_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [files.exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]

@@ -12,6 +12,7 @@ from formline.sources.chart_folder import stream_chart_folder
 from formline.sources.tables import stream_table
 from formline.streaming.cards import CardFeatures, CardSettlement
 from formline.streaming.job import StreamJob
+from formline.streaming.replay import Feed, replay
 from formline.streaming.results import ChartIngest, CurrentResults, PreviousStarts, TrainerRecords
 from tests.support import NOON, arrow_table, frame
 
@@ -39,7 +40,7 @@ def feed(job: StreamJob, batch: int, *inputs) -> None:
 @pytest.mark.parametrize(
     ("job_type", "table", "count"), [(CurrentResults, "results", "times_seen"), (TrainerRecords, "trainers", "starts")]
 )
-def test_a_crash_after_the_write_but_before_the_checkpoint_counts_nothing_twice(spark, tmp_path, job_type, table, count):
+def test_a_crash_between_write_and_checkpoint_counts_nothing_twice(spark, tmp_path, job_type, table, count):
     class Crashing(job_type):
         def store(self, rows, batch):
             super().store(rows, batch)
@@ -58,6 +59,13 @@ def test_a_crash_after_the_write_but_before_the_checkpoint_counts_nothing_twice(
     assert restarted.table(table).read().select(count).collect() == [(2,)]
 
 
+def test_a_replay_takes_three_batches(spark):
+    archive = frame(spark, "race_entries", [RUN | {"loaded_at": NOON + timedelta(days=day)} for day in range(9)])
+    job = replay(lambda output: CurrentResults(spark, output), Feed(archive, "race_entries", arrival="loaded_at"))
+    assert job.results.last_batch() == 2
+    assert job.results.read().select("entry_id", "times_seen").collect() == [(9, 9)]
+
+
 def test_an_older_result_that_arrives_later_does_not_overwrite(spark, tmp_path):
     job = CurrentResults(spark, str(tmp_path))
     feed(job, 0, frame(spark, "race_entries", [RUN | {"entry_id": 1}, RUN | {"entry_id": 2, "horse_name": None}]))
@@ -86,8 +94,9 @@ def test_the_newest_card_replaces_its_race_even_when_it_arrives_in_parts(spark,
         ids = {"card_row_id": card_row_id, "card_id": card_id, "received_at": NOON + timedelta(hours=hour)}
         return LISTED | ids | {"dollar_odds": odds}
 
+    arrivals = [[line(1, 1, 0), line(2, 2, 1), line(3, 3, 9, odds="SCR")], [line(4, 1, 2, odds="1")]]
     seen = []
-    for batch, lines in enumerate([[line(1, 1, 0), line(2, 2, 1), line(3, 3, 9, odds="SCR")], [line(4, 1, 2, odds="1")]]):
+    for batch, lines in enumerate(arrivals):
         feed(job, batch, frame(spark, "race_cards", lines))
         seen.append(sorted(job.features.read().select("card_row_id", "field_size", "rank_in_odds").collect()))
     assert seen == [[(2, 1, 1)], [(1, 2, 2), (4, 2, 1)]]
