@@ -18,6 +18,9 @@ from formline.schema import RACE_KEY
 from formline.session import build_session
 from formline.sources.stored import StoredTable
 
+# Enough for a day's racing at a track. The stored table has every runner.
+_RUNNERS_SHOWN = 200
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -82,8 +85,8 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _show_predictions(scored: DataFrame) -> None:
-    runners = scored.orderBy(*RACE_KEY, "card_row_id")
-    runners.select(*RACE_KEY, "program_number", "horse_name", "probability", "target_prediction").show(truncate=False)
+    shown = (*RACE_KEY, "program_number", "horse_name", "probability", "target_prediction")
+    scored.orderBy(*RACE_KEY, "card_row_id").select(*shown).show(_RUNNERS_SHOWN, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,12 +1,13 @@
 """Window functions that give exact results without putting a hot group into one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from formline.functions.expressions import derive, named, struct_of
+from formline.functions.expressions import array_of, derive, named, struct_of
 from formline.operators.joins import equi_join
 from formline.operators.skew import HotKeys, find_hot_keys, key_hash
 
@@ -55,7 +56,12 @@ def over_groups(
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number a whole table from 1, without gaps and in parallel, by columns that leave no ties."""
-    return over_groups(rows, (), order_by, running={name: "1"})
+    pieces = rows.withColumn(_PIECE, _piece_number(find_hot_keys(rows, ()), (), order_by))
+    sizes = dict(pieces.groupBy(_PIECE).count().collect())
+    offsets = accumulate((sizes.get(piece, 0) for piece in range(max(sizes, default=0))), initial=0)
+    within_piece = f"row_number() OVER (PARTITION BY {_PIECE} ORDER BY {', '.join(order_by)})"
+    number = f"{array_of(f'{offset}L' for offset in offsets)}[{_PIECE}] + {within_piece}"
+    return derive(pieces, **{name: number}).drop(_PIECE)
 
 
 def first_per_group(
@@ -105,8 +111,7 @@ def _piece_number(hot: HotKeys, keys: Sequence[str], order_by: Sequence[str]) ->
 def _add_earlier_pieces(
     windowed: DataFrame, hot_rows: DataFrame, keys: Sequence[str], running: Mapping[str, str]
 ) -> DataFrame:
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    earlier = f"{group} ORDER BY {_PIECE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY {', '.join(keys)} ORDER BY {_PIECE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = (
         hot_rows.groupBy(*keys, _PIECE)
         .agg(*named(**{name: f"sum({value})" for name, value in running.items()}))

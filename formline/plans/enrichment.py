@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from formline.functions.expressions import derive
 from formline.functions.racing import DAYS_SINCE_LAST_RACE, DISTANCE_FURLONGS, TRAINER
-from formline.operators.skew import HotKeys
+from formline.operators.skew import HotKeys, find_hot_keys
 from formline.operators.windows import over_groups
-from formline.plans.trainers import trainer_starts, with_prior_rate, with_running_record, with_trainer_name
+from formline.plans.trainers import with_prior_rate, with_running_record, with_trainer_name
 from formline.schema import RACE_KEY
 
 TrainerRate = Literal["running", "prior_days"]
@@ -31,11 +31,11 @@ _FINISHING_ORDER = "if(official_final_position IS NULL, NULL, struct(official_fi
 
 def enrich(entries: DataFrame, trainer_rate: TrainerRate = "running") -> DataFrame:
     """Add the race features and a trainer rate: the running one, or the one from earlier days only."""
-    if trainer_rate == "running":
-        return with_running_record(with_race_features(entries))
-    if trainer_rate == "prior_days":
-        return with_prior_rate(with_race_features(entries), trainer_starts(with_trainer_name(entries)))
-    raise ValueError(f"Unknown trainer rate {trainer_rate!r}; choose 'running' or 'prior_days'")
+    rates = {"running": with_running_record, "prior_days": with_prior_rate}
+    if trainer_rate not in rates:
+        raise ValueError(f"Unknown trainer rate {trainer_rate!r}; choose one of {', '.join(rates)}")
+    # The race's window comes last, so that whatever else goes by race can reuse its shuffle.
+    return with_race_features(rates[trainer_rate](with_trainer_name(entries)), hot=find_hot_keys(entries, RACE_KEY))
 
 
 def with_pre_race_features(
@@ -72,7 +72,7 @@ def with_pre_race_features(
     )
 
 
-def with_race_features(entries: DataFrame) -> DataFrame:
+def with_race_features(entries: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the pre-race features, and measure each run against par, the winner and the rest of its field.
 
     Unrated runners count in the divisor of the field average. In a dead heat the shorter price is the winner.
@@ -83,7 +83,7 @@ def with_race_features(entries: DataFrame) -> DataFrame:
     }
     others_average = "try_divide(_rating_sum - speed_rating, field_size - 1)"
     return derive(
-        with_time_measures(with_pre_race_features(entries, field_totals=totals)),
+        with_time_measures(with_pre_race_features(entries, field_totals=totals, hot=hot)),
         field_avg_speed_rating=others_average,
         speed_rating_vs_field_avg=f"speed_rating - {others_average}",
         speed_rating_vs_winner="try_subtract(speed_rating, speed_rating_winner)",

@@ -18,7 +18,7 @@ from formline.plans.enrichment import TrainerRate, enrich, with_pre_race_feature
 from formline.plans.lookups import with_opponents, with_previous_starts
 from formline.plans.splits import split_column
 from formline.plans.template import STANDARD_TEMPLATE, ColumnRoles, FeatureTemplate, distinct, flag_of
-from formline.plans.trainers import trainer_starts, with_prior_rate
+from formline.plans.trainers import trainer_starts, with_prior_rate, with_trainer_name
 from formline.schema import CARD_RACE_KEY, ENTRY_KEY, POINTER, RACE_KEY, SENTINEL
 from formline.sources.scratch import materialize
 from formline.sources.stored import StoredTable
@@ -92,29 +92,37 @@ def build_training_table(
 
 
 def build_card_features(
-    cards: DataFrame, history: DataFrame, template: FeatureTemplate = STANDARD_TEMPLATE
+    cards: DataFrame,
+    history: DataFrame,
+    template: FeatureTemplate = STANDARD_TEMPLATE,
+    trainer_days: DataFrame | None = None,
 ) -> DataFrame:
     """The training table's model inputs for typed card rows with a complete race key; `target` is a dummy 0.
 
     A field is one card's rows of one race, so cards never affect each other. Current trainer rates count
     only the days before the race. While the cards are few, the history is filtered as it is scanned
     and only the matching rows are shuffled.
+
+    Args:
+        cards: Typed card rows.
+        history: The result of `prepare_history`.
+        template: The features to build.
+        trainer_days: The history's `trainer_starts` summed by day, if kept for many sets of cards.
     """
     listed = cards.where(HAS_RACE_KEY)
     hot_fields, hot_pointers = find_hot_keys(listed, CARD_RACE_KEY), find_hot_keys(listed, POINTER)
-    runners = with_pre_race_features(listed, CARD_RACE_KEY, "card_row_id", hot=hot_fields)
-    pointed_to = narrow_to(history, ENTRY_KEY, listed.select(*POINTER))
-    linked = _link(
-        with_card_rates(runners, history), pointed_to, template, CARD_RACE_KEY, "card_row_id", hot_fields, hot_pointers
-    )
+    rated = with_card_rates(listed, trainer_starts(history) if trainer_days is None else trainer_days)
+    runners = with_pre_race_features(rated, CARD_RACE_KEY, "card_row_id", hot=hot_fields)
+    reachable = _reachable_starts(history, listed, template.lags)
+    linked = _link(runners, reachable, template, CARD_RACE_KEY, "card_row_id", hot_fields, hot_pointers)
     inputs = flag_and_fill(linked.selectExpr(*distinct(CARD_IDENTITY, template.features)), template.features)
     return inputs.selectExpr("*", "0L AS target")
 
 
-def with_card_rates(cards: DataFrame, history: DataFrame) -> DataFrame:
-    """Add each card runner's trainer rate from the days before its race. Both sides need `trainer_full_name`."""
-    trainer = ["trainer_full_name"]
-    return with_prior_rate(cards, narrow_to(trainer_starts(history), trainer, cards.select(*trainer)), "card_row_id")
+def with_card_rates(cards: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add each card runner's trainer and its rate over those `trainer_starts` that precede the race day."""
+    trainer, runners = ["trainer_full_name"], with_trainer_name(cards)
+    return with_prior_rate(runners, narrow_to(starts, trainer, runners.select(*trainer)), "card_row_id")
 
 
 def with_null_flags(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -161,6 +169,14 @@ def pack_features(rows: DataFrame, template: FeatureTemplate = STANDARD_TEMPLATE
     return pack(rows, {name: members for name, members in arrays.items() if len(members) > 1})
 
 
+def _reachable_starts(history: DataFrame, cards: DataFrame, lags: int) -> DataFrame:
+    if lags > 1:
+        return narrow_to(history, ["horse_name"], cards.select("horse_name"))
+    # Each of the history's files is in date order, so a filter on the days lets the scan skip most of it.
+    days = [f"DATE '{day}'" for (day,) in cards.select("last_pp_race_date").dropna().distinct().collect()]
+    return narrow_to(history.where(f"race_date IN ({', '.join(days) or 'NULL'})"), ENTRY_KEY, cards.select(*POINTER))
+
+
 def _link(
     runners: DataFrame,
     history: DataFrame,

@@ -54,14 +54,19 @@ def sum_by_day(starts: DataFrame) -> DataFrame:
     return starts.groupBy(*TRAINER_DAY).agg(*named(starts="sum(starts)", top3="sum(top3)"))
 
 
-def with_prior_rate(runners: DataFrame, starts: DataFrame, row_id: str = "entry_id") -> DataFrame:
+def with_prior_rate(runners: DataFrame, starts: DataFrame | None = None, row_id: str = "entry_id") -> DataFrame:
     """Add `prior_starts`, `prior_top3` and `trainer_win_pct` from the days before each runner's race.
 
-    `starts` comes from `trainer_starts`. Runners without a trainer, a date or an earlier start get zeros.
+    `starts` comes from `trainer_starts`; without it, the runners are their own history. Runners without
+    a trainer, a date or an earlier start get zeros.
     """
     # Days that are only asked about join the series as empty days, which turns an as-of join into an equi-join.
-    asked = runners.where(all_present(TRAINER_DAY)).selectExpr(*TRAINER_DAY, "0L AS starts", "0L AS top3")
-    before = sum_by_day(starts.unionByName(asked)).selectExpr(
+    asked = runners.where(all_present(TRAINER_DAY))
+    if starts is None:
+        series = derive(asked, starts=f"bigint({HAS_RACE_KEY})", top3=f"bigint({HAS_RACE_KEY} AND {TOP3})")
+    else:
+        series = starts.unionByName(asked.selectExpr(*TRAINER_DAY, "0L AS starts", "0L AS top3"))
+    before = sum_by_day(series).selectExpr(
         *TRAINER_DAY, f"{_sum_until('starts', 1)} AS prior_starts", f"{_sum_until('top3', 1)} AS prior_top3"
     )
     return derive(

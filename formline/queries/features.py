@@ -43,8 +43,7 @@ def trainer_running_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trainer_prior_days_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's trainer rate from earlier days only: free of leaks, and what a card would have got."""
-    entries = trainers.with_trainer_name(read_entries(spark, data_dir))
-    rated = trainers.with_prior_rate(entries, trainers.trainer_starts(entries))
+    rated = trainers.with_prior_rate(trainers.with_trainer_name(read_entries(spark, data_dir)))
     return rated.select("entry_id", "trainer_full_name", "prior_starts", "prior_top3", "trainer_win_pct")
 
 
@@ -57,7 +56,7 @@ def trainer_rate_asof(spark: SparkSession, data_dir: str, cutoff: str | None = N
 def enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 derived columns of the history, which is stored with them next to all its own."""
     history = incremental.history_table(spark, scratch_folder(spark, "enriched"))
-    history.replace(enrich(read_entries(spark, data_dir)))
+    incremental.store_enriched_history(history, read_entries(spark, data_dir))
     derived = (*PRE_RACE_FEATURES, *trainers.RUNNING_RECORD, *TIME_MEASURES, *RATING_MEASURES)
     return history.read().select("entry_id", *ENTRY_KEY, *derived)
 
@@ -67,7 +66,7 @@ def refresh_enriched_history(spark: SparkSession, data_dir: str, stored_on: str
     entries = read_entries(spark, data_dir)
     was_loaded = F.expr(utc_date("loaded_at")) < stored_on
     history = incremental.history_table(spark, scratch_folder(spark, "enriched"))
-    history.replace(enrich(entries.where(was_loaded)))
+    incremental.store_enriched_history(history, entries.where(was_loaded))
 
     values = ("field_size", "rank_in_odds", *trainers.RUNNING_RECORD, "field_avg_speed_rating", "speed_rating_winner")
     before = history.read().selectExpr("entry_id", f"{struct_of(values)} AS before")

@@ -36,6 +36,8 @@ def read_chart_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_chart_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `.xml` files below a folder, unread: `file_path`, `stored_path`, `size` and `modified_at`."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no chart folder at {folder}")
     uri = _arrow_uri(spark, folder)
     folders = spark.range(1, numPartitions=1).mapInArrow(_upper_folders(uri), "folder string, recursive boolean")
     listing = folders.repartition(spark.sparkContext.defaultParallelism, "folder").mapInArrow(

@@ -10,6 +10,7 @@ from formline.operators.skew import HotKeys, find_hot_keys
 from formline.operators.windows import over_groups
 from formline.plans.features import CARD_IDENTITY, build_card_features
 from formline.plans.template import STANDARD_TEMPLATE, FeatureTemplate
+from formline.plans.trainers import sum_by_day, trainer_starts
 from formline.plans.validation import accepted, check_cards, rejected
 from formline.schema import CARD_RACE_KEY, ENTRY_KEY, RACE_KEY
 from formline.sources.scratch import materialize
@@ -27,10 +28,15 @@ class _CardJob(StreamJob):
         self.history = history
         self.template = template
         self.quarantine = self.table("quarantine")
+        self._trainer_days = materialize(sum_by_day(trainer_starts(history)), "trainer-days")
 
     def transform(self, cards: DataFrame) -> DataFrame:
         return check_cards(cards)
 
+    def model_inputs(self, cards: DataFrame) -> DataFrame:
+        """The model inputs of typed card rows."""
+        return build_card_features(cards, self.history, self.template, self._trainer_days)
+
 
 class CardFeatures(_CardJob):
     """Keeps the model inputs of the newest card of every race. A newer card replaces the race as a whole.
@@ -57,8 +63,7 @@ class CardFeatures(_CardJob):
         newest = {"newest": "max(struct(received_at, card_id))"}
         marked = over_groups(versions, RACE_KEY, ["card_row_id"], totals=newest, hot=hot)
         current = materialize(marked.where("card_id = newest.card_id").drop("newest"), "current-cards")
-        inputs = build_card_features(current, self.history, self.template)
-        self.features.upsert(materialize(inputs.drop("target"), "card-inputs"), RACE_KEY, batch)
+        self.features.upsert(materialize(self.model_inputs(current).drop("target"), "card-inputs"), RACE_KEY, batch)
 
 
 class CardScoring(_CardJob):
@@ -78,7 +83,7 @@ class CardScoring(_CardJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.quarantine.append(rejected(rows), batch)
-        scored = self.classifier.score(build_card_features(accepted(rows), self.history, self.template))
+        scored = self.classifier.score(self.model_inputs(accepted(rows)))
         logged = scored.select(*CARD_IDENTITY, *self.template.horse, "probability", "target_prediction")
         picks = with_pick_rank(materialize(logged, "card-scores"), "probability", CARD_RACE_KEY, "card_row_id")
         self.predictions.append(picks, batch)

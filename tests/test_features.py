@@ -21,6 +21,7 @@ from formline.plans.profiles import replay_skew
 from formline.plans.splits import fold_column, split_starts, with_split
 from formline.plans.template import STANDARD_TEMPLATE, FeatureTemplate
 from formline.schema import CARD_COLUMNS, PREVIOUS_RACE, RACE_KEY
+from formline.sources.tables import read_entries
 from tests.support import assert_same_rows, frame, physical_plan
 
 FIRST, SECOND, THIRD = (date(2025, 1, 1), "AA", 1), (date(2025, 1, 15), "AA", 2), (date(2025, 1, 20), "BB", 1)
@@ -130,6 +131,15 @@ def test_a_past_race_sent_as_a_card_gets_its_training_inputs(cards, history, tab
     assert_same_rows(served.toArrow(), table.rows.selectExpr("entry_id", *table.roles.inputs).toArrow())
 
 
+def test_cards_follow_pointers_as_far_back_as_training_does(spark, small_dir):
+    template, entries = FeatureTemplate(lags=3, opponents=0), read_entries(spark, small_dir)
+    history, oldest = prepare_history(entries, "prior_days", template), "recent_2_track_code"
+    cards = entries.where("entry_id % 50 = 0").selectExpr("entry_id AS card_row_id", "1L AS card_id", *CARD_COLUMNS)
+    served = dict(build_card_features(cards, history, template).select("card_row_id", oldest).collect())
+    trained = dict(entry_features(history, template).select("entry_id", oldest).collect())
+    assert any(served.values()) and served.items() <= trained.items()
+
+
 def test_a_filled_history_hides_that_a_previous_start_was_a_debut(cards, history):
     served = build_card_features(cards, fill_missing(history, STANDARD_TEMPLATE.features)).where("card_row_id = 8")
     assert served.select("recent_0_days_since_last_race", "recent_0_days_since_last_race_is_null").first() == (-999, 0)
@@ -200,7 +210,7 @@ def test_splits_and_folds_may_cut_inside_a_day(spark):
 
 def test_a_late_race_repairs_later_records_and_merging_it_twice_changes_nothing(spark, entries, tmp_path):
     stored = incremental.history_table(spark, str(tmp_path))
-    stored.replace(enrich(entries.where("entry_id > 3")))
+    incremental.store_enriched_history(stored, entries.where("entry_id > 3"))
     incremental.refresh_enriched_history(stored, entries.where("entry_id <= 3"))
     folders = stored.current_folders()
     incremental.refresh_enriched_history(stored, entries.where("entry_id <= 3"))
