@@ -1,5 +1,7 @@
 """The sport's vocabulary as SQL expressions over the columns of an entry."""
 
+import re
+
 from formline.functions.expressions import all_null, all_present
 from formline.schema import ENTRY_KEY, PREVIOUS_RACE, RACE_KEY
 
@@ -26,7 +28,9 @@ TARGET_TYPES = tuple(_TARGET_TESTS)
 
 
 def label(target_type: str, finish: str = "official_final_position") -> str:
-    """The 0/1 label of a target type; null for a runner without a finish."""
+    """The 0/1 label of a target type, or of any cut such as `top_5`; null for a runner without a finish."""
+    if cut := re.fullmatch(r"top_([0-9]+)", target_type):
+        return f"bigint({finish} <= {cut[1]})"
     if target_type not in _TARGET_TESTS:
-        raise ValueError(f"Unknown target type {target_type!r}; choose one of {', '.join(TARGET_TYPES)}")
+        raise ValueError(f"Unknown target type {target_type!r}; choose {', '.join(TARGET_TYPES)} or top_N")
     return f"bigint({finish} {_TARGET_TESTS[target_type]})"

@@ -7,7 +7,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.operators.skew import HotKeys, find_hot_keys, key_hash, shuffle_partitions
+from formline.operators.sizing import task_count
+from formline.operators.skew import HotKeys, find_hot_keys, key_hash
 from formline.sources.scratch import cached
 
 _SALT = "_salt"
@@ -15,6 +16,8 @@ _SALT = "_salt"
 # The most 8-byte key hashes that `narrow_to` will broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
 
+_MAX_CACHED_ROWS_PER_TASK = 5_000_000
+
 JoinType = Literal["left", "inner", "semi", "anti"]
 
 
@@ -59,13 +62,14 @@ def repeated_lookup(
     hot = find_hot_keys(rows, keys)
     on = [*keys, _SALT] if hot else keys
     salted = _scatter(rows, keys, hot, spread_by) if hot else rows
-    with cached(salted.repartition(shuffle_partitions(rows), *on)) as placed:
+    tasks = task_count(rows.sparkSession, rows.count(), least=1, most=_MAX_CACHED_ROWS_PER_TASK)
+    with cached(salted.repartition(tasks, *on)) as placed:
         # Spark can plan around a cache's partitioning only once the cache is filled.
         placed.count()
 
         def join(lookup: DataFrame) -> DataFrame:
             copies = _replicate(lookup, keys, hot) if hot else lookup
-            return equi_join(placed, copies.hint("shuffle_hash"), on, "inner").drop(_SALT)
+            return equi_join(placed, copies.repartition(tasks, *on).hint("shuffle_hash"), on, "inner").drop(_SALT)
 
         yield join
 

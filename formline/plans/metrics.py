@@ -79,16 +79,24 @@ def by_segment(scored: DataFrame, by: Sequence[str] = BY_MODEL, segments: Mappin
     return derive(confusion(sliced, [*by, "dimension", "segment"]), accuracy=ACCURACY, mcc=MCC)
 
 
-def focal_loss(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
-    """Each group's focal loss under the parameters that its own class balance calls for."""
-    # Gamma is known only after counting, but has few possible values: summing for each saves a second pass.
+def focal_loss(
+    scored: DataFrame, by: Sequence[str] = BY_MODEL, alpha: float | None = None, gamma: float | None = None
+) -> DataFrame:
+    """Each group's focal loss, by default under the parameters that its own class balance calls for."""
+    # Gamma is then known only after counting, but has few possible values: summing for each saves a second pass.
+    gammas = focal.GAMMAS if gamma is None else [gamma]
     losses = {
-        f"losses_{target}": array_of(f"sum(if(target = {target}, {focal.unweighted_loss(g)}, 0))" for g in focal.GAMMAS)
+        f"losses_{target}": array_of(f"sum(if(target = {target}, {focal.unweighted_loss(g)}, 0))" for g in gammas)
         for target in (0, 1)
     }
-    sums = scored.where(IS_SCORED).groupBy(*by).agg(*named(**focal.CLASS_COUNTS, **losses))
-    tuned = derive(sums, samples="negatives + positives", alpha=focal.alpha(), gamma=focal.gamma())
-    total = "alpha * element_at(losses_1, int(gamma)) + (1 - alpha) * element_at(losses_0, int(gamma))"
+    tuned = derive(
+        scored.where(IS_SCORED).groupBy(*by).agg(*named(**focal.CLASS_COUNTS, **losses)),
+        samples="negatives + positives",
+        alpha=focal.alpha() if alpha is None else f"{alpha}D",
+        gamma=focal.gamma() if gamma is None else f"{gamma}D",
+    )
+    index = f"int(array_position({array_of(f'{g}D' for g in gammas)}, gamma)) - 1"
+    total = f"alpha * losses_1[{index}] + (1 - alpha) * losses_0[{index}]"
     return tuned.selectExpr(
         *by, "samples", "alpha", "gamma", f"{total} AS loss_sum", f"try_divide({total}, samples) AS loss_mean"
     )

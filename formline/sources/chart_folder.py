@@ -14,9 +14,10 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.operators.skew import shuffle_partitions
+from formline.operators.sizing import task_count
 from formline.sources import files
 from formline.sources.chart_xml import IS_CHART_FILE
+from formline.sources.scratch import materialize
 from formline.sources.tables import watch
 
 # A path that file systems would hide, refuse or resolve elsewhere is kept as one encoded name after this mark.
@@ -28,10 +29,13 @@ _SCHEME_AND_HOST = r"\A[^:]+:(//[^/]*)?"
 # The depth, usually that of the day folders, at which subtrees are dealt out to tasks for listing.
 _FAN_OUT_DEPTH = 2
 
+# The least XML that is worth a task, and the most that one should parse.
+_BYTES_PER_TASK = (2**19, 2**28)
+
 
 def read_chart_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every `.xml` file at any depth below a folder, with its path relative to that folder."""
-    return fetch_chart_files(list_chart_files(spark, folder), folder)
+    return fetch_chart_files(materialize(list_chart_files(spark, folder), "listing"), folder)
 
 
 def list_chart_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +51,7 @@ def list_chart_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_chart_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Read the listed files of a folder, spread evenly over tasks whichever subfolders they lie in."""
+    """Read the files of a stored listing, spread evenly over tasks whichever subfolders they lie in."""
     uri = _arrow_uri(listing.sparkSession, folder)
 
     def fetch(batches):
@@ -58,7 +62,7 @@ def fetch_chart_files(listing: DataFrame, folder: str) -> DataFrame:
                     content = pa.array([stream.read()], pa.binary())
                 yield batch.slice(index, 1).append_column("content", content)
 
-    tasks = shuffle_partitions(listing)
+    tasks = task_count(listing.sparkSession, listing.agg(F.sum("size")).first()[0] or 0, *_BYTES_PER_TASK)
     wanted = listing.select("file_path", "stored_path", "modified_at").repartition(tasks, "file_path")
     fetched = wanted.mapInArrow(fetch, "file_path string, stored_path string, modified_at timestamp, content binary")
     return fetched.select("file_path", "modified_at", _decoded_content())

@@ -1,11 +1,13 @@
 """What all streaming jobs share: a checkpoint, and tables that take each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from contextlib import nullcontext
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from formline.sources import files
 from formline.sources.scratch import cached, scratch_scope
 from formline.sources.stored import StoredTable
 
@@ -28,16 +30,20 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
         self.checkpoint = f"{output}/checkpoint"
+        self._tables: list[StoredTable] = []
 
     def start(self, *streams: DataFrame, available_now: bool = False) -> StreamingQuery:
         """Start or resume the job. With `available_now` it ends once the files already there are done."""
+        if not files.exists(self.spark, self.checkpoint) and any(table.last_batch() >= 0 for table in self._tables):
+            raise RuntimeError(f"{self.checkpoint} is gone, so new batches would be taken for those already stored")
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.handle)
         )
-        return (writer.trigger(availableNow=True) if available_now else writer).start()
+        with self._state_partitions() if self.output_mode == "update" else nullcontext():
+            return (writer.trigger(availableNow=True) if available_now else writer).start()
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the work; by default, none."""
@@ -57,4 +63,20 @@ class StreamJob(ABC):
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.output}/{name}", partition_by)
+        self._tables.append(StoredTable(self.spark, f"{self.output}/{name}", partition_by))
+        return self._tables[-1]
+
+    @contextmanager
+    def _state_partitions(self) -> Iterator[None]:
+        """Start a query with at most one state store per core.
+
+        A query keeps the shuffle partitions that it starts with, and commits a store for each in every
+        batch. The number that suits the batch jobs is far more than a small aggregate needs.
+        """
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, min(int(usual), self.spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            self.spark.conf.set(setting, usual)

@@ -121,6 +121,10 @@ def test_a_pointer_finds_its_start_or_is_flagged_and_filled(rows):
     assert rows[9].recent_0_track_code is None
 
 
+def test_any_number_of_leading_places_can_be_the_target(entries):
+    assert entries.where(f"{label('top_5')} = 0").select("horse_name").collect() == [("Fir",)]
+
+
 def test_labels_and_roles_are_saved_with_the_table(table, rows):
     assert [row.target for row in rows] == [1, 1, 0, 0, 0, 0, 0, 1, 1, 0, 1]
     assert (len(table.roles.continuous), len(table.roles.categorical), table.roles.target) == (178, 12, "target")

@@ -67,6 +67,8 @@ def test_focal_loss_of_known_rows_and_of_a_certain_mistake(spark):
     )
     losses = {row.model_name: row.loss_sum for row in metrics.focal_loss(rows).collect()}
     assert losses == pytest.approx({"model": 0.006694 + 3 * 0.020433, "sure": -0.1 * np.log(1e-15)}, abs=1e-5)
+    plain = metrics.focal_loss(rows.where("model_name = 'model'"), alpha=0.5, gamma=0).first()
+    assert plain.loss_mean == pytest.approx(-np.log([0.8, 0.6, 0.6, 0.6]).mean() / 2)
 
 
 def test_a_probability_on_or_next_to_a_threshold_falls_on_the_right_side(spark):

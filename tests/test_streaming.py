@@ -59,6 +59,13 @@ def test_a_crash_between_write_and_checkpoint_counts_nothing_twice(spark, tmp_pa
     assert restarted.table(table).read().select(count).collect() == [(2,)]
 
 
+def test_a_job_refuses_to_start_on_its_tables_without_their_checkpoint(spark, tmp_path):
+    job = CurrentResults(spark, str(tmp_path / "out"))
+    feed(job, 0, frame(spark, "race_entries", [RUN]))
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        job.start(stream_table(spark, str(tmp_path), "race_entries"))
+
+
 def test_a_replay_takes_three_batches(spark):
     archive = frame(spark, "race_entries", [RUN | {"loaded_at": NOON + timedelta(days=day)} for day in range(9)])
     job = replay(lambda output: CurrentResults(spark, output), Feed(archive, "race_entries", arrival="loaded_at"))
