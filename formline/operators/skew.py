@@ -15,7 +15,10 @@ MIN_HOT_ROWS_SETTING = "spark.formline.minHotRows"
 MIN_HOT_ROWS = 10_000
 
 # Bounds the number of hot keys and of pieces, and with them all that is collected or broadcast for them.
-MAX_TASKS = 20_000
+MAX_PIECES = 40_000
+
+# Pieces are hashed to tasks, so they have to be small enough for a few to meet in one without harm.
+_PIECES_PER_TASK = 8
 
 # How many of its rows the smallest hot group is expected to have in the sample.
 _SAMPLES_TO_BE_HOT = 40
@@ -65,7 +68,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = No
     the right proportions, such as the scan underneath a join. If it is known that no key has more than
     `at_most` rows and that is too few to be hot, nothing is run.
     """
-    tasks = min(shuffle_partitions(rows), MAX_TASKS)
+    tasks = min(shuffle_partitions(rows), MAX_PIECES)
     if not keys:
         total = rows.count()
         return HotKeys(rows, {0: total}, _piece_rows(total, tasks))
@@ -90,4 +93,4 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = No
 
 
 def _piece_rows(total: float, tasks: int) -> float:
-    return max(total / (2 * tasks), 1.0)
+    return max(total / min(_PIECES_PER_TASK * tasks, MAX_PIECES), 1.0)

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,9 @@ from formline.sources import files
 from formline.sources.scratch import cached, scratch_scope
 from formline.sources.stored import StoredTable
 
+# Jobs that start at the same moment must not take each other's lowered setting for the usual one.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream that maintains tables under `output`, where it also keeps its checkpoint.
@@ -74,9 +78,10 @@ class StreamJob(ABC):
         batch. The number that suits the batch jobs is far more than a small aggregate needs.
         """
         setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, min(int(usual), self.spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            self.spark.conf.set(setting, usual)
+        with _STARTING:
+            usual = self.spark.conf.get(setting)
+            self.spark.conf.set(setting, min(int(usual), self.spark.sparkContext.defaultParallelism))
+            try:
+                yield
+            finally:
+                self.spark.conf.set(setting, usual)

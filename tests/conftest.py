@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from formline.operators.skew import MIN_HOT_ROWS_SETTING
 from formline.session import build_session
 from tests.awkward import write_awkward_dataset
-from tests.support import session_settings
+from tests.support import EAGER_SPLITTING, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +48,6 @@ def awkward_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str
 
 @pytest.fixture
 def eager_splitting(spark: SparkSession) -> Iterator[None]:
-    """Let groups of a few rows count as hot, so that small inputs take the paths meant for huge ones."""
-    with session_settings(spark, {MIN_HOT_ROWS_SETTING: "10"}):
+    """Split even small groups during a test."""
+    with session_settings(spark, EAGER_SPLITTING):
         yield

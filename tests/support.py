@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from formline.operators.skew import MIN_HOT_ROWS_SETTING
 from formline.queries.statements import statement
 from formline.schema import TABLE_TYPES
 
@@ -23,6 +24,9 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# Lets groups of a few rows count as hot, so that small inputs take the paths meant for huge ones.
+EAGER_SPLITTING = {MIN_HOT_ROWS_SETTING: "10"}
+
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 
 

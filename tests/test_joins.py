@@ -50,7 +50,7 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_several_tasks(spark):
         joined = joins.lookup_join(rows, spark.range(300_000).selectExpr("id AS key", "id AS value"), ["key"])
         tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(F.col("value") == 0))
         hot_rows = [count for _, count in tasks.collect()]
-    assert sum(hot_rows) == 100_000 and max(hot_rows) < 50_000
+    assert sum(hot_rows) == 100_000 and max(hot_rows) < 30_000
 
 
 def test_narrowing_broadcasts_only_within_its_bound(sides, monkeypatch):

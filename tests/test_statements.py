@@ -1,20 +1,29 @@
 """Every query that has a SQL statement returns what the statement says."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from formline.queries.catalog import all_queries
 from formline.queries.statements import has_statement
-from tests.support import assert_same_rows, run_statement
+from tests.support import EAGER_SPLITTING, assert_same_rows, run_statement, session_settings
 
 QUERIES = all_queries()
 
 
-@pytest.mark.usefixtures("eager_splitting")
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_dir, request) -> dict[str, Future]:
+    """The outcomes of the selected queries. Planning takes most of their time, so several run at once."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with session_settings(spark, EAGER_SPLITTING), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, awkward_dir).toArrow(), QUERIES[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_statement_despite_nulls_repeats_and_hot_keys(spark, awkward_dir, name):
+def test_query_matches_its_statement_despite_nulls_repeats_and_hot_keys(awkward_results, awkward_dir, name):
     expected = run_statement(name, awkward_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), expected)
+    assert_same_rows(awkward_results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ["training_table", "point_in_time_card_features", "par_time_estimates"])

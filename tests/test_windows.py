@@ -79,7 +79,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     with session_settings(spark, UNMERGED_TASKS):
         placed = windowed(rows).withColumn("task", F.spark_partition_id())
         tasks = placed.groupBy("task").agg(F.count_if(F.col("size") == 100_000), F.max("so_far")).collect()
-    assert max(hot_rows for _, hot_rows, _ in tasks) < 50_000
+    assert max(hot_rows for _, hot_rows, _ in tasks) < 30_000
     assert max(reached for _, _, reached in tasks) == 100_000
 
 
