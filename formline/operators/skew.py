@@ -68,28 +68,43 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = No
     the right proportions, such as the scan underneath a join. If it is known that no key has more than
     `at_most` rows and that is too few to be hot, nothing is run.
     """
-    tasks = min(shuffle_partitions(rows), MAX_PIECES)
     if not keys:
         total = rows.count()
-        return HotKeys(rows, {0: total}, _piece_rows(total, tasks))
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    if at_most is not None and at_most < min_rows:
-        return HotKeys(rows, {}, min_rows)
+        return HotKeys(rows, {0: total}, _piece_rows(total, _tasks(rows)))
+    if at_most is not None and at_most < _min_hot_rows(rows):
+        return HotKeys(rows, {}, _min_hot_rows(rows))
+    return find_hot_key_sets(rows, [keys])[0]
+
+
+def find_hot_key_sets(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """`find_hot_keys` for several non-empty sets of key columns, in a single pass."""
+    tasks, min_rows = _tasks(rows), _min_hot_rows(rows)
     rate = min(_SAMPLES_TO_BE_HOT / min_rows, 1.0)
     largest = (
-        rows.selectExpr(f"{key_hash(keys)} AS key")
-        .sample(rate, seed=0)
-        .rollup("key")
+        rows.selectExpr(f"array({', '.join(map(key_hash, key_sets))}) AS keys")
+        .sample(fraction=rate, seed=0)
+        .selectExpr("posexplode(keys) AS (key_set, key)")
+        .groupingSets([["key_set", "key"], []], "key_set", "key")
         .count()
-        .selectExpr("key", f"count / {rate}D AS size")
+        .selectExpr("key_set", "key", f"count / {rate}D AS size")
         .where(f"size >= {min_rows}")
         .orderBy("size", ascending=False)
-        .take(tasks + 1)
+        .take(len(key_sets) * tasks + 1)
     )
-    sizes = dict(largest)
-    total = sizes.pop(None, 0.0)
-    hot = {key: size for key, size in sizes.items() if size >= total / tasks}
-    return HotKeys(rows, hot, _piece_rows(total, tasks))
+    total = sum(size for key_set, _, size in largest if key_set is None) / len(key_sets)
+    probes = [HotKeys(rows, {}, _piece_rows(total, tasks)) for _ in key_sets]
+    for key_set, key, size in sorted(row for row in largest if row.key_set is not None):
+        if size >= total / tasks:
+            probes[key_set].rows_by_hash[key] = size
+    return probes
+
+
+def _tasks(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows), MAX_PIECES)
+
+
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
 
 
 def _piece_rows(total: float, tasks: int) -> float:

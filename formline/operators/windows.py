@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 from formline.functions.expressions import array_of, derive, named, struct_of
 from formline.operators.joins import equi_join
 from formline.operators.skew import HotKeys, find_hot_keys, key_hash
+from formline.sources.scratch import materialize
 
 _PIECE = "_piece"
 _SAMPLES_PER_PIECE = 20
@@ -31,7 +32,8 @@ def over_groups(
     aggregates, from tables with one row per piece, whose number the probe bounds.
 
     Args:
-        rows: The input. Hot groups are read more than once, so it must be deterministic.
+        rows: The input. Hot groups are read up to three times, so unless it is the very table that was
+            probed, it is then stored first. It should have no more columns than are needed.
         keys: The columns that make a group, null equal to null.
         order_by: Columns that order a group without ties, ascending with nulls first.
         running: New column name to a non-null value, summed from the group's first row to this one.
@@ -44,6 +46,8 @@ def over_groups(
     if not hot:
         return _window(rows, keys, order_by, running, totals)
 
+    if rows is not hot.source:
+        rows = materialize(rows, "hot-groups")
     pieces = rows.withColumn(_PIECE, F.when(F.expr(hot.contains(keys)), _piece_number(hot, keys, order_by)))
     hot_rows = pieces.where(hot.contains(keys))
     result = _window(pieces, [*keys, _PIECE], order_by, running, totals)
@@ -95,7 +99,7 @@ def _piece_number(hot: HotKeys, keys: Sequence[str], order_by: Sequence[str]) ->
     places = hot.source.where(hot.contains(keys)).selectExpr(f"{place} AS place")
     rate = min(_SAMPLES_PER_PIECE / hot.piece_rows, 1.0)
     sample_limit = 2 * round(rate * sum(hot.rows_by_hash.values())) + _SAMPLES_PER_PIECE
-    sample = places.sample(rate, seed=0).orderBy("place").selectExpr("to_json(place)").take(sample_limit)
+    sample = places.sample(fraction=rate, seed=0).orderBy("place").selectExpr("to_json(place)").take(sample_limit)
 
     stride = round(rate * hot.piece_rows)
     chosen = [row[0] for row in sample[stride::stride]]

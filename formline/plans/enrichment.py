@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from formline.functions.expressions import derive
 from formline.functions.racing import DAYS_SINCE_LAST_RACE, DISTANCE_FURLONGS, TRAINER
-from formline.operators.skew import HotKeys, find_hot_keys
+from formline.operators.skew import HotKeys, find_hot_key_sets
 from formline.operators.windows import over_groups
-from formline.plans.trainers import with_prior_rate, with_running_record, with_trainer_name
-from formline.schema import RACE_KEY
+from formline.plans.trainers import TRAINER_DAY, with_prior_rate, with_running_record, with_trainer_name
+from formline.schema import ENTRY_KEY, PREVIOUS_RACE, RACE_KEY
 
 TrainerRate = Literal["running", "prior_days"]
 
@@ -26,16 +26,39 @@ RATING_MEASURES = (
 )
 RACE_FEATURES = (*PRE_RACE_FEATURES, *TIME_MEASURES, *RATING_MEASURES)
 
+# What the derived columns are computed from.
+_SOURCES = (
+    "entry_id",
+    *ENTRY_KEY,
+    *PREVIOUS_RACE,
+    "trainer_first_name",
+    "trainer_last_name",
+    "distance",
+    "dollar_odds",
+    "official_final_position",
+    "speed_rating",
+    "win_time",
+    "par_time",
+    "point_of_call_final_lengths",
+)
+
 _FINISHING_ORDER = "if(official_final_position IS NULL, NULL, struct(official_final_position, dollar_odds, entry_id))"
 
 
-def enrich(entries: DataFrame, trainer_rate: TrainerRate = "running") -> DataFrame:
-    """Add the race features and a trainer rate: the running one, or the one from earlier days only."""
-    rates = {"running": with_running_record, "prior_days": with_prior_rate}
+def enrich(entries: DataFrame, trainer_rate: TrainerRate = "running", wanted: Sequence[str] | None = None) -> DataFrame:
+    """Add the race features and a trainer rate: the running one, or the one from earlier days only.
+
+    With hot keys the rows are stored between windows. Name the `wanted` columns to leave the others out of that.
+    """
+    if wanted is not None:
+        entries = entries.selectExpr(*(name for name in entries.columns if name in (*_SOURCES, *wanted)))
+    rates = {"running": (with_running_record, TRAINER_DAY[:1]), "prior_days": (with_prior_rate, TRAINER_DAY)}
     if trainer_rate not in rates:
         raise ValueError(f"Unknown trainer rate {trainer_rate!r}; choose one of {', '.join(rates)}")
+    (with_rate, trainer_key), runners = rates[trainer_rate], with_trainer_name(entries)
+    hot_trainers, hot_races = find_hot_key_sets(runners, [trainer_key, RACE_KEY])
     # The race's window comes last, so that whatever else goes by race can reuse its shuffle.
-    return with_race_features(rates[trainer_rate](with_trainer_name(entries)), hot=find_hot_keys(entries, RACE_KEY))
+    return with_race_features(with_rate(runners, hot=hot_trainers), hot_races)
 
 
 def with_pre_race_features(

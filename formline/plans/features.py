@@ -13,15 +13,15 @@ from pyspark.sql.types import NumericType
 from formline.functions.packing import pack
 from formline.functions.racing import HAS_RACE_KEY, label
 from formline.operators.joins import narrow_to
-from formline.operators.skew import HotKeys, find_hot_keys
+from formline.operators.skew import HotKeys, find_hot_key_sets
 from formline.plans.enrichment import TrainerRate, enrich, with_pre_race_features
 from formline.plans.lookups import with_opponents, with_previous_starts
 from formline.plans.splits import split_column
 from formline.plans.template import STANDARD_TEMPLATE, ColumnRoles, FeatureTemplate, distinct, flag_of
-from formline.plans.trainers import trainer_starts, with_prior_rate, with_trainer_name
+from formline.plans.trainers import TRAINER_DAY, trainer_starts, with_prior_rate, with_trainer_name
 from formline.schema import CARD_RACE_KEY, ENTRY_KEY, POINTER, RACE_KEY, SENTINEL
 from formline.sources.scratch import materialize
-from formline.sources.stored import StoredTable
+from formline.sources.stored import StoredTable, store_table
 
 ENTRY_IDENTITY = ("entry_id", *ENTRY_KEY, "program_number")
 CARD_IDENTITY = ("card_row_id", "card_id", *ENTRY_KEY, "program_number")
@@ -55,16 +55,20 @@ class TrainingTable:
 
 
 def prepare_history(
-    entries: DataFrame, trainer_rate: TrainerRate = "running", template: FeatureTemplate = STANDARD_TEMPLATE
+    entries: DataFrame,
+    trainer_rate: TrainerRate = "running",
+    template: FeatureTemplate = STANDARD_TEMPLATE,
+    path: str | None = None,
 ) -> DataFrame:
-    """Enrich the entries and store just the columns that the template needs.
+    """Enrich the entries and store just the columns that the template needs, as a table at `path` or as scratch.
 
     The history is both sides of the previous-start join and serves cards too, so it is computed once.
     """
-    enriched = enrich(entries, trainer_rate)
-    columns = distinct(template.current_columns, template.past_columns)
+    columns = distinct(_ALWAYS_KEPT, template.current_columns, template.past_columns)
+    enriched = enrich(entries, trainer_rate, columns)
     _require(enriched, columns)
-    return materialize(enriched.where(HAS_RACE_KEY).selectExpr(*distinct(_ALWAYS_KEPT, columns)), "history")
+    history = enriched.where(HAS_RACE_KEY).selectExpr(*columns)
+    return store_table(history, path) if path else materialize(history, "history")
 
 
 def entry_features(
@@ -76,7 +80,7 @@ def entry_features(
     come out sorted by them, so a write that is partitioned by them need not sort the wide rows again.
     """
     runners, field = history.where(HAS_RACE_KEY), (*leading, *RACE_KEY)
-    hot_fields, hot_pointers = find_hot_keys(runners, field), find_hot_keys(runners, POINTER)
+    hot_fields, hot_pointers = find_hot_key_sets(runners, [field, POINTER])
     linked = _link(runners, history, template, field, "entry_id", hot_fields, hot_pointers)
     return linked.selectExpr(*distinct(ENTRY_IDENTITY, ["official_final_position"], template.features, leading))
 
@@ -109,9 +113,9 @@ def build_card_features(
         template: The features to build.
         trainer_days: The history's `trainer_starts` summed by day, if kept for many sets of cards.
     """
-    listed = cards.where(HAS_RACE_KEY)
-    hot_fields, hot_pointers = find_hot_keys(listed, CARD_RACE_KEY), find_hot_keys(listed, POINTER)
-    rated = with_card_rates(listed, trainer_starts(history) if trainer_days is None else trainer_days)
+    listed = with_trainer_name(cards.where(HAS_RACE_KEY))
+    hot_fields, hot_pointers, hot_stables = find_hot_key_sets(listed, [CARD_RACE_KEY, POINTER, TRAINER_DAY])
+    rated = with_card_rates(listed, trainer_starts(history) if trainer_days is None else trainer_days, hot_stables)
     runners = with_pre_race_features(rated, CARD_RACE_KEY, "card_row_id", hot=hot_fields)
     reachable = _reachable_starts(history, listed, template.lags)
     linked = _link(runners, reachable, template, CARD_RACE_KEY, "card_row_id", hot_fields, hot_pointers)
@@ -119,10 +123,10 @@ def build_card_features(
     return inputs.selectExpr("*", "0L AS target")
 
 
-def with_card_rates(cards: DataFrame, starts: DataFrame) -> DataFrame:
+def with_card_rates(cards: DataFrame, starts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add each card runner's trainer and its rate over those `trainer_starts` that precede the race day."""
     trainer, runners = ["trainer_full_name"], with_trainer_name(cards)
-    return with_prior_rate(runners, narrow_to(starts, trainer, runners.select(*trainer)), "card_row_id")
+    return with_prior_rate(runners, narrow_to(starts, trainer, runners.select(*trainer)), "card_row_id", hot)
 
 
 def with_null_flags(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formline.functions.expressions import all_present, derive, named, share
 from formline.functions.racing import HAS_RACE_KEY, TOP3, TRAINER
 from formline.operators.joins import lookup_join
+from formline.operators.skew import HotKeys
 from formline.operators.windows import over_groups
 from formline.schema import RACE_KEY
 
@@ -22,7 +23,7 @@ def with_trainer_name(rows: DataFrame) -> DataFrame:
     return derive(rows, trainer_full_name=TRAINER)
 
 
-def with_running_record(entries: DataFrame) -> DataFrame:
+def with_running_record(entries: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add each trainer's running top-3 count, earlier starts and rate. Unnamed trainers count as one.
 
     The count includes the row's own result and then takes 1 off whatever that result was, so the rate
@@ -33,6 +34,7 @@ def with_running_record(entries: DataFrame) -> DataFrame:
         ["trainer_full_name"],
         (*RACE_KEY, "dollar_odds", "entry_id"),
         running={"_starts": "1", "_top3": f"int({TOP3})"},
+        hot=hot,
     )
     record = derive(
         counted,
@@ -54,11 +56,13 @@ def sum_by_day(starts: DataFrame) -> DataFrame:
     return starts.groupBy(*TRAINER_DAY).agg(*named(starts="sum(starts)", top3="sum(top3)"))
 
 
-def with_prior_rate(runners: DataFrame, starts: DataFrame | None = None, row_id: str = "entry_id") -> DataFrame:
+def with_prior_rate(
+    runners: DataFrame, starts: DataFrame | None = None, row_id: str = "entry_id", hot: HotKeys | None = None
+) -> DataFrame:
     """Add `prior_starts`, `prior_top3` and `trainer_win_pct` from the days before each runner's race.
 
     `starts` comes from `trainer_starts`; without it, the runners are their own history. Runners without
-    a trainer, a date or an earlier start get zeros.
+    a trainer, a date or an earlier start get zeros. `hot` are the runners' hot trainer days, if known.
     """
     # Days that are only asked about join the series as empty days, which turns an as-of join into an equi-join.
     asked = runners.where(all_present(TRAINER_DAY))
@@ -70,7 +74,7 @@ def with_prior_rate(runners: DataFrame, starts: DataFrame | None = None, row_id:
         *TRAINER_DAY, f"{_sum_until('starts', 1)} AS prior_starts", f"{_sum_until('top3', 1)} AS prior_top3"
     )
     return derive(
-        lookup_join(runners, before, TRAINER_DAY, spread_by=[row_id]),
+        lookup_join(runners, before, TRAINER_DAY, spread_by=[row_id], hot=hot),
         prior_starts="coalesce(prior_starts, 0)",
         prior_top3="coalesce(prior_top3, 0)",
         trainer_win_pct=share("prior_top3", "prior_starts"),

@@ -24,6 +24,18 @@ def month_of(date_column: str) -> str:
     return f"coalesce(year({date_column}) * 100 + month({date_column}), 0)"
 
 
+def day_of(date_column: str) -> str:
+    """Like `month_of`, by calendar day, such as 20240531."""
+    return f"{month_of(date_column)} * 100 + coalesce(day({date_column}), 0)"
+
+
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the content of the table at a path, and return them as stored."""
+    table = StoredTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table kept as ordinary Spark output folders plus a list of the ones that are current.
@@ -43,6 +55,7 @@ class StoredTable:
         file_format: `parquet` or `csv`.
         rebalance: Whether to shuffle rows by partition before writing. That gathers each partition
             into few files, and splits one that is too large for a task.
+        sort_by: Columns that order the rows of each file of a partition, so that filters on them skip most pages.
     """
 
     spark: SparkSession
@@ -50,6 +63,7 @@ class StoredTable:
     partition_by: str | None = None
     file_format: str = "parquet"
     rebalance: bool = True
+    sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any write has been completed, even one without rows."""
@@ -176,6 +190,8 @@ class StoredTable:
             column, rows = _PART, rows.selectExpr("*", f"{self.partition_by} AS {_PART}")
         if self.rebalance:
             rows = rows.hint("rebalance", column)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(column, *self.sort_by)
         rows.write.save(target, self.file_format, partitionBy=column, **options)
         names = [name for name in files.list_names(self.spark, target) if name.startswith(f"{column}=")]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}

@@ -20,6 +20,7 @@ from formline.plans.features import (
 from formline.plans.profiles import replay_skew
 from formline.plans.splits import fold_column, split_starts, with_split
 from formline.plans.template import STANDARD_TEMPLATE, FeatureTemplate
+from formline.queries.features import top_opponents
 from formline.schema import CARD_COLUMNS, PREVIOUS_RACE, RACE_KEY
 from formline.sources.tables import read_entries
 from tests.support import assert_same_rows, frame, physical_plan
@@ -179,6 +180,11 @@ def test_features_take_one_join_whatever_the_number_of_opponents(history):
     assert physical_plan(entry_features(history, FeatureTemplate(opponents=7))).count("Join") == 1
 
 
+def test_windows_over_hot_races_and_trainers_do_not_multiply_the_scans(spark, awkward_dir, eager_splitting):
+    plan = physical_plan(top_opponents(spark, awkward_dir))
+    assert "_piece" in plan and plan.count("FileScan") <= 2
+
+
 @pytest.mark.parametrize(("lags", "opponents", "count"), [(1, 4, 95), (3, 4, 231), (0, 2, 19), (1, 0, 35)])
 def test_the_template_expands_over_lags_and_opponents(history, lags, opponents, count):
     template = FeatureTemplate(lags, opponents)

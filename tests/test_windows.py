@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from formline.operators.skew import find_hot_keys
+from formline.operators.skew import find_hot_key_sets, find_hot_keys
 from formline.operators.windows import first_per_group, number_rows, over_groups
 from tests.support import assert_returns, physical_plan, session_settings
 
@@ -94,3 +94,9 @@ def test_first_per_group_limits_groups_before_the_shuffle(spark):
     result = first_per_group(spark.createDataFrame(skewed_rows(), SCHEMA), ["key"], "id DESC")
     assert "row_number(), 1, Partial" in physical_plan(result)
     assert_returns(result, list({row["key"]: row for row in skewed_rows()}.values()))
+
+
+def test_one_probe_serves_several_key_sets_and_repeats_itself(spark):
+    rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS one", "if(id % 4 < 2, id % 4, id) AS two")
+    first, second = ([hot.rows_by_hash for hot in find_hot_key_sets(rows, [["id"], ["one"], ["two"]])] for _ in "12")
+    assert first == second and [len(sizes) for sizes in first] == [0, 1, 2]
