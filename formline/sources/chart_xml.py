@@ -3,7 +3,10 @@
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from xml.etree import ElementTree
+from xml.sax.saxutils import escape, quoteattr
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -26,9 +29,15 @@ _OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# What XML allows around the root element: white space, comments and processing instructions.
-_MISC = r"(?:[ \t\r\n]++|<!--.*?-->|<\?.*?\?>)*+"
-_PROLOG = rf"\A\x{{FEFF}}?{_MISC}(?:<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>{_MISC})?"
+# The parts of a plain chart. Names are in upper case, and nothing but comments surrounds the root.
+_NAME = r"[A-Z_][A-Z0-9_.-]*+"
+_ATTRIBUTES = rf"""(?:\s++{_NAME}=(?:"[^"<]*+"|'[^'<]*+'))*+\s*+"""
+_COMMENT = r"(?><!--.*?-->)"
+_DECLARATION = r"""<\?xml version=["']1\.0["'](?: encoding=["'][\w-]++["'])?+ ?\?>"""
+_CDATA = r"(?><!\[CDATA\[.*?\]\]>)"
+
+# The two characters that XML forbids and `from_xml` lets pass.
+_NON_CHARACTERS = ("\ufffe", "\uffff")
 
 
 def parse_charts(files: DataFrame, selector: Selector) -> DataFrame:
@@ -39,7 +48,7 @@ def parse_charts(files: DataFrame, selector: Selector) -> DataFrame:
     """
     root = _Element.covering(selector)
     schema = root.data_type().add(_CORRUPT, StringType())
-    chart = F.from_xml(_tightened(F.col("content"), set(root.tags())), schema, _OPTIONS)
+    chart = F.from_xml(_plain(F.col("content"), root), schema, _OPTIONS)
     sound = derive(files.withColumn("_chart", chart), _chart=f"if(_chart.`{_CORRUPT}` IS NULL, _chart, NULL)")
     return sound.selectExpr(
         "* EXCEPT (_chart)",
@@ -74,37 +83,32 @@ def flatten_charts(files: DataFrame, selector: Selector = STANDARD_SELECTOR) ->
     )
 
 
-def _tightened(document: Column, tags: set[str]) -> Column:
-    """The document, adjusted where `from_xml` would be more lenient than XML allows.
+def _plain(document: Column, root: "_Element") -> Column:
+    """The document in a form that `from_xml` reads as a conforming parser would; empty if it is malformed.
 
-    One scan recognises the usual chart, whose inner tags are all upper case and which ends where its
-    root does. That needs no adjusting.
+    `from_xml` ignores the case of names, what follows the root and the entities that a document declares, and
+    takes the markup inside a text element for its text. One scan recognises the usual chart, which has none of
+    that. Only the others leave the JVM, to be parsed strictly and written out again with just what is wanted.
     """
-    adjusted = _hide_miscased_tags(_expose_trailing_content(document), tags)
-    if any(tag != tag.upper() for tag in tags):
-        return adjusted
-    inner_tags = r"(?:[^<]*+<(?!/\1[\s>])[A-Z0-9_.-]*+(?![a-z]))*+"
-    usual = rf"(?s){_PROLOG}<([^\s/>]++)[^<>]*+(?<!/)>{inner_tags}[^<]*+</\1>[ \t\r\n]*+\z"
-    return F.when(document.rlike(usual), document).otherwise(adjusted)
-
 
-def _expose_trailing_content(document: Column) -> Column:
-    """Make content after the root element a parse error.
+    def rewrite(documents: pa.Array) -> pa.Array:
+        return pa.array([content and root.rewritten(content) for content in documents.to_pylist()], pa.string())
 
-    `from_xml` stops at the root's end tag, so it would accept two downloads run together. Renaming the
-    first start tag and the final end tag alike leaves them paired only if they belong to one element.
-    """
-    opened = F.regexp_replace(document, rf"(?s){_PROLOG}<[^\s/>!?]++", "$0.root")
-    closed = F.regexp_replace(opened, rf"(?s)</[^\s<>]++(?=\s*+>{_MISC}\z)", "$0.root")
-    continues_after_empty_root = document.rlike(rf"(?s){_PROLOG}<[^<>]*/>{_MISC}(?!\z)")
-    return F.when(continues_after_empty_root, "").otherwise(closed)
+    forbidden = document.contains(_NON_CHARACTERS[0]) | document.contains(_NON_CHARACTERS[1])
+    unusual = F.when(forbidden | ~document.rlike(_plain_form(root)), document)
+    return F.coalesce(F.arrow_udf(rewrite, StringType())(unusual), document)
 
 
-def _hide_miscased_tags(document: Column, tags: set[str]) -> Column:
-    """Double the name of any tag that differs from a wanted one only in case, as Spark would match it."""
-    names = "|".join(re.escape(tag) for tag in sorted(tags))
-    miscased = rf"(?!(?:{names})[\s/>])((?i:{names}))(?=[\s/>])"
-    return F.regexp_replace(document, rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?+){miscased})", "<$1$2$3$3")
+def _plain_form(root: "_Element") -> str:
+    """A regular expression for the documents that need no rewriting. With names in lower case, there are none."""
+    elements = list(root.descendants())
+    if any(name != name.upper() for tag, own in [("", root), *elements] for name in (tag, *own.attributes)):
+        return r"\A\z"
+    text_tags = "|".join(sorted({re.escape(tag) for tag, own in elements if own.has_text}))
+    leaf = rf"{_NAME}{_ATTRIBUTES}(?:/>|>[^<]*+(?:{_CDATA}[^<]*+)*+</{_NAME}>)"
+    tag = rf"<(?:{leaf}|/(?!\1>){_NAME}>|(?!(?:{text_tags})[\s>]){_NAME}{_ATTRIBUTES}>)|{_COMMENT}"
+    opening = rf"\A\uFEFF?+(?:{_DECLARATION})?+(?:\s++|{_COMMENT})*+<(\w++){_ATTRIBUTES}>"
+    return rf"(?s){opening}[^<]*+(?:(?:{tag})[^<]*+)*+</\1>[ \t\r\n]*+\z"
 
 
 @dataclass
@@ -142,10 +146,23 @@ class _Element:
     def is_plain_text(self) -> bool:
         return not self.children and not self.attributes
 
-    def tags(self) -> Iterator[str]:
+    def descendants(self) -> Iterator[tuple[str, "_Element"]]:
         for tag, child in self.children.items():
-            yield tag
-            yield from child.tags()
+            yield tag, child
+            yield from child.descendants()
+
+    def rewritten(self, document: str) -> str:
+        """What is needed of a document with this root. Internal entities are expanded, external ones refused."""
+        try:
+            return self._markup("CHART", ElementTree.fromstring(document))
+        except ElementTree.ParseError:
+            return ""
+
+    def _markup(self, tag: str, element: ElementTree.Element) -> str:
+        attributes = (f" {name}={quoteattr(value)}" for name, value in element.items() if name in self.attributes)
+        text = escape(element.text or "", {"\r": "&#13;"}) if self.has_text else ""
+        children = (self.children[own.tag]._markup(own.tag, own) for own in element if own.tag in self.children)
+        return f"<{tag}{''.join(attributes)}>{text}{''.join(children)}</{tag}>"
 
     def data_type(self) -> DataType:
         if self.is_plain_text:

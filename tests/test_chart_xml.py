@@ -2,10 +2,11 @@
 
 import pytest
 
+from formline.sources import chart_xml
 from formline.sources.chart_xml import IS_MALFORMED_FILE, flatten_charts
-from formline.sources.selector import FieldPath, Selector, Step
+from formline.sources.selector import STANDARD_SELECTOR, FieldPath, Selector, Step
 from tests import plain_charts
-from tests.support import assert_returns, frame, physical_plan
+from tests.support import assert_returns, frame, physical_plan, read_rows
 
 SELECTOR = Selector(
     root={"day": "@RACE_DATE"},
@@ -40,6 +41,13 @@ WELL_FORMED = [
     "<C><RACE><WAGERS><WAGER KIND='exacta'><PAYOFF>1</PAYOFF></WAGER><WAGER KIND='EXACTA'/></WAGERS><ENTRY/>"
     "<WAGERS><WAGER KIND='EXACTA'><PAYOFF>2</PAYOFF></WAGER></WAGERS></RACE></C>",
     "<CHART/>",
+    '<!DOCTYPE CHART [<!ENTITY h "Alder"><!ENTITY n "<NAME>&h; II</NAME>">]>' + chart("&n;"),
+    "<C race_date='no'><RACE number='1' NUMBER='2'><WAGERS><WAGER kind='EXACTA'><PAYOFF>1</PAYOFF></WAGER></WAGERS>"
+    "<ENTRY/></RACE><RACE Number='3'><ENTRY/></RACE></C>",
+    chart("<NAME>a<B>x</B>c</NAME>"),
+    chart("<NAME><B>x</B>c</NAME><SEX><CODE>M</CODE>after</SEX>"),
+    "<c RACE_DATE='a&#10;&lt;\"'><x/><RACE><ENTRY><NAME>a&#13;&amp;]]&gt;</NAME></ENTRY></RACE></c>",
+    "<C xmlns='urn:other'><RACE><ENTRY/></RACE></C>",
 ]
 MALFORMED = [
     "",
@@ -54,6 +62,9 @@ MALFORMED = [
     "<CHART/><CHART/>",
     "<CHART/></CHART>",
     " <?xml version='1.0'?>" + chart(""),
+    chart("<NAME>\uffff</NAME>"),
+    chart("<UNBOUND:NAME/>"),
+    '<!DOCTYPE CHART [<!ENTITY h SYSTEM "file:///etc/hostname">]>' + chart("<NAME>&h;</NAME>"),
 ]
 
 
@@ -86,6 +97,13 @@ def test_flattening_parses_once_and_does_not_shuffle(spark, small_dir):
     assert plan.count("from_xml(") == 1 and "Exchange" not in plan
 
 
+def test_nearly_all_sample_charts_are_read_without_being_rewritten(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(chart_xml._Element, "rewritten", lambda *_: "")
+    files = spark.read.parquet(f"{medium_dir}/chart_files.parquet")
+    expected = plain_charts.select(read_rows(medium_dir, "chart_files"), STANDARD_SELECTOR)
+    assert flatten_charts(files).where(f"NOT {IS_MALFORMED_FILE}").count() > 0.9 * len(expected)
+
+
 def test_paths_are_read_step_by_step():
     assert FieldPath.of("A/B[@K='x/y']/@C") == FieldPath((Step("A"), Step("B", "K", "x/y")), "C")
 
