@@ -11,7 +11,7 @@ from formline.queries.dataset import leak_free_history, stored_training_table
 from formline.schema import ENTRY_KEY, ENTRY_TYPES, POINTER, RACE_KEY
 from formline.sources.scratch import scratch_folder
 from formline.sources.tables import read_charts, read_entries, read_scores, read_table, spread
-from formline.streaming.cards import CardFeatures, CardScoring, CardSettlement
+from formline.streaming.cards import CardFeatures, CardScoring, CardSettlement, IndexedHistory
 from formline.streaming.replay import Feed, replay, replay_charts
 from formline.streaming.results import CurrentResults, ModelMonitor, PreviousStarts, TrainerRecords
 
@@ -27,9 +27,11 @@ def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_entries(job.results.read().selectExpr(*distinct(ENTRY_KEY, ["entry_id", "times_seen"], ENTRY_TYPES)))
 
 
-def stream_trainer_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trainer_record(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Every trainer's starts and top-3 rate, kept current for the next day's cards."""
-    return replay(lambda output: TrainerRecords(spark, output), _results(spark, data_dir)).records.read()
+    results = _results(spark, data_dir)
+    job = replay(lambda output: TrainerRecords(spark, output), results, state_partitions=state_partitions)
+    return job.records.read()
 
 
 def stream_previous_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +39,15 @@ def stream_previous_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(lambda output: PreviousStarts(spark, output), _results(spark, data_dir)).links.read().drop(*POINTER)
 
 
-def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_monitor(spark: SparkSession, data_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Each model's accuracy and Matthews correlation over sliding four-week windows."""
     scores = Feed(read_scores(spark, data_dir), "scored_entries", arrival="scored_at")
-    return replay(lambda output: ModelMonitor(spark, output), scores).metrics.read()
+    return replay(lambda output: ModelMonitor(spark, output), scores, state_partitions=state_partitions).metrics.read()
 
 
 def stream_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs of the newest card of each race."""
-    history = leak_free_history(spark, data_dir)
+    history = IndexedHistory.build(leak_free_history(spark, data_dir))
     job = replay(lambda output: CardFeatures(spark, output, history), _cards(spark, data_dir))
     return pack_features(job.features.read())
 
@@ -60,8 +62,8 @@ def stream_card_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a saved model's predictions for every listed runner, with its pick order in each race."""
     history = leak_free_history(spark, data_dir)
     model_path = save_model(spark, fit_classifier(stored_training_table(history)), scratch_folder(spark, "model"))
-    whole_cards = _cards(spark, data_dir, arrival="card_id")
-    job = replay(lambda output: CardScoring(spark, output, history, model_path), whole_cards)
+    indexed, whole_cards = IndexedHistory.build(history), _cards(spark, data_dir, arrival="card_id")
+    job = replay(lambda output: CardScoring(spark, output, indexed, model_path), whole_cards)
     runner = ("card_row_id", "card_id", *RACE_KEY, "program_number", "horse_name", "rank_in_odds", "trainer_win_pct")
     return job.predictions.read().select(*runner, "probability", "target_prediction", "pick_rank")
 

@@ -1,41 +1,72 @@
 """Streaming jobs over arriving cards."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.functions.expressions import derive
 from formline.functions.racing import HAS_ENTRY_KEY, HAS_RACE_KEY, label
 from formline.models.classifier import Classifier, with_pick_rank
-from formline.operators.joins import lookup_join
+from formline.operators.joins import lookup_join, narrow_to
 from formline.operators.skew import HotKeys, find_hot_keys
 from formline.operators.windows import over_groups
 from formline.plans.features import CARD_IDENTITY, build_card_features
 from formline.plans.template import STANDARD_TEMPLATE, FeatureTemplate
-from formline.plans.trainers import sum_by_day, trainer_starts
+from formline.plans.trainers import sum_by_day, trainer_starts, with_trainer_name
 from formline.plans.validation import accepted, check_cards, rejected
 from formline.schema import CARD_RACE_KEY, ENTRY_KEY, RACE_KEY
-from formline.sources.scratch import materialize
-from formline.sources.stored import month_of
+from formline.sources.scratch import materialize, scratch_folder
+from formline.sources.stored import StoredTable
 from formline.streaming.job import StreamJob
+from formline.streaming.tables import ChangeLog, IndexedTable, newest_batch
+
+
+@dataclass(frozen=True)
+class IndexedHistory:
+    """A prepared history, stored under `path` so that a few cards read only their own horses and trainers."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def build(cls, history: DataFrame, path: str | None = None) -> "IndexedHistory":
+        """Index the result of `prepare_history`, in scratch space unless a path is given."""
+        indexed = cls(history.sparkSession, path or scratch_folder(history.sparkSession, "indexed-history"))
+        indexed._starts.replace(history)
+        indexed._trainer_days.replace(sum_by_day(trainer_starts(history)))
+        return indexed
+
+    def card_features(self, cards: DataFrame, template: FeatureTemplate = STANDARD_TEMPLATE) -> DataFrame:
+        """What `build_card_features` gives for typed card rows against the whole history."""
+        starts = self._starts.near(cards, "last_pp_race_date" if template.lags <= 1 else None)
+        return build_card_features(cards, starts, template, self._trainer_days.near(with_trainer_name(cards)))
+
+    @property
+    def _starts(self) -> IndexedTable:
+        return IndexedTable(StoredTable(self.spark, f"{self.path}/starts"), "race_date", ["horse_name"])
+
+    @property
+    def _trainer_days(self) -> IndexedTable:
+        return IndexedTable(StoredTable(self.spark, f"{self.path}/trainer_days"), None, ["trainer_full_name"])
 
 
 class _CardJob(StreamJob):
-    """A job that types arriving CSV cards and builds their model inputs against a fixed, prepared history."""
+    """A job that types arriving CSV cards and builds their model inputs against a fixed history."""
 
     def __init__(
-        self, spark: SparkSession, output: str, history: DataFrame, template: FeatureTemplate = STANDARD_TEMPLATE
+        self, spark: SparkSession, output: str, history: IndexedHistory, template: FeatureTemplate = STANDARD_TEMPLATE
     ):
         super().__init__(spark, output)
         self.history = history
         self.template = template
         self.quarantine = self.table("quarantine")
-        self._trainer_days = materialize(sum_by_day(trainer_starts(history)), "trainer-days")
 
     def transform(self, cards: DataFrame) -> DataFrame:
         return check_cards(cards)
 
     def model_inputs(self, cards: DataFrame) -> DataFrame:
         """The model inputs of typed card rows."""
-        return build_card_features(cards, self.history, self.template, self._trainer_days)
+        return self.history.card_features(cards, self.template)
 
 
 class CardFeatures(_CardJob):
@@ -45,25 +76,25 @@ class CardFeatures(_CardJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, history: DataFrame, template: FeatureTemplate = STANDARD_TEMPLATE
+        self, spark: SparkSession, output: str, history: IndexedHistory, template: FeatureTemplate = STANDARD_TEMPLATE
     ):
         super().__init__(spark, output, history, template)
-        self.features = self.table("features", month_of("race_date"))
-        self._received = self.table("cards", month_of("race_date"))
+        self.features = ChangeLog(self.table("features"), newest_batch(RACE_KEY, ["card_row_id"]))
+        self._received = IndexedTable(self.table("cards"), "race_date", RACE_KEY[1:])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         listed = accepted(rows).where(HAS_RACE_KEY)
         self.quarantine.append(rejected(rows), batch)
         self._received.append(listed, batch)
 
-        nearby = self._received.read(self._received.partitions_of(listed))
+        nearby = self._received.near(listed, "race_date")
         hot = find_hot_keys(nearby, RACE_KEY)
         races = listed.select(*RACE_KEY).distinct()
         versions = lookup_join(nearby, races, RACE_KEY, "semi", spread_by=["card_row_id"], hot=hot)
         newest = {"newest": "max(struct(received_at, card_id))"}
         marked = over_groups(versions, RACE_KEY, ["card_row_id"], totals=newest, hot=hot)
         current = materialize(marked.where("card_id = newest.card_id").drop("newest"), "current-cards")
-        self.features.upsert(materialize(self.model_inputs(current).drop("target"), "card-inputs"), RACE_KEY, batch)
+        self.features.upsert(self.model_inputs(current).drop("target"), batch)
 
 
 class CardScoring(_CardJob):
@@ -73,7 +104,7 @@ class CardScoring(_CardJob):
         self,
         spark: SparkSession,
         output: str,
-        history: DataFrame,
+        history: IndexedHistory,
         model_path: str,
         template: FeatureTemplate = STANDARD_TEMPLATE,
     ):
@@ -100,7 +131,7 @@ class CardSettlement(StreamJob):
         super().__init__(spark, output)
         self.days = days
         self.settled = self.table("settled")
-        self._seen = self.table("seen", month_of("race_date"))
+        self._seen = IndexedTable(self.table("seen"), "race_date", ["horse_name"])
 
     def transform(self, cards: DataFrame, entries: DataFrame) -> DataFrame:
         listed = accepted(check_cards(cards)).selectExpr(
@@ -113,7 +144,7 @@ class CardSettlement(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._seen.append(derive(rows, batch=f"{batch}L"), batch)
-        seen = self._seen.read(self._seen.partitions_of(rows))
+        seen = materialize(narrow_to(self._seen.near(rows, "race_date"), ENTRY_KEY, rows.select(*ENTRY_KEY)), "seen")
         hot = find_hot_keys(seen, ENTRY_KEY)
         earlier = seen.where(f"batch < {batch}")
         self.settled.append(self._pairs(rows, seen, hot).union(self._pairs(earlier, rows, hot)), batch)

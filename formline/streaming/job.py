@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from formline.sources import files
 from formline.sources.scratch import cached, scratch_scope
 from formline.sources.stored import StoredTable
+from formline.streaming.tables import ChangeLog, IndexedTable
 
-# Jobs that start at the same moment must not take each other's lowered setting for the usual one.
+# Jobs that start at the same moment must not take each other's setting for the usual one.
 _STARTING = Lock()
 
 
@@ -20,8 +21,8 @@ class StreamJob(ABC):
     """A stream that maintains tables under `output`, where it also keeps its checkpoint.
 
     Results can be years late and must still count, so no job uses a watermark. What grows with the rows
-    is kept in tables partitioned by month, of which a batch reads only the months that it concerns.
-    Only small aggregates live in Spark's state store.
+    is kept in tables that a batch only appends to and looks keys up in. Only small aggregates live in
+    Spark's state store.
     """
 
     output_mode = "append"
@@ -36,8 +37,17 @@ class StreamJob(ABC):
         self.checkpoint = f"{output}/checkpoint"
         self._tables: list[StoredTable] = []
 
-    def start(self, *streams: DataFrame, available_now: bool = False) -> StreamingQuery:
-        """Start or resume the job. With `available_now` it ends once the files already there are done."""
+    def start(
+        self, *streams: DataFrame, available_now: bool = False, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job.
+
+        Args:
+            streams: The inputs.
+            available_now: Whether to end once the files already there are done.
+            state_partitions: How many state stores an aggregating job has, if not the session's number of
+                shuffle partitions. Spark fixes this at the first start, and commits each in every batch.
+        """
         if not files.exists(self.spark, self.checkpoint) and any(table.last_batch() >= 0 for table in self._tables):
             raise RuntimeError(f"{self.checkpoint} is gone, so new batches would be taken for those already stored")
         writer = (
@@ -46,7 +56,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.handle)
         )
-        with self._state_partitions() if self.output_mode == "update" else nullcontext():
+        with self._state_partitions(state_partitions) if state_partitions else nullcontext():
             return (writer.trigger(availableNow=True) if available_now else writer).start()
 
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -65,22 +75,25 @@ class StreamJob(ABC):
     def store(self, rows: DataFrame, batch: int) -> None:
         """Apply a batch to the tables. After a restart this may be called again with the same batch."""
 
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
+    def compact(self) -> None:
+        """Rewrite the keyed tables without what has been superseded. Run this now and then, between runs."""
+        if all(table.exists() for table in self._tables):
+            for kept in vars(self).values():
+                if isinstance(kept, ChangeLog | IndexedTable):
+                    kept.compact()
+
+    def table(self, name: str) -> StoredTable:
         """One of the job's tables."""
-        self._tables.append(StoredTable(self.spark, f"{self.output}/{name}", partition_by))
+        self._tables.append(StoredTable(self.spark, f"{self.output}/{name}"))
         return self._tables[-1]
 
     @contextmanager
-    def _state_partitions(self) -> Iterator[None]:
-        """Start a query with at most one state store per core.
-
-        A query keeps the shuffle partitions that it starts with, and commits a store for each in every
-        batch. The number that suits the batch jobs is far more than a small aggregate needs.
-        """
+    def _state_partitions(self, count: int) -> Iterator[None]:
+        """A query has no option for this but copies the session's setting, so that is changed while it starts."""
         setting = "spark.sql.shuffle.partitions"
         with _STARTING:
             usual = self.spark.conf.get(setting)
-            self.spark.conf.set(setting, min(int(usual), self.spark.sparkContext.defaultParallelism))
+            self.spark.conf.set(setting, count)
             try:
                 yield
             finally:

@@ -51,12 +51,12 @@ class Feed:
             files.publish(self._spark, staged, f"{self._inbox}/{delivery}")
 
 
-def replay[Job: StreamJob](new_job: Callable[[str], Job], *feeds: Feed) -> Job:
+def replay[Job: StreamJob](new_job: Callable[[str], Job], *feeds: Feed, state_partitions: int | None = None) -> Job:
     """Run the job that `new_job(output folder)` makes over whole feeds, and return it with its tables filled."""
     output = scratch_folder(feeds[0].archive.sparkSession, "replay")
     for deliveries in _RUNS:
         job = new_job(output)
-        query = job.start(*(feed.stream for feed in feeds))
+        query = job.start(*(feed.stream for feed in feeds), state_partitions=state_partitions)
         try:
             for delivery in deliveries:
                 for feed in feeds:
@@ -78,7 +78,8 @@ def replay_charts(archive: DataFrame) -> ChartIngest:
         files_per_batch = -(-arrivals.where(IS_CHART_FILE).count() // len(deliveries))
         job = ChartIngest(spark, output, folder)
         job.start(stream_chart_folder(spark, folder, files_per_batch), available_now=True).awaitTermination()
-    return _with_tables(job, archive)
+    _with_tables(job, archive).quarantine_empty_files()
+    return job
 
 
 def _with_delivery(archive: DataFrame, arrival: str) -> DataFrame:

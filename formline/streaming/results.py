@@ -7,16 +7,15 @@ from formline.functions.confusion import ACCURACY, COUNTS, IS_JUDGED, MCC, confu
 from formline.functions.expressions import derive, named, struct_of, utc_date
 from formline.functions.racing import HAS_ENTRY_KEY
 from formline.operators.joins import lookup_join, narrow_to
-from formline.operators.windows import over_groups
+from formline.operators.windows import first_per_group, over_groups
 from formline.plans.ingest import flatten_entries
 from formline.plans.lookups import as_previous_starts, latest_entries, with_previous_starts
 from formline.plans.trainers import trainer_starts, with_trainer_name
 from formline.plans.validation import MALFORMED_REASON, accepted, check_charts, rejected
 from formline.schema import ENTRY_KEY, POINTER
 from formline.sources.chart_folder import list_chart_files
-from formline.sources.scratch import materialize
-from formline.sources.stored import month_of
 from formline.streaming.job import StreamJob
+from formline.streaming.tables import ChangeLog, IndexedTable, newest_batch
 
 
 class ChartIngest(StreamJob):
@@ -32,15 +31,18 @@ class ChartIngest(StreamJob):
         return check_charts(flatten_entries(files))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.quarantine.append(rejected(rows).unionByName(self._new_empty_files(), allowMissingColumns=True), batch)
+        self.quarantine.append(rejected(rows), batch)
         self.entries.append(accepted(rows), batch)
 
-    def _new_empty_files(self) -> DataFrame:
-        """An empty file triggers a batch, but Spark's file source leaves it out of the rows."""
-        empty = list_chart_files(self.spark, self.chart_folder).where("size = 0").select("file_path")
-        if self.quarantine.exists():
-            empty = empty.join(self.quarantine.read().where("entry_seq IS NULL"), "file_path", "anti")
-        return empty.withColumn("reason", F.lit(MALFORMED_REASON))
+    def quarantine_empty_files(self) -> None:
+        """Add the empty files, which Spark's file source leaves out of its batches, to the quarantine.
+
+        This lists the whole folder, so it is no part of a batch. Run it now and then, between runs.
+        """
+        known = self.quarantine.read().where("entry_seq IS NULL")
+        empty = list_chart_files(self.spark, self.chart_folder).where("size = 0").join(known, "file_path", "anti")
+        reported = empty.select("file_path", F.lit(MALFORMED_REASON).alias("reason"))
+        self.quarantine.append(known.limit(0).unionByName(reported, allowMissingColumns=True))
 
 
 class CurrentResults(StreamJob):
@@ -50,18 +52,18 @@ class CurrentResults(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.results = self.table("results", month_of("race_date"))
+        self.results = ChangeLog(self.table("results"), self._keep_newest)
         self.quarantine = self.table("quarantine")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.quarantine.append(derive(rows.where(f"NOT {HAS_ENTRY_KEY}"), reason="'incomplete entry key'"), batch)
-        self.results.merge(derive(rows.where(HAS_ENTRY_KEY), times_seen="1L"), self._keep_newest, batch)
+        self.results.upsert(derive(rows.where(HAS_ENTRY_KEY), times_seen="1L"), batch)
 
     @staticmethod
-    def _keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _keep_newest(changes: DataFrame) -> DataFrame:
         version = "struct(loaded_at, entry_id)"
         totals = {"times_seen": "sum(times_seen)", "_newest": f"max({version})"}
-        versions = over_groups(stored.unionByName(new), ENTRY_KEY, ["entry_id"], totals=totals)
+        versions = over_groups(changes, ENTRY_KEY, ["entry_id"], totals=totals)
         return versions.where(f"{version} = _newest").drop("_newest")
 
 
@@ -72,7 +74,7 @@ class TrainerRecords(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.records = self.table("trainers")
+        self.records = ChangeLog(self.table("trainers"), newest_batch(["trainer_full_name"]))
 
     def transform(self, entries: DataFrame) -> DataFrame:
         totals = named(
@@ -84,21 +86,21 @@ class TrainerRecords(StreamJob):
         return trainer_starts(with_trainer_name(entries)).groupBy("trainer_full_name").agg(*totals)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.records.upsert(rows, ["trainer_full_name"], batch)
+        self.records.upsert(rows, batch)
 
 
 class PreviousStarts(StreamJob):
     """Resolves each entry's pointer on arrival, and again whenever the start it names arrives or is revised.
 
-    `links` is partitioned by the month pointed to, so a late chart finds the rows that wait for it.
+    `links` is indexed by the day pointed to and the horse, so a late chart finds the rows that wait for it.
     """
 
     VALUES = ("race_date", "course_surface", "dollar_odds", "start_position", "official_final_position", "speed_rating")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.links = self.table("links", month_of("last_pp_race_date"))
-        self._starts = self.table("starts", month_of("race_date"))
+        self.links = ChangeLog(IndexedTable(self.table("links"), "last_pp_race_date", ["horse_name"]), self._best_links)
+        self._starts = IndexedTable(self.table("starts"), "race_date", ["horse_name"])
 
     def transform(self, entries: DataFrame) -> DataFrame:
         start = struct_of(["entry_id AS previous_entry_id", *(f"{name} AS recent_0_{name}" for name in self.VALUES)])
@@ -108,15 +110,19 @@ class PreviousStarts(StreamJob):
         new_starts = latest_entries(rows).select("entry_id", *ENTRY_KEY, "start")
         self._starts.append(new_starts, batch)
 
-        candidates = narrow_to(self._starts.read(self.links.partitions_of(rows)), ENTRY_KEY, rows.select(*POINTER))
+        candidates = narrow_to(self._starts.near(rows, "last_pp_race_date"), ENTRY_KEY, rows.select(*POINTER))
         link = ("entry_id", *POINTER, "recent_0_start.*")
         changes = with_previous_starts(rows, candidates, ["start"]).select(*link)
-        if self.links.exists():
-            waiting = self.links.read(self._starts.partitions_of(rows))
+        if self.links.changes.table.exists():
+            waiting = self.links.changes.near(rows, "race_date")
             offered = lookup_join(waiting, as_previous_starts(new_starts, ["start"], "recent_0_"), POINTER, "inner")
             is_newer = "previous_entry_id IS NULL OR previous_entry_id < recent_0_start.previous_entry_id"
-            changes = changes.union(offered.where(is_newer).select(*link))
-        self.links.upsert(materialize(changes, "links"), ["entry_id"], batch)
+            changes = changes.union(self._best_links(offered).where(is_newer).select(*link))
+        self.links.upsert(changes, batch)
+
+    @staticmethod
+    def _best_links(changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, ["entry_id"], "previous_entry_id DESC")
 
 
 class ModelMonitor(StreamJob):
@@ -126,7 +132,7 @@ class ModelMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.metrics = self.table("metrics")
+        self.metrics = ChangeLog(self.table("metrics"), newest_batch(["model_name", "window_start"]))
 
     def transform(self, scored: DataFrame) -> DataFrame:
         # Windows are aligned to 1970-01-01, a Thursday, so four days later is a Monday.
@@ -137,4 +143,4 @@ class ModelMonitor(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.metrics.upsert(rows, ["model_name", "window_start"], batch)
+        self.metrics.upsert(rows, batch)

@@ -1,6 +1,7 @@
 """Streaming jobs under the worst timing: rows out of order, and a crash between two writes of one batch."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 from formline.plans.features import prepare_history
 from formline.plans.template import FeatureTemplate
 from formline.sources.chart_folder import stream_chart_folder
+from formline.sources.stored import StoredTable
 from formline.sources.tables import stream_table
-from formline.streaming.cards import CardFeatures, CardSettlement
+from formline.streaming.cards import CardFeatures, CardSettlement, IndexedHistory
 from formline.streaming.job import StreamJob
 from formline.streaming.replay import Feed, replay
 from formline.streaming.results import ChartIngest, CurrentResults, PreviousStarts, TrainerRecords
-from tests.support import NOON, arrow_table, frame
+from formline.streaming.tables import IndexedTable
+from tests.support import NOON, arrow_table, frame, physical_plan
 
 RUN = {
     "race_date": date(2024, 1, 1),
@@ -38,7 +41,7 @@ def feed(job: StreamJob, batch: int, *inputs) -> None:
 
 
 @pytest.mark.parametrize(
-    ("job_type", "table", "count"), [(CurrentResults, "results", "times_seen"), (TrainerRecords, "trainers", "starts")]
+    ("job_type", "table", "count"), [(CurrentResults, "results", "times_seen"), (TrainerRecords, "records", "starts")]
 )
 def test_a_crash_between_write_and_checkpoint_counts_nothing_twice(spark, tmp_path, job_type, table, count):
     class Crashing(job_type):
@@ -56,7 +59,7 @@ def test_a_crash_between_write_and_checkpoint_counts_nothing_twice(spark, tmp_pa
         run(Crashing(spark, output), entry_id=1)
     restarted = job_type(spark, output)
     run(restarted, entry_id=2)
-    assert restarted.table(table).read().select(count).collect() == [(2,)]
+    assert getattr(restarted, table).read().select(count).collect() == [(2,)]
 
 
 def test_a_job_refuses_to_start_on_its_tables_without_their_checkpoint(spark, tmp_path):
@@ -69,7 +72,7 @@ def test_a_job_refuses_to_start_on_its_tables_without_their_checkpoint(spark, tm
 def test_a_replay_takes_three_batches(spark):
     archive = frame(spark, "race_entries", [RUN | {"loaded_at": NOON + timedelta(days=day)} for day in range(9)])
     job = replay(lambda output: CurrentResults(spark, output), Feed(archive, "race_entries", arrival="loaded_at"))
-    assert job.results.last_batch() == 2
+    assert job.results.changes.last_batch() == 2
     assert job.results.read().select("entry_id", "times_seen").collect() == [(9, 9)]
 
 
@@ -95,7 +98,7 @@ def test_a_waiting_row_is_repaired_by_a_late_start_and_only_by_newer_revisions(s
 def test_the_newest_card_replaces_its_race_even_when_it_arrives_in_parts(spark, tmp_path):
     template = FeatureTemplate(lags=0, opponents=0)
     history = prepare_history(frame(spark, "race_entries", [RUN]), "prior_days", template)
-    job = CardFeatures(spark, str(tmp_path), history, template)
+    job = CardFeatures(spark, str(tmp_path), IndexedHistory.build(history), template)
 
     def line(card_row_id: int, card_id: int, hour: int, odds: str = "2") -> dict:
         ids = {"card_row_id": card_row_id, "card_id": card_id, "received_at": NOON + timedelta(hours=hour)}
@@ -130,4 +133,53 @@ def test_empty_and_broken_charts_are_quarantined_once_and_do_not_stop_the_stream
     job.start(stream_chart_folder(spark, str(inbox), files_per_batch=2), available_now=True).awaitTermination()
     assert job.entries.last_batch() == 1
     assert job.entries.read().select("file_path").collect() == [("good.xml",)]
+    assert job.quarantine.read().select("file_path").collect() == [("cut.xml",)]
+    job.quarantine_empty_files()
+    job.quarantine_empty_files()
     assert sorted(job.quarantine.read().select("file_path").collect()) == [("cut.xml",), ("empty.xml",)]
+
+
+@pytest.mark.parametrize("job_type", [CurrentResults, PreviousStarts, TrainerRecords])
+def test_a_batch_of_one_row_writes_as_much_after_ten_times_the_history(spark, tmp_path, job_type):
+    def stored_rows(folder: Path) -> int:
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+    written = []
+    for size in (20, 200):
+        folder = tmp_path / str(size)
+        job, names = job_type(spark, str(folder)), map(str, range(size))
+        history = [NEXT_RUN | {"horse_name": name, "trainer_last_name": name} for name in names]
+        feed(job, 0, frame(spark, "race_entries", history))
+        before = stored_rows(folder)
+        feed(job, 1, frame(spark, "race_entries", [history[0] | {"entry_id": 999}]))
+        written.append(stored_rows(folder) - before)
+    assert written[0] == written[1] <= 2
+
+
+def test_compaction_keeps_the_current_rows_and_later_batches_still_count(spark, tmp_path):
+    job = CurrentResults(spark, str(tmp_path))
+    for batch in range(3):
+        feed(job, batch, frame(spark, "race_entries", [RUN | {"entry_id": batch}]))
+    job.compact()
+    assert job.results.changes.read().count() == 1
+    for batch in (2, 3):
+        feed(job, batch, frame(spark, "race_entries", [RUN | {"entry_id": batch}]))
+    assert job.results.read().select("entry_id", "times_seen").collect() == [(3, 4)]
+
+
+def test_a_lookup_opens_one_day_and_pushes_its_bucket_into_the_scan(spark, tmp_path):
+    runs = [{"race_date": date(2024, 1, day), "horse_name": name} for day in (1, 2, 3) for name in ("Alder", "Birch")]
+    table = IndexedTable(StoredTable(spark, str(tmp_path)), "race_date", ["horse_name"])
+    table.append(frame(spark, "race_entries", runs))
+    near = table.near(frame(spark, "race_entries", [NEXT_RUN]), "last_pp_race_date")
+    assert near.select("entry_id").collect() == [(1,)]
+    assert len(near.inputFiles()) == 1 and "EqualTo(key_bucket" in physical_plan(near)
+
+
+def test_the_state_partitions_are_the_callers_choice_and_the_session_keeps_its_own(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("race_entries", [RUN]), tmp_path / "inbox" / "1.parquet")
+    job, stream = TrainerRecords(spark, str(tmp_path / "out")), stream_table(spark, f"{tmp_path}/inbox", "race_entries")
+    job.start(stream, available_now=True, state_partitions=3).awaitTermination()
+    assert len(list(Path(job.checkpoint, "state", "0").glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
