@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from formline.functions.expressions import named, struct_of
+from formline.functions.expressions import array_of, named, struct_of
 from formline.functions.racing import HAS_ENTRY_KEY, HAS_RACE_KEY
 from formline.operators.joins import lookup_join
 from formline.operators.skew import HotKeys, find_hot_keys
@@ -86,10 +86,7 @@ def with_opponents(
     """
     if count < 1 or not values:
         return runners
-    favourites = {
-        f"_favourite_{rank}": f"any_value(if(rank_in_odds = {rank}, {struct_of(values)}, NULL), true)"
-        for rank in range(1, count + 2)
-    }
+    favourites = _favourites(values, count + 1)
     gathered = over_groups(runners, field, [row_id], totals=favourites, hot=hot)
     return gathered.selectExpr(
         f"* EXCEPT ({', '.join(favourites)})",
@@ -101,6 +98,17 @@ def with_opponents(
     )
 
 
+def with_favourites(
+    runners: DataFrame, count: int, values: Sequence[str] = RIVAL_COLUMNS, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add parallel lists `favourite_*` of the race's `count` best-ranked runners; empty if nobody has odds."""
+    favourites = _favourites(values, count)
+    listed = f"array_compact({array_of(favourites)})"
+    return over_groups(runners, RACE_KEY, ["entry_id"], totals=favourites, hot=hot).selectExpr(
+        f"* EXCEPT ({', '.join(favourites)})", *(f"{listed}.{name} AS favourite_{name}" for name in values)
+    )
+
+
 def field_lists(runners: DataFrame, values: Sequence[str] = RIVAL_COLUMNS) -> DataFrame:
     """One row per race with parallel lists `all_*` of its runners in betting order, the unpriced first.
 
@@ -109,3 +117,11 @@ def field_lists(runners: DataFrame, values: Sequence[str] = RIVAL_COLUMNS) -> Da
     runner = struct_of(["dollar_odds AS _odds", "entry_id AS _id", *values])
     fields = runners.groupBy(*RACE_KEY).agg(*named(field=f"sort_array(collect_list({runner}))"))
     return fields.selectExpr(*RACE_KEY, *(f"field.{name} AS all_{name}" for name in values))
+
+
+def _favourites(values: Sequence[str], count: int) -> dict[str, str]:
+    """Aggregates over a field that pick the values of each of its first ranks."""
+    return {
+        f"_favourite_{rank}": f"any_value(if(rank_in_odds = {rank}, {struct_of(values)}, NULL), true)"
+        for rank in range(1, count + 1)
+    }

@@ -1,5 +1,2 @@
--- uses: running_history
-SELECT entry_id, (COLUMNS([
-    'track_code', 'race_type', 'distance_furlongs', 'race_purse', 'field_size', 'course_surface', 'track_conditions',
-    'rank_in_odds', 'dollar_odds', 'days_since_last_race', 'trainer_win_pct']) IS NULL)::BIGINT AS "\0_is_null"
-FROM running_history
+-- uses: running_history as history, past_runners as runners, wide_features
+SELECT runner_id AS entry_id, (COLUMNS(* EXCLUDE (runner_id)) IS NULL)::BIGINT AS "\0_is_null" FROM wide_features

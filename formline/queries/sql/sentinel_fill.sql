@@ -1,4 +1,2 @@
--- uses: filled_history
-SELECT entry_id, track_code, race_type, distance_furlongs, race_purse, field_size, course_surface, track_conditions,
-       rank_in_odds, dollar_odds, days_since_last_race, trainer_win_pct
-FROM filled_history
+-- uses: running_history as history, past_runners as runners, filled_features
+SELECT * RENAME (runner_id AS entry_id) FROM filled_features

@@ -1,6 +1,2 @@
--- uses: load_cards, trainer_days
-SELECT card_row_id, trainer_full_name, coalesce(sum(top3) / sum(starts), 0) AS trainer_win_pct
-FROM (SELECT card_row_id, trainer_first_name || ' ' || trainer_last_name AS trainer_full_name FROM load_cards)
-LEFT JOIN (FROM trainer_days WHERE race_date < (SELECT arg_min(race_date, card_row_id) FROM load_cards))
-    USING (trainer_full_name)
-GROUP BY ALL
+-- uses: card_trainer_rates
+SELECT card_row_id, trainer_full_name, trainer_win_pct FROM card_trainer_rates

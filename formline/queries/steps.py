@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from formline.functions import parsing
 from formline.functions.expressions import array_of, named, utc_date
-from formline.functions.racing import DAYS_SINCE_LAST_RACE, DISTANCE_FURLONGS, JOCKEY, TRAINER, label
-from formline.operators.joins import lookup_join
+from formline.functions.racing import DAYS_SINCE_LAST_RACE, DISTANCE_FURLONGS, HAS_RACE_KEY, JOCKEY, TRAINER, label
+from formline.operators.skew import find_hot_keys
 from formline.plans import features, metrics, quality, splits, trainers
 from formline.plans.enrichment import enrich, with_pre_race_features, with_race_features, with_time_measures
 from formline.plans.ingest import RACE_ORDER
-from formline.plans.lookups import as_previous_starts, field_lists, latest_entries
-from formline.plans.template import HORSE_BLOCK, RACE_BLOCK, STANDARD_TEMPLATE, distinct
+from formline.plans.lookups import RIVAL_COLUMNS, as_previous_starts, latest_entries, with_favourites
+from formline.plans.template import STANDARD_TEMPLATE
 from formline.plans.validation import accepted, check_entries
 from formline.queries.dataset import unpack_charts, unpack_csv, valid_cards
 from formline.schema import BLANK_COLUMNS, ENTRY_KEY, RACE_KEY
@@ -172,11 +172,10 @@ def history_before(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trainer_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card runner's trainer rate under one cutoff, the first card's race day; 0 for unknown trainers."""
-    cards = trainers.with_trainer_name(valid_cards(spark, data_dir))
-    rates = trainers.rates_as_of(trainers.with_trainer_name(read_entries(spark, data_dir)), _first_day(cards))
-    rated = lookup_join(cards, rates, ["trainer_full_name"], spread_by=["card_row_id"])
-    return rated.selectExpr("card_row_id", "trainer_full_name", "coalesce(trainer_win_pct, 0D) AS trainer_win_pct")
+    """Every card runner's trainer rate over the days before its own race; 0 for unknown trainers."""
+    starts = trainers.trainer_starts(trainers.with_trainer_name(read_entries(spark, data_dir)))
+    rated = features.with_card_rates(valid_cards(spark, data_dir), starts)
+    return rated.select("card_row_id", "trainer_full_name", "trainer_win_pct")
 
 
 def prefix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,30 +184,27 @@ def prefix_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_previous_starts(latest_entries(read_entries(spark, data_dir)), values, "recent_0_")
 
 
-def field_attach(spark: SparkSession, data_dir: str, favourites: int = 5) -> DataFrame:
-    """Each runner next to its race's list of favourites, from which its four opponents are drawn."""
-    entries = read_entries(spark, data_dir)
-    leading = with_pre_race_features(entries).where(f"rank_in_odds <= {favourites}")
-    lists = field_lists(leading, ["horse_name", "dollar_odds"])
-    return lookup_join(entries.select("entry_id", *ENTRY_KEY), lists, RACE_KEY, "inner")
+def field_favourites_attach(spark: SparkSession, data_dir: str, favourites: int = 5) -> DataFrame:
+    """Every runner of a known race next to eight lists on that race's favourites, from which opponents are drawn."""
+    runners = enrich(read_entries(spark, data_dir), wanted=RIVAL_COLUMNS).where(HAS_RACE_KEY)
+    attached = with_favourites(runners, favourites, hot=find_hot_keys(read_entries(spark, data_dir), RACE_KEY))
+    return attached.select("entry_id", *ENTRY_KEY, *(f"favourite_{name}" for name in RIVAL_COLUMNS))
 
 
 def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 95 features that the standard template selects, before flags and fills."""
-    unfilled = features.entry_features(features.prepare_history(read_entries(spark, data_dir)))
-    return features.pack_features(unfilled.selectExpr("entry_id", *STANDARD_TEMPLATE.features))
+    return features.pack_features(_unfilled_features(spark, data_dir))
 
 
 def null_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null flags of each entry's own race and horse features."""
-    own = distinct(RACE_BLOCK, HORSE_BLOCK)
-    return features.with_null_flags(enrich(read_entries(spark, data_dir)).select("entry_id", *own), own).drop(*own)
+    """A 0/1 flag for each of the 95 features that says whether it is missing."""
+    names = STANDARD_TEMPLATE.features
+    return features.with_null_flags(_unfilled_features(spark, data_dir), names).drop(*names)
 
 
 def sentinel_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entry's own race and horse features with -999 for missing numbers. Missing text stays null."""
-    own = distinct(RACE_BLOCK, HORSE_BLOCK)
-    return features.fill_missing(enrich(read_entries(spark, data_dir)).select("entry_id", *own), own)
+    """The 95 features with -999 for missing numbers. Missing text stays null."""
+    return features.fill_missing(_unfilled_features(spark, data_dir), STANDARD_TEMPLATE.features)
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +248,11 @@ def _chart_columns(files: DataFrame, columns: Collection[str]) -> DataFrame:
     return flatten_charts(files, STANDARD_SELECTOR.only(columns)).where(f"NOT {IS_MALFORMED_FILE}")
 
 
+def _unfilled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    unfilled = features.entry_features(features.prepare_history(read_entries(spark, data_dir)))
+    return unfilled.selectExpr("entry_id", *STANDARD_TEMPLATE.features)
+
+
 def _running_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return trainers.with_running_record(trainers.with_trainer_name(read_entries(spark, data_dir)))
 
