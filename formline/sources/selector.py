@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from pathlib import Path
 from typing import NamedTuple
 
@@ -81,6 +81,11 @@ class Selector:
         levels = (self.root, self.track, self.race, self.entry)
         return Selector(*({name: path for name, path in level.items() if name in columns} for level in levels))
 
+    def edited(self, edits: "Selector") -> "Selector":
+        """This selector with further columns, and with other paths for those that the edits name too."""
+        kept = self.only(set(self.columns) - set(edits.columns))
+        return Selector(*({**own, **new} for own, new in zip(astuple(kept), astuple(edits), strict=True)))
+
     def paths(self) -> Paths:
         """The paths in parsed form, with the track's starting from the root."""
         chart = {**self.root, **{name: f"TRACK/{path}" for name, path in self.track.items()}}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from formline.plans.incremental import ChartLoader
-from formline.plans.ingest import ingest_charts, snapshot_charts
+from formline.plans.ingest import ingest_charts, load_cards, snapshot_charts
 from formline.schema import CARD_COLUMNS
 from formline.sources import files
 from formline.sources.chart_folder import read_chart_folder, write_chart_folder
@@ -96,6 +96,12 @@ def test_plain_card_files_get_ids_in_line_order(spark, tmp_path):
     assert sorted(cards.values()) == ["cba", "z"]
 
 
+def test_a_single_csv_file_is_typed_in_many_tasks(spark, tmp_path):
+    (tmp_path / "card.csv").write_text("\n".join([",".join(CARD_COLUMNS), *["2024-01-05"] * 200]))
+    cards = load_cards(spark, str(tmp_path / "card.csv"), str(tmp_path))
+    assert len(cards.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 4) and cards.count() == 200
+
+
 def test_a_card_file_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "card.csv").write_text(",".join(CARD_COLUMNS[1:]))
     with pytest.raises(ValueError, match="lack the columns race_date"):
