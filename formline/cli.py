@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from formline.functions.racing import TARGET_TYPES
-from formline.models.classifier import STACK, Classifier
-from formline.models.learners import LEARNERS
+from formline.models.classifier import LEARNERS, STACK, Classifier
+from formline.models.training import Stopping
 from formline.models.workflow import predict_from_charts, score_to_table
 from formline.plans.features import build_card_features, prepare_history
 from formline.plans.ingest import ingest_charts, ingest_snapshot, load_cards, with_entry_ids
@@ -16,6 +16,7 @@ from formline.plans.template import STANDARD_TEMPLATE, FeatureTemplate
 from formline.queries.catalog import all_queries
 from formline.schema import RACE_KEY
 from formline.session import build_session
+from formline.sources.selector import STANDARD_SELECTOR, Selector
 from formline.sources.stored import StoredTable
 
 # Enough for a day's racing at a track. The stored table has every runner.
@@ -32,7 +33,7 @@ def _ingest(arguments: argparse.Namespace) -> None:
     """Load a chart folder or a CSV snapshot into <output>/entries."""
     spark = build_session(arguments.master)
     if arguments.charts:
-        entries = ingest_charts(spark, arguments.charts, arguments.output, arguments.refresh)
+        entries = ingest_charts(spark, arguments.charts, arguments.output, arguments.refresh, arguments.selector)
     else:
         entries = ingest_snapshot(spark, arguments.snapshot, arguments.output)
     quarantined = StoredTable(spark, f"{arguments.output}/quarantine").read()
@@ -49,6 +50,8 @@ def _predict(arguments: argparse.Namespace) -> None:
         arguments.output,
         template=arguments.template,
         learners=arguments.learners,
+        stopping=Stopping(arguments.patience, arguments.max_rounds),
+        selector=arguments.selector,
         refresh=arguments.refresh,
     )
     for name, report in run.reports.items():
@@ -63,19 +66,28 @@ def _score(arguments: argparse.Namespace) -> None:
     """Predict new cards with a saved model."""
     spark = build_session(arguments.master)
     classifier = Classifier.load(spark, arguments.model)
-    entries = with_entry_ids(StoredTable(spark, arguments.entries).read())
-    history = prepare_history(entries, "prior_days", arguments.template)
+    if arguments.history:
+        history = StoredTable(spark, arguments.history).read()
+    else:
+        entries = with_entry_ids(StoredTable(spark, arguments.entries).read())
+        history = prepare_history(entries, "prior_days", arguments.template, f"{arguments.output}/history")
     inputs = build_card_features(load_cards(spark, arguments.cards, arguments.output), history, arguments.template)
     _show_predictions(score_to_table(classifier, inputs, f"{arguments.output}/card_predictions"))
 
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a query over a dataset folder."""
-    result = all_queries()[arguments.name](build_session(arguments.master), arguments.data)
+    query = all_queries()[arguments.name]
+    if arguments.keep and "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{arguments.name} saves no model or table to keep")
+    settings = {"output": arguments.keep} if arguments.keep else {}
+    result = query(build_session(arguments.master), arguments.data, **settings)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show()
+    if arguments.keep:
+        print(f"What the query saved is under {arguments.keep}")
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -109,16 +121,23 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--cards", help="a CSV card or a folder of them")
     predict.add_argument("--target", choices=TARGET_TYPES, default="place", help="first, top two or top three")
     predict.add_argument("--learners", nargs="+", choices=LEARNERS, default=STACK, help="several are stacked")
+    predict.add_argument("--patience", type=int, default=Stopping().patience, help="rounds to wait for a lower loss")
+    predict.add_argument("--max-rounds", type=int, default=Stopping().max_rounds, help="the most rounds of training")
 
     score = command("score", _score)
     score.add_argument("--model", required=True, help="the folder of a saved model")
-    score.add_argument("--entries", required=True, help="an entries table, as ingest or predict writes it")
+    known = score.add_mutually_exclusive_group(required=True)
+    known.add_argument("--history", help="a prepared history, as predict or an earlier score writes it")
+    known.add_argument("--entries", help="an entries table to prepare one from, as ingest writes it")
     score.add_argument("--cards", required=True, help="a CSV card or a folder of them")
 
     for subparser in (ingest, predict, score):
         subparser.add_argument("--output", required=True, help="the folder for the tables")
     for subparser in (ingest, predict):
         subparser.add_argument("--refresh", action="store_true", help="read the charts even if a snapshot is saved")
+        subparser.add_argument(
+            "--selector", type=Selector.from_json, default=STANDARD_SELECTOR, help="JSON paths of fields to add or move"
+        )
     for subparser in (predict, score):
         subparser.add_argument(
             "--template", type=FeatureTemplate.from_json, default=STANDARD_TEMPLATE, help="a JSON feature template"
@@ -128,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="the dataset folder")
     query.add_argument("--output", help="a new Parquet folder for the result; without it, the first rows are shown")
+    query.add_argument("--keep", help="a folder for the models and tables that the query saves along the way")
 
     command("list", _list)
     return parser

@@ -1,18 +1,26 @@
 """Turn a table's model inputs into one array of numbers that any of the learners can take."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import compress
+from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from formline.functions.expressions import array_of, named, quoted
-from formline.operators.windows import first_per_group
+from formline.functions.expressions import array_of, named
+from formline.models.categories import FOLDS, CategoryRates
+from formline.operators.concurrency import in_parallel
 from formline.plans.template import ColumnRoles, flag_of
+from formline.schema import RACE_KEY
 
 INPUTS = "inputs"
 
-# How many values of a categorical feature get an indicator of their own. This keeps a model's width fixed.
-INDICATORS_PER_FEATURE = 24
+_RACE_FOLD = f"pmod(xxhash64({', '.join(RACE_KEY)}), {FOLDS})"
+
+# Fixed factors bring a category's numbers to the scale of z-scores. Standardizing would blow up mere noise.
+_RATE_SCALE = 5
+_RARITY_SCALE = 0.1
 
 
 def known_value(feature: str) -> str:
@@ -32,7 +40,10 @@ class Scaling:
         """Measure the finite results of these double expressions, in one pass."""
         # Two aggregates over a long table stay in generated code, which hundreds over a wide one would not.
         cells = rows.selectExpr(f"posexplode_outer({array_of(values)}) AS (position, value)").where(_is_finite("value"))
-        moments = cells.groupBy("position").agg(*named(center="avg(value)", spread="stddev_pop(value)"))
+        # Merged over tasks, the deviation of a constant can come out as 1e-16, so constants are told by their range.
+        center = "if(min(value) = max(value), min(value), avg(value))"
+        spread = "if(min(value) = max(value), 0D, stddev_pop(value))"
+        moments = cells.groupBy("position").agg(*named(center=center, spread=spread))
         scaling = cls([None] * len(values), [None] * len(values))
         for position, center, spread in moments.collect():
             scaling.centers[position], scaling.spreads[position] = center, spread
@@ -48,51 +59,76 @@ class Scaling:
 
 @dataclass(frozen=True)
 class Encoder:
-    """What was learned about the inputs from the train rows.
+    """What was learned about the inputs from the labelled train rows.
 
     Numbers are compressed by asinh, since odds, purses and layoffs have long tails, and then standardized.
     A missing number counts as average and its flag says so; the -999 fill never reaches a learner.
-    A category that is null, rare or new sets no indicator.
+    A category becomes how far its rate of the label is from the overall one, and how rare it is.
+    A flag that never varied in train is left at 0, like a constant number, as nothing is known of its meaning.
     """
 
     input_types: dict[str, str]
     numeric_features: list[str]
     scaling: Scaling
-    categories: dict[str, list[str]]
+    varying_flags: list[str]
+    categories: CategoryRates
 
     @classmethod
     def fit(cls, train: DataFrame, roles: ColumnRoles) -> "Encoder":
         """Learn the scaling and the categories from these rows alone."""
-        types, numeric = dict(train.dtypes), roles.numeric_features
+        types, numeric, flags = dict(train.dtypes), roles.numeric_features, list(map(flag_of, roles.features))
+        measure = partial(Scaling.fit, train, [*_compressed(numeric), *(f"double({flag})" for flag in flags)])
+        count = partial(CategoryRates.fit, train, roles.categorical, _RACE_FOLD)
+        measured, categories = in_parallel(train.sparkSession, call, (measure, count))
         return cls(
             input_types={name: types[name] for name in roles.inputs},
             numeric_features=numeric,
-            scaling=Scaling.fit(train, _compressed(numeric)),
-            categories=_common_categories(train, roles.categorical),
+            scaling=Scaling(measured.centers[: len(numeric)], measured.spreads[: len(numeric)]),
+            varying_flags=list(compress(flags, measured.spreads[len(numeric) :])),
+            categories=categories,
         )
 
+    def save(self, path: str) -> dict:
+        """Store the categories under a folder, and return the other fields for JSON."""
+        self.categories.save(f"{path}/categories")
+        plain = {name: getattr(self, name) for name in ("input_types", "numeric_features", "varying_flags")}
+        return {**plain, "scaling": asdict(self.scaling)}
+
     @classmethod
-    def from_dict(cls, saved: dict) -> "Encoder":
-        """Rebuild an encoder from its fields as JSON gave them back."""
-        return cls(**{**saved, "scaling": Scaling(**saved["scaling"])})
+    def load(cls, spark: SparkSession, path: str, saved: dict) -> "Encoder":
+        """Rebuild an encoder from what `save` stored and returned."""
+        categories = CategoryRates.load(spark, f"{path}/categories")
+        return cls(**{**saved, "scaling": Scaling(**saved["scaling"]), "categories": categories})
 
     @property
-    def width(self) -> int:
-        """The length of the encoded array."""
-        return 2 * len(self.numeric_features) + sum(1 + len(values) for values in self.categories.values())
+    def sources(self) -> list[str]:
+        """For each element of the encoded array, the feature that it is computed from."""
+        return 2 * self.numeric_features + 3 * self.categories.features
+
+    def encode(self, rows: DataFrame, was_fitted: str | None = None) -> DataFrame:
+        """Add the array `inputs`, after checking that the rows have the columns and types that were fitted.
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the array `inputs`, after checking that the rows have the columns and types that were fitted."""
+        `was_fitted` is the condition for rows whose own labels went into the encoder and have to be kept out.
+        """
         types = dict(rows.dtypes)
         unfit = [f"{name} ({expected})" for name, expected in self.input_types.items() if types.get(name) != expected]
         if unfit:
             raise ValueError(f"Model inputs are missing or have another type: {', '.join(unfit)}")
+        return self.encode_unchecked(rows, was_fitted)
+
+    def encode_unchecked(self, rows: DataFrame, was_fitted: str | None = None) -> DataFrame:
+        """Like `encode`, for rows whose numbers may be of any type."""
+        flags = map(flag_of, (*self.numeric_features, *self.categories.features))
+        positions = range(len(self.categories.features))
         elements = [
             *self.scaling.standardize(_compressed(self.numeric_features)),
-            *map(flag_of, (*self.numeric_features, *self.categories)),
-            *(f"{name} <=> {quoted(value)}" for name, values in self.categories.items() for value in values),
+            *(flag if flag in self.varying_flags else "0" for flag in flags),
+            *(f"{_RATE_SCALE} * (rates[{position}] - prior)" for position in positions),
+            *(f"{_RARITY_SCALE} * ln((evidence_rows + 1) / (counts[{position}] + 1))" for position in positions),
         ]
-        return rows.selectExpr("*", f"{array_of(f'float({element})' for element in elements)} AS {INPUTS}")
+        fold = f"if({was_fitted}, {_RACE_FOLD}, NULL)" if was_fitted else "NULL"
+        inputs = f"{array_of(f'float({element})' for element in elements)} AS {INPUTS}"
+        return self.categories.encode(rows, fold).selectExpr("* EXCEPT (evidence_rows, prior, counts, rates)", inputs)
 
 
 def _is_finite(value: str) -> str:
@@ -101,13 +137,3 @@ def _is_finite(value: str) -> str:
 
 def _compressed(features: Sequence[str]) -> list[str]:
     return [f"asinh({known_value(feature)})" for feature in features]
-
-
-def _common_categories(train: DataFrame, features: list[str]) -> dict[str, list[str]]:
-    categories: dict[str, list[str]] = {name: [] for name in features}
-    if features:
-        values = train.unpivot([], features, "feature", "category").where("category IS NOT NULL")
-        counts = values.groupBy("feature", "category").agg(*named(n="count(*)"))
-        for row in sorted(first_per_group(counts, ["feature"], "n DESC, category", INDICATORS_PER_FEATURE).collect()):
-            categories[row.feature].append(row.category)
-    return categories

@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formline.plans import incremental
 from formline.plans.features import TrainingTable, build_training_table, prepare_history
 from formline.plans.ingest import load_cards
 from formline.plans.validation import accepted, check_cards
 from formline.sources.chart_folder import write_chart_folder
 from formline.sources.csv_files import write_csv
 from formline.sources.scratch import materialize, scratch_folder
+from formline.sources.stored import StoredTable
 from formline.sources.tables import read_charts, read_entries, read_table, spread
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a query saves its tables and models: the folder given, or else scratch space that ends with the run."""
+    return output or scratch_folder(spark, "output")
+
+
 def unpack_charts(spark: SparkSession, data_dir: str) -> str:
     """Unpack the archive of downloads, and return the root of the folder tree."""
     folder = scratch_folder(spark, "downloads")
@@ -26,9 +33,9 @@ def unpack_csv(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
-def cards_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def cards_from_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The valid card rows, loaded from CSV files with the invalid ones quarantined."""
-    return load_cards(spark, unpack_csv(spark, data_dir, "race_cards"), scratch_folder(spark, "cards"))
+    return load_cards(spark, unpack_csv(spark, data_dir, "race_cards"), output_folder(spark, output))
 
 
 def valid_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +43,20 @@ def valid_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(accepted(check_cards(read_table(spark, data_dir, "race_cards"))), "cards")
 
 
+def merged_history(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Store the history under `output`, merge the downloaded charts into it and return it."""
+    history = incremental.history_table(spark, f"{output}/history")
+    history.replace(incremental.with_history_origin(read_entries(spark, data_dir)))
+    incremental.merge_charts(read_charts(spark, data_dir), history, StoredTable(spark, f"{output}/quarantine"))
+    return history.read()
+
+
 def leak_free_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared history with trainer rates from earlier days only."""
     return prepare_history(read_entries(spark, data_dir), "prior_days")
 
 
-def stored_training_table(history: DataFrame, target_type: str = "place") -> TrainingTable:
+def stored_training_table(history: DataFrame, target_type: str = "place", output: str | None = None) -> TrainingTable:
     """Build the training table of a prepared history and write it out."""
-    return build_training_table(history, target_type).save(scratch_folder(history.sparkSession, "training"))
+    folder = output_folder(history.sparkSession, output)
+    return build_training_table(history, target_type).save(f"{folder}/training_table")

@@ -18,7 +18,7 @@ from formline.plans.enrichment import (
 from formline.plans.features import build_training_table, entry_features, pack_features, prepare_history
 from formline.plans.lookups import RIVAL_COLUMNS, field_lists, with_opponents, with_previous_starts
 from formline.plans.template import OPPONENT_PREVIOUS_START_BLOCK, PREVIOUS_START_BLOCK, FeatureTemplate, distinct
-from formline.queries.dataset import leak_free_history, stored_training_table
+from formline.queries.dataset import leak_free_history, output_folder, stored_training_table
 from formline.schema import ENTRY_KEY, RACE_KEY
 from formline.sources.scratch import scratch_folder
 from formline.sources.tables import read_entries
@@ -53,9 +53,9 @@ def trainer_rate_asof(spark: SparkSession, data_dir: str, cutoff: str | None = N
     return trainers.rates_as_of(entries, cutoff or entries.agg(F.max("race_date")).first()[0])
 
 
-def enriched_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The 16 derived columns of the history, which is stored with them next to all its own."""
-    history = incremental.history_table(spark, scratch_folder(spark, "enriched"))
+    history = incremental.history_table(spark, f"{output_folder(spark, output)}/enriched_history")
     incremental.store_enriched_history(history, read_entries(spark, data_dir))
     derived = (*PRE_RACE_FEATURES, *trainers.RUNNING_RECORD, *TIME_MEASURES, *RATING_MEASURES)
     return history.read().select("entry_id", *ENTRY_KEY, *derived)
@@ -79,19 +79,19 @@ def previous_start_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conditions and results of the previous start that each runner's pointer names."""
     values = distinct(ENTRY_KEY, PREVIOUS_START_BLOCK, ["class_rating", "runup_distance", "rail_distance", "sealed"])
     entries = read_entries(spark, data_dir)
-    joined = with_previous_starts(entries, enrich(entries), values)
+    joined = with_previous_starts(entries, enrich(entries, wanted=values), values)
     return joined.selectExpr("entry_id", *(f"recent_0_{name}" for name in values))
 
 
 def field_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race's runners as eight parallel lists in betting order."""
-    return field_lists(enrich(read_entries(spark, data_dir)))
+    return field_lists(enrich(read_entries(spark, data_dir), wanted=RIVAL_COLUMNS))
 
 
 def top_opponents(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
     """Every runner's strongest rivals by betting odds, with their pre-race features and pointers."""
     entries = read_entries(spark, data_dir)
-    runners = enrich(entries).where(HAS_RACE_KEY)
+    runners = enrich(entries, wanted=RIVAL_COLUMNS).where(HAS_RACE_KEY)
     rivals = with_opponents(runners, RIVAL_COLUMNS, count, hot=find_hot_keys(entries, RACE_KEY))
     return rivals.selectExpr("entry_id", *ENTRY_KEY, *FeatureTemplate(opponents=count).per_opponent(RIVAL_COLUMNS))
 
@@ -115,14 +115,18 @@ def finish_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("entry_id", *ENTRY_KEY, "target_win", "target_show", "target_place", "split")
 
 
-def training_table(spark: SparkSession, data_dir: str, target_type: str = "place") -> DataFrame:
+def training_table(
+    spark: SparkSession, data_dir: str, target_type: str = "place", output: str | None = None
+) -> DataFrame:
     """The model-ready table: 95 features with running trainer rates, their null flags, the label and the split."""
-    return _packed_training_table(prepare_history(read_entries(spark, data_dir)), target_type)
+    return _packed_training_table(prepare_history(read_entries(spark, data_dir)), target_type, output)
 
 
-def point_in_time_training_table(spark: SparkSession, data_dir: str, target_type: str = "place") -> DataFrame:
+def point_in_time_training_table(
+    spark: SparkSession, data_dir: str, target_type: str = "place", output: str | None = None
+) -> DataFrame:
     """The training table with trainer rates from earlier days only, so that no feature leaks the label."""
-    return _packed_training_table(leak_free_history(spark, data_dir), target_type)
+    return _packed_training_table(leak_free_history(spark, data_dir), target_type, output)
 
 
 def three_lag_features(spark: SparkSession, data_dir: str, lags: int = 3, opponents: int = 4) -> DataFrame:
@@ -147,6 +151,6 @@ def trainer_rate_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.trainer_rate_leak(read_entries(spark, data_dir))
 
 
-def _packed_training_table(history: DataFrame, target_type: str) -> DataFrame:
-    rows = stored_training_table(history, target_type).rows
+def _packed_training_table(history: DataFrame, target_type: str, output: str | None) -> DataFrame:
+    rows = stored_training_table(history, target_type, output).rows
     return pack_features(rows.drop("program_number", "official_final_position"))

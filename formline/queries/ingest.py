@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from formline.functions.expressions import named, utc_date
 from formline.functions.packing import pack_entries
 from formline.plans import incremental, ingest
-from formline.queries.dataset import cards_from_csv, unpack_charts, unpack_csv
+from formline.plans.template import distinct
+from formline.queries.dataset import cards_from_csv, merged_history, output_folder, unpack_charts, unpack_csv
+from formline.schema import CHART_LOCATOR, ENTRY_KEY
 from formline.sources import chart_xml
 from formline.sources.chart_folder import write_chart_folder
 from formline.sources.scratch import scratch_folder
 from formline.sources.selector import Selector
-from formline.sources.stored import StoredTable
-from formline.sources.tables import read_charts, read_entries
+from formline.sources.tables import read_charts
 
 PAYOFF_SELECTOR = Path(__file__).with_name("payoff_selector.json")
+EDITED_SELECTOR = Path(__file__).with_name("edited_selector.json")
 
 
-def flatten_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_charts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row of uncleaned text per horse and race of every chart, as read back from the CSV snapshot."""
-    snapshot = ingest.snapshot_charts(spark, unpack_charts(spark, data_dir), scratch_folder(spark, "snapshot"))
-    return pack_entries(snapshot.entries)
+    path = f"{output_folder(spark, output)}/snapshot"
+    return pack_entries(ingest.snapshot_charts(spark, unpack_charts(spark, data_dir), path).entries)
 
 
 def chart_custom_selector(spark: SparkSession, data_dir: str, selector: str | Path = PAYOFF_SELECTOR) -> DataFrame:
@@ -31,20 +33,30 @@ def chart_custom_selector(spark: SparkSession, data_dir: str, selector: str | Pa
     return rows.where(f"NOT {chart_xml.IS_MALFORMED_FILE}")
 
 
-def ingest_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_charts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The clean, typed entries of a folder tree of charts. Broken files and invalid rows are quarantined."""
-    return pack_entries(ingest.ingest_charts(spark, unpack_charts(spark, data_dir), scratch_folder(spark, "ingest")))
+    return pack_entries(ingest.ingest_charts(spark, unpack_charts(spark, data_dir), output_folder(spark, output)))
 
 
-def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_with_selector(
+    spark: SparkSession, data_dir: str, selector: str | Path = EDITED_SELECTOR, output: str | None = None
+) -> DataFrame:
+    """The ingest under a JSON selector's edits: by default, added payoffs and the finish taken from the last call."""
+    edits, charts = Selector.from_json(selector), unpack_charts(spark, data_dir)
+    entries = ingest.ingest_charts(spark, charts, output_folder(spark, output), selector=edits)
+    usual = ("race_purse", "pace_call_1", "dollar_odds", "last_pp_race_date", "trainer_first_name", "jockey_full_name")
+    return entries.select(*distinct(CHART_LOCATOR, ENTRY_KEY, usual, ["official_final_position"], edits.columns))
+
+
+def ingest_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The clean, typed entries of a CSV snapshot, numbered in race order. Invalid rows are quarantined."""
     csv_folder = unpack_csv(spark, data_dir, "snapshot_rows")
-    return pack_entries(ingest.ingest_snapshot(spark, csv_folder, scratch_folder(spark, "ingest")))
+    return pack_entries(ingest.ingest_snapshot(spark, csv_folder, output_folder(spark, output)))
 
 
-def load_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_cards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lines of the CSV cards whose values all fit the history's types."""
-    return cards_from_csv(spark, data_dir).drop("received_at")
+    return cards_from_csv(spark, data_dir, output).drop("received_at")
 
 
 def snapshot_reuse(spark: SparkSession, data_dir: str, first_run: str = "2024-10-01") -> DataFrame:
@@ -80,10 +92,6 @@ def resume_chart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.ledger.read()
 
 
-def merge_new_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_new_charts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored history after the downloaded charts have added their meetings or replaced older results."""
-    output = scratch_folder(spark, "merge")
-    history = incremental.history_table(spark, f"{output}/history")
-    history.replace(incremental.with_history_origin(read_entries(spark, data_dir)))
-    incremental.merge_charts(read_charts(spark, data_dir), history, StoredTable(spark, f"{output}/quarantine"))
-    return pack_entries(history.read())
+    return pack_entries(merged_history(spark, data_dir, output_folder(spark, output)))

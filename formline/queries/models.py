@@ -3,75 +3,109 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formline.functions.expressions import derive
-from formline.models import experiments, vectors, workflow
+from formline.models import correlations, experiments, explanation, promotion, recalibration, vectors, workflow
+from formline.models.categories import CategoryRates, with_race_folds
 from formline.models.classifier import STACK, Classifier, fit_classifier
-from formline.plans.features import ENTRY_IDENTITY, build_training_table, prepare_history
-from formline.queries.dataset import leak_free_history, stored_training_table, unpack_charts, unpack_csv, valid_cards
-from formline.schema import RACE_KEY
-from formline.sources.scratch import scratch_folder
-from formline.sources.stored import StoredTable
-from formline.sources.tables import read_entries
+from formline.models.drift import Baseline
+from formline.models.training import Stopping
+from formline.operators.windows import number_rows
+from formline.plans.features import ENTRY_IDENTITY, build_card_features, build_training_table, prepare_history
+from formline.plans.template import STANDARD_TEMPLATE
+from formline.queries.dataset import (
+    leak_free_history,
+    merged_history,
+    output_folder,
+    stored_training_table,
+    unpack_charts,
+    unpack_csv,
+    valid_cards,
+)
+from formline.schema import ENTRY_KEY, RACE_KEY
+from formline.sources.scratch import materialize
+from formline.sources.stored import StoredTable, store_table
+from formline.sources.tables import read_entries, read_scores
 
 _RUNNER = (*RACE_KEY, "program_number", "horse_name")
+_IN_TRAIN = "split = 'train'"
 _VERDICT = ("probability", "target_prediction")
+_SHOWN_INPUTS = ("rank_in_odds", "trainer_win_pct", "recent_0_speed_rating")
 
 
-def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The saved codes of the categorical features' train values, and the values that only later races have."""
     table = build_training_table(prepare_history(read_entries(spark, data_dir)))
-    vocabulary = StoredTable(spark, scratch_folder(spark, "vocabulary"))
-    vocabulary.replace(vectors.category_vocabulary(table))
-    return vocabulary.read()
+    return store_table(vectors.category_vocabulary(table), f"{output_folder(spark, output)}/vocabulary")
 
 
-def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_target_encoding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every row's categories as counts and smoothed top-3 rates, which its own race's labels have no part in."""
+    table = stored_training_table(leak_free_history(spark, data_dir))
+    rows, features = with_race_folds(table), sorted(table.roles.categorical)
+    rates = CategoryRates.fit(rows.where("split = 'train' AND target IS NOT NULL"), features, "fold")
+    rates.save(f"{output_folder(spark, output)}/categories")
+    return rates.encode(rows, "fold").select("entry_id", "split", "target", "fold", "prior", "counts", "rates")
+
+
+def feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The training table as arrays of standardized numbers and category codes, fitted on the train rows."""
     table = stored_training_table(prepare_history(read_entries(spark, data_dir)))
-    vectorizer = vectors.Vectorizer.fit(table).save(scratch_folder(spark, "vectorizer"))
+    vectorizer = vectors.Vectorizer.fit(table).save(f"{output_folder(spark, output)}/vectorizer")
     return vectorizer.transform(table.rows).select("entry_id", "split", "target", "continuous", "categorical")
 
 
-def train_classifier(spark: SparkSession, data_dir: str, learner: str = "linear") -> DataFrame:
+def train_classifier(
+    spark: SparkSession, data_dir: str, learner: str = "linear", output: str | None = None
+) -> DataFrame:
     """The held-out races as predicted by one class-weighted top-3 classifier with early stopping."""
     table = stored_training_table(leak_free_history(spark, data_dir))
     classifier = fit_classifier(table, [learner])
-    workflow.save_model(spark, classifier, scratch_folder(spark, "model"))
+    workflow.save_model(spark, classifier, output_folder(spark, output))
     return classifier.score(table.rows.where("split != 'train'")).select("entry_id", "split", "target", *_VERDICT)
 
 
-def stacked_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The eval races as scored by a linear model, boosted trees and a network, and by their combination."""
     table = stored_training_table(leak_free_history(spark, data_dir))
     classifier = fit_classifier(table, STACK)
-    workflow.save_model(spark, classifier, scratch_folder(spark, "model"))
+    workflow.save_model(spark, classifier, output_folder(spark, output))
     scored = classifier.score(table.rows.where("split = 'eval'"))
     return scored.select("entry_id", "target", "probability_1", "probability_2", "probability_3", *_VERDICT)
 
 
-def batch_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def stack_training_log(
+    spark: SparkSession, data_dir: str, stopping: Stopping = Stopping(), output: str | None = None
+) -> DataFrame:
+    """Each learner of the stack with its validation loss in every round, why it stopped and the round it kept."""
+    table = stored_training_table(leak_free_history(spark, data_dir))
+    path = workflow.save_model(spark, fit_classifier(table, STACK, stopping=stopping), output_folder(spark, output))
+    return experiments.training_report(Classifier.load(spark, path), table.labelled("validation"))
+
+
+def batch_score(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
     """The whole history as scored by a saved model. Without `model_path`, one is fitted and saved first."""
-    table, output = stored_training_table(leak_free_history(spark, data_dir)), scratch_folder(spark, "scoring")
+    table, output = stored_training_table(leak_free_history(spark, data_dir)), output_folder(spark, output)
     saved = Classifier.load(spark, model_path or workflow.save_model(spark, fit_classifier(table), output))
     scored = workflow.score_to_table(saved, table.rows, f"{output}/scored")
     return scored.select(*ENTRY_IDENTITY, "split", "target", *_VERDICT)
 
 
-def train_evaluate_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_evaluate_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stacked classifier's predictions for the eval races and the cards. Its reports are stored with it."""
     entries, cards = read_entries(spark, data_dir), valid_cards(spark, data_dir)
-    run = workflow.train_evaluate_score(entries, cards, "place", scratch_folder(spark, "run"))
+    run = workflow.train_evaluate_score(entries, cards, "place", output_folder(spark, output))
     held_out = derive(run.eval_predictions, source="'eval'", source_id="entry_id")
     listed = derive(run.card_predictions, source="'card'", source_id="card_row_id", target="bigint(NULL)")
     columns = ("source", "source_id", *_RUNNER, "target", *_VERDICT)
     return held_out.select(*columns).union(listed.select(*columns))
 
 
-def charts_to_card_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def charts_to_card_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From a folder of XML charts and CSV cards to a trained model and a prediction for every listed runner."""
     charts, cards = unpack_charts(spark, data_dir), unpack_csv(spark, data_dir, "race_cards")
-    run = workflow.predict_from_charts(spark, charts, cards, "place", scratch_folder(spark, "run"))
-    shown_inputs = ("rank_in_odds", "trainer_win_pct", "recent_0_speed_rating")
-    return run.card_predictions.select("card_row_id", "card_id", *_RUNNER, *shown_inputs, *_VERDICT)
+    run = workflow.predict_from_charts(spark, charts, cards, "place", output_folder(spark, output))
+    return run.card_predictions.select("card_row_id", "card_id", *_RUNNER, *_SHOWN_INPUTS, *_VERDICT)
 
 
 def focal_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +113,10 @@ def focal_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.feature_weights(stored_training_table(leak_free_history(spark, data_dir)))
 
 
-def tune_focal_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_focal_params(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Six adjustments of the focal loss on the rare win label, judged on the validation races. The best is saved."""
     report, chosen = experiments.tune_focal_loss(stored_training_table(leak_free_history(spark, data_dir), "win"))
-    workflow.save_model(spark, chosen, scratch_folder(spark, "model"))
+    workflow.save_model(spark, chosen, output_folder(spark, output))
     return report
 
 
@@ -100,3 +134,56 @@ def race_win_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win chances that add up to one in each eval race, and the return that they promise at the odds."""
     table = stored_training_table(leak_free_history(spark, data_dir), "win")
     return experiments.win_probabilities(experiments.fit_win_model(table), table.rows.where("split = 'eval'"))
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the numeric features correlate with each other and with the label, to find redundant and idle ones."""
+    return correlations.feature_correlations(stored_training_table(leak_free_history(spark, data_dir)))
+
+
+def explain_card_predictions(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Each card runner's score, shared out over the blocks of features. Without `model_path`, a model is fitted."""
+    history = leak_free_history(spark, data_dir)
+    table, cards = stored_training_table(history), build_card_features(valid_cards(spark, data_dir), history)
+    model_path = model_path or workflow.save_model(spark, fit_classifier(table), output_folder(spark, output))
+    typical, blocks = explanation.typical_runner(table.rows.where(_IN_TRAIN), table.roles), STANDARD_TEMPLATE.blocks
+    explained = explanation.explain(Classifier.load(spark, model_path), cards, typical, blocks)
+    shares = ("probability", "base_probability", *(f"{block}_effect" for block in blocks))
+    return explained.select("card_row_id", "card_id", *_RUNNER, "rank_in_odds", *shares)
+
+
+def prediction_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How far each day's card inputs and scores lie from those of training, and whether the model needs refitting."""
+    history, output = leak_free_history(spark, data_dir), output_folder(spark, output)
+    table, cards = stored_training_table(history), build_card_features(valid_cards(spark, data_dir), history)
+    model_path = workflow.save_model(spark, fit_classifier(table), output)
+    saved = Classifier.load(spark, model_path)
+    scored = materialize(saved.score(table.rows.where(_IN_TRAIN)), "train-scores")
+    Baseline.fit(scored, table.roles).save(f"{model_path}/baseline")
+    report = Baseline.load(spark, f"{model_path}/baseline").daily_drift(saved.score(cards))
+    return store_table(report, f"{output}/drift")
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every retired model's scores mapped to the rates that such scores achieved in the earlier races."""
+    scored, output = recalibration.with_score_split(read_scores(spark, data_dir)), output_folder(spark, output)
+    maps = store_table(recalibration.fit_maps(scored.where(_IN_TRAIN)), f"{output}/calibration_maps")
+    calibrated = store_table(recalibration.apply_maps(scored, maps), f"{output}/calibrated")
+    outcome = ("target", "probability", "split", "fit_rows", "calibrated_probability")
+    return calibrated.select(*recalibration.MAP_KEY, *ENTRY_KEY, *outcome)
+
+
+def refit_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The newest races after merging in new charts, as scored by the old model and a refitted one, and the winner."""
+    output, origin = output_folder(spark, output), ("origin", "origin_id", "entry_seq")
+    merged = derive(merged_history(spark, data_dir, output), is_new="origin != 'history'")
+    entries = materialize(number_rows(merged, ("is_new", *origin), "entry_id").drop("footnotes", "comment"), "entries")
+    old, new = map(stored_training_table, (leak_free_history(spark, data_dir), prepare_history(entries, "prior_days")))
+    incumbent, challenger = (workflow.save_model(spark, fit_classifier(table), output) for table in (old, new))
+
+    newest = new.rows.where("split = 'eval'").join(entries.select("entry_id", *origin), "entry_id")
+    judged = promotion.contest(incumbent, challenger, newest, StoredTable(spark, f"{output}/decisions"))
+    outcome = (f"{role}_{measure}" for measure in ("probability", "loss") for role in ("incumbent", "challenger"))
+    return judged.select(*origin, *ENTRY_KEY, "target", *_SHOWN_INPUTS, *outcome, "promoted")

@@ -34,19 +34,19 @@ def select(files: list[dict], selector: Selector) -> list[dict]:
     ]
 
 
-def flattened(files: list[dict]) -> list[dict]:
+def flattened(files: list[dict], selector: Selector = STANDARD_SELECTOR) -> list[dict]:
     """The 68 columns of text."""
-    rows = select(files, STANDARD_SELECTOR)
+    rows = select(files, selector)
     for row in rows:
         names = row["jockey_first_name"], row["jockey_last_name"]
         row["jockey_full_name"] = " ".join(names) if all(names) else None
     return rows
 
 
-def typed(files: list[dict]) -> list[dict]:
+def typed(files: list[dict], selector: Selector = STANDARD_SELECTOR) -> list[dict]:
     """The rows in which every value fits its type."""
     rows = []
-    for row in flattened(files):
+    for row in flattened(files, selector):
         row |= {name: None for name in BLANK_COLUMNS if row[name] == " "}
         values = {name: convert(row[name], kind) for name, kind in ENTRY_TYPES.items() if row[name] is not None}
         if None not in values.values():

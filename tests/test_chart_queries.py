@@ -45,6 +45,14 @@ def test_custom_selector(spark, awkward_dir, files):
     assert_returns(ingest.chart_custom_selector(spark, awkward_dir), expected)
 
 
+def test_ingest_under_an_edited_selector(spark, awkward_dir, files):
+    edits = Selector.from_json(ingest.EDITED_SELECTOR)
+    levels = {level: {**getattr(STANDARD_SELECTOR, level), **paths} for level, paths in vars(edits).items()}
+    result, rows = ingest.ingest_with_selector(spark, awkward_dir), plain_charts.typed(files, Selector(**levels))
+    assert result.columns[-4:] == ["official_final_position", "first_scratch", "double_payoff", "win_payoff"]
+    assert_returns(result, [{name: row[name] for name in result.columns} for row in rows])
+
+
 @pytest.mark.parametrize(
     ("query", "width"),
     [

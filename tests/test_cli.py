@@ -1,9 +1,13 @@
 """The command line, from files on disk to predictions."""
 
+import json
+
 import pytest
 
 from formline.cli import main
+from formline.models.classifier import Classifier
 from formline.queries.dataset import unpack_charts, unpack_csv
+from formline.sources.scratch import scratch_scope
 from formline.sources.stored import StoredTable
 from tests.support import assert_same_rows, run_statement
 
@@ -15,12 +19,14 @@ def test_predict_stores_reports_and_a_model_that_scores_cards_again(spark, small
     charts, cards = unpack_charts(spark, small_dir), unpack_csv(spark, small_dir, "race_cards")
     main(["predict", "--charts", charts, "--cards", cards, "--target", "show", "--output", str(tmp_path / "run")])
     model = capsys.readouterr().out.rpartition("The model is saved at ")[2].strip()
-    entries = str(tmp_path / "run" / "entries")
-    main(["score", "--model", model, "--entries", entries, "--cards", cards, "--output", str(tmp_path / "next")])
+    for source in ("entries", "history"):
+        known = (f"--{source}", str(tmp_path / "run" / source))
+        main(["score", "--model", model, *known, "--cards", cards, "--output", str(tmp_path / source)])
 
     predictions = stored("run/card_predictions").toArrow()
     assert predictions.num_rows == run_statement("card_runners", small_dir).num_rows
-    assert_same_rows(stored("next/card_predictions").toArrow(), predictions)
+    assert_same_rows(stored("entries/card_predictions").toArrow(), predictions)
+    assert_same_rows(stored("history/card_predictions").toArrow(), predictions)
 
     judged = stored("run/eval_predictions").where("target IS NOT NULL").count()
     totals = stored("run/reports/agreement").selectExpr("predictor", "tp + fp + fn + tn")
@@ -46,3 +52,21 @@ def test_a_query_can_be_listed_run_and_written(spark, small_dir, tmp_path, capsy
 def test_an_unknown_query_is_a_usage_error():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--data", "anywhere"])
+
+
+def test_a_model_that_a_query_keeps_outlasts_all_scratch_space(spark, small_dir, tmp_path):
+    with scratch_scope():
+        main(["query", "batch_score", "--data", small_dir, "--keep", str(tmp_path)])
+    (saved,) = (tmp_path / "models").iterdir()
+    scored = StoredTable(spark, str(tmp_path / "scored")).read().withColumnRenamed("probability", "before")
+    assert Classifier.load(spark, str(saved)).score(scored).selectExpr("every(probability = before)").first()[0]
+
+
+def test_a_selector_carries_an_extra_field_into_the_entries_even_past_a_snapshot(spark, tmp_path):
+    charts, output, selector = tmp_path / "charts", str(tmp_path / "out"), tmp_path / "selector.json"
+    charts.mkdir()
+    (charts / "a.xml").write_text("<C><RACE><ENTRY><AGE>3</AGE><YEARS>4</YEARS><SILKS> red</SILKS></ENTRY></RACE></C>")
+    selector.write_text(json.dumps({"entry": {"silks": "SILKS", "horse_age": "YEARS"}}))
+    main(["ingest", "--charts", str(charts), "--output", output])
+    main(["ingest", "--charts", str(charts), "--output", output, "--selector", str(selector)])
+    assert StoredTable(spark, f"{output}/entries").read().select("horse_age", "silks").collect() == [(4, " red")]

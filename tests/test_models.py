@@ -8,13 +8,16 @@ import pytest
 
 from formline.functions.expressions import derive
 from formline.functions.racing import label
-from formline.models import vectors
+from formline.models import experiments, explanation, promotion, vectors
 from formline.models.classifier import STACK, Classifier, fit_classifier
-from formline.models.linear import FocalLoss
+from formline.models.training import FocalLoss
+from formline.plans import metrics
 from formline.plans.features import TrainingTable, build_card_features
+from formline.plans.template import STANDARD_TEMPLATE
 from formline.queries import models, streams
 from formline.queries.dataset import leak_free_history, stored_training_table, valid_cards
 from formline.schema import CARD_RACE_KEY, RACE_KEY
+from formline.sources.stored import StoredTable
 from tests import plain_charts
 from tests.support import assert_same_rows, auc, focal_objective, read_rows, run_statement, write_dataset
 
@@ -123,8 +126,8 @@ def test_eval_rows_do_not_affect_the_model(classifier, table):
         table.rows, target="if(split = 'eval', 1 - target, target)", race_type="if(split = 'eval', 'Novel', race_type)"
     )
     refitted = fit_classifier(replace(table, rows=tampered))
-    assert refitted.encoder.categories == classifier.encoder.categories
-    assert refitted.models[0].weights == pytest.approx(classifier.models[0].weights, abs=1e-9)
+    assert_same_rows(*(model.encoder.categories.table.toArrow() for model in (refitted, classifier)))
+    assert refitted.ensemble.models[0].weights == pytest.approx(classifier.ensemble.models[0].weights, abs=1e-9)
 
 
 def test_new_categories_and_wild_numbers_still_get_a_probability(classifier, table):
@@ -180,7 +183,7 @@ def test_feature_weights_minimise_the_focal_objective(run, table, local):
 
 
 def test_tuning_chooses_the_best_of_six_adjustments(spark, run, win_table, tmp_path, monkeypatch):
-    monkeypatch.setattr(models, "scratch_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(models, "output_folder", lambda *_: str(tmp_path))
     trials = run(models.tune_focal_params, ["alpha_multiplier", "gamma_boost"])
     (saved,) = (tmp_path / "models").iterdir()
     scored = by_id(Classifier.load(spark, str(saved)).score(win_table.labelled("validation")))
@@ -223,3 +226,79 @@ def test_streamed_card_scores_equal_batch_scores(spark, medium_dir, run, history
     np.testing.assert_allclose(streamed.probability, batch.probability, atol=1e-9)
     ranks = streamed.groupby(list(CARD_RACE_KEY)).probability.rank(method="first", ascending=False)
     np.testing.assert_array_equal(streamed.pick_rank, ranks)
+
+
+def test_every_learner_keeps_its_best_round_and_is_no_worse_than_the_odds(spark, stack, table, local, tmp_path):
+    stack.save(spark, str(tmp_path))
+    report = experiments.training_report(Classifier.load(spark, str(tmp_path)), table.labelled("validation")).collect()
+    validation = local[local.split == "validation"]
+    assert sorted(row.learner for row in report) == [1, 2, 3]
+    for row in report:
+        assert (row.validation_rows, row.alpha) == (validation.target.count(), stack.loss.alpha)
+        assert row.best_round == 1 + np.argmin(row.validation_losses)
+        assert len(row.validation_losses) == {"patience": row.best_round + 5, "limit": 50}[row.stopped_by]
+        assert row.kept_loss == pytest.approx(min(row.validation_losses), abs=1e-9)
+        assert row.auc > market_auc(validation) - 0.01
+
+
+def test_block_effects_add_up_to_the_score_and_credit_favourites(spark, medium_dir, run, history, classifier):
+    explained = run(models.explain_card_predictions, "card_row_id")
+    scored = by_id(classifier.score(build_card_features(valid_cards(spark, medium_dir), history)), "card_row_id")
+    np.testing.assert_allclose(explained.probability, scored.probability, atol=1e-9)
+    effects = explained.filter(like="_effect").sum(axis=1)
+    np.testing.assert_allclose(effects, explained.probability - explained.base_probability, atol=1e-9)
+    assert explained.base_probability.nunique() == 1
+    by_rank = explained.groupby(explained.rank_in_odds.clip(upper=5)).horse_effect.mean()
+    assert by_rank[1] > 0 > by_rank[5]
+
+
+def test_two_blocks_share_their_joint_effect_equally(classifier, table):
+    typical, runner = explanation.typical_runner(table.labelled("train"), table.roles), table.labelled("eval").limit(1)
+    horse = [name for feature in STANDARD_TEMPLATE.horse for name in (feature, f"{feature}_is_null")]
+    blocks = {"horse": horse, "rest": [name for name in table.roles.inputs if name not in horse]}
+    own = explanation.explain(classifier, runner, typical, blocks).first()
+
+    def worth(block: str) -> float:
+        mixed = typical.first().asDict() | {name: own[name] for name in blocks[block]}
+        values = [float(mixed[name]) if kind == "double" else mixed[name] for name, kind in typical.dtypes]
+        row = typical.sparkSession.createDataFrame([values], typical.schema.toNullable())
+        return classifier.ensemble.predict(classifier.encoder.encode_unchecked(row)).first().probability
+
+    alone, added = worth("horse") - own.base_probability, own.probability - worth("rest")
+    assert own.horse_effect == pytest.approx((alone + added) / 2, abs=1e-9)
+
+
+def test_drift_equals_the_index_worked_out_in_pandas(spark, medium_dir, run, history, table, classifier):
+    report = run(models.prediction_drift, ["race_date", "feature"])
+    train = by_id(classifier.score(table.rows.where("split = 'train'")))
+    cards = by_id(classifier.score(build_card_features(valid_cards(spark, medium_dir), history)), "card_row_id")
+
+    def bins(rows: pd.DataFrame, name: str) -> pd.Series:
+        values, known = (own[name].mask(own.get(f"{name}_is_null", own.probability * 0) == 1) for own in (rows, train))
+        if name in table.roles.categorical:
+            return ("=" + values).fillna("missing").value_counts()
+        deciles = np.sort(known.dropna())[[-(-k * known.count() // 10) - 1 for k in range(1, 10)]]
+        return values.map(lambda value: (value - deciles > 1e-9).sum(), "ignore").fillna(-1).value_counts()
+
+    def index(day: pd.DataFrame, name: str) -> float:
+        then, counts = (bins(train, name) / len(train)).align(bins(day, name), fill_value=0)
+        then, now = then.clip(1e-6), ((counts + 100 * then) / (len(day) + 100)).clip(1e-6)
+        return ((now - then) * np.log(now / then)).sum()
+
+    assert len(report) == 95 * cards.race_date.nunique()
+    for race_date, day in list(cards.groupby("race_date"))[:4]:
+        for name in ("track_code", "recent_0_race_type", "field_size", "opp_4_recent_0_speed_rating"):
+            expected = (len(day), day[f"{name}_is_null"].mean(), index(day, name), index(day, "probability"))
+            line = report.loc[(race_date, name), ["card_rows", "missing_share", "psi", "score_psi"]]
+            assert list(line) == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_model_with_the_lower_loss_on_the_newest_races_goes_into_service(spark, small_dir, tmp_path):
+    judged = models.refit_and_promote(spark, small_dir, str(tmp_path))
+    decisions, first = StoredTable(spark, str(tmp_path / "decisions")), judged.first()
+    for role in ("incumbent", "challenger"):
+        measured = metrics.focal_loss(derive(judged, probability=f"{role}_probability"), by=()).first()
+        assert first[f"{role}_loss"] == pytest.approx(measured.loss_mean)
+    assert first.origin != "history" and first.promoted == (first.challenger_loss < first.incumbent_loss)
+    winner = decisions.read().first()["challenger" if first.promoted else "incumbent"]
+    assert promotion.model_in_service(decisions) == winner and len(list((tmp_path / "models").iterdir())) == 2
