@@ -29,15 +29,23 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
+def data_root() -> str:
+    """The folder of the sample datasets."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root: str) -> str:
     """The sample dataset of about a thousand entries."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
+def medium_dir(data_root: str) -> str:
     """The sample dataset of about ten thousand entries, which is enough to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
