@@ -4,10 +4,3 @@ Every operator takes a DataFrame and returns its rows, one for one, with the res
 A result replaces an input column of the same name; all other columns pass through. A null text counts
 as empty. The `drop_*` functions return a subset of the rows with the columns unchanged.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
