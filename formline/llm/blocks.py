@@ -24,6 +24,8 @@ def map_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], s
         for batch in batches:
             for block in _blocks(batch["text"]):
                 yield pa.RecordBatch.from_pydict(function(batch[block]), arrow_schema)
+        # An idle worker would otherwise hold on to its peak memory while other workers run.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, spark_schema)
 

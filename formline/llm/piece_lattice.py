@@ -9,6 +9,10 @@ segments. The scores of a BPE model only rank its merges, and the path with the
 that its language models were trained on. Its fold replays the merges on the same edges.
 """
 
+import json
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,31 +22,39 @@ from formline.llm.piece_model import PieceModel
 # The longest word whose cuts fit in a bigint.
 MAX_WORD_CHARS = 61
 
-# An edge's `ends` are the bits of its start and end, its `span` those and all between.
-_EDGE = """named_struct(
-    'cost', -score, 'start', start, 'end', end, 'id', id,
-    'ends', shiftleft(1L, end) | shiftleft(1L, start), 'span', shiftleft(2L, end) - shiftleft(1L, start))"""
+# An edge is one bigint, which is several times cheaper to collect and sort than a struct. From the top it
+# holds the rank of the piece's score, its start, its length and its id plus 1, which is 0 for no piece.
+_RANK_SHIFT, _START_SHIFT, _LENGTH_SHIFT = 36, 30, 24
+_RANK = f"int(shiftright(edge, {_RANK_SHIFT}))"
+_START = f"int(shiftright(edge, {_START_SHIFT}) & 63)"
+_LENGTH = f"int(shiftright(edge, {_LENGTH_SHIFT}) & 63)"
+_ID = f"int(edge & {(1 << _LENGTH_SHIFT) - 1}) - 1"
+
+# As bits of the cuts: an edge's two ends, and those with all between.
+_ENDS = f"((1L << {_LENGTH} | 1) << {_START})"
+_SPAN = f"((2L << {_LENGTH}) - 1 << {_START})"
+_IS_ON_PATH = f"shiftright(cuts, {_START}) & 1 = 1 AND cuts & {_SPAN} = {_ENDS}"
 
 # The state has the best path to every position so far. Of equal paths, that with the longest last piece wins.
-_VITERBI = """aggregate(
+_VITERBI = f"""aggregate(
     sequence(1, length(word)),
     array(named_struct('cost', 0D, 'start', 0, 'cuts', 0L)),
     (best, position) -> array_append(best, array_min(transform(
-        filter(edges, edge -> edge.end = position),
+        filter(edges, edge -> {_START} + {_LENGTH} = position),
         edge -> named_struct(
-            'cost', best[edge.start].cost + edge.cost,
-            'start', edge.start,
-            'cuts', best[edge.start].cuts | edge.ends)))),
+            'cost', best[{_START}].cost + {{costs}}[{_RANK}],
+            'start', {_START},
+            'cuts', best[{_START}].cuts | {_ENDS})))),
     best -> element_at(best, -1).cuts)"""
 
 # All cuts are made at first. Each step takes out one: that inside the best edge that covers just two pieces.
-_MERGES = """aggregate(
-    sequence(1, length(word)),
-    shiftleft(2L, length(word)) - 1,
-    (cuts, step) -> if(bit_count(cuts) + step > length(word) + 2, cuts, aggregate(edges, cuts, (merged, edge) -> if(
-        merged = cuts AND bit_count(cuts & edge.span) = 3 AND cuts & edge.ends = edge.ends,
-        cuts & ~edge.span | edge.ends,
-        merged))))"""
+_MERGES = f"""transform(array(transform(filter(edges, edge -> {_LENGTH} > 1), edge -> {_SPAN})), spans -> aggregate(
+    sequence(length(word) + 1, 2),
+    (2L << length(word)) - 1,
+    (cuts, expected) -> if(bit_count(cuts) > expected, cuts, aggregate(spans, cuts, (merged, span) -> if(
+        merged = cuts AND bit_count(cuts & span) = 3 AND bit_count(cuts & span << 1 & shiftright(span, 1)) = 1,
+        cuts & ~(span << 1 & shiftright(span, 1)),
+        merged)))))[0]"""
 
 FOLDS = {"unigram": _VITERBI, "bpe": _MERGES}
 
@@ -56,25 +68,29 @@ def segment_words(words: DataFrame, model: PieceModel, fold: str) -> DataFrame:
         model: The pieces. Their table is broadcast, being as bounded as the model's file.
         fold: One of `FOLDS`.
     """
-    longest = max(len(piece) for piece, _, _ in model.pieces)
+    texts, ids, scores = zip(*model.pieces, strict=True)
+    lengths = np.array([len(text) for text in texts])
+    costs, ranks = np.unique(-np.append(scores, model.unknown_score), return_inverse=True)
+    codes = ranks << _RANK_SHIFT | np.append(lengths, 1) << _LENGTH_SHIFT | np.append(ids, -1) + 1
+    pieces = words.sparkSession.createDataFrame(pa.table({"piece": texts, "code": codes[:-1]}))
+
     starts = derive(words, start="explode(sequence(0, length(word) - 1))")
-    substrings = derive(starts, end=f"explode(sequence(start + 1, least(start + {longest}, length(word))))")
-    substrings = derive(substrings, piece="substring(word, start + 1, end - start)")
-    matched = substrings.join(F.broadcast(model.table(words.sparkSession)), "piece", "left")
-    edges = derive(matched.where("id IS NOT NULL OR end = start + 1"), score=f"nvl(score, {model.unknown_score}D)")
+    substrings = derive(starts, chars=f"explode(sequence(1, least({lengths.max()}, length(word) - start)))")
+    matched = derive(substrings, piece="substring(word, start + 1, chars)").join(F.broadcast(pieces), "piece", "left")
+    edge = f"coalesce(code, {codes[-1]}L) | bigint(start) << {_START_SHIFT}"
+    edges = matched.where("code IS NOT NULL OR chars = 1").groupBy(*words.columns)
+    lattices = edges.agg(*named(edges=f"sort_array(collect_list({edge}))"))
 
-    # Collecting sorts by the first key, and hashes differ in their first bytes more often than words do.
-    grouped = edges.groupBy(F.xxhash64("word"), *words.columns)
-    lattices = grouped.agg(*named(edges=f"sort_array(collect_list({_EDGE}))"))
-    path = f"transform(array({FOLDS[fold]}), cuts -> filter(edges, edge -> cuts & edge.span = edge.ends))[0]"
-    in_order = f"sort_array(transform({path}, edge -> named_struct('start', edge.start, 'id', edge.id)))"
-    ids = f"flatten(transform({in_order}, edge -> if(edge.id IS NULL, {_fallback(model)}, array(edge.id))))"
-    return lattices.select(*words.columns, *named(ids=ids))
+    cuts = FOLDS[fold].format(costs=f"from_json('{json.dumps(costs.tolist())}', 'array<double>')")
+    path = f"transform(array({cuts}), cuts -> filter(edges, edge -> {_IS_ON_PATH}))[0]"
+    in_order = f"sort_array(transform({path}, edge -> edge & {(1 << _RANK_SHIFT) - 1}))"
+    spelled = f"flatten(transform({in_order}, edge -> if({_ID} < 0, {_fallback(model)}, array({_ID}))))"
+    return lattices.select(*words.columns, *named(ids=spelled))
 
 
 def _fallback(model: PieceModel) -> str:
     """The ids for the character under an `edge` that no piece has: its bytes, or else the unknown piece."""
     if not model.byte_ids:
         return f"array({model.processor.unk_id()})"
-    digits = "regexp_extract_all(hex(substring(word, edge.start + 1, 1)), '..', 0)"
+    digits = f"regexp_extract_all(hex(substring(word, {_START} + 1, 1)), '..', 0)"
     return f"transform({digits}, byte -> {array_of(map(str, model.byte_ids))}[int(conv(byte, 16, 10))])"

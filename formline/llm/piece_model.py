@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from formline.llm.blocks import as_bytes
@@ -20,10 +20,14 @@ STANDARD_MODEL = "piece_bpe_32k.model"
 # What stands for a space in pieces. Here both pieces and texts have plain spaces.
 _SPACE_MARK = "▁"
 
-# From the model's protocol buffer: the field of the trainer's settings, that of the model type, and the types.
+# From the model's protocol buffer: the fields of the trainer's and the normaliser's settings, and the model types.
 _TRAINER_SPEC, _MODEL_TYPE = 2, 3
+_NORMALIZER_SPEC, _CHARACTER_MAP, _ADD_LEADING_SPACE, _REMOVE_EXTRA_SPACES = 3, 2, 3, 4
 _MODEL_TYPES = {1: "unigram", 2: "bpe"}
 
+# Appended to a model, these normaliser settings make it neither add a leading space nor remove any.
+_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
+
 # SentencePiece scores an unknown character this much below the worst piece.
 _UNKNOWN_PENALTY = 10
 
@@ -43,8 +47,8 @@ class PieceModel:
         return cls(bytes(spark.read.format("binaryFile").load(path).first().content))
 
     def __getstate__(self) -> dict:
-        # Tasks get the two tables ready made, since deriving them takes longer than a small task.
-        return {"content": self.content, "joinable": self.joinable, "_spellings": self._spellings}
+        # Tasks get the tables ready made, since deriving them takes longer than a small task.
+        return {name: getattr(self, name) for name in ("content", "joinable", "_spellings", "_normalizer")}
 
     @cached_property
     def processor(self) -> SentencePieceProcessor:
@@ -54,8 +58,7 @@ class PieceModel:
     @cached_property
     def kind(self) -> str:
         """Either `unigram` or `bpe`."""
-        settings = b"".join(value for field, value in _fields(self.content) if field == _TRAINER_SPEC)
-        code = dict(_fields(settings)).get(_MODEL_TYPE, 1)
+        code = self._settings(_TRAINER_SPEC).get(_MODEL_TYPE, 1)
         if code not in _MODEL_TYPES:
             raise ValueError("Only unigram and BPE models segment a lattice")
         return _MODEL_TYPES[code]
@@ -79,11 +82,6 @@ class PieceModel:
         ids = [self.processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         return ids if self.processor.is_byte(ids[0]) else []
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The pieces as rows of `piece`, `id` and `score`."""
-        piece, id_, score = zip(*self.pieces)
-        return spark.createDataFrame(pa.table({"piece": piece, "id": pa.array(id_, pa.int32()), "score": score}))
-
     @cached_property
     def joinable(self) -> np.ndarray:
         """For each pair of bytes, whether a piece or a character can have them next to each other."""
@@ -99,8 +97,7 @@ class PieceModel:
         Returns:
             The words of all texts, and the index of each text's first word and lastly their number.
         """
-        mark = _SPACE_MARK.encode()
-        normal = [self.processor.normalize(text).replace(mark, b" ") if text else b"" for text in as_bytes(texts)]
+        normal = [text and self._normalized(text).replace(_SPACE_MARK.encode(), b" ") for text in as_bytes(texts)]
         data, text_starts = np.frombuffer(b"".join(normal), np.uint8), offsets_of(list(map(len, normal)))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -111,8 +108,7 @@ class PieceModel:
 
     def encode_words(self, words: pa.Array) -> list[list[int]]:
         """The library's ids for words that are normalised already."""
-        bare = SentencePieceProcessor(model_proto=self.content)
-        bare.override_normalizer_spec(add_dummy_prefix=False, remove_extra_whitespaces=False)
+        bare = SentencePieceProcessor(model_proto=self.content + _KEEP_SPACES)
         return bare.encode(words.to_pylist(), num_threads=1)
 
     def decode(self, token_ids: pa.ListArray) -> list[str]:
@@ -120,9 +116,24 @@ class PieceModel:
         offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
         spelled = self._spellings.take(token_ids.flatten()).fill_null(b"")
         data, ends = spelled.buffers()[2], np.frombuffer(spelled.buffers()[1], np.int64)[offsets]
-        prefix = b" " if self.processor.normalize("a").startswith(_SPACE_MARK) else b""
         texts = (data[start:end].to_pybytes() for start, end in pairwise(ends))
-        return [text.removeprefix(prefix).decode(errors="replace") for text in texts]
+        return [text.removeprefix(self._leading_space).decode(errors="replace") for text in texts]
+
+    def _settings(self, wanted: int) -> dict[int, int | bytes]:
+        return dict(_fields(b"".join(value for field, value in _fields(self.content) if field == wanted)))
+
+    @cached_property
+    def _normalizer(self) -> dict[int, int | bytes]:
+        return {_CHARACTER_MAP: b"", _ADD_LEADING_SPACE: 1, _REMOVE_EXTRA_SPACES: 1} | self._settings(_NORMALIZER_SPEC)
+
+    @property
+    def _leading_space(self) -> bytes:
+        return b" " * self._normalizer[_ADD_LEADING_SPACE]
+
+    def _normalized(self, text: bytes) -> bytes:
+        if self._normalizer[_CHARACTER_MAP] or self._normalizer[_REMOVE_EXTRA_SPACES]:
+            return self.processor.normalize(text)
+        return self._leading_space + text
 
     @cached_property
     def _spellings(self) -> pa.Array:

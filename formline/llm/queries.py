@@ -14,7 +14,7 @@ from formline.llm.personal_data import SEED_FORMS, find_personal_data
 from formline.llm.piece_model import PieceModel
 from formline.llm.quality import fit_quality
 from formline.llm.repeated_passages import remove_repeated_passages
-from formline.llm.sentence_pieces import decode_pieces, encode_pieces
+from formline.llm.sentence_pieces import encode_pieces
 from formline.llm.tables import read_table, read_training_labels
 from formline.llm.toxicity import fit_toxicity
 
@@ -76,9 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ids under the standard SentencePiece model, and whether they decode to its text."""
-    model = PieceModel.load(spark)
-    decoded = decode_pieces(encode_pieces(_texts(spark, data_dir), model), model, into="decoded")
-    return decoded.select("doc_id", "token_ids", "n_tokens", (F.col("decoded") == whole_text()).alias("round_trips"))
+    return encode_pieces(_texts(spark, data_dir), PieceModel.load(spark), verify=True).drop("text")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

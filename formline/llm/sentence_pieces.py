@@ -20,24 +20,30 @@ from formline.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts
 from formline.llm.piece_lattice import MAX_WORD_CHARS, segment_words
 from formline.llm.piece_model import PieceModel
 from formline.llm.steps import settle, workspace
-from formline.llm.words import offsets_of, owners_of
 from formline.operators.joins import lookup_join
 from formline.operators.sizing import task_count
 
 BROADCAST_WORDS = 500_000
 
-_MOST_WORDS_PER_TASK = 50_000
+_MOST_WORDS_PER_TASK = 30_000
 _LEAST_WORDS_PER_TASK = 5_000
 
+# A task's lattices are few enough to be collected in a hash table, where Spark would sort from 128 groups on.
+_GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * _MOST_WORDS_PER_TASK)}
+
 
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, fold: str | None = None, broadcast_words: int = BROADCAST_WORDS
+    docs: DataFrame,
+    model: PieceModel,
+    fold: str | None = None,
+    broadcast_words: int = BROADCAST_WORDS,
+    verify: bool = False,
 ) -> DataFrame:
     """Encode every whole text, with the ids that SentencePiece itself gives and no start or end marks.
 
     Null and empty texts have no ids. Equal texts get equal ids, whatever their `doc_id`. A character that no
-    piece has becomes its bytes, or one unknown piece if the model has none. A word that is too long for a
-    lattice, such as a rule of a hundred dashes, is segmented by the SentencePiece library instead.
+    piece has becomes its bytes. In a model without those, each such character is one unknown piece. A word
+    that is too long for a lattice, such as a rule of a hundred dashes, is segmented by the library instead.
 
     Args:
         docs: Rows with `doc_id` and `text`.
@@ -45,6 +51,7 @@ def encode_pieces(
         fold: `unigram` for the Viterbi path or `bpe` for merges, if not the model's own kind.
         broadcast_words: The most words that are broadcast, each of at most `MAX_WORD_CHARS` characters.
             It has no effect on the result.
+        verify: Whether to decode the ids again at once, and say in `round_trips` if that gives the text.
 
     Returns:
         The rows with `token_ids` and `n_tokens`.
@@ -54,12 +61,14 @@ def encode_pieces(
         lexicon = _lexicon(texts, model, fold or model.kind)
         is_common = _commonest(lexicon, broadcast_words)
         common = context.broadcast(lexicon.where(is_common).select("word", "ids").toArrow().combine_chunks())
-        wanted = map_blocks(texts, partial(_rare_words, model, common), f"{KEY_SCHEMA}, word string")
+        wanted = map_blocks(texts, partial(_rare_words, model, common), f"{KEY_SCHEMA}, position int, word string")
         found = lookup_join(settle(wanted, "wanted-words"), lexicon.where(~is_common), ["word"], "inner", spread_by=KEY)
-        rare = keep(found.groupBy(*KEY).agg(*named(words="collect_set(struct(word, ids))")))
+        in_order = "flatten(sort_array(collect_set(struct(position, array_append(ids, -1) AS ids))).ids)"
+        rare = keep(found.groupBy(*KEY).agg(*named(ids=in_order)))
 
-    spell = block_function(partial(_spell, model, common), "array<int>")
-    encoded = attach(docs, rare, lambda own: F.struct(spell("text", own["words"]).alias("token_ids")))
+    returns = "token_ids array<int>" + ", round_trips boolean" * verify
+    spell = block_function(partial(_spell, model, common, verify), returns)
+    encoded = attach(docs, rare, lambda own: spell("text", own["ids"]))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
@@ -81,7 +90,7 @@ def _lexicon(texts: DataFrame, model: PieceModel, fold: str) -> DataFrame:
     fits = F.length("word") <= MAX_WORD_CHARS
     encode = block_function(model.encode_words, "array<int>")
     segmented = segment_words(words.where(fits).repartition(tasks, "word"), model, fold)
-    return settle(segmented.union(words.where(~fits).withColumn("ids", encode("word"))), "lexicon")
+    return settle(segmented.union(words.where(~fits).withColumn("ids", encode("word"))), "lexicon", _GROUP_IN_MEMORY)
 
 
 def _commonest(lexicon: DataFrame, most: int) -> Column:
@@ -103,22 +112,30 @@ def _count_words(model: PieceModel, block: pa.RecordBatch) -> dict:
 
 
 def _rare_words(model: PieceModel, common: Broadcast, block: pa.RecordBatch) -> dict:
-    """Each document with its distinct words that are not broadcast."""
+    """Each use of a word that is not broadcast, with its document and its position there."""
     words, offsets = model.words(block["text"])
     distinct, indices = words.dictionary.cast(pa.string()), words.indices.to_numpy()
-    is_rare = (_rows_of(distinct, common.value["word"]) < 0)[indices]
-    pairs = pc.unique(owners_of(np.diff(offsets))[is_rare] << 32 | indices[is_rare]).to_numpy()
-    owners, rare = np.divmod(pairs, 1 << 32)
-    return {name: block[name].take(owners) for name in KEY} | {"word": distinct.take(rare)}
+    rare = np.flatnonzero((_rows_of(distinct, common.value["word"]) < 0)[indices])
+    owners = np.searchsorted(offsets, rare, side="right") - 1
+    uses = {"position": rare - offsets[owners], "word": distinct.take(indices[rare])}
+    return {name: block[name].take(owners) for name in KEY} | uses
 
 
-def _spell(model: PieceModel, common: Broadcast, texts: pa.Array, rare: pa.ListArray) -> pa.ListArray:
-    """Put the ids of each text's words one after another."""
+def _spell(model: PieceModel, common: Broadcast, verify: bool, texts: pa.Array, rare: pa.ListArray) -> pa.Array:
+    """Put the ids of each text's words one after another. `rare` has those of its rare words, each ended by -1."""
     words, offsets = model.words(texts)
-    lexicon = pa.concat_tables([common.value, pa.Table.from_struct_array(rare.flatten()).cast(common.value.schema)])
-    rows = _rows_of(words.dictionary.cast(pa.string()), lexicon["word"])
-    ids = lexicon["ids"].take(rows).combine_chunks().take(words.indices)
-    return pa.ListArray.from_arrays(offsets_of(ids.value_lengths().to_numpy())[offsets], ids.flatten())
+    rows, indices = _rows_of(words.dictionary.cast(pa.string()), common.value["word"]), words.indices.to_numpy().copy()
+    sent = rare.flatten().to_numpy()
+    ends = np.flatnonzero(sent < 0)
+    indices[(rows < 0)[indices]] = len(rows) + np.arange(len(ends))
+    known = common.value["ids"].take(pa.array(rows, mask=rows < 0)).combine_chunks()
+    own = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), sent[sent >= 0], known.type)
+
+    by_word = pa.concat_arrays([known, own]).take(indices)
+    result = {"token_ids": pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values)}
+    if verify:
+        result["round_trips"] = pc.equal(pa.array(model.decode(result["token_ids"])), texts.fill_null(""))
+    return pa.record_batch(result).to_struct_array()
 
 
 def _rows_of(words: pa.Array, known: pa.ChunkedArray) -> np.ndarray:

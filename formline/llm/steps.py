@@ -1,7 +1,7 @@
 """Running an operator as a series of written steps, so that it needs little disk and survives lost executors."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,12 @@ from formline.sources.scratch import scratch_folder, scratch_scope
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to shared scratch space and read them back. The shuffle files behind them are freed at once."""
-    return _write(rows, scratch_folder(rows.sparkSession, purpose))
+def settle(rows: DataFrame, purpose: str, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Write rows to shared scratch space and read them back. The shuffle files behind them are freed at once.
+
+    `settings` hold for the session during the write, and must not change any result.
+    """
+    return _write(rows, scratch_folder(rows.sparkSession, purpose), settings or {})
 
 
 @contextmanager
@@ -21,7 +24,7 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame
     """Free all that is settled inside a `with` block at its end, but for one table given to the yielded function."""
     folder = scratch_folder(spark, purpose)
     with scratch_scope():
-        yield lambda rows: _write(rows, folder)
+        yield lambda rows: _write(rows, folder, {})
 
 
 def occurring_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,12 +34,11 @@ def occurring_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where("occurrences = 1").drop("occurrences")
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
+def _write(rows: DataFrame, folder: str, settings: Mapping[str, str]) -> DataFrame:
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in {_FREE_SHUFFLE_FILES: "true", **settings}.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         rows.write.parquet(f"{folder}/rows", compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
