@@ -10,6 +10,7 @@ advert, comment or the like counts towards the densities but is never selected.
 
 import math
 from collections import defaultdict
+from itertools import dropwhile, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ from formline.llm.page_tree import HEADINGS, Node, parse_page
 
 MIN_SHARE = 0.3
 
+# Elements that are parts of an article and never hold a whole one.
+_PROSE = HEADINGS | set("p ul ol li dl dt dd blockquote pre figure table thead tbody".split())
+
 
 def extract_main_text(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Extract each page's article, without a shuffle.
@@ -30,7 +34,7 @@ def extract_main_text(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFra
 
     Args:
         pages: Rows with `html`.
-        min_share: The least density sum of a subtree away from the heart, as a share of the heart's.
+        min_share: The least density and sum of a subtree away from the heart, as a share of the heart's.
 
     Returns:
         The rows with `text` and its length in code points, `n_chars`.
@@ -52,13 +56,12 @@ def main_text(html: str, min_share: float = MIN_SHARE) -> str:
     for node in eligible[1:]:
         sums[node.parent] += density[node]
 
-    heart = max(eligible, key=sums.__getitem__)
-    path = _path_to_body(heart)
+    path = list(dropwhile(lambda node: node.tag in _PROSE, _path_to_body(max(eligible, key=sums.__getitem__))))
     article = next((node for node in path if node.tag == "article"), None)
     if article:
         selected = {article}
     else:
-        selected = _dense_subtrees(eligible, path, density, sums, min_share) | _headline(eligible, path)
+        selected = {path[0], *_further_subtrees(eligible, path, density, sums, min_share), *_opening(eligible, path)}
     for node in eligible:
         if node.parent in selected:
             selected.add(node)
@@ -78,7 +81,8 @@ def composite_density(node: Node, body: Node) -> float:
 def _unmarked(nodes: list[Node]) -> list[Node]:
     """The body and the nodes that have text outside marked elements and lists of links.
 
-    A mark around the `main` element or most of a page with its headline is on the layout, and is ignored.
+    A mark around the `main` element or most of a page with its headline is on the layout, and is ignored. So
+    is that of an inner `header` which has the headline and no link.
     """
     body, frames, headed = nodes[0], set(), set()
     for node in reversed(nodes[1:]):
@@ -89,7 +93,8 @@ def _unmarked(nodes: list[Node]) -> list[Node]:
     outside = {body}
     for node in nodes[1:]:
         is_menu = node.tag not in ("", "p") and node.link_tags >= 3 and node.link_chars > 0.8 * node.chars
-        if node.parent in outside and (node in frames or not (node.marked or is_menu)):
+        heads_content = node.tag == "header" and node in headed and node.parent is not body and not node.link_tags
+        if node.parent in outside and (node in frames or heads_content or not (node.marked or is_menu)):
             outside.add(node)
     worded = {body}
     for node in reversed(nodes[1:]):
@@ -105,25 +110,31 @@ def _path_to_body(node: Node) -> list[Node]:
     return path
 
 
-def _dense_subtrees(nodes: list[Node], path: list[Node], density: dict, sums: dict, min_share: float) -> set[Node]:
-    """The heart, and the subtrees that branch off its path, reach the threshold and are not negligible.
+def _further_subtrees(nodes: list[Node], path: list[Node], density: dict, sums: dict, min_share: float) -> set[Node]:
+    """The subtrees that branch off the heart's path and are dense and large enough, or plainly continue it."""
+    heart, on_path = path[0], set(path)
+    threshold = max(min(density[node] for node in path), min_share * density[heart])
+
+    def is_dense(node: Node) -> bool:
+        return node.tags > 1 and density[node] >= threshold and sums[node] >= min_share * sums[heart]
+
+    def continues(node: Node) -> bool:
+        is_twin = (node.tag, node.classes) == (heart.tag, heart.classes) and (node.classes or node.tag == "section")
+        return node.parent is heart.parent and bool(is_twin or (node.tag in _PROSE and len(path) > 2))
 
-    Paragraphs right beside the heart continue the article however short they are.
+    branches = (node for node in nodes[1:] if node.parent in on_path and node not in on_path)
+    return {node for node in branches if is_dense(node) or continues(node)}
+
+
+def _opening(nodes: list[Node], path: list[Node]) -> set[Node]:
+    """The headline, which is too short to be dense, and whatever stands between it and the heart.
+
+    That is all from an `h1` on that shares a container with the heart, or else the headings right before it.
     """
-    heart, on_path = path[0], set(path)
-    threshold = min(density[node] for node in path)
-    branches = [node for node in nodes[1:] if node.parent in on_path and node not in on_path]
-    dense = {node for node in branches if density[node] >= threshold and sums[node] >= min_share * sums[heart]}
-    beside = {node for node in branches if node.parent is heart.parent and node.tag == "p"}
-    return {heart} | dense | (beside if len(path) > 2 or heart.tag == "p" else set())
-
-
-def _headline(nodes: list[Node], path: list[Node]) -> set[Node]:
-    """The headings that are the last text before the heart. They are too short to be dense."""
-    headings = set()
-    for node in reversed(nodes[: nodes.index(path[0])]):
-        if node.text:
-            if node.parent.tag not in HEADINGS:
-                break
-            headings.add(node)
-    return headings
+    before = nodes[: nodes.index(path[0])]
+    if len(path) > 2:
+        alongside = before[nodes.index(path[1]) :]
+        headlines = [index for index, node in enumerate(alongside) if node.tag == "h1"]
+        if headlines and not any(node.tag == "h1" for node in nodes[len(before) :]):
+            return set(alongside[headlines[-1] :])
+    return set(takewhile(lambda run: run.parent.tag in HEADINGS, (node for node in reversed(before) if node.text)))

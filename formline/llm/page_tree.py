@@ -50,6 +50,7 @@ class Node:
 
     Attributes:
         marked: Whether the page marks this element as a menu, footer, advert or the like.
+        classes: Its class names.
         chars: The characters of text. This and the next three cover the subtree once the tree is finished.
         tags: The elements inside, links included. Other inline markup does not count.
     """
@@ -57,6 +58,7 @@ class Node:
     tag: str
     parent: "Node | None"
     marked: bool = False
+    classes: str = ""
     text: str = ""
     chars: int = 0
     link_chars: int = 0
@@ -106,7 +108,7 @@ class _TreeBuilder(HTMLParser):
         marked = self._is_marked(tag, attributes)
         visible = visible and tag not in _UNSEEN and not _is_hidden(attributes) and (is_block or not marked)
         if is_block and visible:
-            block = Node(tag, block, marked)
+            block = Node(tag, block, marked, attributes.get("class", ""))
             self.nodes.append(block)
         self._link_tags += tag == "a" and visible
         self._stack.append((tag, block, visible))
@@ -130,7 +132,7 @@ class _TreeBuilder(HTMLParser):
         """Make a node of the text since the last block boundary."""
         if text := " ".join("".join(self._run).split()):
             link_chars, links = min(self._link_chars, len(text)), self._link_tags
-            self.nodes.append(Node("", self._stack[-1][1], False, text, len(text), link_chars, links, links))
+            self.nodes.append(Node("", self._stack[-1][1], False, "", text, len(text), link_chars, links, links))
         self._run, self._link_chars, self._link_tags = [], 0, 0
 
     def _end_implied(self, tag: str) -> None:

@@ -43,6 +43,16 @@ def test_a_second_dense_section_is_content_too():
     assert main_text(page).split("\n") == [paragraph.strip() for paragraph in STORY * 2]
 
 
+def test_the_lead_short_sections_and_long_lists_belong_to_an_article_of_plain_containers():
+    def extracted(article: str) -> list[str]:
+        return main_text(f"<div>{LINKS}</div><div>{article}</div><div><p>{STORY[0]}</p></div>").split("\n")
+
+    story, items = ARTICLE.split("\n")[1:], PARAGRAPHS.replace("p>", "li>")
+    sections = f"<section>{PARAGRAPHS}</section><section><h2>End</h2></section>"
+    assert extracted(f"<header><h1>Top</h1></header><div>Lead</div>{sections}") == ["Top", "Lead", *story, "End"]
+    assert extracted(f"<h1>Top</h1><ul>{items}</ul><blockquote>End</blockquote>") == ["Top", *story, "End"]
+
+
 def test_inline_markup_references_and_white_space():
     page = "<article><p> A&amp;B <b>b</b>old\n\t&#233; <a href=x>link</a><!-- no --><p><i>one<br>two<p>&lt;p&gt;"
     assert main_text(page) == "A&B bold é link\none\ntwo\n<p>"
