@@ -16,8 +16,9 @@ WITH runners AS (
 ), links AS (
     FROM earlier
     WHERE fit IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY entry_id ORDER BY fit, previous_race_date DESC, previous_track_code DESC,
-                                   previous_race_number DESC, previous_entry_id DESC)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY entry_id
+        ORDER BY fit, previous_race_date DESC, previous_track_code DESC, previous_race_number DESC, previous_entry_id DESC)
 )
 SELECT entry_id, if(debut, 'debut', coalesce(['exact', 'repaired', 'redirected'][fit], 'unresolved')) AS status,
        links.* EXCLUDE (entry_id, fit)

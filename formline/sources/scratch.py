@@ -56,5 +56,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="formline-"))
+    context.setCheckpointDir(files.TemporaryFolder(spark, tempfile.gettempdir(), "formline").path)
     return context.getCheckpointDir()

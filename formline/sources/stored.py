@@ -96,13 +96,13 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: int | None = None, properties: dict | None = None) -> None:
         """Make the rows the table's whole content. `properties` are saved as JSON in the same step."""
-        if not self._has(batch):
-            self._write(rows, batch, kept={}, properties=properties)
+        if previous := self._before(batch):
+            self._write(rows, batch, previous, kept={}, properties=properties)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add the rows."""
-        if not self._has(batch):
-            self._write(rows, batch, kept=self._partitions())
+        if previous := self._before(batch):
+            self._write(rows, batch, previous, kept=self._partitions(previous))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
@@ -111,15 +111,15 @@ class StoredTable:
 
         `changes` has the table's columns. It is read more than once, so it should be cheap or cached.
         """
-        if self._has(batch):
+        if not (previous := self._before(batch)):
             return
-        if not self.exists():
-            self._write(combine(changes.limit(0), changes), batch, kept={})
+        if not previous["version"]:
+            self._write(combine(changes.limit(0), changes), batch, previous, kept={})
         elif not self.partition_by:
-            self._write(combine(self.read(), changes), batch, kept={})
+            self._write(combine(self.read(), changes), batch, previous, kept={})
         elif touched := self.partitions_of(changes):
-            kept = {part: folders for part, folders in self._partitions().items() if part not in touched}
-            self._write(combine(self.read(touched), changes), batch, kept)
+            kept = {part: folders for part, folders in self._partitions(previous).items() if part not in touched}
+            self._write(combine(self.read(touched), changes), batch, previous, kept)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
         """Replace all stored rows of each key in `changes` by that key's rows there, adding new keys.
@@ -133,8 +133,10 @@ class StoredTable:
 
         self.merge(changes, replace_keys, batch)
 
-    def _has(self, batch: int | None) -> bool:
-        return batch is not None and batch <= self.last_batch()
+    def _before(self, batch: int | None) -> dict | None:
+        """The commit that a write builds on, or None if its batch is in already."""
+        commit = self._latest()
+        return commit if batch is None or batch > commit["batch"] else None
 
     def _latest(self) -> dict:
         def is_missing(version: int) -> bool:
@@ -150,8 +152,7 @@ class StoredTable:
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"
 
-    def _partitions(self) -> dict[str, list[str]]:
-        commit = self._latest()
+    def _partitions(self, commit: dict) -> dict[str, list[str]]:
         if commit["partition_by"] != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {commit['partition_by']}, not by {self.partition_by}")
         return commit["partitions"]
@@ -165,9 +166,8 @@ class StoredTable:
         ]
 
     def _write(
-        self, rows: DataFrame, batch: int | None, kept: dict[str, list[str]], properties: dict | None = None
+        self, rows: DataFrame, batch: int | None, previous: dict, kept: dict[str, list], properties: dict | None = None
     ) -> None:
-        previous = self._latest()
         version = previous["version"] + 1
         written = self._write_folder(rows, f"{_WRITE}={version:08d}-{uuid.uuid4().hex[:12]}", batch)
         commit = {
