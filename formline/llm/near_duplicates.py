@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formline.functions.expressions import derive, named
-from formline.llm.blocks import block_function, map_blocks
+from formline.llm.blocks import map_blocks
 from formline.llm.documents import KEY, attach, keyed_texts, one_per_group
 from formline.llm.partenum import PartEnum, shingle_sets
-from formline.llm.steps import occurring_once, settle, workspace
+from formline.llm.signature_screen import measure_sets, possible_partners
+from formline.llm.steps import settle, workspace
 from formline.llm.words import offsets_of, ranges
 from formline.operators.graph import connected_components
 from formline.operators.joins import equi_join, lookup_join, narrow_to
@@ -56,15 +57,16 @@ def group_near_duplicates(
         The rows with `n_shingles`, `component_id` (the least id in reach) and `component_size`.
     """
     members = _linked_documents(docs, _scheme(shingle_words, threshold), chunk_bytes)
-    count_shingles = block_function(lambda texts: shingle_sets(texts, shingle_words)[1], "bigint")
 
     def result(member: Column) -> Column:
+        component_id = F.when(member["component"].isNull(), F.col("doc_id")).otherwise(member["component_id"])
         return F.struct(
-            F.when(member.isNull(), F.col("doc_id")).otherwise(member["component_id"]).alias("component_id"),
+            F.coalesce(member["n_shingles"], F.lit(0)).alias("n_shingles"),
+            component_id.alias("component_id"),
             F.coalesce(member["component_size"], F.lit(1)).alias("component_size"),
         )
 
-    return attach(docs.withColumn("n_shingles", count_shingles("text")), members, result)
+    return attach(docs, members, result)
 
 
 def drop_near_duplicates(
@@ -72,7 +74,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each component of `group_near_duplicates`: that with the least id."""
     members = _linked_documents(docs, _scheme(shingle_words, threshold), chunk_bytes)
-    return one_per_group(docs, members.selectExpr(*KEY, "component AS group", "doc_id <=> component_id AS leads"))
+    linked = members.where("component IS NOT NULL")
+    return one_per_group(docs, linked.selectExpr(*KEY, "component AS group", "doc_id <=> component_id AS leads"))
 
 
 def _scheme(shingle_words: int, threshold: float) -> PartEnum:
@@ -80,9 +83,10 @@ def _scheme(shingle_words: int, threshold: float) -> PartEnum:
 
 
 def _linked_documents(docs: DataFrame, scheme: PartEnum, chunk_bytes: int) -> DataFrame:
-    """The `KEY`, `component`, `component_id` and `component_size` of the documents that have a link."""
+    """The `n_shingles` of each `KEY` with any, and if it has a link, its `component` with `component_id` and size."""
     with workspace(docs.sparkSession, "near-duplicates") as keep:
-        suspects = _suspects(keyed_texts(docs), scheme)
+        measured = settle(measure_sets(keyed_texts(docs), scheme), "sets")
+        suspects = _suspects(keyed_texts(docs), measured, scheme)
         nodes = suspects.groupBy("digest").agg(*named(least_id="min(doc_id)", copies="count(*)", text="first(text)"))
         nodes = derive(nodes, node="monotonically_increasing_id()", bytes=f"octet_length(text) + {_NODE_BYTES}L")
         nodes = settle(nodes, "nodes")
@@ -100,30 +104,23 @@ def _linked_documents(docs: DataFrame, scheme: PartEnum, chunk_bytes: int) -> Da
         totals = settle(totals.where("component_size > 1"), "components")
         by_text = lookup_join(placed, totals, ["component"], "inner", spread_by=["node"])
         members = lookup_join(suspects.drop("text"), by_text, ["digest"], "inner", spread_by=KEY)
-        return keep(members.select(*KEY, *totals.columns).distinct())
+        facts = measured.unionByName(members, allowMissingColumns=True).groupBy(*KEY)
+        return keep(facts.agg(*(F.max(name).alias(name) for name in ("n_shingles", *totals.columns))))
 
 
-def _signatures(texts: DataFrame, scheme: PartEnum) -> DataFrame:
-    """One row for each signature of each text, with the text's other columns, which are bigints."""
-    ids = [name for name in texts.columns if name != "text"]
+def _suspects(texts: DataFrame, measured: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The texts that pass the screen, with a `digest` of each."""
+    wanted = settle(possible_partners(texts, measured, scheme), "suspect-keys")
+    suspects = equi_join(narrow_to(texts, KEY, wanted), wanted, KEY, "semi", match_nulls=True)
+    return settle(derive(suspects, digest="unhex(sha2(text, 256))"), "suspects")
 
+
+def _signatures(nodes: DataFrame, scheme: PartEnum) -> DataFrame:
     def sign(block: pa.RecordBatch) -> dict:
         columns = scheme.signatures(block["text"])
-        return columns | {name: block[name].take(columns["row"]) for name in ids}
-
-    return map_blocks(texts, sign, ", ".join(f"{name} bigint" for name in (*ids, "band", "needed", "signature")))
-
+        return columns | {"node": block["node"].take(columns["row"])}
 
-def _suspects(texts: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The documents that share enough signatures in one of their two bands, with a `digest` of the text."""
-    with workspace(texts.sparkSession, "suspects") as keep:
-        unshared = occurring_once(_signatures(texts, scheme), ["signature"])
-        hopeless_bands = unshared.groupBy(*KEY, "band", "needed").count().where("count >= needed")
-        loners = hopeless_bands.groupBy(*KEY).count().where("count = 2")
-        worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*KEY).distinct()
-        wanted = settle(equi_join(worded, loners, KEY, "anti", match_nulls=True), "suspect-keys")
-        suspects = equi_join(narrow_to(texts, KEY, wanted), wanted, KEY, "semi", match_nulls=True)
-        return keep(derive(suspects, digest="unhex(sha2(text, 256))"))
+    return map_blocks(nodes.select("node", "text"), sign, "node bigint, band int, needed int, signature bigint")
 
 
 def _rarest_buckets(nodes: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -132,7 +129,7 @@ def _rarest_buckets(nodes: DataFrame, scheme: PartEnum) -> DataFrame:
     A bucket is named by the nodes that have a signature, so the many that two near copies share are one.
     """
     with workspace(nodes.sparkSession, "buckets") as keep:
-        signed = settle(_signatures(nodes.select("node", "text"), scheme), "signatures")
+        signed = settle(_signatures(nodes, scheme), "signatures")
         shared = signed.groupBy("signature").agg(
             *named(holders="count(*)", bucket="bit_xor(xxhash64(node))", family="min(node)")
         )

@@ -10,6 +10,7 @@ and there are too many groups for similar sets to differ more in all of them.
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -66,43 +67,51 @@ class PartEnum:
         """Whether sets of these sizes that share so many elements are similar enough, in exact arithmetic."""
         return shared * self.threshold.denominator >= (size + other_size - shared) * self.threshold.numerator
 
+    def bands(self, sizes: np.ndarray) -> dict[str, np.ndarray]:
+        """Place each non-empty set in its own size band, and then in the one below. A pair meets in its smaller set's.
+
+        Returns:
+            The columns `row` (the index of the set), `band`, its numbers of `groups` and `signatures`, and how
+            many of those the set `must_share` with any partner there.
+        """
+        rows, tops = np.flatnonzero(sizes), self._band_tops()
+        own = np.searchsorted(tops, sizes[rows])
+        bands = np.concatenate([own, own - 1])
+        partner_sizes = np.concatenate([self._largest_partner(sizes[rows]), tops[own - 1]])
+        rows, band_distance = np.tile(rows, 2), self._distance(tops, self._largest_partner(tops))[bands]
+        groups = np.ceil(self.slack * (band_distance + 1) / (self.omitted + 1)).astype(np.int64)
+        distance = np.minimum(self._distance(sizes[rows], partner_sizes), band_distance)
+        return {
+            "row": rows,
+            "band": bands,
+            "groups": groups,
+            "signatures": groups * comb(self.parts, self.omitted),
+            # A group in which two sets differ in d elements gives them at least `omitted + 1 - d` equal signatures.
+            "must_share": groups * (self.omitted + 1) - distance,
+        }
+
     def signatures(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Sign each non-empty set for its own size band and the one below. A pair meets in its smaller set's band.
+        """Sign each text for both its `bands`.
 
         Returns:
             The columns `row` (the index of the text), `band`, `signature` and `needed`. In whatever order
             signatures are ranked, two similar sets share one that is among the first `needed` of both.
         """
         shingles, sizes = shingle_sets(texts, self.shingle_words)
-        rows = np.flatnonzero(sizes)
-        sizes, tops = sizes[rows], self._band_tops()
-        bands = np.searchsorted(tops, sizes)
-        own = self._sign(shingles, sizes, bands, tops[bands], self._largest_partner(sizes))
-        below = self._sign(shingles, sizes, bands - 1, tops[bands - 1], tops[bands - 1])
-        columns = {name: np.concatenate([own[name], below[name]]) for name in own}
-        return columns | {"row": rows[columns["row"]]}
-
-    def _sign(self, shingles, sizes, bands, tops, partner_sizes) -> dict[str, np.ndarray]:
-        band_distance = self._distance(tops, self._largest_partner(tops))
-        groups = np.ceil(self.slack * (band_distance + 1) / (self.omitted + 1)).astype(np.int64)
-        parts, owners = groups * self.parts, owners_of(sizes)
-        part = offsets_of(parts)[owners] + (shingles % parts.astype(np.uint64)[owners]).astype(np.int64)
+        bands, shingles = self.bands(sizes), np.tile(shingles, 2)
+        parts, holders = bands["groups"] * self.parts, owners_of(sizes[bands["row"]])
+        part = offsets_of(parts)[holders] + (shingles % parts.astype(np.uint64)[holders]).astype(np.int64)
         contents = np.zeros(parts.sum(), np.uint64)
         np.add.at(contents, part, shingles)
 
         subsets = np.array(list(combinations(range(self.parts), self.parts - self.omitted)))
         projections = contents.reshape(-1, self.parts)[:, subsets].sum(axis=2).ravel()
-        counts = groups * len(subsets)
-        signers = owners_of(counts)
-        slots = ranges(bands << 40, counts).astype(np.uint64)
-
-        # A group in which two sets differ in d elements gives them at least `omitted + 1 - d` equal signatures.
-        shared = groups * (self.omitted + 1) - np.minimum(self._distance(sizes, partner_sizes), band_distance)
+        slots, signers = ranges(bands["band"] << 40, bands["signatures"]), owners_of(bands["signatures"])
         return {
-            "row": signers,
-            "band": bands[signers],
-            "signature": combine(slots, projections).view(np.int64),
-            "needed": (counts - shared + 1)[signers],
+            "row": bands["row"][signers],
+            "band": bands["band"][signers],
+            "signature": combine(slots.astype(np.uint64), projections).view(np.int64),
+            "needed": (bands["signatures"] - bands["must_share"] + 1)[signers],
         }
 
     def _band_tops(self) -> np.ndarray:
