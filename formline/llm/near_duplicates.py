@@ -6,11 +6,13 @@
    the size of a bucket, and joins nearly all of a family of near copies.
 4. Only in buckets that are still divided are the nodes outside the largest part compared with the rest.
 
-Pairs are never listed. A task gets a tile of at most two chunks of nodes, and skips those already joined.
+A task gets a tile of at most two chunks of nodes. For components it skips those already joined and lists no pairs.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,9 @@ from formline.llm.blocks import map_blocks
 from formline.llm.documents import KEY, attach, keyed_texts, one_per_group
 from formline.llm.partenum import PartEnum, shingle_sets
 from formline.llm.signature_screen import measure_sets, possible_partners
-from formline.llm.steps import settle, workspace
-from formline.llm.words import offsets_of, ranges
+from formline.llm.steps import occurring_once, settle, workspace
+from formline.llm.tiles import join_labels, list_links
+from formline.llm.words import owners_of
 from formline.operators.graph import connected_components
 from formline.operators.joins import equi_join, lookup_join, narrow_to
 
@@ -38,6 +41,34 @@ _NODE_BYTES = 512
 _SEEDS = 8
 
 
+class SimilarTexts(NamedTuple):
+    """The result of a Jaccard join.
+
+    Attributes:
+        links: Every two different texts that are similar, as `text_id`, `other_text_id` and `similarity`.
+        members: The `doc_id` and `text_id` of at least all documents that have a link or a copy.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, chunk_bytes: int = CHUNK_BYTES
+) -> SimilarTexts:
+    """All the links behind `group_near_duplicates`, with the same arguments and the same treatment of odd rows.
+
+    Copies are one text, but n near copies can have about n * n / 2 links. To deduplicate, take the components.
+    """
+    scheme, texts = _scheme(shingle_words, threshold), keyed_texts(docs)
+    suspects = _suspects(texts, settle(measure_sets(texts, scheme), "sets"), scheme)
+    nodes = _nodes(suspects)
+    tiles = _divided_tiles(derive(_rarest_buckets(nodes, scheme), label="node"), nodes, scheme, chunk_bytes)
+    links = _compare(tiles, nodes, partial(list_links, scheme), "text_id long, other_text_id long, similarity double")
+    members = lookup_join(suspects.drop("text"), nodes, ["digest"], "inner", spread_by=KEY)
+    return SimilarTexts(links.distinct(), members.selectExpr("doc_id", "node AS text_id"))
+
+
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -87,14 +118,13 @@ def _linked_documents(docs: DataFrame, scheme: PartEnum, chunk_bytes: int) -> Da
     with workspace(docs.sparkSession, "near-duplicates") as keep:
         measured = settle(measure_sets(keyed_texts(docs), scheme), "sets")
         suspects = _suspects(keyed_texts(docs), measured, scheme)
-        nodes = suspects.groupBy("digest").agg(*named(least_id="min(doc_id)", copies="count(*)", text="first(text)"))
-        nodes = derive(nodes, node="monotonically_increasing_id()", bytes=f"octet_length(text) + {_NODE_BYTES}L")
-        nodes = settle(nodes, "nodes")
-
+        nodes = _nodes(suspects)
         buckets = _rarest_buckets(nodes, scheme)
-        first_links = _compare(_family_tiles(buckets, nodes, chunk_bytes), nodes, scheme)
+
+        join = partial(_compare, nodes=nodes, work=partial(join_labels, scheme), schema="node bigint, neighbour bigint")
+        first_links = join(_family_tiles(buckets, nodes, chunk_bytes))
         labels = first_links.groupBy("node").agg(*named(label="min(neighbour)"))
-        other_links = _compare(_divided_tiles(buckets.join(labels, "node"), nodes, chunk_bytes), nodes, scheme)
+        other_links = join(_divided_tiles(buckets.join(labels, "node"), nodes, scheme, chunk_bytes))
         links = first_links.union(other_links).where("node != neighbour")
         components = connected_components(links.selectExpr("string(node)", "string(neighbour)"))
 
@@ -115,6 +145,13 @@ def _suspects(texts: DataFrame, measured: DataFrame, scheme: PartEnum) -> DataFr
     return settle(derive(suspects, digest="unhex(sha2(text, 256))"), "suspects")
 
 
+def _nodes(suspects: DataFrame) -> DataFrame:
+    """The distinct texts, numbered as `node`."""
+    nodes = suspects.groupBy("digest").agg(*named(least_id="min(doc_id)", copies="count(*)", text="first(text)"))
+    numbered = derive(nodes, node="monotonically_increasing_id()", bytes=f"octet_length(text) + {_NODE_BYTES}L")
+    return settle(numbered, "nodes")
+
+
 def _signatures(nodes: DataFrame, scheme: PartEnum) -> DataFrame:
     def sign(block: pa.RecordBatch) -> dict:
         columns = scheme.signatures(block["text"])
@@ -150,7 +187,7 @@ def _family_tiles(buckets: DataFrame, nodes: DataFrame, chunk_bytes: int) -> Dat
     return derive(chunked, facing="chunk")
 
 
-def _divided_tiles(labelled: DataFrame, nodes: DataFrame, chunk_bytes: int) -> DataFrame:
+def _divided_tiles(labelled: DataFrame, nodes: DataFrame, scheme: PartEnum, chunk_bytes: int) -> DataFrame:
     """Tiles that bring together every two nodes that share a bucket but not a label.
 
     A bucket goes to the family named by its commonest label. The nodes with that label are the family's
@@ -160,13 +197,13 @@ def _divided_tiles(labelled: DataFrame, nodes: DataFrame, chunk_bytes: int) -> D
     parts = labelled.groupBy("bucket", "label").count().groupBy("bucket")
     divided = parts.agg(*named(family="max(struct(count, label)).label", labels="count(*)")).where("labels > 1")
     members = lookup_join(labelled, settle(divided, "divided-buckets"), ["bucket"], "inner", spread_by=["node"])
-    members = members.groupBy("family", "node", "label").agg(*named(buckets="collect_set(bucket)"))
+    members = settle(members.groupBy("family", "node", "label").agg(*named(buckets="collect_set(bucket)")), "members")
     sizes = named(
         rim=f"int(ceil(sum(if(label = family, 0, bytes)) / {chunk_bytes}))",
         core=f"int(ceil(sum(if(label = family, bytes, 0)) / {chunk_bytes}))",
     )
     return derive(
-        _with_family(members, nodes, sizes),
+        _with_family(_without_hopeless(members, nodes, scheme), nodes, sizes).where("rim > 0"),
         seed="label != family",
         chunk="if(label = family, rim + pmod(hash(node), core), pmod(hash(node), rim))",
         facing="explode(sequence(0, if(label = family, rim, rim + core) - 1))",
@@ -180,47 +217,30 @@ def _with_family(members: DataFrame, nodes: DataFrame, sizes: list[Column]) -> D
     return lookup_join(members, totals, ["family"], "inner", spread_by=["node"])
 
 
-def _compare(tiles: DataFrame, nodes: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Run the tiles. Gives each label in each tile, as `node`, a `neighbour`: the first label that it reaches."""
+def _without_hopeless(members: DataFrame, nodes: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The members but for those with too many shingles that no other has.
+
+    Texts that are mostly one notice share signatures without being similar, and would all meet each other.
+    """
+
+    def shingle(block: pa.RecordBatch) -> dict:
+        shingles, sizes = shingle_sets(block["text"], scheme.shingle_words)
+        owners = owners_of(sizes)
+        return {"node": block["node"].take(owners), "size": sizes[owners], "shingle": shingles.view(np.int64)}
+
+    texts = nodes.select("node", "text").join(members.select("node"), "node", "semi")
+    unshared = occurring_once(map_blocks(texts, shingle, "node bigint, size bigint, shingle bigint"), ["shingle"])
+    too_many = f"(size - count) * {scheme.threshold.denominator} < size * {scheme.threshold.numerator}"
+    return members.join(unshared.groupBy("node", "size").count().where(too_many), "node", "anti")
+
+
+def _compare(tiles: DataFrame, nodes: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Bring the texts of each tile together and work on them."""
     tile = ("family", "least(chunk, facing) AS low", "greatest(chunk, facing) AS high")
     members = tiles.selectExpr(*tile, "chunk", "seed", "node", "label", "buckets")
     grouped = members.join(nodes.select("node", "text"), "node").groupBy("family", "low", "high")
 
     def run(rows: pa.Table) -> pa.Table:
-        return _join_tile(rows.sort_by([("seed", "descending"), ("label", "ascending")]), scheme)
-
-    return settle(grouped.applyInArrow(run, "node bigint, neighbour bigint"), "links")
-
-
-def _join_tile(tile: pa.Table, scheme: PartEnum) -> pa.Table:
-    labels, chunks, bucket_lists = tile["label"].to_numpy(), tile["chunk"].to_numpy(), tile["buckets"].combine_chunks()
-    shingles, sizes = shingle_sets(tile["text"].combine_chunks(), scheme.shingle_words)
-    shared_shingles = _overlap_counter(shingles, sizes)
-    shared_buckets = _overlap_counter(bucket_lists.flatten().to_numpy(), bucket_lists.value_lengths().to_numpy())
-    one_chunk = tile["low"][0] == tile["high"][0]
-
-    _, firsts, by_label = np.unique(labels, return_index=True, return_inverse=True)
-    roots = firsts[by_label]
-    for row, size in enumerate(sizes[:-1]):
-        possible = (roots != roots[row]) & (one_chunk | (chunks != chunks[row]))
-        possible &= scheme.links(np.minimum(sizes, size), sizes, size)
-        others = row + np.flatnonzero(possible[row:])
-        if len(others):
-            others = others[shared_buckets(row, others) > 0]
-            linked = roots[[row, *others[scheme.links(shared_shingles(row, others), sizes[others], size)]]]
-            roots[np.isin(roots, linked)] = linked.min()
-    return pa.table({"node": labels[firsts], "neighbour": labels[roots[firsts]]})
-
-
-def _overlap_counter(elements: np.ndarray, sizes: np.ndarray):
-    """For consecutive non-empty sets, a function that counts what one of them shares with each of some others."""
-    distinct, codes = np.unique(elements, return_inverse=True)
-    return partial(_overlaps, codes, offsets_of(sizes), np.zeros(len(distinct), bool))
-
-
-def _overlaps(codes: np.ndarray, offsets: np.ndarray, marks: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
-    own, sizes = codes[offsets[row] : offsets[row + 1]], offsets[others + 1] - offsets[others]
-    marks[own] = True
-    hits = marks[codes[ranges(offsets[others], sizes)]]
-    marks[own] = False
-    return np.add.reduceat(hits, offsets_of(sizes)[:-1], dtype=np.int64)
+        return work(rows)
+
+    return settle(grouped.applyInArrow(run, schema), "links")

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from formline.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from formline.llm import near_duplicates
+from formline.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, jaccard_join
 from formline.llm.partenum import PartEnum
 from tests.llm import brute_force
 from tests.llm.support import documents, edited, in_order, prose
@@ -66,6 +67,33 @@ def test_components_equal_those_of_all_pairs(spark, eager_splitting, shingle_wor
     assert 20 < len(set(least)) < len(texts) - 50
 
 
+def test_the_join_lists_every_link_between_different_texts(spark):
+    texts = families(random.Random(3), [3, 30, 90], members=25)
+    links, members = jaccard_join(documents(spark, texts), shingle_words=2, threshold=0.75, chunk_bytes=5000)
+    text_of = {row.text_id: texts[row.doc_id] for row in members.collect()}
+    found = {frozenset((text_of[a], text_of[b])): similarity for a, b, similarity in links.collect()}
+    expected = {}
+    for a, b in brute_force.similar_pairs(texts, 2, Fraction(3, 4)):
+        one, other = (brute_force.shingles(texts[index], 2) for index in (a, b))
+        expected[frozenset((texts[a], texts[b]))] = len(one & other) / len(one | other)
+    assert found == {pair: similarity for pair, similarity in expected.items() if len(pair) == 2}
+
+
+def test_tiles_grow_linearly_with_near_copies_and_with_texts_that_are_mostly_one_notice(spark, monkeypatch):
+    chance, sizes, compare = random.Random(4), [], near_duplicates._compare
+    notice, original = prose(chance, 150), prose(chance, 300)
+    texts = [" ".join(prose(chance, 45) + notice) for _ in range(400)]
+    texts += [" ".join(edited(chance, original, 1)) for _ in range(400)]
+
+    def counting(tiles, *arguments, **settings):
+        sizes.append(tiles.count())
+        return compare(tiles, *arguments, **settings)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    assert in_order(drop_near_duplicates(documents(spark, texts), chunk_bytes=50_000), "doc_id") == list(range(401))
+    assert sum(sizes) < 3 * len(texts)
+
+
 def test_the_threshold_itself_links_and_a_chain_keeps_its_least_id(spark):
     letters = "a b c d e f g h i j k".split()
     texts = [" ".join(letters[:10]), "\t".join(letters[1:10]).upper(), " ".join(letters[1:]), "a b c d e f g h", "", ""]
