@@ -1,11 +1,9 @@
 """The dataset that only the corpus tests need."""
 
-import os
-
 import pytest
 
 
 @pytest.fixture(scope="session")
-def large_dir(small_dir: str) -> str:
+def large_dir(data_root: str) -> str:
     """The sample dataset of ten thousand documents, which has enough labels to judge a classifier by."""
-    return f"{os.path.dirname(small_dir)}/sf0.1"
+    return f"{data_root}/sf0.1"

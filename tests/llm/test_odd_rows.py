@@ -1,6 +1,8 @@
 """What every operator does with nulls, empty and very long texts, repeats, clashing columns and no rows at all."""
 
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from formline.llm.quality import fit_quality
 from formline.llm.repeated_passages import remove_repeated_passages
 from formline.llm.sentence_pieces import decode_pieces, encode_pieces
 from formline.llm.toxicity import fit_toxicity
-from tests.llm.support import documents, in_order, labels, prose
+from tests.llm.support import documents, labels, prose
 
 LONG = " ".join(prose(random.Random(0), 60_000)) + " " + "x" * 30_000
 IDS = [1, 2, 3, 4, 4, 4, None, None, 5]
@@ -59,21 +61,33 @@ OPERATORS = [
     (quality, "predicted", [0, 0, 0, 1, 1, 1, 1, 1, 1]),
     (round_trip, "text", NON_NULL),
 ]
-NAMES = [operator.__name__ for operator, _, _ in OPERATORS]
+CASES = pytest.mark.parametrize("operator, column, expected", OPERATORS, ids=[own[0].__name__ for own in OPERATORS])
 
 
-@pytest.mark.parametrize(("operator", "column", "expected"), OPERATORS, ids=NAMES)
-def test_odd_rows_get_their_defined_results_and_other_columns_pass_through(spark, operator, column, expected):
-    extra = dict.fromkeys([*CLASHING, *{column} - {"text"}], F.lit("own"))
-    docs = documents(spark, TEXTS, IDS).withColumns({**extra, "html": F.col("text")})
-    result = operator(docs).toArrow().sort_by("row")
+@pytest.fixture(scope="module")
+def results(spark) -> dict[tuple, Future]:
+    """Each operator's input columns and result, by its number of rows. Several run at once to save planning time."""
+
+    def run(operator, column: str, rows: int) -> tuple:
+        extra = dict.fromkeys([*CLASHING, *{column} - {"text"}], F.lit("own"))
+        docs = documents(spark, TEXTS[:rows], IDS[:rows]).withColumns({**extra, "html": F.col("text")})
+        return docs.columns, operator(docs).toArrow().sort_by("row")
+
+    runs = product(OPERATORS, (len(TEXTS), 0))
+    with ThreadPoolExecutor(5) as pool:
+        return {(operator, rows): pool.submit(run, operator, column, rows) for (operator, column, _), rows in runs}
+
+
+@CASES
+def test_odd_rows_get_their_defined_results_and_other_columns_pass_through(results, operator, column, expected):
+    columns, result = results[operator, len(TEXTS)].result()
     assert result[column].to_pylist() == expected
     assert result["doc_id"].to_pylist() == IDS
-    assert result.column_names[: len(docs.columns)] == docs.columns
+    assert result.column_names[: len(columns)] == columns
     assert len(set(result.column_names)) == result.num_columns
     assert all(set(result[name].to_pylist()) == {"own"} for name in CLASHING)
 
 
-@pytest.mark.parametrize(("operator", "column", "expected"), OPERATORS, ids=NAMES)
-def test_no_rows_give_no_rows(spark, operator, column, expected):
-    assert in_order(operator(documents(spark, []).withColumn("html", F.col("text"))), column) == []
+@CASES
+def test_no_rows_give_no_rows(results, operator, column, expected):
+    assert results[operator, 0].result()[1][column].to_pylist() == []
