@@ -50,12 +50,6 @@ def attach(docs: DataFrame, findings: DataFrame, result: Callable[[Column], Colu
     return with_fields(joined, result(F.col(finding))).drop(finding)
 
 
-def keep_where(docs: DataFrame, findings: DataFrame, condition: Callable[[Column], Column]) -> DataFrame:
-    """The documents whose finding, as in `attach`, meets a condition."""
-    joined, finding = _join_findings(docs, findings)
-    return joined.where(condition(F.col(finding))).drop(finding)
-
-
 def one_per_group(docs: DataFrame, leaders: DataFrame) -> DataFrame:
     """Keep one document of every group, and all documents that are in none.
 
@@ -76,5 +70,6 @@ def _join_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str
     own, other, finding = (unused_name(docs, name) for name in ("_key", "_found_key", "_finding"))
     values = [name for name in findings.columns if name not in KEY]
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
-    packed = findings.select(F.struct(*KEY).alias(other), F.struct(*values).alias(finding))
+    # Findings grow with the corpus, and their lists compress so well that a file's size is no bound to broadcast by.
+    packed = findings.select(F.struct(*KEY).alias(other), F.struct(*values).alias(finding)).hint("merge")
     return docs.withColumn(own, key).join(packed, F.col(own) == F.col(other), "left").drop(own, other), finding

@@ -23,6 +23,7 @@ VARIABLE = "<*>"
 
 _ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+_TOKENS = "octet_length(masked) - octet_length(replace(masked, ' ')) + 1"
 
 # A line is known by two independent hashes: of its leaf, and of its tokens with the numbers masked.
 _SHAPE = ("leaf", "shape")
@@ -89,25 +90,25 @@ def _parse_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     mask = f"if(line RLIKE '[0-9]', regexp_replace(line, {quoted(_TOKEN_WITH_DIGIT)}, '{VARIABLE}'), line)"
     masked = f"transform(transform(split(text, '\\n'), line -> {tidy}), line -> {mask})"
     lines = texts.selectExpr(*KEY, f"posexplode({masked}) AS (number, masked)").where("masked != ''")
-    tokens = "octet_length(masked) - octet_length(replace(masked, ' ')) + 1"
-    leaf = f"xxhash64({tokens}, substring_index(masked, ' ', {tree.leading_tokens}))"
+    leaf = f"xxhash64({_TOKENS}, substring_index(masked, ' ', {tree.leading_tokens}))"
     return derive(lines, leaf=leaf, shape="xxhash64(masked)")
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The hash of the `template` of every shape that has tokens to generalise and enough others."""
+    """The hash of the `template` of every shape that has company in its leaf and enough constant tokens."""
     shapes = settle(lines.groupBy(*_SHAPE, "masked").agg(*named(lines="count(*)")), "shapes")
-    fields = shapes.selectExpr(*_SHAPE, "lines", "posexplode(split(masked, ' ')) AS (position, token)")
-    fields = derive(fields, field="xxhash64(leaf, position, token)")
+    mixed_leaves = shapes.groupBy("leaf").count().where("count > 1").select("leaf")
+    shapes = settle(lookup_join(shapes, mixed_leaves, ["leaf"], "semi", spread_by=["shape"]), "shapes")
+    fields = shapes.selectExpr(*_SHAPE, "lines", f"{_TOKENS} AS tokens", "split(masked, ' ') AS masked")
+    fields = fields.selectExpr("* EXCEPT (masked)", "posexplode(masked) AS (position, token)")
+    fields = derive(fields, field="xxhash64(leaf, position, token)", literal=f"token != '{VARIABLE}'")
+
     constants = fields.groupBy("field").agg(*named(lines="sum(lines)")).where(f"lines >= {tree.min_documents}")
-    constants = settle(constants.selectExpr("field", "true AS constant"), "constant-fields")
-    fields = derive(fields, literal=f"token != '{VARIABLE}'").drop("token", "position")
-    judged = lookup_join(fields, constants, ["field"], spread_by=["shape"]).groupBy(*_SHAPE)
+    constants, hot = settle(constants.select("field"), "constant-fields"), find_hot_keys(fields, ["field"])
+    held = lookup_join(narrow_to(fields, ["field"], constants), constants, ["field"], "semi", spread_by=_SHAPE, hot=hot)
     # A template is its constant fields, so their hashes name it without putting the line together again.
-    counted = judged.agg(
-        *named(template="bit_xor(if(constant AND literal, field, 0))", tokens="count(*)", constants="count(constant)")
-    )
-    similar = f"constants >= greatest({tree.min_constants}, {tree.min_similarity} * tokens)"
+    counted = held.groupBy(*_SHAPE, "tokens").agg(*named(template="bit_xor(if(literal, field, 0))", held="count(*)"))
+    similar = f"held >= greatest({tree.min_constants}, {tree.min_similarity} * tokens)"
     return settle(counted.where(similar).select(*_SHAPE, "template"), "templates")
 
 

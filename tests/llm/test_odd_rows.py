@@ -22,7 +22,7 @@ from tests.llm.support import documents, labels, prose
 
 LONG = " ".join(prose(random.Random(0), 60_000)) + " " + "x" * 30_000
 IDS = [1, 2, 3, 4, 4, 4, None, None, 5]
-TEXTS = [None, "", " \n", "Red fox", "Red fox", "grey owl", "red FOX", "brown hare", LONG]
+TEXTS = [None, "", " \n", "Red fox", "Red fox", "grey owl", "red FOX", "Tan elk", LONG]
 
 # Names that the operators use inside, and one that needs quoting.
 CLASHING = "_key _finding _fields _matched text_hash group leads count start node label digest length word a.b".split()
@@ -56,7 +56,7 @@ OPERATORS = [
     (remove_template_lines, "text", NON_NULL),
     (quoted_items, "n_hit", [0, 0, 0, 2, 2, 1, 2, 0, 0]),
     (find_personal_data, "spans", [[]] * 9),
-    (extract_main_text, "n_chars", [0, 0, 0, 7, 7, 8, 7, 10, len(LONG)]),
+    (extract_main_text, "n_chars", [0, 0, 0, 7, 7, 8, 7, 7, len(LONG)]),
     (toxicity, "predicted", [0] * 9),
     (quality, "predicted", [0, 0, 0, 1, 1, 1, 1, 1, 1]),
     (round_trip, "text", NON_NULL),
