@@ -8,7 +8,7 @@ from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formline.functions.expressions import array_of, named
+from formline.functions.expressions import array_of, derive, named
 from formline.models.categories import FOLDS, CategoryRates
 from formline.operators.concurrency import in_parallel
 from formline.plans.template import ColumnRoles, flag_of
@@ -120,15 +120,23 @@ class Encoder:
         """Like `encode`, for rows whose numbers may be of any type."""
         flags = map(flag_of, (*self.numeric_features, *self.categories.features))
         positions = range(len(self.categories.features))
-        elements = [
+        numbers = [
             *self.scaling.standardize(_compressed(self.numeric_features)),
             *(flag if flag in self.varying_flags else "0" for flag in flags),
+        ]
+        looked_up = [
             *(f"{_RATE_SCALE} * (rates[{position}] - prior)" for position in positions),
             *(f"{_RARITY_SCALE} * ln((evidence_rows + 1) / (counts[{position}] + 1))" for position in positions),
         ]
         fold = f"if({was_fitted}, {_RACE_FOLD}, NULL)" if was_fitted else "NULL"
-        inputs = f"{array_of(f'float({element})' for element in elements)} AS {INPUTS}"
-        return self.categories.encode(rows, fold).selectExpr("* EXCEPT (evidence_rows, prior, counts, rates)", inputs)
+        # The numbers become one array first, which keeps the joins narrow enough for generated code.
+        encoded = self.categories.encode(derive(rows, **{INPUTS: _floats(numbers)}), fold)
+        inputs = f"concat({INPUTS}, {_floats(looked_up)}) AS {INPUTS}"
+        return encoded.selectExpr(f"* EXCEPT ({INPUTS}, evidence_rows, prior, counts, rates)", inputs)
+
+
+def _floats(values: Sequence[str]) -> str:
+    return array_of(f"float({value})" for value in values)
 
 
 def _is_finite(value: str) -> str:
