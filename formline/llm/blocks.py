@@ -11,33 +11,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-# A block holds whole texts: at most this many bytes of them, besides its first.
+# A block holds whole texts: by default at most this many bytes of them, besides its first.
 BLOCK_BYTES = 2 << 20
 
 
-def map_blocks(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str) -> DataFrame:
+def map_blocks(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str, block_bytes: int | None = None
+) -> DataFrame:
     """Turn each block of rows, measured by its `text`, into any number of rows, given as columns by name."""
     spark_schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch["text"]):
+            for block in _blocks(batch["text"], block_bytes):
                 yield pa.RecordBatch.from_pydict(function(batch[block]), arrow_schema)
-        # An idle worker would otherwise hold on to its peak memory while other workers run.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, spark_schema)
 
 
-def block_function(function: Callable, returns: str) -> Callable[..., Column]:
+def block_function(function: Callable, returns: str, block_bytes: int | None = None) -> Callable[..., Column]:
     """Make a column function of one that gives a value for each row of a block. Its first argument is the texts."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def run(*columns: pa.Array) -> pa.Array:
-        results = (function(*(column[block] for column in columns)) for block in _blocks(columns[0]))
-        return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
+        results = (function(*(column[block] for column in columns)) for block in _blocks(columns[0], block_bytes))
+        values = pa.concat_arrays([pa.array(result, arrow_type) for result in results])
+        _release_memory()
+        return values
 
     return F.arrow_udf(run, spark_type)
 
@@ -47,8 +50,14 @@ def as_bytes(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
 
 
-def _blocks(values: pa.Array) -> Iterator[slice]:
+def _release_memory() -> None:
+    """An idle worker would otherwise hold on to its peak memory, Arrow's and numpy's, while other workers run."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _blocks(values: pa.Array, block_bytes: int | None) -> Iterator[slice]:
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    filled = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+    filled = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // (block_bytes or BLOCK_BYTES)
     cuts = np.flatnonzero(np.diff(filled)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))

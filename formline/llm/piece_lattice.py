@@ -23,17 +23,18 @@ from formline.llm.piece_model import PieceModel
 MAX_WORD_CHARS = 61
 
 # An edge is one bigint, which is several times cheaper to collect and sort than a struct. From the top it
-# holds the rank of the piece's score, its start, its length and its id plus 1, which is 0 for no piece.
-_RANK_SHIFT, _START_SHIFT, _LENGTH_SHIFT = 36, 30, 24
+# holds the rank of the piece's score, its end, length and start, and its id plus 1, which is 0 for no piece.
+_RANK_SHIFT, _END_SHIFT, _LENGTH_SHIFT, _START_SHIFT = 40, 34, 28, 22
 _RANK = f"int(shiftright(edge, {_RANK_SHIFT}))"
 _START = f"int(shiftright(edge, {_START_SHIFT}) & 63)"
 _LENGTH = f"int(shiftright(edge, {_LENGTH_SHIFT}) & 63)"
-_ID = f"int(edge & {(1 << _LENGTH_SHIFT) - 1}) - 1"
+_ID = f"int(edge & {(1 << _START_SHIFT) - 1}) - 1"
+_IS_MERGE = f"edge & {62 << _LENGTH_SHIFT}L > 0L"
 
 # As bits of the cuts: an edge's two ends, and those with all between.
 _ENDS = f"((1L << {_LENGTH} | 1) << {_START})"
 _SPAN = f"((2L << {_LENGTH}) - 1 << {_START})"
-_IS_ON_PATH = f"shiftright(cuts, {_START}) & 1 = 1 AND cuts & {_SPAN} = {_ENDS}"
+_IS_ON_PATH = f"shiftright(cuts, {_START}) & (2L << {_LENGTH}) - 1 = 1L << {_LENGTH} | 1"
 
 # The state has the best path to every position so far. Of equal paths, that with the longest last piece wins.
 _VITERBI = f"""aggregate(
@@ -47,14 +48,14 @@ _VITERBI = f"""aggregate(
             'cuts', best[{_START}].cuts | {_ENDS})))),
     best -> element_at(best, -1).cuts)"""
 
-# All cuts are made at first. Each step takes out one: that inside the best edge that covers just two pieces.
-_MERGES = f"""transform(array(transform(filter(edges, edge -> {_LENGTH} > 1), edge -> {_SPAN})), spans -> aggregate(
-    sequence(length(word) + 1, 2),
+# All cuts are made at first. Then each edge, best first, takes out the cut inside it if it covers just two pieces.
+_MERGES = f"""aggregate(
+    transform(filter(edges, edge -> {_IS_MERGE}), edge -> {_SPAN}),
     (2L << length(word)) - 1,
-    (cuts, expected) -> if(bit_count(cuts) > expected, cuts, aggregate(spans, cuts, (merged, span) -> if(
-        merged = cuts AND bit_count(cuts & span) = 3 AND bit_count(cuts & span << 1 & shiftright(span, 1)) = 1,
+    (cuts, span) -> if(
+        bit_count(cuts & span) = 3 AND bit_count(cuts & span << 1 & shiftright(span, 1)) = 1,
         cuts & ~(span << 1 & shiftright(span, 1)),
-        merged)))))[0]"""
+        cuts))"""
 
 FOLDS = {"unigram": _VITERBI, "bpe": _MERGES}
 
@@ -66,18 +67,19 @@ def segment_words(words: DataFrame, model: PieceModel, fold: str) -> DataFrame:
         words: Distinct, normalised words of 1 to `MAX_WORD_CHARS` characters. If they are partitioned by
             word, nothing is shuffled. Other columns pass through.
         model: The pieces. Their table is broadcast, being as bounded as the model's file.
-        fold: One of `FOLDS`.
+        fold: One of `FOLDS`. The merges need a model that `has_ordered_merges`.
     """
     texts, ids, scores = zip(*model.pieces, strict=True)
-    lengths = np.array([len(text) for text in texts])
+    # The last element of these arrays stands for an unknown character.
+    lengths = np.array([*map(len, texts), 1])
     costs, ranks = np.unique(-np.append(scores, model.unknown_score), return_inverse=True)
-    codes = ranks << _RANK_SHIFT | np.append(lengths, 1) << _LENGTH_SHIFT | np.append(ids, -1) + 1
+    codes = ranks << _RANK_SHIFT | lengths << _END_SHIFT | lengths << _LENGTH_SHIFT | np.append(ids, -1) + 1
     pieces = words.sparkSession.createDataFrame(pa.table({"piece": texts, "code": codes[:-1]}))
 
     starts = derive(words, start="explode(sequence(0, length(word) - 1))")
     substrings = derive(starts, chars=f"explode(sequence(1, least({lengths.max()}, length(word) - start)))")
     matched = derive(substrings, piece="substring(word, start + 1, chars)").join(F.broadcast(pieces), "piece", "left")
-    edge = f"coalesce(code, {codes[-1]}L) | bigint(start) << {_START_SHIFT}"
+    edge = f"coalesce(code, {codes[-1]}L) + start * {1 << _END_SHIFT | 1 << _START_SHIFT}L"
     edges = matched.where("code IS NOT NULL OR chars = 1").groupBy(*words.columns)
     lattices = edges.agg(*named(edges=f"sort_array(collect_list({edge}))"))
 

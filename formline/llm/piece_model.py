@@ -82,6 +82,26 @@ class PieceModel:
         ids = [self.processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         return ids if self.processor.is_byte(ids[0]) else []
 
+    @cached_property
+    def has_ordered_merges(self) -> bool:
+        """Whether no piece outranks the merges that build it, so that one sweep by rank makes them all.
+
+        Training gives such models. A vocabulary that was extended by hand may not be one.
+        """
+        costs = {piece: -score for piece, _, score in self.pieces}
+        for piece in costs:
+            cuts, made = list(range(len(piece) + 1)), []
+            while offers := [
+                (costs[piece[start:end]], end, -start, middle)
+                for start, middle, end in zip(cuts, cuts[1:], cuts[2:])
+                if piece[start:end] in costs
+            ]:
+                made.append(min(offers))
+                cuts.remove(made[-1][-1])
+            if made != sorted(made):
+                return False
+        return True
+
     @cached_property
     def joinable(self) -> np.ndarray:
         """For each pair of bytes, whether a piece or a character can have them next to each other."""

@@ -25,6 +25,10 @@ from formline.operators.sizing import task_count
 
 BROADCAST_WORDS = 500_000
 
+# Every block goes through the broadcast words once, so blocks are larger here than elsewhere.
+_BLOCK_BYTES = 6 << 20
+_USE_SCHEMA = f"{KEY_SCHEMA}, position int, word string"
+
 _MOST_WORDS_PER_TASK = 30_000
 _LEAST_WORDS_PER_TASK = 5_000
 
@@ -56,18 +60,20 @@ def encode_pieces(
     Returns:
         The rows with `token_ids` and `n_tokens`.
     """
-    context, texts = docs.sparkSession.sparkContext, keyed_texts(docs)
+    context, texts, fold = docs.sparkSession.sparkContext, keyed_texts(docs), fold or model.kind
+    if fold == "bpe" and not model.has_ordered_merges:
+        raise ValueError("The model has pieces that outrank their own parts, which no trained BPE model does")
     with workspace(docs.sparkSession, "rare-words") as keep:
-        lexicon = _lexicon(texts, model, fold or model.kind)
+        lexicon = _lexicon(texts, model, fold)
         is_common = _commonest(lexicon, broadcast_words)
         common = context.broadcast(lexicon.where(is_common).select("word", "ids").toArrow().combine_chunks())
-        wanted = map_blocks(texts, partial(_rare_words, model, common), f"{KEY_SCHEMA}, position int, word string")
+        wanted = map_blocks(texts, partial(_rare_words, model, common), _USE_SCHEMA, _BLOCK_BYTES)
         found = lookup_join(settle(wanted, "wanted-words"), lexicon.where(~is_common), ["word"], "inner", spread_by=KEY)
         in_order = "flatten(sort_array(collect_set(struct(position, array_append(ids, -1) AS ids))).ids)"
         rare = keep(found.groupBy(*KEY).agg(*named(ids=in_order)))
 
     returns = "token_ids array<int>" + ", round_trips boolean" * verify
-    spell = block_function(partial(_spell, model, common, verify), returns)
+    spell = block_function(partial(_spell, model, common, verify), returns, _BLOCK_BYTES)
     encoded = attach(docs, rare, lambda own: spell("text", own["ids"]))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
@@ -84,7 +90,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, into: str = "text") ->
 
 def _lexicon(texts: DataFrame, model: PieceModel, fold: str) -> DataFrame:
     """Every distinct `word` with its `uses` and `ids`."""
-    counted = map_blocks(texts.select("text"), partial(_count_words, model), "word string, uses bigint")
+    counted = map_blocks(texts.select("text"), partial(_count_words, model), "word string, uses bigint", _BLOCK_BYTES)
     words = settle(counted.groupBy("word").agg(*named(uses="sum(uses)")), "words")
     tasks = task_count(texts.sparkSession, words.count(), _LEAST_WORDS_PER_TASK, _MOST_WORDS_PER_TASK)
     fits = F.length("word") <= MAX_WORD_CHARS

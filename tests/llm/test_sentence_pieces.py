@@ -77,3 +77,10 @@ def test_null_and_control_ids_spell_nothing_and_stray_bytes_are_replaced(spark,
 def test_words_that_are_partitioned_already_are_not_shuffled_again(spark, model):
     words = spark.range(10).selectExpr("string(id) AS word").repartition(2, "word")
     assert physical_plan(segment_words(words, model, "unigram")).count("Exchange hashpartitioning") == 1
+
+
+def test_a_bpe_model_whose_piece_outranks_its_parts_is_refused(spark, model):
+    # This appends a made-up piece with the best score of all, 0.
+    extended = PieceModel(model.content + b"\x0a\x08\x0a\x06ionion")
+    with pytest.raises(ValueError, match="outrank"):
+        encode_pieces(documents(spark, ["a"]), extended)
