@@ -38,7 +38,7 @@ def toxicity(docs):
 
 
 def quality(docs):
-    return fit_quality(docs, labels(docs.sparkSession, [None, 0, 0, 0, 1, 1])).score(docs)
+    return fit_quality(docs, labels(docs.sparkSession, [None, 0, 0, 0, 1, 1])).score(docs, reject_share=1 / 3)
 
 
 def round_trip(docs):
