@@ -5,30 +5,38 @@ words inside it are, so candidates are tested on short runs, the survivors on ru
 until the run is the whole window or no candidate is left. Each level reads only what survived the last.
 
 One run is enough to test a window, if all its copies choose the same: the run with the least hash.
-Neighbouring windows mostly agree on that anchor, so the first level shuffles a row for every 14 words or so.
+Neighbouring windows mostly agree on that anchor, so the first level shuffles an entry for every 14 words or so.
+The last has one for every window that is left, so entries travel packed, in a row for each block and bin,
+and of passages with the same text only one goes on from the first level.
 """
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formline.functions.expressions import derive, named
-from formline.llm.blocks import block_function, map_blocks
+from formline.llm.blocks import as_bytes, block_function, map_blocks
 from formline.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts
-from formline.llm.steps import occurring_once, settle, workspace
+from formline.llm.steps import settle, workspace
 from formline.llm.words import Words, offsets_of, owners_of, ranges, run_hashes, run_minima
 from formline.operators.joins import equi_join
+from formline.operators.skew import shuffle_partitions
 
 WINDOW_WORDS = 35
 
 # Shorter runs are repeated by chance too often to rule anything out.
 _SHORTEST_RUN = 8
 
-_PASSAGE = (*KEY, "start")
-_PASSAGE_SCHEMA = f"{KEY_SCHEMA}, start int, end int, text string"
-_ANCHOR_SCHEMA = f"{KEY_SCHEMA}, start int, first_window int, windows int, hash bigint, second_hash int"
+# About the most entries in a bin, which one task sorts in memory.
+_BIN_ENTRIES = 1 << 20
+
+_PASSAGE_SCHEMA = f"{KEY_SCHEMA}, start int, end int, text string, copied boolean"
+_BIN_SCHEMA = "bin int, entries binary"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>"
 
 
@@ -58,12 +66,26 @@ def find_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
     """One row for each longest series of repeated windows: the document's `KEY`, `start`, `end` and `text`."""
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    passages = derive(keyed_texts(docs), start="0")
-    for run_words in _levels(window_words):
-        passages = _survivors(passages, window_words, run_words)
+    shortest, *longer = _levels(window_words)
+    texts = derive(keyed_texts(docs), start="0", copied="false", id_hash="xxhash64(doc_id)")
+    passages, copies = _set_copies_aside(_survivors(texts, ["id_hash", "text_hash"], window_words, shortest))
+    for run_words in longer:
         if passages.isEmpty():
             break
-    return passages
+        passages = _survivors(passages, ["passage_id"], window_words, run_words)
+    return passages.unionByName(copies, allowMissingColumns=True).drop("passage_id", "copied")
+
+
+def _set_copies_aside(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One passage of each text, marked as `copied` if there are others, and those others.
+
+    All windows of a copied passage are repeated. It stays only so that other passages can find theirs in it.
+    """
+    by_text = passages.groupBy(F.xxhash64("text"), F.hash("text"))
+    leaders = by_text.agg(*named(passage_id="min(passage_id)", copied="count(*) > 1"))
+    leaders = settle(leaders.select("passage_id", "copied"), "leading-passages").hint("merge")
+    distinct = settle(equi_join(passages.drop("copied"), leaders, ["passage_id"], "inner"), "distinct-passages")
+    return distinct, equi_join(passages, leaders, ["passage_id"], "anti")
 
 
 def _levels(window_words: int) -> list[int]:
@@ -72,30 +94,69 @@ def _levels(window_words: int) -> list[int]:
     return [*_levels(half), window_words] if half >= _SHORTEST_RUN else [window_words]
 
 
-def _survivors(passages: DataFrame, window_words: int, run_words: int) -> DataFrame:
-    """Cut passages down to the windows whose anchor of this length is some other window's anchor elsewhere."""
+def _survivors(passages: DataFrame, owner: Sequence[str], window_words: int, run_words: int) -> DataFrame:
+    """Cut passages down to the windows whose anchor of this length is some other window's anchor elsewhere.
+
+    `owner` names the non-null bigint columns that tell different passages apart. The result has a `passage_id`.
+    """
+    place = [*((name, np.int64) for name in owner), ("first_window", np.int32)]
+    series_length = np.min_scalar_type(window_words)
+    entry = np.dtype([("hash", np.uint64), ("second_hash", np.uint32), *place, ("windows", series_length)])
+    # A word takes two bytes or more, and an anchor serves about half of the windows that it lies in.
+    most_entries = (passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (window_words - run_words + 2)
+    bins = max(most_entries // _BIN_ENTRIES, 2 * shuffle_partitions(passages))
+
+    def unrepeated(rows: pa.Table) -> pa.Table:
+        entries = _distinct(np.frombuffer(b"".join(as_bytes(rows["entries"])), entry))
+        once = entries["windows"] > 0
+        series = {name: entries[name][once].astype(np.int32) for name in ("first_window", "windows")}
+        return pa.table({name: entries[name][once] for name in owner} | series)
+
     with workspace(passages.sparkSession, "passages") as keep:
-        anchors = map_blocks(passages, partial(_anchors, window_words, run_words), _ANCHOR_SCHEMA)
-        unique = occurring_once(anchors, ["hash", "second_hash"]).groupBy(*_PASSAGE)
+        anchors = map_blocks(passages, partial(_anchors, entry, bins, window_words, run_words), _BIN_SCHEMA)
+        schema = ", ".join([*(f"{name} bigint" for name in owner), "first_window int, windows int"])
+        unique = anchors.groupBy("bin").applyInArrow(unrepeated, schema).groupBy(*owner)
         unique = settle(unique.agg(*named(cleared="collect_list(struct(first_window, windows))")), "unique-windows")
-        judged = equi_join(passages, unique, _PASSAGE, "left", match_nulls=True)
-        return keep(map_blocks(judged, partial(_uncleared, window_words), _PASSAGE_SCHEMA))
+        # The lists compress so well that their file's size is no bound to broadcast by.
+        judged = equi_join(passages, unique.hint("merge"), owner, "left")
+        left = map_blocks(judged, partial(_uncleared, window_words), _PASSAGE_SCHEMA)
+        return keep(left.withColumn("passage_id", F.monotonically_increasing_id()))
 
 
-def _anchors(window_words: int, run_words: int, passages: pa.RecordBatch) -> dict:
-    """Each anchor, with the series of its passage's windows that chose it."""
+def _anchors(entry: np.dtype, bins: int, window_words: int, run_words: int, passages: pa.RecordBatch) -> dict:
+    """By bin, each anchor with the series of its passage's windows that chose it. A block sends a hot one once."""
     words = Words(passages["text"])
     hashes, counts = words.hashes(), np.maximum(words.counts - window_words + 1, 0)
     runs, windows = run_hashes(hashes, run_words), ranges(words.offsets[:-1], counts)
     chosen = run_minima(runs, window_words - run_words + 1)[windows]
     firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
     anchors, owners = chosen[firsts], owners_of(counts)[firsts]
-    return {name: passages[name].take(owners) for name in _PASSAGE} | {
+    fields = {
+        # Anchors are chosen for a small upper half, so it is the other end that spreads them evenly over bins.
+        "hash": runs[anchors].byteswap(),
+        "second_hash": run_hashes(hashes.byteswap(), run_words)[anchors],
         "first_window": windows[firsts] - words.offsets[owners],
-        "windows": np.diff(firsts, append=len(windows)),
-        "hash": runs[anchors].view(np.int64),
-        "second_hash": run_hashes(hashes.byteswap(), run_words)[anchors].astype(np.int32),
+        "windows": np.where(np.asarray(passages["copied"])[owners], 0, np.diff(firsts, append=len(windows))),
     }
+    entries = np.empty(len(anchors), entry)
+    for name in entry.names:
+        entries[name] = fields[name] if name in fields else passages[name].to_numpy()[owners]
+    entries = _distinct(entries)
+    targets = (entries["hash"] >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)
+    used, sizes = np.unique(targets, return_counts=True)
+    return {"bin": used, "entries": [entries[low:high].tobytes() for low, high in pairwise(offsets_of(sizes))]}
+
+
+def _distinct(entries: np.ndarray) -> np.ndarray:
+    """One entry for each anchor, sorted by hash. That of a repeated anchor has no `windows` to clear."""
+    entries = entries.take(np.argsort(entries["hash"]))
+    same_hash = np.diff(entries["hash"]) == 0
+    if np.diff(entries["second_hash"])[same_hash].any():
+        entries = entries.take(np.lexsort((entries["second_hash"], entries["hash"])))
+    repeats = np.zeros(len(entries) + 1, bool)
+    repeats[1:-1] = same_hash & (np.diff(entries["second_hash"]) == 0)
+    entries["windows"][repeats[1:]] = 0
+    return entries.compress(~repeats[:-1])
 
 
 def _uncleared(window_words: int, passages: pa.RecordBatch) -> dict:
@@ -113,7 +174,7 @@ def _uncleared(window_words: int, passages: pa.RecordBatch) -> dict:
     owners = np.searchsorted(slots, edges[0::2], side="right") - 1
     first, last = edges[0::2] - owners, edges[1::2] - owners + window_words - 2
     shift = passages["start"].to_numpy()[owners] - words.offsets[owners]
-    return {name: passages[name].take(owners) for name in KEY} | {
+    return {name: passages[name].take(owners) for name in (*KEY, "copied")} | {
         "start": first + shift,
         "end": last + 1 + shift,
         "text": _as_texts([words.data[begin:end] for begin, end in zip(words.starts[first], words.ends[last])]),

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from formline.llm import blocks
+from formline.llm import blocks, repeated_passages
 from formline.llm.repeated_passages import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.support import documents, in_order, prose
@@ -32,3 +32,32 @@ def test_white_space_and_case_are_kept_and_a_repeated_row_is_a_repeat(spark):
     assert in_order(cleaned, "text") == ["one\n two\nthree", "x ", "A b c", "", ""]
     spans = in_order(cleaned, "removed_spans")
     assert spans[:3] == [[{"start": 1, "end": 5}], [{"start": 0, "end": 3}, {"start": 4, "end": 7}], []]
+
+
+def test_long_copies_are_not_shuffled_as_a_row_for_each_window(spark, monkeypatch):
+    made = []
+
+    def counted(*arguments):
+        rows = blocks.map_blocks(*arguments)
+        made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(repeated_passages, "map_blocks", counted)
+    copied = " ".join(f"w{number}" for number in range(5000))
+    cleaned = remove_repeated_passages(documents(spark, [f"first {copied}", f"{copied} last"]))
+    assert in_order(cleaned, "text", "n_removed") == [("first ", 5000), ("last", 5000)]
+    assert max(made) < 100
+
+
+def test_many_copies_reach_the_longer_runs_once_and_still_expose_an_excerpt(spark, monkeypatch):
+    tested, survivors = [], repeated_passages._survivors
+
+    def counted(passages, *arguments):
+        tested.append(passages.count())
+        return survivors(passages, *arguments)
+
+    monkeypatch.setattr(repeated_passages, "_survivors", counted)
+    words = [f"w{number}" for number in range(100)]
+    cleaned = remove_repeated_passages(documents(spark, [" ".join(words)] * 20 + [" ".join(["own", *words[30:70]])]))
+    assert in_order(cleaned, "n_removed") == [100] * 20 + [40]
+    assert tested == [21, 2, 2]
