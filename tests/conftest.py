@@ -4,11 +4,11 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from formline.session import build_session
 from tests.awkward import write_awkward_dataset
-from tests.support import EAGER_SPLITTING, session_settings
+from tests.support import EAGER_SPLITTING, session_settings, shuffled_columns
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +59,27 @@ def eager_splitting(spark: SparkSession) -> Iterator[None]:
     """Split even small groups during a test."""
     with session_settings(spark, EAGER_SPLITTING):
         yield
+
+
+@pytest.fixture
+def shuffles(monkeypatch: pytest.MonkeyPatch) -> list[set[str]]:
+    """The columns of each shuffle that is planned for the writes of a test."""
+    found = []
+
+    def watched(write):
+        def run(writer: DataFrameWriter, *arguments, **options):
+            found.extend(shuffled_columns(writer._df))
+            return write(writer, *arguments, **options)
+
+        return run
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    return found
+
+
+@pytest.fixture
+def large_tables(spark: SparkSession) -> Iterator[None]:
+    """Plan a test's joins as if no table were small enough to broadcast unasked."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

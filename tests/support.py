@@ -47,6 +47,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The columns of each shuffle in the plan that Spark would start with."""
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.initialPlan())
+        elif node.nodeName() == "Exchange":
+            found.append(set(node.schema().fieldNames()))
+        children = node.children()
+        nodes.extend(children.apply(index) for index in range(children.size()))
+    return found
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """One of the dataset's tables from partial rows. Ids count up, other required columns get a default."""
     defaults = {"entry_seq": 0, "card_id": 1, "model_name": "model", "target_type": "win"}
