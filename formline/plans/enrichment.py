@@ -6,10 +6,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from formline.functions.expressions import derive
-from formline.functions.racing import DAYS_SINCE_LAST_RACE, DISTANCE_FURLONGS, TRAINER
-from formline.operators.skew import HotKeys, find_hot_key_sets
+from formline.functions.racing import DAYS_SINCE_LAST_RACE, DISTANCE_FURLONGS, HAS_RACE_KEY, TRAINER
+from formline.operators.joins import equi_join, lookup_join
+from formline.operators.skew import HotKeys, find_hot_key_sets, find_hot_keys
 from formline.operators.windows import over_groups
-from formline.plans.trainers import TRAINER_DAY, with_prior_rate, with_running_record, with_trainer_name
+from formline.plans.trainers import PRIOR_RECORD, TRAINER_DAY, with_prior_rate, with_running_record, with_trainer_name
 from formline.schema import ENTRY_KEY, PREVIOUS_RACE, RACE_KEY
 
 TrainerRate = Literal["running", "prior_days"]
@@ -61,6 +62,27 @@ def enrich(entries: DataFrame, trainer_rate: TrainerRate = "running", wanted: Se
     return with_race_features(with_rate(runners, hot=hot_trainers), hot_races)
 
 
+def enrich_complete_races(entries: DataFrame, trainer_rate: TrainerRate, wanted: Sequence[str]) -> DataFrame:
+    """The rows of `enrich` that have a complete race key. Run it under `JOIN_IN_PLACE`.
+
+    A rate from earlier days is the same for all of a trainer's runners in a race. So it is worked out on the
+    keys alone and sent to the race, and the other columns are shuffled once instead of twice.
+    """
+    if trainer_rate != "prior_days":
+        return enrich(entries, trainer_rate, wanted).where(HAS_RACE_KEY)
+    kept = (name for name in entries.columns if name in (*SOURCE_COLUMNS, *wanted) and name not in PRIOR_RECORD)
+    runners, stable = with_trainer_name(entries.select(*kept)).where(HAS_RACE_KEY), (*RACE_KEY, "trainer_full_name")
+    hot_trainers, hot_races = find_hot_key_sets(runners, [TRAINER_DAY, RACE_KEY])
+    record = [name for name in PRIOR_RECORD if name in wanted]
+    rates = with_prior_rate(runners.where("trainer_full_name IS NOT NULL"), hot=hot_trainers).select(*stable, *record)
+    fields = with_race_features(runners, hot_races)
+    if hot_races:
+        rated = lookup_join(fields, rates.distinct(), stable, hot=find_hot_keys(runners, stable))
+    else:
+        rated = equi_join(fields, rates.distinct().repartition(*RACE_KEY).hint("shuffle_hash"), stable, "left")
+    return derive(rated, **{name: f"coalesce({name}, 0)" for name in record})
+
+
 def with_pre_race_features(
     runners: DataFrame,
     field: Sequence[str] = RACE_KEY,

@@ -12,9 +12,10 @@ from pyspark.sql.types import NumericType
 
 from formline.functions.packing import pack
 from formline.functions.racing import HAS_RACE_KEY, label
-from formline.operators.joins import narrow_to
+from formline.operators.joins import JOIN_IN_PLACE, narrow_to
+from formline.operators.settings import tuned
 from formline.operators.skew import HotKeys, find_hot_key_sets
-from formline.plans.enrichment import TrainerRate, enrich, with_pre_race_features
+from formline.plans.enrichment import TrainerRate, enrich_complete_races, with_pre_race_features
 from formline.plans.lookups import with_opponents, with_previous_starts
 from formline.plans.splits import split_column
 from formline.plans.template import STANDARD_TEMPLATE, ColumnRoles, FeatureTemplate, distinct, flag_of
@@ -65,10 +66,11 @@ def prepare_history(
     The history is both sides of the previous-start join and serves cards too, so it is computed once.
     """
     columns = history_columns(template)
-    enriched = enrich(entries, trainer_rate, columns)
+    enriched = enrich_complete_races(entries, trainer_rate, columns)
     _require(enriched, columns)
-    history = enriched.where(HAS_RACE_KEY).selectExpr(*columns)
-    return store_table(history, path) if path else materialize(history, "history")
+    history = enriched.selectExpr(*columns)
+    with tuned(entries.sparkSession, JOIN_IN_PLACE):
+        return store_table(history, path) if path else materialize(history, "history")
 
 
 def history_columns(template: FeatureTemplate = STANDARD_TEMPLATE) -> list[str]:

@@ -14,6 +14,7 @@ from formline.schema import RACE_KEY
 
 TRAINER_DAY = ("trainer_full_name", "race_date")
 RUNNING_RECORD = ("trainer_wins", "trainer_entries", "trainer_win_pct")
+PRIOR_RECORD = ("prior_starts", "prior_top3", "trainer_win_pct")
 
 _BY_DAY = "PARTITION BY trainer_full_name ORDER BY unix_date(race_date)"
 
