@@ -40,9 +40,16 @@ class Baseline:
     @classmethod
     def fit(cls, scored: DataFrame, roles: ColumnRoles) -> "Baseline":
         """Measure rows that have the features and a `probability`. They are read three times."""
-        deciles = _deciles(scored, _numbers(roles))
-        counts = _binned(scored, roles, deciles).groupBy("variable", "bin")
-        return cls(roles, deciles, counts.agg(*named(share=f"count(*) / {max(scored.count(), 1)}")))
+        numbers = _numbers(roles)
+        cells = scored.selectExpr(f"posexplode({array_of(numbers)}) AS (variable, value)")
+        levels = materialize(cells.groupBy("variable", "value").agg(*named(n="count(*)")), "levels")
+        deciles = _deciles(levels, len(numbers))
+        # Each distinct number is binned once, with its count.
+        counts = levels.selectExpr("variable", f"{_bin('value', 'NULL', deciles)} AS bin", "n")
+        texts = scored.selectExpr(f"posexplode({array_of(roles.categorical)}) AS (position, text)")
+        texts = texts.selectExpr(f"position + {len(numbers)}", _bin("double(NULL)", "text", deciles), "1L")
+        bins = counts.union(texts).groupBy("variable", "bin")
+        return cls(roles, deciles, bins.agg(*named(share=f"sum(n) / {max(scored.count(), 1)}")))
 
     def save(self, path: str) -> None:
         """Store the shares together with the deciles."""
@@ -87,13 +94,12 @@ def _numbers(roles: ColumnRoles) -> list[str]:
     return [*(f"double({unfilled(feature)})" for feature in roles.numeric_features), _SCORE]
 
 
-def _deciles(rows: DataFrame, numbers: list[str]) -> list[list[float]]:
+def _deciles(levels: DataFrame, variables: int) -> list[list[float]]:
     """Decile k is the value at which the running count over the distinct values first reaches k tenths."""
-    cells = rows.selectExpr(f"posexplode({array_of(numbers)}) AS (variable, value)").where("value IS NOT NULL")
-    levels = materialize(cells.groupBy("variable", "value").agg(*named(n="count(*)")), "levels")
-    ranked = over_groups(levels, ["variable"], ["value"], running={"up_to": "n"}, totals={"total": "sum(n)"})
+    known = levels.where("value IS NOT NULL")
+    ranked = over_groups(known, ["variable"], ["value"], running={"up_to": "n"}, totals={"total": "sum(n)"})
     reached = "filter(sequence(1, 9), k -> k * total > 10 * (up_to - n) AND k * total <= 10 * up_to)"
-    deciles = [[] for _ in numbers]
+    deciles = [[] for _ in range(variables)]
     for variable, _, value in sorted(ranked.selectExpr("variable", f"explode({reached})", "value").collect()):
         deciles[variable].append(value)
     return deciles
@@ -103,8 +109,13 @@ def _binned(rows: DataFrame, roles: ColumnRoles, deciles: list[list[float]]) ->
     """Each row's `race_date` with the `bin` of each `variable`."""
     cells = [f"struct({number} AS number, string(NULL) AS text)" for number in _numbers(roles)]
     cells += [f"struct(double(NULL) AS number, {name} AS text)" for name in roles.categorical]
-    edges = array_of(array_of(f"double('{edge!r}')" for edge in own or [0.0] * 9) for own in deciles)
-    exceeded = " + ".join(f"int(cell.number - get({edges}, variable)[{index}] > 1e-9)" for index in range(9))
     return rows.selectExpr("race_date", f"posexplode({array_of(cells)}) AS (variable, cell)").selectExpr(
-        "race_date", "variable", f"coalesce('=' || cell.text, string({exceeded}), {_MISSING}) AS bin"
+        "race_date", "variable", f"{_bin('cell.number', 'cell.text', deciles)} AS bin"
     )
+
+
+def _bin(number: str, text: str, deciles: list[list[float]]) -> str:
+    """Expression for the bin of a `variable`'s text or, without one, of its number."""
+    edges = array_of(array_of(f"double('{edge!r}')" for edge in own or [0.0] * 9) for own in deciles)
+    exceeded = " + ".join(f"int({number} - get({edges}, variable)[{index}] > 1e-9)" for index in range(9))
+    return f"coalesce('=' || {text}, string({exceeded}), {_MISSING})"
