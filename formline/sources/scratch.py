@@ -35,7 +35,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Spark broadcasts it only if it really is small.
     """
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -16,7 +16,7 @@ from formline.sources.csv_files import CSV_OPTIONS
 
 # Folder names are `write=<version>-<attempt>/part=<partition>`, or have the column's name in place of `part`.
 _WRITE, _PART = "write", "part"
-_FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+_FORMAT_OPTIONS = {"parquet": {"compression": "zstd"}, "csv": CSV_OPTIONS}
 
 # The most keys that an upsert broadcasts, which spares the stored rows a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
