@@ -326,7 +326,8 @@ def results(spark, tmp_path_factory, request) -> dict[str, Future]:
         columns = CASES[name].columns.split()
         return all_queries()[name](spark, data_dir).select(*columns).orderBy(*columns).take(100)
 
-    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected if request.fixturename in item.fixturenames]
     folders = {name: write_dataset(tmp_path_factory.mktemp(name), **CASES[name].tables) for name in names}
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(answer, name, folder) for name, folder in folders.items()}
