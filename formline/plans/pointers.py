@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from formline.functions.expressions import derive, named, struct_of
 from formline.functions.names import fold_name
 from formline.functions.racing import HAS_ENTRY_KEY, IS_DEBUT
-from formline.operators.joins import lookup_join
+from formline.operators.joins import JOIN_IN_PLACE, lookup_join
+from formline.operators.settings import tuned
 from formline.plans.lookups import with_previous_starts
+from formline.plans.placement import Placement
 from formline.schema import ENTRY_KEY, PREVIOUS_RACE, RACE_KEY
 from formline.sources.scratch import materialize
+from formline.sources.stored import store_table
 
 # Of several starts that fit, the greatest by these columns is linked.
 _START = struct_of([*RACE_KEY, "entry_id", "horse_name"])
@@ -19,7 +22,7 @@ _PATTERN = " + ".join(f"{2**bit} * int({name} IS NOT NULL)" for bit, name in enu
 _SEARCH = ("horse", "clue", "race_date")
 
 
-def repair_pointers(entries: DataFrame) -> DataFrame:
+def repair_pointers(entries: DataFrame, with_race_key: bool = False) -> DataFrame:
     """Each `entry_id` with a `status` and the earlier start that it is linked to, as `previous_*` columns.
 
     The status is the first that applies:
@@ -29,6 +32,8 @@ def repair_pointers(entries: DataFrame) -> DataFrame:
     - `repaired`: the horse, however it is spelled, has an earlier start that agrees with all the pointer gives.
     - `redirected`: the pointer names no earlier day, and is turned to the horse's last earlier start.
     - `unresolved`: none of these, as when the start is simply not loaded.
+
+    `with_race_key` adds the entry's own race key.
     """
     runners = derive(entries.select("entry_id", *ENTRY_KEY, *PREVIOUS_RACE), start=_START)
     linked = with_previous_starts(runners, runners, ["start"])
@@ -49,12 +54,21 @@ def repair_pointers(entries: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN {kind} IS NOT NULL THEN '{kind}'" for kind in kinds)
     return derive(runners.join(found, "entry_id", "left"), link=f"coalesce({', '.join(kinds)})").selectExpr(
         "entry_id",
+        *(RACE_KEY if with_race_key else ()),
         f"CASE WHEN {IS_DEBUT} THEN 'debut' {cases} ELSE 'unresolved' END AS status",
         *(f"link.{name} AS previous_{name}" for name in ("entry_id", *ENTRY_KEY)),
         "bigint(datediff(race_date, link.race_date)) AS days_since_last_race",
     )
 
 
+def store_linked_history(entries: DataFrame, path: str) -> DataFrame:
+    """Store the entries together with the columns of `repair_pointers`, and return those as stored."""
+    links = repair_pointers(entries, with_race_key=True)
+    with tuned(entries.sparkSession, JOIN_IN_PLACE):
+        stored = store_table(Placement.of(entries).attach(entries, links), path)
+    return stored.select(*links.drop(*RACE_KEY).columns)
+
+
 def _clue(columns: tuple[str, ...]) -> str:
     return struct_of(f"if(pattern & {2**bit} > 0, {name}, NULL) AS part_{bit}" for bit, name in enumerate(columns))
 

@@ -6,7 +6,7 @@ from formline.functions.packing import pack_entries
 from formline.plans import pointers, quality
 from formline.queries.dataset import output_folder
 from formline.sources.scratch import scratch_folder
-from formline.sources.stored import StoredTable, store_table
+from formline.sources.stored import StoredTable
 from formline.sources.tables import read_charts, read_entries, read_table
 
 
@@ -49,9 +49,8 @@ def pointer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_pointers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each entry's previous start after relinking the pointers that miss it or leak. The history is stored with it."""
-    entries = read_entries(spark, data_dir)
-    links, path = pointers.repair_pointers(entries), f"{output_folder(spark, output)}/linked_history"
-    return store_table(entries.join(links, "entry_id"), path).select(*links.columns)
+    path = f"{output_folder(spark, output)}/linked_history"
+    return pointers.store_linked_history(read_entries(spark, data_dir), path)
 
 
 def missing_charts(spark: SparkSession, data_dir: str) -> DataFrame:
