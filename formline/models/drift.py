@@ -47,7 +47,8 @@ class Baseline:
         # Each distinct number is binned once, with its count.
         counts = levels.selectExpr("variable", f"{_bin('value', 'NULL', deciles)} AS bin", "n")
         texts = scored.selectExpr(f"posexplode({array_of(roles.categorical)}) AS (position, text)")
-        texts = texts.selectExpr(f"position + {len(numbers)}", _bin("double(NULL)", "text", deciles), "1L")
+        texts = derive(texts, variable=f"position + {len(numbers)}")
+        texts = texts.selectExpr("variable", f"{_bin('double(NULL)', 'text', deciles)} AS bin", "1L AS n")
         bins = counts.union(texts).groupBy("variable", "bin")
         return cls(roles, deciles, bins.agg(*named(share=f"sum(n) / {max(scored.count(), 1)}")))
 
