@@ -72,6 +72,8 @@ def stream_chart_folder(spark: SparkSession, folder: str, files_per_batch: int |
     """The non-empty `.xml` files of a folder tree, as a stream of arrivals."""
     reader = watch(spark, "path string, modificationTime timestamp, length bigint, content binary", files_per_batch)
     arrivals = reader.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
+    # Spark would give a task only 32 small files, and each task writes files of its own.
+    arrivals = arrivals.coalesce(spark.sparkContext.defaultParallelism)
     root = unquote(urlsplit(files.qualify(spark, folder)).path).rstrip("/") + "/"
     stored_path = F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(len(root) + 1))
     return arrivals.select(_file_path(stored_path), F.col("modificationTime").alias("modified_at"), _decoded_content())

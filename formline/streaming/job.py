@@ -1,13 +1,13 @@
 """What all streaming jobs share: a checkpoint, and tables that take each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from contextlib import nullcontext
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from formline.operators.settings import tuned
 from formline.sources import files
 from formline.sources.scratch import cached, scratch_scope
 from formline.sources.stored import StoredTable
@@ -56,15 +56,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.handle)
         )
-        state = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        # A query has no options for these but copies the session's settings, so they are changed while it starts.
-        with _STARTING, tuned(self.spark, self.settings() | state):
+        with self._state_partitions(state_partitions) if state_partitions else nullcontext():
             return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def settings(self) -> dict[str, str]:
-        """The settings in which the job's query differs from the session; by default, none."""
-        return {}
-
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the work; by default, none."""
         (stream,) = streams
@@ -92,3 +86,15 @@ class StreamJob(ABC):
         """One of the job's tables."""
         self._tables.append(StoredTable(self.spark, f"{self.output}/{name}"))
         return self._tables[-1]
+
+    @contextmanager
+    def _state_partitions(self, count: int) -> Iterator[None]:
+        """A query has no option for this but copies the session's setting, so that is changed while it starts."""
+        setting = "spark.sql.shuffle.partitions"
+        with _STARTING:
+            usual = self.spark.conf.get(setting)
+            self.spark.conf.set(setting, count)
+            try:
+                yield
+            finally:
+                self.spark.conf.set(setting, usual)

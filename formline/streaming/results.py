@@ -27,14 +27,6 @@ class ChartIngest(StreamJob):
         self.entries = self.table("entries")
         self.quarantine = self.table("quarantine")
 
-    def settings(self) -> dict[str, str]:
-        """Charts are small. By default Spark spends a task on looking up each, and parses only 32 to a task."""
-        lookups = 2 * self.spark.sparkContext.defaultParallelism
-        return {
-            "spark.sql.files.openCostInBytes": "128k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups),
-        }
-
     def transform(self, files: DataFrame) -> DataFrame:
         return check_charts(flatten_entries(files))
 
