@@ -40,7 +40,8 @@ class Placement:
         if hot := find_hot_keys(entries, RACE_KEY, at_most=max(sizes.values(), default=0)):
             spread = f"if({hot.contains(RACE_KEY)}, xxhash64(entry_id), {spread})"
         slots = ", ".join(f"{own}, {1 + rows // _ROWS_PER_SLOT}" for own, rows in sorted(sizes.items())) or "0, 1"
-        tasks = task_count(entries.sparkSession, sum(sizes.values()), *_ROWS_PER_TASK)
+        # Spark may shuffle a single partition again before a join.
+        tasks = max(2, task_count(entries.sparkSession, sum(sizes.values()), *_ROWS_PER_TASK))
         return cls(key_hash([month, f"pmod({spread}, map({slots})[{month}])"]), tasks)
 
     def attach(self, entries: DataFrame, *values: DataFrame, how: JoinType = "inner") -> DataFrame:
