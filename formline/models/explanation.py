@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from formline.functions.expressions import derive, named, quoted
-from formline.models.classifier import Classifier, over_inputs
+from formline.models.classifier import Classifier
 from formline.models.encoding import INPUTS, Scaling, known_value
 from formline.operators.windows import first_per_group
 from formline.plans.template import ColumnRoles, flag_of
@@ -49,5 +49,5 @@ def explain(
         return np.column_stack([worth[:, -1], worth[:, 0], np.einsum("ic,cb->ib", worth, shares)])
 
     names = ("probability", "base_probability", *(f"{block}_effect" for block in blocks))
-    explained = encoder.encode(rows).withColumn(INPUTS, over_inputs(effects))
+    explained = encoder.prepare(rows).apply(effects)
     return derive(explained, **{name: f"{INPUTS}[{index}]" for index, name in enumerate(names)}).drop(INPUTS)
