@@ -152,5 +152,5 @@ def trainer_rate_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _packed_training_table(history: DataFrame, target_type: str, output: str | None) -> DataFrame:
-    rows = stored_training_table(history, target_type, output).rows
+    rows = stored_training_table(history, target_type, output, compact=False).rows
     return pack_features(rows.drop("program_number", "official_final_position"))
