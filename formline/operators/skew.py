@@ -32,11 +32,13 @@ class HotKeys:
         source: The rows that were probed.
         rows_by_hash: The estimated size of each hot group, by the hash of its key.
         piece_rows: How many rows one piece of a hot group should have.
+        total: The estimated number of all rows.
     """
 
     source: DataFrame
     rows_by_hash: dict[int, float]
     piece_rows: float
+    total: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.rows_by_hash)
@@ -70,7 +72,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = No
     """
     if not keys:
         total = rows.count()
-        return HotKeys(rows, {0: total}, _piece_rows(total, _tasks(rows)))
+        return HotKeys(rows, {0: total}, _piece_rows(total, _tasks(rows)), total)
     if at_most is not None and at_most < _min_hot_rows(rows):
         return HotKeys(rows, {}, _min_hot_rows(rows))
     return find_hot_key_sets(rows, [keys])[0]
@@ -92,7 +94,7 @@ def find_hot_key_sets(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> lis
         .take(len(key_sets) * tasks + 1)
     )
     total = sum(size for key_set, _, size in largest if key_set is None) / len(key_sets)
-    probes = [HotKeys(rows, {}, _piece_rows(total, tasks)) for _ in key_sets]
+    probes = [HotKeys(rows, {}, _piece_rows(total, tasks), round(total)) for _ in key_sets]
     for key_set, key, size in sorted(row for row in largest if row.key_set is not None):
         if size >= total / tasks:
             probes[key_set].rows_by_hash[key] = size

@@ -10,7 +10,14 @@ from formline.functions.racing import DAYS_SINCE_LAST_RACE, DISTANCE_FURLONGS, H
 from formline.operators.joins import equi_join, lookup_join
 from formline.operators.skew import HotKeys, find_hot_key_sets, find_hot_keys
 from formline.operators.windows import over_groups
-from formline.plans.trainers import PRIOR_RECORD, TRAINER_DAY, with_prior_rate, with_running_record, with_trainer_name
+from formline.plans.trainers import (
+    PRIOR_RECORD,
+    RUNNING_RECORD,
+    TRAINER_DAY,
+    with_prior_rate,
+    with_running_record,
+    with_trainer_name,
+)
 from formline.schema import ENTRY_KEY, PREVIOUS_RACE, RACE_KEY
 
 TrainerRate = Literal["running", "prior_days"]
@@ -66,8 +73,11 @@ def enrich_complete_races(entries: DataFrame, trainer_rate: TrainerRate, wanted:
     """The rows of `enrich` that have a complete race key. Run it under `JOIN_IN_PLACE`.
 
     A rate from earlier days is the same for all of a trainer's runners in a race. So it is worked out on the
-    keys alone and sent to the race, and the other columns are shuffled once instead of twice.
+    keys alone and sent to the race, and the other columns are shuffled once instead of twice. So is a
+    running rate, by entry.
     """
+    if trainer_rate == "running":
+        return _with_sent_running_record(entries, wanted).where(HAS_RACE_KEY)
     if trainer_rate != "prior_days":
         return enrich(entries, trainer_rate, wanted).where(HAS_RACE_KEY)
     kept = (name for name in entries.columns if name in (*SOURCE_COLUMNS, *wanted) and name not in PRIOR_RECORD)
@@ -83,6 +93,18 @@ def enrich_complete_races(entries: DataFrame, trainer_rate: TrainerRate, wanted:
     return derive(rated, **{name: f"coalesce({name}, 0)" for name in record})
 
 
+def _with_sent_running_record(entries: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    kept = (name for name in entries.columns if name in (*SOURCE_COLUMNS, *wanted) and name not in RUNNING_RECORD)
+    runners = with_trainer_name(entries.select(*kept))
+    hot_trainers, hot_races = find_hot_key_sets(runners, [TRAINER_DAY[:1], RACE_KEY])
+    recorded = with_running_record(runners, hot_trainers)
+    if hot_races:
+        return with_race_features(recorded, hot_races)
+    entry = (*RACE_KEY, "entry_id")
+    records = recorded.select(*entry, *RUNNING_RECORD).repartition(*RACE_KEY).hint("shuffle_hash")
+    return equi_join(with_race_features(runners, hot_races), records, entry, "left")
+
+
 def with_pre_race_features(
     runners: DataFrame,
     field: Sequence[str] = RACE_KEY,

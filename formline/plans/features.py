@@ -1,7 +1,7 @@
 """Build model inputs: the training table from the history, and the same columns for upcoming races.
 
 An opponent's previous start is that opponent's own lookup. So every runner looks its previous start
-up once and the result is shared within the field: one join per lag, whatever the number of opponents.
+up once and the result is shared within the field: one lookup, whatever the number of opponents.
 """
 
 from collections.abc import Sequence
@@ -94,8 +94,8 @@ def entry_features(
 ) -> DataFrame:
     """The features of every past runner that has a complete race key, with missing values left null.
 
-    `leading` names further columns to keep, which must be the same throughout a race. Each task's rows
-    come out sorted by them, so a write that is partitioned by them need not sort the wide rows again.
+    `leading` names further columns to keep, which must be the same throughout a race. With up to one lag, each
+    task's rows come out sorted by them, so a write that is partitioned by them need not sort the wide rows again.
     """
     runners, field = history.where(HAS_RACE_KEY), (*leading, *RACE_KEY)
     hot_fields, hot_pointers = find_hot_key_sets(runners, [field, POINTER])
@@ -214,7 +214,8 @@ def _link(
         runners, history, template.past_columns, template.lags, row_id=row_id, hot=hot_pointers
     )
     shared = [*template.opponent, *template.per_lag(template.opponent_previous_start)]
-    return with_opponents(with_form, shared, template.opponents, field=field, row_id=row_id, hot=hot_fields)
+    wide = template.lags > 1
+    return with_opponents(with_form, shared, template.opponents, field=field, row_id=row_id, hot=hot_fields, wide=wide)
 
 
 def _require(rows: DataFrame, columns: Sequence[str]) -> None:

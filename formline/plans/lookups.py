@@ -1,19 +1,27 @@
 """Give a runner values from other rows: its own previous starts, and its rivals in the race."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from formline.functions.expressions import array_of, named, struct_of
 from formline.functions.racing import HAS_ENTRY_KEY, HAS_RACE_KEY
+from formline.operators.buckets import apply_to_buckets, last_match
 from formline.operators.joins import lookup_join
 from formline.operators.skew import HotKeys, find_hot_keys
 from formline.operators.windows import first_per_group, over_groups
 from formline.schema import ENTRY_KEY, POINTER, PREVIOUS_RACE, RACE_KEY
+from formline.sources.scratch import materialize
 
 # What describes a runner to its rivals before the race.
 RIVAL_COLUMNS = ("horse_name", "dollar_odds", "rank_in_odds", "trainer_win_pct", "days_since_last_race", *PREVIOUS_RACE)
 
+_ROWS_PER_BATCH = 5_000
+
 
 def latest_entries(entries: DataFrame) -> DataFrame:
     """One row per complete entry key: of a runner that was loaded several times, the greatest `entry_id`."""
@@ -58,6 +66,38 @@ def with_previous_starts(
     """
     if lags < 1:
         return runners
+    if lags == 1:
+        return _joined_starts(runners, history, values, lags, row_id, hot)
+    # A chain of pointers never leaves its horse, so one shuffle by horse serves any number of lags.
+    horse = ["horse_name"]
+    horses = find_hot_keys(runners.select(*horse).union(history.select(*horse)), horse)
+    if not horses:
+        return _followed_starts(runners, history, values, lags, horses.total)
+    is_hot = horses.contains(horse)
+    usual = _followed_starts(runners.where(f"NOT {is_hot}"), history.where(f"NOT {is_hot}"), values, lags, horses.total)
+    return usual.unionByName(_joined_starts(runners.where(is_hot), history.where(is_hot), values, lags, row_id, hot))
+
+
+def _followed_starts(runners: DataFrame, history: DataFrame, values: Sequence[str], lags: int, rows: int) -> DataFrame:
+    """`with_previous_starts` within buckets of whole careers."""
+    starts = history.where(HAS_ENTRY_KEY).select(*dict.fromkeys(["entry_id", *ENTRY_KEY, *POINTER, *values]))
+    schema = _widened(runners, history, values, [f"recent_{lag}_" for lag in range(lags)])
+
+    def follow(runs: pa.Table, careers: pa.Table) -> Iterator[pa.RecordBatch]:
+        keys, by_id = careers.select(ENTRY_KEY), pc.sort_indices(careers["entry_id"])
+        onward = last_match(careers.select(POINTER), keys, by_id)
+        found = [last_match(runs.select(POINTER), keys, by_id)]
+        while len(found) < lags:
+            found.append(onward.take(found[-1]))
+        return _side_by_side(runs, careers.select(values), found, schema.names)
+
+    return apply_to_buckets([runners, starts], ["horse_name"], follow, schema, rows)
+
+
+def _joined_starts(
+    runners: DataFrame, history: DataFrame, values: Sequence[str], lags: int, row_id: str, hot: HotKeys | None
+) -> DataFrame:
+    """`with_previous_starts` by one join for each lag, which copes with careers of any length."""
     starts = latest_entries(history)
     chain = as_previous_starts(starts, values, f"recent_{lags - 1}_")
     if lags > 1:
@@ -77,15 +117,19 @@ def with_opponents(
     field: Sequence[str] = RACE_KEY,
     row_id: str = "entry_id",
     hot: HotKeys | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Add the values of the `count` best-ranked other runners in the field as `opp_1_*`, `opp_2_*` and so on.
 
     Runners without a `rank_in_odds` are nobody's opponent, and slots beyond a short field are null.
     Only the `count + 1` favourites are ever gathered, however large the field. To get the opponents'
     previous starts, look up everyone's own first and name those columns among the values.
+    `wide` rows, whose field keys must be complete, are shuffled in compressed buckets unless their field is hot.
     """
     if count < 1 or not values:
         return runners
+    if wide:
+        return _wide_opponents(runners, values, count, field, row_id, hot)
     favourites = _favourites(values, count + 1)
     gathered = over_groups(runners, field, [row_id], totals=favourites, hot=hot)
     return gathered.selectExpr(
@@ -119,6 +163,46 @@ def field_lists(runners: DataFrame, values: Sequence[str] = RIVAL_COLUMNS) -> Da
     return fields.selectExpr(*RACE_KEY, *(f"field.{name} AS all_{name}" for name in values))
 
 
+def _wide_opponents(
+    runners: DataFrame, values: Sequence[str], count: int, field: Sequence[str], row_id: str, hot: HotKeys | None
+) -> DataFrame:
+    """`with_opponents` within buckets of whole fields. Hot fields are windowed in pieces instead."""
+    hot = find_hot_keys(runners, field) if hot is None else hot
+    slots = range(1, count + 1)
+    schema = _widened(runners, runners, values, [f"opp_{slot}_" for slot in slots])
+
+    def gather(fields: pa.Table) -> Iterator[pa.RecordBatch]:
+        places = fields.select([*field, "rank_in_odds"])
+        by_id = pc.sort_indices(fields, [(row_id, "descending")])
+        passed = (pc.less_equal(fields["rank_in_odds"], slot).fill_null(False) for slot in slots)
+        ranks = (pc.if_else(own, slot + 1, slot) for slot, own in zip(slots, passed, strict=True))
+        found = [last_match(fields.select(field).append_column("_wanted", rank), places, by_id) for rank in ranks]
+        return _side_by_side(fields, fields.select(values), found, schema.names)
+
+    if not hot:
+        return apply_to_buckets([runners], field, gather, schema, hot.total)
+    runners, is_hot = materialize(runners, "runners"), hot.contains(field)
+    crowded = runners.where(is_hot)
+    windowed = with_opponents(crowded, values, count, field=field, row_id=row_id, hot=replace(hot, source=crowded))
+    return apply_to_buckets([runners.where(f"NOT {is_hot}")], field, gather, schema, hot.total).unionByName(windowed)
+
+
+def _widened(rows: DataFrame, source: DataFrame, values: Sequence[str], prefixes: Sequence[str]) -> StructType:
+    """The schema of the rows followed by the source's values under each prefix."""
+    added = (StructField(f"{prefix}{name}", source.schema[name].dataType) for prefix in prefixes for name in values)
+    return StructType([*rows.schema, *added])
+
+
+def _side_by_side(
+    rows: pa.Table, source: pa.Table, found: Sequence[pa.Array], names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """The rows followed by those of the source at each list of positions, a batch at a time."""
+    for start in range(0, len(rows), _ROWS_PER_BATCH):
+        taken = (source.take(positions.slice(start, _ROWS_PER_BATCH)) for positions in found)
+        parts = (rows.slice(start, _ROWS_PER_BATCH), *taken)
+        yield from pa.table([column for part in parts for column in part.columns], names).to_batches()
+
+
 def _favourites(values: Sequence[str], count: int) -> dict[str, str]:
     """Aggregates over a field that pick the values of each of its first ranks."""
     return {

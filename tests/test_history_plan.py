@@ -10,3 +10,9 @@ def test_the_results_are_shuffled_once(spark, shuffles, large_tables):
     history = prepare_history(runs(spark), "prior_days")
     assert sum("win_time" in columns for columns in shuffles) == 1
     assert_same_rows(history.toArrow(), enrich(runs(spark), "prior_days").select(*history.columns).toArrow())
+
+
+def test_the_results_are_shuffled_once_under_the_running_rate_too(spark, shuffles, large_tables):
+    history = prepare_history(runs(spark))
+    assert sum("win_time" in columns for columns in shuffles) == 1
+    assert_same_rows(history.toArrow(), enrich(runs(spark)).select(*history.columns).toArrow())
