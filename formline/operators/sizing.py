@@ -2,7 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+# A task can sort both sides of a join of this many rows, of up to half a kilobyte each, in memory.
+ROWS_PER_SORT = 400_000
+
 
 def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     """One task per core, but fewer if each would get less than `least` of the work, and more if over `most`."""
     return min(max(spark.sparkContext.defaultParallelism, 1 + work // most), 1 + work // least)
+
+
+def shuffles_for(spark: SparkSession, rows: int) -> dict[str, str]:
+    """Settings that add shuffle partitions if the session has too few to sort this many rows without spilling."""
+    setting, needed = "spark.sql.shuffle.partitions", -(-rows // ROWS_PER_SORT)
+    return {setting: str(needed)} if needed > int(spark.conf.get(setting)) else {}

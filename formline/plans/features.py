@@ -14,6 +14,7 @@ from formline.functions.packing import pack
 from formline.functions.racing import HAS_RACE_KEY, label
 from formline.operators.joins import JOIN_IN_PLACE, narrow_to
 from formline.operators.settings import WIDE_ROWS, tuned
+from formline.operators.sizing import shuffles_for
 from formline.operators.skew import HotKeys, find_hot_key_sets
 from formline.plans.enrichment import TrainerRate, enrich_complete_races, with_pre_race_features
 from formline.plans.lookups import with_opponents, with_previous_starts
@@ -33,10 +34,11 @@ _ALWAYS_KEPT = (*ENTRY_IDENTITY, *POINTER, "rank_in_odds", "trainer_full_name",
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """Model-ready rows, each with its `target` and `split`, and the roles of their columns."""
+    """Model-ready rows, each with its `target` and `split`, the roles of their columns and, if known, their number."""
 
     rows: DataFrame
     roles: ColumnRoles
+    size: int = 0
 
     def save(self, path: str, compact: bool = False) -> "TrainingTable":
         """Write the train, validation and eval sets to a folder each, with the roles. Returns the stored copy.
@@ -49,7 +51,7 @@ class TrainingTable:
             properties["columns"], flags = rows.columns, set(map(flag_of, self.roles.features))
             plain = {name: f"{unfilled(name)} AS {name}" for name in self.roles.numeric_features}
             rows = rows.selectExpr(*(plain.get(name, name) for name in rows.columns if name not in flags))
-        with tuned(stored.spark, WIDE_ROWS):
+        with tuned(stored.spark, WIDE_ROWS | shuffles_for(stored.spark, self.size)):
             stored.replace(rows, properties=properties)
         return self.load(stored.spark, path)
 
@@ -80,7 +82,7 @@ def prepare_history(
     enriched = enrich_complete_races(entries, trainer_rate, columns)
     _require(enriched, columns)
     history = enriched.selectExpr(*columns)
-    with tuned(entries.sparkSession, JOIN_IN_PLACE):
+    with tuned(entries.sparkSession, JOIN_IN_PLACE | WIDE_ROWS | shuffles_for(entries.sparkSession, entries.count())):
         return store_table(history, path) if path else materialize(history, "history")
 
 
@@ -110,7 +112,7 @@ def build_training_table(
     target = label(target_type)
     features = entry_features(history.withColumn("split", split_column(history)), template, leading=["split"])
     rows = flag_and_fill(features, template.features).selectExpr("* EXCEPT (split)", f"{target} AS target", "split")
-    return TrainingTable(rows, ColumnRoles.of(rows.schema, template.features))
+    return TrainingTable(rows, ColumnRoles.of(rows.schema, template.features), history.count())
 
 
 def build_card_features(
