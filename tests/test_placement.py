@@ -4,6 +4,7 @@ from datetime import date
 
 from formline.plans import incremental
 from formline.plans.enrichment import enrich
+from formline.plans.placement import Placement
 from tests.support import assert_same_rows, frame
 
 
@@ -31,3 +32,16 @@ def test_storing_and_refreshing_shuffle_the_prose_once_each(spark, tmp_path, shu
     assert sum({"footnotes", "trainer_wins"} <= columns for columns in shuffles) == 1
     assert history.current_folders(["202401"]) == january
     assert_same_rows(history.read().toArrow(), enrich(entries).toArrow())
+
+
+def test_races_are_measured_where_their_entries_are_placed(spark, tmp_path, shuffles, large_tables):
+    incremental.store_enriched_history(incremental.history_table(spark, str(tmp_path)), runs(spark))
+    assert len(shuffles) == 3 and sum("win_time" in columns for columns in shuffles) == 1
+
+
+def test_all_tasks_get_about_as_many_entries_however_uneven_the_months(spark):
+    day = "DATE '2024-01-01' + if(id < 50000, 0, int(id DIV 8 % 400)) AS race_date"
+    entries = spark.range(60_000).selectExpr("id AS entry_id", day, "'AA' AS track_code", "id DIV 8 AS race_number")
+    placement = Placement.of(entries)
+    sizes = placement.attach(entries).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(size for _, size in sizes) < 1.2 * 60_000 / placement.tasks
